@@ -198,3 +198,69 @@ def approx_top_products(fact: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.filter(F.col("product_key").isNotNull() & (F.col("lines") >= F.lit(total * share))).select(
         "product_key", F.col("lines").cast("double").alias("approx_lines")
     )
+
+
+# Reference statements in DuckDB SQL over the raw source tables, used by the tests
+# to cross-check the reports above (see ``silver.SILVER_CTES`` for placeholders).
+def _over(body: str) -> str:
+    from strata.plans.gold import GOLD_CTES
+    from strata.plans.silver import SILVER_CTES
+
+    return "WITH " + SILVER_CTES + "," + GOLD_CTES + body
+
+
+REVENUE_BY_CATEGORY_SQL = _over(
+    """SELECT p.category, sum(f.sales_amount)::BIGINT AS revenue, sum(f.quantity)::BIGINT AS quantity,
+  count(*)::BIGINT AS lines
+FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY p.category"""
+)
+REVENUE_BY_CATEGORY_COUNTRY_SQL = _over(
+    """SELECT p.category, c.country, sum(f.sales_amount)::BIGINT AS revenue, count(*)::BIGINT AS lines
+FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+LEFT JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY p.category, c.country"""
+)
+MONTHLY_REVENUE_BY_PRODUCT_LINE_SQL = _over(
+    """SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS month, p.product_line,
+  sum(f.sales_amount)::BIGINT AS revenue, sum(f.quantity)::BIGINT AS quantity,
+  count(DISTINCT f.order_number)::BIGINT AS orders, count(*)::BIGINT AS lines
+FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1, 2"""
+)
+TOP_PRODUCTS_BY_REVENUE_SQL = _over(
+    """SELECT CAST(r.rank AS INTEGER) AS rank, r.product_key, p.product_number, p.product_name, r.revenue
+FROM (SELECT product_key, revenue, row_number() OVER (ORDER BY revenue DESC NULLS LAST, product_key) AS rank
+      FROM (SELECT product_key, sum(sales_amount)::BIGINT AS revenue FROM fact_sales
+            WHERE product_key IS NOT NULL GROUP BY product_key) t) r
+LEFT JOIN dim_products p ON r.product_key = p.product_key WHERE r.rank <= 10"""
+)
+TOP_CUSTOMERS_BY_COUNTRY_SQL = _over(
+    """SELECT country, CAST(rank AS INTEGER) AS rank, customer_key, customer_number, revenue FROM (
+  SELECT c.country, t.customer_key, c.customer_number, t.revenue,
+    row_number() OVER (PARTITION BY c.country ORDER BY t.revenue DESC NULLS LAST, t.customer_key) AS rank
+  FROM (SELECT customer_key, sum(sales_amount)::BIGINT AS revenue FROM fact_sales
+        WHERE customer_key IS NOT NULL GROUP BY customer_key) t
+  JOIN dim_customers c ON t.customer_key = c.customer_key) r
+WHERE rank <= 3"""
+)
+CUSTOMER_ORDER_SUMMARY_SQL = _over(
+    """SELECT customer_key, count(DISTINCT order_number)::BIGINT AS orders, count(*)::BIGINT AS lines,
+  sum(sales_amount)::BIGINT AS revenue, min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key"""
+)
+DAILY_REVENUE_SQL = _over(
+    """SELECT order_date, sum(sales_amount)::BIGINT AS revenue, count(*)::BIGINT AS lines,
+  count(DISTINCT order_number)::BIGINT AS orders
+FROM fact_sales GROUP BY order_date"""
+)
+ORDER_TOTALS_SQL = _over(
+    """SELECT order_number, count(*)::BIGINT AS lines, sum(sales_amount)::BIGINT AS amount,
+  sum(quantity)::BIGINT AS quantity, min(customer_key) AS customer_key,
+  count(DISTINCT customer_key)::BIGINT AS customer_keys, min(order_date) AS order_date
+FROM fact_sales GROUP BY order_number"""
+)
+SHIPPING_LEAD_TIME_BY_LINE_SQL = _over(
+    """SELECT p.product_line, count(*)::BIGINT AS lines, avg(f.shipping_date - f.order_date) AS avg_days,
+  CAST(max(f.shipping_date - f.order_date) AS INTEGER) AS max_days,
+  count(*) FILTER (WHERE f.due_date IS NOT NULL AND f.due_date < f.shipping_date)::BIGINT AS late_lines
+FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+WHERE f.order_date IS NOT NULL AND f.shipping_date IS NOT NULL GROUP BY p.product_line"""
+)

@@ -174,3 +174,74 @@ def sales_at_product_version(sales: DataFrame, products: DataFrame, broadcast_by
     return s.join(versions, on=cond, how="left").select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales", "prd_id", "prd_nm", "prd_cost", "cat_id"
     )
+
+
+# Reference statements in DuckDB SQL over the raw source tables, used by the tests
+# to cross-check the audits above (see ``silver.SILVER_CTES`` for placeholders).
+def _over(body: str) -> str:
+    from strata.plans.gold import GOLD_CTES
+    from strata.plans.silver import SILVER_CTES
+
+    return "WITH " + SILVER_CTES + "," + GOLD_CTES + body
+
+
+DUPLICATE_SALES_LINES_SQL = """
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity,
+  sls_price, count(*)::BIGINT AS copies
+FROM crm_sales_details GROUP BY ALL HAVING count(*) > 1
+"""
+ERP_DUPLICATE_KEYS_SQL = _over(
+    """SELECT 'erp_cust_az12' AS source, cid AS key_value, count(*)::BIGINT AS count,
+  count(DISTINCT (bdate, gen))::BIGINT AS variants
+FROM silver_demographics GROUP BY cid HAVING count(*) > 1
+UNION ALL
+SELECT 'erp_loc_a101', cid, count(*)::BIGINT, count(DISTINCT (cntry,))::BIGINT
+FROM silver_locations GROUP BY cid HAVING count(*) > 1
+UNION ALL
+SELECT 'erp_px_cat_g1v2', id, count(*)::BIGINT, count(DISTINCT (cat, subcat, maintenance))::BIGINT
+FROM silver_categories GROUP BY id HAVING count(*) > 1"""
+)
+ERP_UNMATCHED_CUSTOMERS_SQL = _over(
+    """SELECT 'erp_cust_az12' AS source, cid, count(*)::BIGINT AS rows FROM silver_demographics
+WHERE cid NOT IN (SELECT cst_key FROM silver_customers WHERE cst_key IS NOT NULL) GROUP BY cid
+UNION ALL
+SELECT 'erp_loc_a101', cid, count(*)::BIGINT FROM silver_locations
+WHERE cid NOT IN (SELECT cst_key FROM silver_customers WHERE cst_key IS NOT NULL) GROUP BY cid"""
+)
+FACT_ORPHAN_KEYS_SQL = _over(
+    """SELECT 'product' AS dimension, sls_prd_key AS natural_key, count(*)::BIGINT AS lines,
+  sum(sls_sales)::BIGINT AS revenue
+FROM silver_sales s WHERE NOT EXISTS (SELECT 1 FROM dim_products p WHERE p.product_number = s.sls_prd_key)
+GROUP BY sls_prd_key
+UNION ALL
+SELECT 'customer', CAST(sls_cust_id AS VARCHAR), count(*)::BIGINT, sum(sls_sales)::BIGINT
+FROM silver_sales s WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = s.sls_cust_id)
+GROUP BY sls_cust_id"""
+)
+SALES_AMOUNT_REPAIR_AUDIT_SQL = """
+WITH repaired AS (
+  SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_sales AS raw_sales, sls_quantity AS raw_quantity,
+    sls_price AS raw_price,
+    CASE WHEN sls_sales IS NULL OR sls_sales <= 0
+           OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
+      THEN CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
+      ELSE CAST(sls_sales AS BIGINT) END AS sls_sales
+  FROM crm_sales_details WHERE sls_ord_num IS NOT NULL
+), priced AS (
+  SELECT *, CASE WHEN raw_price IS NULL OR raw_price <= 0
+      THEN CAST(sls_sales AS DOUBLE) / NULLIF(CAST(raw_quantity AS DOUBLE), 0)
+      ELSE CAST(raw_price AS DOUBLE) END AS sls_price
+  FROM repaired
+)
+SELECT *, sls_sales IS DISTINCT FROM CAST(raw_sales AS BIGINT) AS amount_changed,
+  sls_price IS DISTINCT FROM CAST(raw_price AS DOUBLE) AS price_changed
+FROM priced
+WHERE sls_sales IS DISTINCT FROM CAST(raw_sales AS BIGINT) OR sls_price IS DISTINCT FROM CAST(raw_price AS DOUBLE)
+"""
+SALES_AT_PRODUCT_VERSION_SQL = _over(
+    """SELECT s.sls_ord_num, s.sls_prd_key, s.sls_cust_id, s.sls_order_dt, s.sls_sales, p.prd_id, p.prd_nm,
+  p.prd_cost, p.cat_id
+FROM silver_sales s LEFT JOIN silver_products p
+  ON p.prd_key = s.sls_prd_key AND p.prd_start_dt <= s.sls_order_dt
+ AND (p.prd_end_dt IS NULL OR s.sls_order_dt <= p.prd_end_dt)"""
+)

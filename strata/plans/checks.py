@@ -126,3 +126,67 @@ def country_values(locations: DataFrame) -> DataFrame:
 def maintenance_values(categories: DataFrame) -> DataFrame:
     """Distinct maintenance flags of silver categories, as stored."""
     return distinct_values(categories, ["maintenance"])
+
+
+# Reference statements in DuckDB SQL over the raw source tables, used by the tests
+# to cross-check the checks above (see ``silver.SILVER_CTES`` for placeholders).
+def _over(body: str) -> str:
+    from strata.plans.gold import GOLD_CTES
+    from strata.plans.silver import SILVER_CTES
+
+    return "WITH " + SILVER_CTES + "," + GOLD_CTES + body
+
+
+CHECK_CUSTOMER_ID_SQL = _over(
+    "SELECT cst_id, count(*) AS count FROM silver_customers GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL"
+)
+CHECK_CUSTOMER_KEY_SPACES_SQL = _over("SELECT cst_key FROM silver_customers WHERE cst_key <> trim(cst_key, ' ')")
+CHECK_PRODUCT_ID_SQL = _over(
+    "SELECT prd_id, count(*) AS count FROM silver_products GROUP BY prd_id HAVING count(*) > 1 OR prd_id IS NULL"
+)
+CHECK_PRODUCT_NAME_SPACES_SQL = _over("SELECT prd_nm FROM silver_products WHERE prd_nm <> trim(prd_nm, ' ')")
+CHECK_PRODUCT_COST_SQL = _over("SELECT prd_cost FROM silver_products WHERE prd_cost IS NULL OR prd_cost < 0")
+CHECK_PRODUCT_DATES_SQL = _over("SELECT * FROM silver_products WHERE prd_end_dt < prd_start_dt")
+CHECK_SALES_DATES_SQL = _over(
+    "SELECT * FROM silver_sales WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt"
+)
+CHECK_SALES_AMOUNTS_SQL = _over(
+    """SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM silver_sales
+WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL
+   OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0
+   OR CAST(sls_sales AS DOUBLE) <> CAST(sls_quantity AS DOUBLE) * sls_price
+ORDER BY sls_sales NULLS FIRST, sls_quantity NULLS FIRST, sls_price NULLS FIRST"""
+)
+CHECK_BIRTHDATES_SQL = _over(
+    "SELECT DISTINCT bdate FROM silver_demographics WHERE bdate < DATE '1924-01-01' OR bdate > __AS_OF__"
+)
+CHECK_CATEGORY_SPACES_SQL = _over(
+    """SELECT * FROM silver_categories
+WHERE cat <> trim(cat, ' ') OR subcat <> trim(subcat, ' ') OR maintenance <> trim(maintenance, ' ')"""
+)
+CHECK_DIM_CUSTOMER_KEY_SQL = _over(
+    "SELECT customer_key, count(*) AS count FROM dim_customers GROUP BY customer_key HAVING count(*) > 1"
+)
+CHECK_DIM_PRODUCT_KEY_SQL = _over(
+    "SELECT product_key, count(*) AS count FROM dim_products GROUP BY product_key HAVING count(*) > 1"
+)
+CHECK_FACT_CONNECTIVITY_SQL = _over(
+    """SELECT f.* FROM fact_sales f
+WHERE f.customer_key IS NULL OR f.product_key IS NULL
+   OR f.customer_key NOT IN (SELECT customer_key FROM dim_customers WHERE customer_key IS NOT NULL)
+   OR f.product_key NOT IN (SELECT product_key FROM dim_products WHERE product_key IS NOT NULL)"""
+)
+PROFILE_MARITAL_STATUS_SQL = _over("SELECT DISTINCT cst_marital_status FROM silver_customers")
+PROFILE_PRODUCT_LINE_SQL = _over("SELECT DISTINCT prd_line FROM silver_products")
+PROFILE_GENDER_SQL = _over("SELECT DISTINCT gen FROM silver_demographics")
+PROFILE_COUNTRY_SQL = _over("SELECT DISTINCT cntry FROM silver_locations ORDER BY cntry NULLS FIRST")
+PROFILE_MAINTENANCE_SQL = _over("SELECT DISTINCT maintenance FROM silver_categories")
+SAMPLE_SALES_VIOLATIONS_SQL = _over(
+    """SELECT CAST(row_number() OVER (ORDER BY sls_sales NULLS FIRST, sls_quantity NULLS FIRST,
+    sls_price NULLS FIRST) AS INTEGER) AS rank, sls_sales, sls_quantity, sls_price
+FROM (SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM silver_sales
+      WHERE sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL
+         OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0
+         OR CAST(sls_sales AS DOUBLE) <> CAST(sls_quantity AS DOUBLE) * sls_price) v
+QUALIFY rank <= 20"""
+)

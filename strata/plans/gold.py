@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.cleanse import prefer_source
 from strata.operators.joins import lookup_join
 from strata.operators.ranges import DEFAULT_ROWS_PER_RANGE, assign_surrogate_key
+from strata.plans.silver import SILVER_CTES
 
 UNKNOWN = "n/a"
 
@@ -131,3 +132,51 @@ def product_history(products: DataFrame, categories: DataFrame, broadcast_bytes:
         F.col("prd_end_dt").alias("valid_to"),
         F.col("prd_end_dt").isNull().alias("is_current"),
     )
+
+
+# Reference statements in DuckDB SQL over the raw source tables, used by the tests
+# to cross-check the builders above (see ``silver.SILVER_CTES`` for placeholders).
+GOLD_CTES = """
+dim_customers AS (
+  SELECT CAST(row_number() OVER (ORDER BY customer_id ASC NULLS FIRST, country ASC NULLS FIRST,
+      gender ASC NULLS FIRST, birthdate ASC NULLS FIRST) AS BIGINT) AS customer_key, *
+  FROM (
+    SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
+      c.cst_lastname AS last_name, l.cntry AS country, c.cst_marital_status AS marital_status,
+      coalesce(nullif(c.cst_gndr, 'n/a'), d.gen, 'n/a') AS gender, d.bdate AS birthdate,
+      c.cst_create_date AS create_date
+    FROM silver_customers c
+    LEFT JOIN silver_demographics d ON c.cst_key = d.cid
+    LEFT JOIN silver_locations l ON c.cst_key = l.cid) merged
+),
+dim_products AS (
+  SELECT CAST(row_number() OVER (ORDER BY start_date ASC NULLS FIRST, product_number ASC NULLS FIRST,
+      product_id ASC NULLS FIRST, subcategory ASC NULLS FIRST) AS BIGINT) AS product_key, *
+  FROM (
+    SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
+      p.cat_id AS category_id, k.cat AS category, k.subcat AS subcategory, k.maintenance,
+      p.prd_cost AS cost, p.prd_line AS product_line, p.prd_start_dt AS start_date
+    FROM silver_products p LEFT JOIN silver_categories k ON p.cat_id = k.id
+    WHERE p.prd_end_dt IS NULL) merged
+),
+fact_sales AS (
+  SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key, s.sls_order_dt AS order_date,
+    s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date, s.sls_sales AS sales_amount,
+    s.sls_quantity AS quantity, s.sls_price AS price
+  FROM silver_sales s
+  LEFT JOIN dim_products p ON s.sls_prd_key = p.product_number
+  LEFT JOIN dim_customers c ON s.sls_cust_id = c.customer_id
+)
+"""
+
+_WITH = "WITH " + SILVER_CTES + "," + GOLD_CTES
+
+GOLD_DIM_CUSTOMERS_SQL = _WITH + "SELECT * FROM dim_customers"
+GOLD_DIM_PRODUCTS_SQL = _WITH + "SELECT * FROM dim_products"
+GOLD_FACT_SALES_SQL = _WITH + "SELECT * FROM fact_sales"
+PRODUCT_HISTORY_DIM_SQL = _WITH + """
+SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name, p.cat_id AS category_id,
+  k.cat AS category, k.subcat AS subcategory, p.prd_cost AS cost, p.prd_line AS product_line,
+  p.prd_start_dt AS valid_from, p.prd_end_dt AS valid_to, p.prd_end_dt IS NULL AS is_current
+FROM silver_products p LEFT JOIN silver_categories k ON p.cat_id = k.id
+"""

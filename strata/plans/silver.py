@@ -148,3 +148,88 @@ def locations(bronze: DataFrame, at: _dt.datetime) -> DataFrame:
 def categories(bronze: DataFrame, at: _dt.datetime) -> DataFrame:
     """Category lookup passed through unchanged, with a fresh audit timestamp."""
     return bronze.select("id", "cat", "subcat", "maintenance", _stamp(at))
+
+
+# Reference statements in DuckDB SQL over the raw source tables, used by the tests
+# to cross-check the builders above. ``__AT__`` and ``__AS_OF__`` stand for the
+# load-time and run-date literals.
+SILVER_CTES = """
+silver_customers AS (
+  SELECT cst_id, cst_key,
+    trim(cst_firstname, ' ') AS cst_firstname,
+    trim(cst_lastname, ' ') AS cst_lastname,
+    CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END
+      AS cst_marital_status,
+    CASE upper(trim(cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END AS cst_gndr,
+    cst_create_date,
+    __AT__ AS dwh_create_date
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY cst_id
+      ORDER BY cst_create_date DESC NULLS LAST, cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST,
+               cst_lastname ASC NULLS FIRST, cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
+    FROM crm_cust_info WHERE cst_id IS NOT NULL) ranked
+  WHERE rn = 1
+),
+silver_products AS (
+  SELECT prd_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt,
+    lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST) - 1
+      AS prd_end_dt,
+    cat_id,
+    __AT__ AS dwh_create_date
+  FROM (
+    SELECT prd_id, substr(prd_key, 7, 100) AS prd_key, prd_nm, coalesce(prd_cost, 0) AS prd_cost,
+      CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road' WHEN 'T' THEN 'Touring'
+        WHEN 'S' THEN 'Other Sales' ELSE 'n/a' END AS prd_line,
+      prd_start_dt, replace(substr(prd_key, 1, 5), '-', '_') AS cat_id
+    FROM crm_prd_info) shaped
+),
+silver_sales AS (
+  SELECT sls_ord_num, sls_prd_key, sls_cust_id, od AS sls_order_dt, sd AS sls_ship_dt, dd AS sls_due_dt,
+    amt AS sls_sales, sls_quantity,
+    CASE WHEN sls_price IS NULL OR sls_price <= 0
+      THEN CAST(amt AS DOUBLE) / NULLIF(CAST(sls_quantity AS DOUBLE), 0)
+      ELSE CAST(sls_price AS DOUBLE) END AS sls_price,
+    __AT__ AS dwh_create_date
+  FROM (
+    SELECT *,
+      CASE WHEN sls_order_dt = 0 OR length(CAST(sls_order_dt AS VARCHAR)) <> 8 THEN NULL
+        ELSE CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS od,
+      CASE WHEN sls_ship_dt = 0 OR length(CAST(sls_ship_dt AS VARCHAR)) <> 8 THEN NULL
+        ELSE CAST(try_strptime(CAST(sls_ship_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sd,
+      CASE WHEN sls_due_dt = 0 OR length(CAST(sls_due_dt AS VARCHAR)) <> 8 THEN NULL
+        ELSE CAST(try_strptime(CAST(sls_due_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS dd,
+      CASE WHEN sls_sales IS NULL OR sls_sales <= 0
+             OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
+        THEN CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
+        ELSE CAST(sls_sales AS BIGINT) END AS amt
+    FROM crm_sales_details WHERE sls_ord_num IS NOT NULL) parsed
+),
+silver_demographics AS (
+  SELECT CASE WHEN starts_with(cid, 'NAS') THEN substr(cid, 4, 99) ELSE cid END AS cid,
+    CASE WHEN bdate > __AS_OF__ THEN NULL ELSE bdate END AS bdate,
+    CASE upper(trim(gen, ' ')) WHEN 'M' THEN 'Male' WHEN 'MALE' THEN 'Male' WHEN 'F' THEN 'Female'
+      WHEN 'FEMALE' THEN 'Female' ELSE 'n/a' END AS gen,
+    __AT__ AS dwh_create_date
+  FROM erp_cust_az12
+),
+silver_locations AS (
+  SELECT replace(cid, '-', '') AS cid,
+    CASE WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'n/a'
+      WHEN trim(cntry, ' ') = 'DE' THEN 'Germany'
+      WHEN trim(cntry, ' ') IN ('US', 'USA') THEN 'United States'
+      ELSE trim(cntry, ' ') END AS cntry,
+    __AT__ AS dwh_create_date
+  FROM erp_loc_a101
+),
+silver_categories AS (
+  SELECT id, cat, subcat, maintenance, __AT__ AS dwh_create_date FROM erp_px_cat_g1v2
+)
+"""
+
+SILVER_CUSTOMERS_SQL = "WITH " + SILVER_CTES + "SELECT * FROM silver_customers"
+SILVER_PRODUCTS_SQL = "WITH " + SILVER_CTES + "SELECT * FROM silver_products"
+SILVER_SALES_SQL = "WITH " + SILVER_CTES + "SELECT * FROM silver_sales"
+SILVER_DEMOGRAPHICS_SQL = "WITH " + SILVER_CTES + "SELECT * FROM silver_demographics"
+SILVER_LOCATIONS_SQL = "WITH " + SILVER_CTES + "SELECT * FROM silver_locations"
+SILVER_CATEGORIES_SQL = "WITH " + SILVER_CTES + "SELECT * FROM silver_categories"
