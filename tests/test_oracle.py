@@ -76,6 +76,6 @@ def test_job_matches_reference_statement(spark, name, source, warehouse_dir):
 def test_comparison_detects_a_difference(spark):
     df = jobs.profile_gender(spark, SF, at=AT, as_of=AS_OF)
     with pytest.raises(AssertionError):
-        assert_same(df, SF, checks._over("SELECT DISTINCT cst_gndr AS gen FROM silver_customers"), AT, AS_OF)
+        assert_same(df, SF, checks._over("SELECT DISTINCT gen FROM silver_demographics WHERE gen <> 'n/a'"), AT, AS_OF)
     with pytest.raises(AssertionError):
         assert_same(df.limit(2), SF, checks.PROFILE_GENDER_SQL, AT, AS_OF)
