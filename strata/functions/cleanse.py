@@ -77,17 +77,36 @@ def fill_default(c: ColumnOrName, value) -> Column:
     return F.coalesce(_col(c), F.lit(value))
 
 
-def parse_int_date(c: ColumnOrName, fmt: str = "yyyyMMdd") -> Column:
-    """Date written as an integer such as 20120229.
+def days_in_month(year: Column, month: Column) -> Column:
+    """Number of days of ``month`` (1-12) in ``year``, Gregorian leap years included."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+
 
-    0, a decimal text whose length is not that of ``fmt``, or an impossible date
-    (month 13, 30 February) gives NULL.
+def parse_int_date(c: ColumnOrName) -> Column:
+    """Date written as a yyyyMMdd integer such as 20120229.
+
+    0, a number that does not have eight digits, or an impossible date (month 13,
+    30 February) gives NULL. Pure integer arithmetic and a calendar check, so no
+    text is formatted or parsed per row.
     """
-    s = _col(c).cast("string")
-    return F.when(
-        (_col(c) != F.lit(0)) & (F.length(s) == F.lit(len(fmt))),
-        F.try_to_date(s, fmt),
+    v = _col(c).cast("int")
+    year = F.floor(v / F.lit(10000)).cast("int")
+    month = (F.floor(v / F.lit(100)) % 100).cast("int")
+    day = (v % 100).cast("int")
+    valid = (
+        (v >= F.lit(10000101))
+        & (v <= F.lit(99991231))
+        & (month >= 1)
+        & (month <= 12)
+        & (day >= 1)
+        & (day <= days_in_month(year, month))
     )
+    return F.when(valid, F.make_date(year, month, day))
 
 
 def repair_amount(amount: ColumnOrName, qty: ColumnOrName, price: ColumnOrName) -> Column:

@@ -184,19 +184,17 @@ def resume_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str, at,
 
 
 def quality_report_silver(spark: SparkSession, source_dir: str, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
-    """Bronze and silver, then the ten silver checks: one pass/fail row per check, stored."""
+    """Silver from the extracts, then the ten silver checks: one pass/fail row per check, stored."""
     wh = Warehouse(spark, source_dir, _store(spark, warehouse_dir), _settings(at=at, as_of=as_of, **kw))
-    wh.load_bronze()
-    wh.transform_silver()
+    wh.transform_silver(from_sources=True)
     return wh.check_silver()
 
 
 def quality_report_gold(spark: SparkSession, source_dir: str, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
-    """Bronze, silver and gold, then the three gold checks: one pass/fail row per check, stored."""
-    wh = Warehouse(spark, source_dir, _store(spark, warehouse_dir), _settings(at=at, as_of=as_of, **kw))
-    wh.load_bronze()
-    wh.transform_silver()
-    wh.build_gold()
+    """Gold from the extracts, then the three gold checks: one pass/fail row per check, stored."""
+    settings = _settings(at=at, as_of=as_of, **kw)
+    wh = Warehouse(spark, source_dir, _store(spark, warehouse_dir), settings)
+    wh.build_gold(_silver(spark, source_dir, settings))
     return wh.check_gold()
 
 

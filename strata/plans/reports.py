@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,8 +80,10 @@ def run_checks(
     a failed check raises ``QualityCheckFailed`` after every check has been counted.
     """
     rows, samples = [], []
-    for c in to_run:
-        n = c.violations.count()
+    # Checks are independent jobs; counting them concurrently keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=max(1, len(to_run))) as pool:
+        counts = list(pool.map(lambda c: c.violations.count(), to_run))
+    for c, n in zip(to_run, counts):
         rows.append((c.layer, c.table_name, c.check_name, n, n == 0))
         if n:
             samples.append(

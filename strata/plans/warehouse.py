@@ -9,6 +9,8 @@ through a ``LayerStore`` and the next layer reads the stored tables.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +105,7 @@ class Warehouse:
         labels = [settings.labels.get(t) or source_path(source_dir, t, settings.fmt) for t in SOURCES]
         self.run_id = run_key(settings.at, settings.as_of, *labels)
         self._done: dict[tuple[str, str], tuple[str, int]] = {}
+        self._lock = threading.Lock()
         self.silver_report: DataFrame | None = None
         self.gold_report: DataFrame | None = None
 
@@ -112,9 +115,20 @@ class Warehouse:
         if found is not None:
             return self.spark.read.parquet(found[0])
         written, rows, path = self.store.publish(build(), layer, table, self.run_id)
-        self._done[(layer, table)] = (path, rows)
+        with self._lock:
+            self._done[(layer, table)] = (path, rows)
         return written
 
+    def _publish_many(self, layer: str, builds: dict) -> dict[str, DataFrame]:
+        """Publish independent tables of one layer as concurrent Spark jobs.
+
+        The tables do not read each other, so their jobs can share the cluster
+        instead of leaving it idle while a small table's job finishes.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, len(builds))) as pool:
+            futures = {t: pool.submit(self._publish, layer, t, b) for t, b in builds.items()}
+            return {t: f.result() for t, f in futures.items()}
+
     def _stored(self, layer: str) -> dict[str, DataFrame]:
         names = GOLD_TABLES if layer == "gold" else tuple(SOURCES)
         return {t: self.spark.read.parquet(self._done[(layer, t)][0]) for t in names}
@@ -123,12 +137,16 @@ class Warehouse:
     def load_bronze(self) -> dict[str, DataFrame]:
         """Land the six extracts with lineage, replacing old content."""
         bronze = derive_bronze(read_sources(self.spark, self.source_dir, self.settings.fmt), self.settings, self.source_dir)
-        return {t: self._publish("bronze", t, lambda df=df: df) for t, df in bronze.items()}
+        return self._publish_many("bronze", {t: (lambda df=df: df) for t, df in bronze.items()})
 
-    def transform_silver(self) -> dict[str, DataFrame]:
-        """Cleanse the stored bronze tables into silver."""
-        silver_frames = derive_silver(self._stored("bronze"), self.settings)
-        return {t: self._publish("silver", t, lambda df=df: df) for t, df in silver_frames.items()}
+    def transform_silver(self, from_sources: bool = False) -> dict[str, DataFrame]:
+        """Cleanse the stored bronze tables (or the extracts themselves) into silver."""
+        if from_sources:
+            inputs = read_sources(self.spark, self.source_dir, self.settings.fmt)
+        else:
+            inputs = self._stored("bronze")
+        silver_frames = derive_silver(inputs, self.settings)
+        return self._publish_many("silver", {t: (lambda df=df: df) for t, df in silver_frames.items()})
 
     def check_silver(self) -> DataFrame:
         """The silver quality report, stored with its sample violations."""
@@ -148,25 +166,28 @@ class Warehouse:
             self._publish("reports", "quality_silver_samples", lambda: samples)
         return self.silver_report
 
-    def build_gold(self) -> dict[str, DataFrame]:
-        """Store both dimensions, then the fact keyed to the stored dimensions."""
-        s = self._stored("silver")
-        dc = self._publish(
-            "gold", "dim_customers",
-            lambda: gold.dim_customers(
-                s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"],
-                self.settings.rows_per_range, self.settings.broadcast_bytes,
-            ),
-        )
-        dp = self._publish(
-            "gold", "dim_products",
-            lambda: gold.dim_products(
-                s["crm_prd_info"], s["erp_px_cat_g1v2"], self.settings.rows_per_range, self.settings.broadcast_bytes
-            ),
+    def build_gold(self, silver_tables: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+        """Store both dimensions, then the fact keyed to the stored dimensions.
+
+        Reads the stored silver tables unless ``silver_tables`` are given.
+        """
+        s = silver_tables if silver_tables is not None else self._stored("silver")
+        settings = self.settings
+        dims = self._publish_many(
+            "gold",
+            {
+                "dim_customers": lambda: gold.dim_customers(
+                    s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"],
+                    settings.rows_per_range, settings.broadcast_bytes,
+                ),
+                "dim_products": lambda: gold.dim_products(
+                    s["crm_prd_info"], s["erp_px_cat_g1v2"], settings.rows_per_range, settings.broadcast_bytes
+                ),
+            },
         )
+        dc, dp = dims["dim_customers"], dims["dim_products"]
         fact = self._publish(
-            "gold", "fact_sales",
-            lambda: gold.fact_sales(s["crm_sales_details"], dp, dc, self.settings.broadcast_bytes),
+            "gold", "fact_sales", lambda: gold.fact_sales(s["crm_sales_details"], dp, dc, settings.broadcast_bytes)
         )
         return {"dim_customers": dc, "dim_products": dp, "fact_sales": fact}
 

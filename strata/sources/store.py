@@ -14,7 +14,7 @@ import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,17 +64,20 @@ class LayerStore:
 
         Returns the table read back, its row count and its folder.
         """
-        path = f"{self.root}/{layer}/{table}/{run_id}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
-        written = self.spark.read.schema(df.schema).parquet(path)
-        rows = written.count()
+        attempt = uuid.uuid4().hex[:12]
+        path = f"{self.root}/{layer}/{table}/{run_id}-{attempt}"
+        # The row count is observed while the write runs, not by a second scan.
+        observed = Observation(f"rows_{attempt}")
+        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        rows = int(observed.get["rows"])
         entry = [(run_id, layer, table, path, rows, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(entry, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_path)
-        return written, rows, path
+        # One folder per entry: concurrent publishes never share an output folder.
+        self.spark.createDataFrame(entry, LEDGER_SCHEMA).coalesce(1).write.parquet(f"{self.ledger_path}/{attempt}")
+        return self.spark.read.schema(df.schema).parquet(path), rows, path
 
     def _ledger(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+            return self.spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true").parquet(self.ledger_path)
         except AnalysisException:
             return None
 
