@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.cleanse import prefer_source
 from strata.operators.joins import lookup_join
 from strata.operators.ranges import DEFAULT_ROWS_PER_RANGE, assign_surrogate_key
+from strata.operators.rows import conform_columns, current_versions
 from strata.plans.silver import SILVER_CTES
 
 UNKNOWN = "n/a"
@@ -31,16 +32,19 @@ def dim_customers(
     loc = locations.select(F.col("cid").alias("l_cid"), F.col("cntry").alias("l_cntry"))
     merged = lookup_join(customers, demo, {"cst_key": "d_cid"}, limit=broadcast_bytes)
     merged = lookup_join(merged, loc, {"cst_key": "l_cid"}, limit=broadcast_bytes)
-    shaped = merged.select(
-        F.col("cst_id").alias("customer_id"),
-        F.col("cst_key").alias("customer_number"),
-        F.col("cst_firstname").alias("first_name"),
-        F.col("cst_lastname").alias("last_name"),
-        F.col("l_cntry").alias("country"),
-        F.col("cst_marital_status").alias("marital_status"),
-        prefer_source("cst_gndr", "d_gen", unknown=UNKNOWN).alias("gender"),
-        F.col("d_bdate").alias("birthdate"),
-        F.col("cst_create_date").alias("create_date"),
+    shaped = conform_columns(
+        merged,
+        {
+            "customer_id": "cst_id",
+            "customer_number": "cst_key",
+            "first_name": "cst_firstname",
+            "last_name": "cst_lastname",
+            "country": "l_cntry",
+            "marital_status": "cst_marital_status",
+            "gender": prefer_source("cst_gndr", "d_gen", unknown=UNKNOWN),
+            "birthdate": "d_bdate",
+            "create_date": "cst_create_date",
+        },
     )
     return assign_surrogate_key(
         shaped, ["customer_id", "country", "gender", "birthdate"], "customer_key", rows_per_range
@@ -59,23 +63,26 @@ def dim_products(
     ``cat_id = id``. ``product_key`` numbers the rows 1..N by start date, product
     number, product id and subcategory, NULLs first.
     """
-    current = products.filter(F.col("prd_end_dt").isNull())
+    current = current_versions(products, "prd_end_dt")
     cats = categories.select(
         F.col("id").alias("k_id"), F.col("cat").alias("k_cat"), F.col("subcat").alias("k_subcat"),
         F.col("maintenance").alias("k_maintenance"),
     )
     merged = lookup_join(current, cats, {"cat_id": "k_id"}, limit=broadcast_bytes)
-    shaped = merged.select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("k_cat").alias("category"),
-        F.col("k_subcat").alias("subcategory"),
-        F.col("k_maintenance").alias("maintenance"),
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"),
+    shaped = conform_columns(
+        merged,
+        {
+            "product_id": "prd_id",
+            "product_number": "prd_key",
+            "product_name": "prd_nm",
+            "category_id": "cat_id",
+            "category": "k_cat",
+            "subcategory": "k_subcat",
+            "maintenance": "k_maintenance",
+            "cost": "prd_cost",
+            "product_line": "prd_line",
+            "start_date": "prd_start_dt",
+        },
     )
     return assign_surrogate_key(
         shaped, ["start_date", "product_number", "product_id", "subcategory"], "product_key", rows_per_range
@@ -100,16 +107,19 @@ def fact_sales(
     cust = dim_customers.select(F.col("customer_id").alias("c_id"), "customer_key")
     keyed = lookup_join(sales, prod, {"sls_prd_key": "p_number"}, limit=broadcast_bytes)
     keyed = lookup_join(keyed, cust, {"sls_cust_id": "c_id"}, limit=broadcast_bytes)
-    return keyed.select(
-        F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
+    return conform_columns(
+        keyed,
+        {
+            "order_number": "sls_ord_num",
+            "product_key": "product_key",
+            "customer_key": "customer_key",
+            "order_date": "sls_order_dt",
+            "shipping_date": "sls_ship_dt",
+            "due_date": "sls_due_dt",
+            "sales_amount": "sls_sales",
+            "quantity": "sls_quantity",
+            "price": "sls_price",
+        },
     )
 
 

@@ -15,6 +15,7 @@ from strata.functions import cleanse as C
 from strata.operators.dedup import keep_latest
 from strata.operators.ordering import asc, desc
 from strata.operators.ranges import DEFAULT_ROWS_PER_RANGE, close_validity
+from strata.operators.rows import require_keys, restamp_audit
 
 # Code vocabularies. Keys are matched after trimming; the first three also after
 # upper-casing, the country list exactly as written.
@@ -28,10 +29,6 @@ UNKNOWN = "n/a"
 CUSTOMER_PREFIX = "NAS"
 
 
-def _stamp(at: _dt.datetime):
-    return F.lit(at).cast("timestamp").alias("dwh_create_date")
-
-
 def customers(bronze: DataFrame, at: _dt.datetime) -> DataFrame:
     """One cleansed record per customer id: the latest by creation date.
 
@@ -40,9 +37,12 @@ def customers(bronze: DataFrame, at: _dt.datetime) -> DataFrame:
     ``(cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr)``,
     NULL smallest. Names are trimmed and codes decoded; ``cst_key`` is kept as is.
     """
-    raw = bronze.select(
-        "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date"
-    ).filter(F.col("cst_id").isNotNull())
+    raw = require_keys(
+        bronze.select(
+            "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date"
+        ),
+        ["cst_id"],
+    )
     latest = keep_latest(
         raw,
         keys=["cst_id"],
@@ -55,7 +55,7 @@ def customers(bronze: DataFrame, at: _dt.datetime) -> DataFrame:
             asc("cst_gndr"),
         ],
     )
-    return latest.select(
+    cleansed = latest.select(
         "cst_id",
         "cst_key",
         C.trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -63,8 +63,8 @@ def customers(bronze: DataFrame, at: _dt.datetime) -> DataFrame:
         C.decode_codes("cst_marital_status", MARITAL_STATUS, UNKNOWN).alias("cst_marital_status"),
         C.decode_codes("cst_gndr", CRM_GENDER, UNKNOWN).alias("cst_gndr"),
         "cst_create_date",
-        _stamp(at),
     )
+    return restamp_audit(cleansed, at)
 
 
 def products(bronze: DataFrame, at: _dt.datetime, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
@@ -90,7 +90,7 @@ def products(bronze: DataFrame, at: _dt.datetime, rows_per_range: int = DEFAULT_
         shaped, keys=["prd_key"], start="prd_start_dt", tiebreak=["prd_id"], end="prd_end_dt",
         rows_per_range=rows_per_range,
     )
-    return rebuilt.select(*shaped.columns, _stamp(at))
+    return restamp_audit(rebuilt.select(*shaped.columns), at)
 
 
 def sales(bronze: DataFrame, at: _dt.datetime) -> DataFrame:
@@ -99,7 +99,7 @@ def sales(bronze: DataFrame, at: _dt.datetime) -> DataFrame:
     Repeated lines are kept. The amount is repaired first, then a missing or
     non-positive price is derived from the repaired amount.
     """
-    src = bronze.filter(F.col("sls_ord_num").isNotNull())
+    src = require_keys(bronze, ["sls_ord_num"])
     amount = C.repair_amount("sls_sales", "sls_quantity", "sls_price")
     repaired = src.select(
         "sls_ord_num",
@@ -112,7 +112,7 @@ def sales(bronze: DataFrame, at: _dt.datetime) -> DataFrame:
         "sls_quantity",
         F.col("sls_price").alias("__raw_price"),
     )
-    return repaired.select(
+    priced = repaired.select(
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
@@ -122,32 +122,32 @@ def sales(bronze: DataFrame, at: _dt.datetime) -> DataFrame:
         "sls_sales",
         "sls_quantity",
         C.derive_unit_price("sls_sales", "sls_quantity", "__raw_price").alias("sls_price"),
-        _stamp(at),
     )
+    return restamp_audit(priced, at)
 
 
 def demographics(bronze: DataFrame, at: _dt.datetime, as_of: _dt.date) -> DataFrame:
     """ERP demographics: 'NAS' id prefix removed, future birth dates nulled, gender decoded."""
-    return bronze.select(
+    cleansed = bronze.select(
         C.strip_prefix("cid", CUSTOMER_PREFIX, 99).alias("cid"),
         C.null_future_dates("bdate", as_of).alias("bdate"),
         C.decode_codes("gen", ERP_GENDER, UNKNOWN).alias("gen"),
-        _stamp(at),
     )
+    return restamp_audit(cleansed, at)
 
 
 def locations(bronze: DataFrame, at: _dt.datetime) -> DataFrame:
     """ERP locations: dashes removed from ids, country spellings normalised."""
-    return bronze.select(
+    cleansed = bronze.select(
         C.strip_separators("cid", "-").alias("cid"),
         C.normalize_aliases("cntry", COUNTRY, UNKNOWN).alias("cntry"),
-        _stamp(at),
     )
+    return restamp_audit(cleansed, at)
 
 
 def categories(bronze: DataFrame, at: _dt.datetime) -> DataFrame:
     """Category lookup passed through unchanged, with a fresh audit timestamp."""
-    return bronze.select("id", "cat", "subcat", "maintenance", _stamp(at))
+    return restamp_audit(bronze.select("id", "cat", "subcat", "maintenance"), at)
 
 
 # Reference statements in DuckDB SQL over the raw source tables, used by the tests
