@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import threading
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -46,47 +47,93 @@ def source_path(source_dir: str, table: str, fmt: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.{fmt}"
 
 
-def read_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+class LazyTables(Mapping):
+    """Tables by name, each built on first use and then kept.
+
+    A job that needs one silver table does not pay for planning (and the sizing
+    passes) of the other five.
+    """
+
+    def __init__(self, builders: dict):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+        # Re-entrant: building one table may look up another of the same mapping.
+        self._lock = threading.RLock()
+
+    def __getitem__(self, name: str) -> DataFrame:
+        with self._lock:
+            if name not in self._built:
+                self._built[name] = self._builders[name]()
+            return self._built[name]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def read_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> LazyTables:
     """The six extracts of ``source_dir``, each typed with its declared schema."""
-    return {t: read_source(spark, source_path(source_dir, t, fmt), s, fmt) for t, s in SOURCES.items()}
+    return LazyTables(
+        {t: (lambda t=t, s=s: read_source(spark, source_path(source_dir, t, fmt), s, fmt)) for t, s in SOURCES.items()}
+    )
 
 
-def derive_bronze(sources: dict[str, DataFrame], settings: RunSettings, source_dir: str = "") -> dict[str, DataFrame]:
-    """Each extract with its lineage columns."""
-    return {
-        t: add_lineage(df, settings.at, settings.labels.get(t) or source_path(source_dir, t, settings.fmt))
-        for t, df in sources.items()
-    }
+def derive_bronze(sources, settings: RunSettings, source_dir: str = "") -> LazyTables:
+    """Each extract with its lineage columns, built on first use."""
+    return LazyTables(
+        {
+            t: (lambda t=t: add_lineage(sources[t], settings.at, settings.labels.get(t) or source_path(source_dir, t, settings.fmt)))
+            for t in sources
+        }
+    )
 
 
-def derive_silver(tables: dict[str, DataFrame], settings: RunSettings) -> dict[str, DataFrame]:
-    """The six silver tables from bronze or raw tables of the same names."""
+def derive_silver(tables, settings: RunSettings) -> LazyTables:
+    """The six silver tables from bronze or raw tables of the same names, built on first use."""
     at = settings.at
-    return {
-        "crm_cust_info": silver.customers(tables["crm_cust_info"], at),
-        "crm_prd_info": silver.products(tables["crm_prd_info"], at, settings.rows_per_range),
-        "crm_sales_details": silver.sales(tables["crm_sales_details"], at),
-        "erp_cust_az12": silver.demographics(tables["erp_cust_az12"], at, settings.as_of),
-        "erp_loc_a101": silver.locations(tables["erp_loc_a101"], at),
-        "erp_px_cat_g1v2": silver.categories(tables["erp_px_cat_g1v2"], at),
-    }
-
-
-def derive_gold(s: dict[str, DataFrame], settings: RunSettings, materialize=None) -> dict[str, DataFrame]:
-    """Dimensions and fact from silver tables.
-
-    ``materialize`` (for example ``DataFrame.checkpoint``) is applied to each
-    dimension before the fact reads it, so the fact is keyed to exactly the rows
-    stored, and the numbering runs once.
-    """
-    dc = gold.dim_customers(
-        s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], settings.rows_per_range, settings.broadcast_bytes
+    return LazyTables(
+        {
+            "crm_cust_info": lambda: silver.customers(tables["crm_cust_info"], at),
+            "crm_prd_info": lambda: silver.products(tables["crm_prd_info"], at, settings.rows_per_range),
+            "crm_sales_details": lambda: silver.sales(tables["crm_sales_details"], at),
+            "erp_cust_az12": lambda: silver.demographics(tables["erp_cust_az12"], at, settings.as_of),
+            "erp_loc_a101": lambda: silver.locations(tables["erp_loc_a101"], at),
+            "erp_px_cat_g1v2": lambda: silver.categories(tables["erp_px_cat_g1v2"], at),
+        }
     )
-    dp = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], settings.rows_per_range, settings.broadcast_bytes)
-    if materialize is not None:
-        dc, dp = materialize(dc), materialize(dp)
-    fact = gold.fact_sales(s["crm_sales_details"], dp, dc, settings.broadcast_bytes)
-    return {"dim_customers": dc, "dim_products": dp, "fact_sales": fact}
+
+
+def derive_gold(s, settings: RunSettings, materialize=None) -> LazyTables:
+    """Dimensions and fact from silver tables, built on first use.
+
+    ``materialize`` (for example ``checkpointed``) is applied to each dimension
+    before anything reads it, so the fact is keyed to exactly the rows stored and
+    the numbering runs once.
+    """
+    keep = materialize or (lambda df: df)
+    tables: LazyTables
+
+    def customers():
+        return keep(
+            gold.dim_customers(
+                s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], settings.rows_per_range, settings.broadcast_bytes
+            )
+        )
+
+    def products():
+        return keep(
+            gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], settings.rows_per_range, settings.broadcast_bytes)
+        )
+
+    def fact():
+        return gold.fact_sales(
+            s["crm_sales_details"], tables["dim_products"], tables["dim_customers"], settings.broadcast_bytes
+        )
+
+    tables = LazyTables({"dim_customers": customers, "dim_products": products, "fact_sales": fact})
+    return tables
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -137,7 +184,7 @@ class Warehouse:
     def load_bronze(self) -> dict[str, DataFrame]:
         """Land the six extracts with lineage, replacing old content."""
         bronze = derive_bronze(read_sources(self.spark, self.source_dir, self.settings.fmt), self.settings, self.source_dir)
-        return self._publish_many("bronze", {t: (lambda df=df: df) for t, df in bronze.items()})
+        return self._publish_many("bronze", {t: (lambda t=t: bronze[t]) for t in bronze})
 
     def transform_silver(self, from_sources: bool = False) -> dict[str, DataFrame]:
         """Cleanse the stored bronze tables (or the extracts themselves) into silver."""
@@ -146,7 +193,7 @@ class Warehouse:
         else:
             inputs = self._stored("bronze")
         silver_frames = derive_silver(inputs, self.settings)
-        return self._publish_many("silver", {t: (lambda df=df: df) for t, df in silver_frames.items()})
+        return self._publish_many("silver", {t: (lambda t=t: silver_frames[t]) for t in silver_frames})
 
     def check_silver(self) -> DataFrame:
         """The silver quality report, stored with its sample violations."""

@@ -1,0 +1,5 @@
+"""Continuous ingestion of delivered files."""
+
+from strata.streaming.landing import SalesLandingStream
+
+__all__ = ["SalesLandingStream"]
