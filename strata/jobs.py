@@ -9,6 +9,8 @@ date) default to now, once per call.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,22 @@ from strata.plans.warehouse import (
     derive_silver,
     read_sources,
 )
+from strata.operators.joins import remembered_sizes
 from strata.sources import landing as landing_io
 from strata.sources.store import LayerStore, scratch_root
 
 
+def _job(fn):
+    """Run ``fn`` with size measurements shared across its joins."""
+
+    @functools.wraps(fn)
+    def run(*args, **kwargs):
+        with remembered_sizes():
+            return fn(*args, **kwargs)
+
+    return run
+
+
 def _settings(at=None, as_of=None, **kw) -> RunSettings:
     return RunSettings.now(at=at, as_of=as_of, **kw)
 
@@ -60,7 +74,7 @@ def _bronze_one(table: str):
 
     job.__name__ = f"bronze_{table}"
     job.__doc__ = f"Land ``{table}`` unchanged with load time and source lineage; writes ``bronze.{table}``."
-    return job
+    return _job(job)
 
 
 bronze_customers = _bronze_one("crm_cust_info")
@@ -71,6 +85,7 @@ bronze_locations = _bronze_one("erp_loc_a101")
 bronze_categories = _bronze_one("erp_px_cat_g1v2")
 
 
+@_job
 def bronze_load_all(spark: SparkSession, source_dir: str, at=None, warehouse_dir=None, **kw) -> DataFrame:
     """Land all six extracts with one load time; one row count per bronze table."""
     wh = Warehouse(spark, source_dir, _store(spark, warehouse_dir), _settings(at=at, **kw))
@@ -90,7 +105,7 @@ def _silver_one(table: str):
 
     job.__name__ = f"silver_{table}"
     job.__doc__ = f"Cleanse ``{table}`` into the silver layer; writes ``silver.{table}``."
-    return job
+    return _job(job)
 
 
 silver_customers = _silver_one("crm_cust_info")
@@ -101,6 +116,7 @@ silver_locations = _silver_one("erp_loc_a101")
 silver_categories = _silver_one("erp_px_cat_g1v2")
 
 
+@_job
 def silver_transform_all(spark: SparkSession, source_dir: str, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
     """Land bronze, then cleanse every stored bronze table; one row count per silver table."""
     wh = Warehouse(spark, source_dir, _store(spark, warehouse_dir), _settings(at=at, as_of=as_of, **kw))
@@ -112,6 +128,7 @@ def silver_transform_all(spark: SparkSession, source_dir: str, at=None, as_of=No
 # -- gold ---------------------------------------------------------------------
 
 
+@_job
 def gold_dim_customers(spark: SparkSession, source_dir: str, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
     """Build and store the customer dimension."""
     settings = _settings(at=at, as_of=as_of, **kw)
@@ -122,6 +139,7 @@ def gold_dim_customers(spark: SparkSession, source_dir: str, at=None, as_of=None
     return _store(spark, warehouse_dir).publish(dim, "gold", "dim_customers", "single")[0]
 
 
+@_job
 def gold_dim_products(spark: SparkSession, source_dir: str, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
     """Build and store the product dimension."""
     settings = _settings(at=at, as_of=as_of, **kw)
@@ -149,12 +167,14 @@ def _gold_stored(spark, source_dir, settings, store) -> dict[str, DataFrame]:
     return {"dim_customers": dc, "dim_products": dp, "fact_sales": fact}
 
 
+@_job
 def gold_fact_sales(spark: SparkSession, source_dir: str, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
     """Store both dimensions, then build and store the fact keyed to them."""
     settings = _settings(at=at, as_of=as_of, **kw)
     return _gold_stored(spark, source_dir, settings, _store(spark, warehouse_dir))["fact_sales"][0]
 
 
+@_job
 def gold_build_all(spark: SparkSession, source_dir: str, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
     """Store dimensions, then the fact; one row count per gold table."""
     settings = _settings(at=at, as_of=as_of, **kw)
@@ -166,12 +186,14 @@ def gold_build_all(spark: SparkSession, source_dir: str, at=None, as_of=None, wa
 # -- whole runs and reports ---------------------------------------------------
 
 
+@_job
 def refresh_warehouse(spark: SparkSession, source_dir: str, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
     """Full refresh of bronze, silver and gold with both quality reports; 15 row counts."""
     wh = Warehouse(spark, source_dir, _store(spark, warehouse_dir), _settings(at=at, as_of=as_of, **kw))
     return wh.refresh()
 
 
+@_job
 def resume_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str, at, as_of, **kw) -> DataFrame:
     """Finish a refresh with these parameters that stopped part-way; 15 row counts.
 
@@ -183,6 +205,7 @@ def resume_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str, at,
     return wh.refresh(resume=True)
 
 
+@_job
 def quality_report_silver(spark: SparkSession, source_dir: str, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
     """Silver from the extracts, then the ten silver checks: one pass/fail row per check, stored."""
     wh = Warehouse(spark, source_dir, _store(spark, warehouse_dir), _settings(at=at, as_of=as_of, **kw))
@@ -190,6 +213,7 @@ def quality_report_silver(spark: SparkSession, source_dir: str, at=None, as_of=N
     return wh.check_silver()
 
 
+@_job
 def quality_report_gold(spark: SparkSession, source_dir: str, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
     """Gold from the extracts, then the three gold checks: one pass/fail row per check, stored."""
     settings = _settings(at=at, as_of=as_of, **kw)
@@ -210,7 +234,7 @@ def _silver_check(fn, table: str, *extra):
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
-    return job
+    return _job(job)
 
 
 check_customer_id = _silver_check(checks.customer_id, "crm_cust_info")
@@ -230,6 +254,7 @@ profile_country = _silver_check(checks.country_values, "erp_loc_a101")
 profile_maintenance = _silver_check(checks.maintenance_values, "erp_px_cat_g1v2")
 
 
+@_job
 def sample_sales_violations(spark: SparkSession, source_dir: str, at=None, as_of=None, n: int = 20, **kw) -> DataFrame:
     """The first ``n`` violating amount triples in the sales check's order, ranked 1..n."""
     from strata.operators.topk import top_k
@@ -241,16 +266,19 @@ def sample_sales_violations(spark: SparkSession, source_dir: str, at=None, as_of
     return ranked.select(F.col("rank").cast("int"), "sls_sales", "sls_quantity", "sls_price")
 
 
+@_job
 def check_dim_customer_key(spark: SparkSession, source_dir: str, at=None, as_of=None, **kw) -> DataFrame:
     """Customer surrogate keys occurring more than once in the built dimension."""
     return checks.dim_customer_key(_gold(spark, source_dir, _settings(at=at, as_of=as_of, **kw))["dim_customers"])
 
 
+@_job
 def check_dim_product_key(spark: SparkSession, source_dir: str, at=None, as_of=None, **kw) -> DataFrame:
     """Product surrogate keys occurring more than once in the built dimension."""
     return checks.dim_product_key(_gold(spark, source_dir, _settings(at=at, as_of=as_of, **kw))["dim_products"])
 
 
+@_job
 def check_fact_connectivity(spark: SparkSession, source_dir: str, at=None, as_of=None, **kw) -> DataFrame:
     """Fact rows missing their customer or product in the built dimensions."""
     g = _gold(spark, source_dir, _settings(at=at, as_of=as_of, **kw))
@@ -267,7 +295,7 @@ def _gold_report(fn, *tables: str):
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
-    return job
+    return _job(job)
 
 
 revenue_by_category = _gold_report(analytics.revenue_by_category, "fact_sales", "dim_products")
@@ -287,12 +315,14 @@ approx_distinct_customers_by_country = _gold_report(
 approx_top_products = _gold_report(analytics.approx_top_products, "fact_sales")
 
 
+@_job
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str, at=None, as_of=None, **kw) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order totals per order year."""
     g = _gold(spark, source_dir, _settings(at=at, as_of=as_of, **kw))
     return analytics.approx_order_value_quantiles(analytics.order_totals(g["fact_sales"]))
 
 
+@_job
 def product_history_dim(spark: SparkSession, source_dir: str, at=None, as_of=None, **kw) -> DataFrame:
     """Every product version with its validity range and category."""
     settings = _settings(at=at, as_of=as_of, **kw)
@@ -300,6 +330,7 @@ def product_history_dim(spark: SparkSession, source_dir: str, at=None, as_of=Non
     return gold_builders.product_history(s["crm_prd_info"], s["erp_px_cat_g1v2"], settings.broadcast_bytes)
 
 
+@_job
 def sales_at_product_version(spark: SparkSession, source_dir: str, at=None, as_of=None, **kw) -> DataFrame:
     """Each sales line with the product version valid on its order date."""
     settings = _settings(at=at, as_of=as_of, **kw)
@@ -310,33 +341,39 @@ def sales_at_product_version(spark: SparkSession, source_dir: str, at=None, as_o
 # -- audits -------------------------------------------------------------------
 
 
+@_job
 def duplicate_sales_lines(spark: SparkSession, source_dir: str, fmt: str = "parquet", **kw) -> DataFrame:
     """Raw sales lines delivered more than once, with their copies."""
     return audits.duplicate_sales_lines(read_sources(spark, source_dir, fmt)["crm_sales_details"])
 
 
+@_job
 def column_null_profile(spark: SparkSession, source_dir: str, fmt: str = "parquet", **kw) -> DataFrame:
     """Rows, NULLs, blanks and distinct values of every column of the six extracts."""
     return audits.column_null_profile(read_sources(spark, source_dir, fmt))
 
 
+@_job
 def sales_amount_repair_audit(spark: SparkSession, source_dir: str, fmt: str = "parquet", **kw) -> DataFrame:
     """Sales lines whose amount or price the silver repair changed."""
     return audits.sales_amount_repair_audit(read_sources(spark, source_dir, fmt)["crm_sales_details"])
 
 
+@_job
 def erp_duplicate_keys(spark: SparkSession, source_dir: str, at=None, as_of=None, **kw) -> DataFrame:
     """Natural keys repeated in the cleansed ERP lookups."""
     s = _silver(spark, source_dir, _settings(at=at, as_of=as_of, **kw))
     return audits.erp_duplicate_keys(s["erp_cust_az12"], s["erp_loc_a101"], s["erp_px_cat_g1v2"])
 
 
+@_job
 def erp_unmatched_customers(spark: SparkSession, source_dir: str, at=None, as_of=None, **kw) -> DataFrame:
     """Cleansed ERP customer ids that match no CRM customer number."""
     s = _silver(spark, source_dir, _settings(at=at, as_of=as_of, **kw))
     return audits.erp_unmatched_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 
+@_job
 def fact_orphan_keys(spark: SparkSession, source_dir: str, at=None, as_of=None, **kw) -> DataFrame:
     """Sales natural keys resolving to no dimension row, with lines and revenue."""
     settings = _settings(at=at, as_of=as_of, **kw)
@@ -348,24 +385,28 @@ def fact_orphan_keys(spark: SparkSession, source_dir: str, at=None, as_of=None,
 # -- deliveries -----------------------------------------------------------------
 
 
+@_job
 def parse_landing_sales(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
     """Delivered sales files, as raw lines, parsed into typed sales rows."""
     prefix, schema = LANDING_LAYOUTS["crm_sales_details"]
     return landing_io.parse_lines(_landing(spark, source_dir), prefix, schema)
 
 
+@_job
 def parse_landing_customers(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
     """Delivered customer files, as raw lines, parsed into typed customer rows."""
     prefix, schema = LANDING_LAYOUTS["crm_cust_info"]
     return landing_io.parse_lines(_landing(spark, source_dir), prefix, schema)
 
 
+@_job
 def quarantine_landing_lines(spark: SparkSession, source_dir: str, warehouse_dir=None, **kw) -> DataFrame:
     """Delivered lines that do not fit their layout, with the reason; stored as their own table."""
     bad = landing_io.quarantine(_landing(spark, source_dir), dict(LANDING_LAYOUTS.values()))
     return _store(spark, warehouse_dir).publish(bad, "bronze", "quarantined_lines", "single")[0]
 
 
+@_job
 def upsert_customers_from_landing(
     spark: SparkSession, source_dir: str, at=None, warehouse_dir=None, **kw
 ) -> DataFrame:
@@ -378,6 +419,7 @@ def upsert_customers_from_landing(
     return merger.merge(_landing(spark, source_dir))
 
 
+@_job
 def append_sales_from_landing(spark: SparkSession, source_dir: str, at=None, warehouse_dir=None, **kw) -> DataFrame:
     """Silver sales with every first-delivered sales file appended once."""
     settings = _settings(at=at, **kw)

@@ -7,6 +7,8 @@ join, and adaptive execution splits skewed partitions of the large side.
 
 from __future__ import annotations
 
+import contextlib
+import threading
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -59,12 +61,61 @@ def broadcast_limit(df: DataFrame, limit: int | None = None) -> int:
     return int(text)
 
 
-def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast when its measured size is within ``limit`` bytes."""
+class _SizeMemo:
+    """Measured sizes remembered while a job runs, keyed by the measured plan."""
+
+    def __init__(self):
+        self.lock = threading.Lock()
+        self.depth = 0
+        self.entries: dict[int, list[tuple[DataFrame, int]]] = {}
+
+
+_MEMO = _SizeMemo()
+
+
+@contextlib.contextmanager
+def remembered_sizes():
+    """Within this block, a plan is measured once however many joins read it.
+
+    Sizes are forgotten when the outermost block ends, so a later job measures
+    the data as it is then.
+    """
+    with _MEMO.lock:
+        _MEMO.depth += 1
+    try:
+        yield
+    finally:
+        with _MEMO.lock:
+            _MEMO.depth -= 1
+            if _MEMO.depth == 0:
+                _MEMO.entries.clear()
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Approximate in-memory bytes of ``df`` (see ``measured_size``), remembered within a job."""
+    if _MEMO.depth == 0:
+        return measured_size(df)[1]
+    key = df.semanticHash()
+    with _MEMO.lock:
+        for other, size in _MEMO.entries.get(key, []):
+            if other.sameSemantics(df):
+                return size
+    size = measured_size(df)[1]
+    with _MEMO.lock:
+        _MEMO.entries.setdefault(key, []).append((df, size))
+    return size
+
+
+def broadcast_if_small(df: DataFrame, limit: int | None = None, bound_by: DataFrame | None = None) -> DataFrame:
+    """``df`` marked for broadcast when its measured size is within ``limit`` bytes.
+
+    ``bound_by`` is a table that ``df`` is a projection or filter of; measuring it
+    gives an upper bound that many lookups into the same table can share.
+    """
     cap = broadcast_limit(df, limit)
     if cap <= 0:
         return df
-    _, size = measured_size(df)
+    size = measured_bytes(bound_by if bound_by is not None else df)
     return F.broadcast(df) if size <= cap else df
 
 
@@ -74,14 +125,16 @@ def lookup_join(
     on: Mapping[str, str],
     how: str = "left",
     limit: int | None = None,
+    bound_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``lookup`` to ``base`` on ``base[k] == lookup[v]`` for each pair in ``on``.
 
     Keeps every base row for a left join; k matching lookup rows give k rows and
     a NULL key matches nothing. The lookup's join columns are dropped, so its other
-    column names must not clash with the base's.
+    column names must not clash with the base's. ``bound_by`` is the table the
+    lookup was projected from, measured instead of the lookup itself.
     """
-    small = broadcast_if_small(lookup, limit).alias("__lookup")
+    small = broadcast_if_small(lookup, limit, bound_by).alias("__lookup")
     big = base.alias("__base")
     cond = [F.col(f"__base.`{b}`") == F.col(f"__lookup.`{s}`") for b, s in on.items()]
     joined = big.join(small, on=cond, how=how)

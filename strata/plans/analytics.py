@@ -17,12 +17,12 @@ from strata.operators.topk import top_k, top_k_per_group
 
 def _with_product(fact: DataFrame, dim_products: DataFrame, *cols: str) -> DataFrame:
     dim = dim_products.select(F.col("product_key").alias("__pk"), *cols)
-    return lookup_join(fact, dim, {"product_key": "__pk"})
+    return lookup_join(fact, dim, {"product_key": "__pk"}, bound_by=dim_products)
 
 
 def _with_customer(fact: DataFrame, dim_customers: DataFrame, *cols: str) -> DataFrame:
     dim = dim_customers.select(F.col("customer_key").alias("__ck"), *cols)
-    return lookup_join(fact, dim, {"customer_key": "__ck"})
+    return lookup_join(fact, dim, {"customer_key": "__ck"}, bound_by=dim_customers)
 
 
 def revenue_by_category(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def top_products_by_revenue(fact: DataFrame, dim_products: DataFrame, k: int = 1
     names = dim_products.select(
         F.col("product_key").alias("__pk"), "product_number", "product_name"
     )
-    out = lookup_join(ranked, names, {"product_key": "__pk"})
+    out = lookup_join(ranked, names, {"product_key": "__pk"}, bound_by=dim_products)
     return out.select(F.col("rank").cast("int"), "product_key", "product_number", "product_name", "revenue")
 
 
@@ -88,7 +88,7 @@ def top_customers_by_country(fact: DataFrame, dim_customers: DataFrame, k: int =
     dim = dim_customers.select(
         F.col("customer_key").alias("__ck"), "customer_number", "country"
     )
-    joined = lookup_join(per_customer, dim, {"customer_key": "__ck"}, how="inner")
+    joined = lookup_join(per_customer, dim, {"customer_key": "__ck"}, how="inner", bound_by=dim_customers)
     ranked = top_k_per_group(
         joined, ["country"], [F.col("revenue").desc_nulls_last(), F.col("customer_key").asc()], k
     )
@@ -158,6 +158,7 @@ def approx_distinct_customers_by_country(fact: DataFrame, dim_customers: DataFra
         dim_customers.select(F.col("customer_key").alias("__ck"), "country"),
         {"customer_key": "__ck"},
         how="inner",
+        bound_by=dim_customers,
     )
     return joined.groupBy("country").agg(
         F.approx_count_distinct("customer_key", rsd).cast("double").alias("approx_customers")

@@ -105,8 +105,8 @@ def fact_sales(
     """
     prod = dim_products.select(F.col("product_number").alias("p_number"), "product_key")
     cust = dim_customers.select(F.col("customer_id").alias("c_id"), "customer_key")
-    keyed = lookup_join(sales, prod, {"sls_prd_key": "p_number"}, limit=broadcast_bytes)
-    keyed = lookup_join(keyed, cust, {"sls_cust_id": "c_id"}, limit=broadcast_bytes)
+    keyed = lookup_join(sales, prod, {"sls_prd_key": "p_number"}, limit=broadcast_bytes, bound_by=dim_products)
+    keyed = lookup_join(keyed, cust, {"sls_cust_id": "c_id"}, limit=broadcast_bytes, bound_by=dim_customers)
     return conform_columns(
         keyed,
         {
