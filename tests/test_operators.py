@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import keep_latest, repeated_rows
@@ -138,10 +140,16 @@ def test_duplicate_keys_and_rules(spark):
     assert counts == {"big": 4, "null": 1}
 
 
-def test_repeated_rows_treats_nulls_as_equal(spark):
-    df = spark.createDataFrame([(1, None), (1, None), (1, "a"), (2, "a"), (2, "a"), (2, "a ")], "x int, s string")
-    assert sorted(tuple(r) for r in repeated_rows(df).collect() if r[1] is None) == [(1, None, 2)]
-    assert sorted(tuple(r) for r in repeated_rows(df).collect() if r[1] is not None) == [(2, "a", 2)]
+@pytest.mark.parametrize("prefilter", [True, False])
+def test_repeated_rows_treats_nulls_as_equal(spark, prefilter):
+    df = spark.createDataFrame(
+        [("1", None), ("1", None), ("1", "a"), ("2", "a"), ("2", "a"), ("2", "a "), (None, "b"), ("b", None)],
+        "x string, s string",
+    )
+    # (NULL, "b") and ("b", NULL) may share a hash; they are still different rows.
+    out = [tuple(r) for r in repeated_rows(df, prefilter=prefilter).collect()]
+    assert sorted(r for r in out if r[1] is None) == [("1", None, 2)]
+    assert sorted(r for r in out if r[1] is not None) == [("2", "a", 2)]
 
 
 def test_top_k_per_group_and_overall(spark):
