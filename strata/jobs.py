@@ -330,6 +330,15 @@ def product_history_dim(spark: SparkSession, source_dir: str, at=None, as_of=Non
     return gold_builders.product_history(s["crm_prd_info"], s["erp_px_cat_g1v2"], settings.broadcast_bytes)
 
 
+@_job
+def customer_history_dim(spark: SparkSession, source_dir: str, fmt: str = "parquet", rows_per_range=None, **kw) -> DataFrame:
+    """Every distinct CRM record of each customer with its validity range."""
+    from strata.operators.ranges import DEFAULT_ROWS_PER_RANGE
+
+    raw = read_sources(spark, source_dir, fmt)["crm_cust_info"]
+    return gold_builders.customer_history(raw, rows_per_range or DEFAULT_ROWS_PER_RANGE)
+
+
 @_job
 def sales_at_product_version(spark: SparkSession, source_dir: str, at=None, as_of=None, **kw) -> DataFrame:
     """Each sales line with the product version valid on its order date."""

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.cleanse import prefer_source
+from strata.functions.cleanse import decode_codes, prefer_source, trim_spaces
 from strata.operators.joins import lookup_join
-from strata.operators.ranges import DEFAULT_ROWS_PER_RANGE, assign_surrogate_key
-from strata.operators.rows import conform_columns, current_versions
-from strata.plans.silver import SILVER_CTES
+from strata.operators.ranges import DEFAULT_ROWS_PER_RANGE, assign_surrogate_key, close_validity
+from strata.operators.rows import conform_columns, current_versions, require_keys
+from strata.plans.silver import CRM_GENDER, MARITAL_STATUS, SILVER_CTES
 
 UNKNOWN = "n/a"
 
@@ -123,6 +123,37 @@ def fact_sales(
     )
 
 
+def customer_history(raw_customers: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+    """Every distinct CRM record of each customer with the range in which it was valid.
+
+    Records without a customer id are dropped and exact repeats kept once. Per
+    customer, records are ordered by creation date (NULL first) and then by their
+    raw values; a record is valid from its creation date to the day before the
+    next record's; a record with no end is current. Names are trimmed and codes
+    decoded as in silver. The ranges are rebuilt by the same range-split operator
+    as product versions, so a customer with very many records is not one task.
+    """
+    raw_cols = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
+    records = require_keys(
+        raw_customers.select("cst_id", *raw_cols, "cst_create_date"), ["cst_id"]
+    ).distinct().withColumn("valid_to", F.lit(None).cast("date"))
+    ranged = close_validity(
+        records, keys=["cst_id"], start="cst_create_date", tiebreak=raw_cols, end="valid_to",
+        rows_per_range=rows_per_range,
+    )
+    return ranged.select(
+        F.col("cst_id").alias("customer_id"),
+        F.col("cst_key").alias("customer_number"),
+        trim_spaces("cst_firstname").alias("first_name"),
+        trim_spaces("cst_lastname").alias("last_name"),
+        decode_codes("cst_marital_status", MARITAL_STATUS, UNKNOWN).alias("marital_status"),
+        decode_codes("cst_gndr", CRM_GENDER, UNKNOWN).alias("gender"),
+        F.col("cst_create_date").alias("valid_from"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
 def product_history(products: DataFrame, categories: DataFrame, broadcast_bytes: int | None = None) -> DataFrame:
     """Every product version with its validity range and category, current or not."""
     cats = categories.select(
@@ -190,3 +221,21 @@ SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_
   p.prd_start_dt AS valid_from, p.prd_end_dt AS valid_to, p.prd_end_dt IS NULL AS is_current
 FROM silver_products p LEFT JOIN silver_categories k ON p.cat_id = k.id
 """
+CUSTOMER_HISTORY_DIM_SQL = """
+WITH records AS (
+  SELECT DISTINCT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date
+  FROM crm_cust_info WHERE cst_id IS NOT NULL
+)
+SELECT cst_id AS customer_id, cst_key AS customer_number,
+  trim(cst_firstname, ' ') AS first_name, trim(cst_lastname, ' ') AS last_name,
+  CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END
+    AS marital_status,
+  CASE upper(trim(cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END AS gender,
+  cst_create_date AS valid_from,
+  lead(cst_create_date) OVER w - 1 AS valid_to,
+  lead(cst_create_date) OVER w IS NULL AS is_current
+FROM records
+WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date ASC NULLS FIRST, cst_key ASC NULLS FIRST,
+  cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST, cst_marital_status ASC NULLS FIRST,
+  cst_gndr ASC NULLS FIRST)
+"""

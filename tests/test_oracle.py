@@ -18,6 +18,7 @@ CASES = {
     "gold_dim_products": gold.GOLD_DIM_PRODUCTS_SQL,
     "gold_fact_sales": gold.GOLD_FACT_SALES_SQL,
     "product_history_dim": gold.PRODUCT_HISTORY_DIM_SQL,
+    "customer_history_dim": gold.CUSTOMER_HISTORY_DIM_SQL,
     "check_customer_id": checks.CHECK_CUSTOMER_ID_SQL,
     "check_customer_key_spaces": checks.CHECK_CUSTOMER_KEY_SPACES_SQL,
     "check_product_id": checks.CHECK_PRODUCT_ID_SQL,
@@ -67,7 +68,7 @@ def test_job_matches_reference_statement(spark, name, source, warehouse_dir):
     kwargs = {"at": AT, "as_of": AS_OF}
     if name.startswith(("silver_", "gold_")):
         kwargs["warehouse_dir"] = warehouse_dir
-    if name in {"duplicate_sales_lines", "sales_amount_repair_audit"}:
+    if name in {"duplicate_sales_lines", "sales_amount_repair_audit", "customer_history_dim"}:
         kwargs = {}
     df = job(spark, source, **kwargs)
     assert_same(df, source, CASES[name], AT, AS_OF, ordered=name in ORDERED)
@@ -79,3 +80,9 @@ def test_comparison_detects_a_difference(spark):
         assert_same(df, SF, checks._over("SELECT DISTINCT gen FROM silver_demographics WHERE gen <> 'n/a'"), AT, AS_OF)
     with pytest.raises(AssertionError):
         assert_same(df.limit(2), SF, checks.PROFILE_GENDER_SQL, AT, AS_OF)
+
+
+def test_customer_history_across_ranges(spark):
+    # Small ranges force customers with several records to be split over ranges.
+    df = jobs.customer_history_dim(spark, ODD, rows_per_range=97)
+    assert_same(df, ODD, gold.CUSTOMER_HISTORY_DIM_SQL, AT, AS_OF)
