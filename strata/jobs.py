@@ -415,6 +415,12 @@ def quarantine_landing_lines(spark: SparkSession, source_dir: str, warehouse_dir
     return _store(spark, warehouse_dir).publish(bad, "bronze", "quarantined_lines", "single")[0]
 
 
+@_job
+def quarantine_summary(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
+    """Per delivered file and reason: quarantined lines and their share of the file's data lines."""
+    return landing_io.quarantine_summary(_landing(spark, source_dir), dict(LANDING_LAYOUTS.values()))
+
+
 @_job
 def upsert_customers_from_landing(
     spark: SparkSession, source_dir: str, at=None, warehouse_dir=None, **kw

@@ -129,3 +129,18 @@ def test_upsert_customers_equals_full_rebuild(spark, warehouse_dir):
 
     again = CustomerMerge(LayerStore(spark, warehouse_dir), AT).merge(spark.read.parquet(f"{SF}/landing_lines.parquet"))
     assert sorted(map(tuple, again.collect()), key=_key) == sorted(map(tuple, want.collect()), key=_key)
+
+
+def test_quarantine_summary_matches_plain_python(spark):
+    rows = _landing(spark, SF)
+    bad, totals = {}, {}
+    for layout in ("crm_sales_details", "crm_cust_info"):
+        prefix, schema = LANDING_LAYOUTS[layout]
+        parsed, quarantined = _brute(rows, prefix, schema)
+        for r in parsed:
+            totals[(r[0], r[1])] = totals.get((r[0], r[1]), 0) + 1
+        for r in quarantined:
+            bad[(r[0], r[1], r[4])] = bad.get((r[0], r[1], r[4]), 0) + 1
+    want = sorted((f, t, reason, n, totals[(f, t)], n / totals[(f, t)]) for (f, t, reason), n in bad.items())
+    got = sorted(tuple(r) for r in jobs.quarantine_summary(spark, SF).collect())
+    assert got == want
