@@ -138,3 +138,32 @@ def test_column_null_profile_matches_pandas(spark):
             is_str = s.dtype == object and all(isinstance(v, str) for v in s.dropna())
             blanks = int(s.dropna().map(lambda v: v.strip(" ") == "").sum()) if is_str else 0
             assert got[(table, col)] == (len(pdf), nulls, blanks, int(s.dropna().nunique())), (table, col)
+
+
+def test_failed_check_can_stop_the_refresh_before_gold(spark, warehouse_dir):
+    from conftest import DATA_DIR
+
+    from strata.sources.store import LayerStore
+
+    with pytest.raises(reports.QualityCheckFailed):
+        jobs.refresh_warehouse(spark, f"{DATA_DIR}/odd", at=AT, as_of=AS_OF, warehouse_dir=warehouse_dir, on_failure="raise")
+    layers = {layer for layer, _ in LayerStore(spark, warehouse_dir).committed()}
+    assert layers == {"bronze", "silver"}
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from strata.operators.ranges import assign_surrogate_key
+    from strata.plans import silver
+
+    raw = spark.read.parquet(f"{SF}/crm_cust_info.parquet")
+    baseline = sorted(map(tuple, silver.customers(raw, AT).collect()), key=str)
+    shuffled = raw.repartition(7, F.rand(11))
+    assert sorted(map(tuple, silver.customers(shuffled, AT).collect()), key=str) == baseline
+    one = sorted(map(tuple, assign_surrogate_key(raw.select("cst_id", "cst_key"), ["cst_id", "cst_key"], "k", 500).collect()), key=str)
+    many = sorted(
+        map(tuple, assign_surrogate_key(shuffled.select("cst_id", "cst_key"), ["cst_id", "cst_key"], "k", 500).collect()), key=str
+    )
+    assert [r[0] for r in sorted(one, key=lambda r: r[0])] == list(range(1, len(one) + 1))
+    ordered = [r[1:] for r in sorted(one, key=lambda r: r[0])]
+    ordered_many = [r[1:] for r in sorted(many, key=lambda r: r[0])]
+    assert ordered == ordered_many
