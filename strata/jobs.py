@@ -421,6 +421,14 @@ def quarantine_summary(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
     return landing_io.quarantine_summary(_landing(spark, source_dir), dict(LANDING_LAYOUTS.values()))
 
 
+@_job
+def late_delivered_sales(spark: SparkSession, source_dir: str, late_after_days: int = 30, **kw) -> DataFrame:
+    """Per first delivery of each sales file: lines, and how far their order dates lag the arrival."""
+    prefix, schema = LANDING_LAYOUTS["crm_sales_details"]
+    firsts = landing_io.first_deliveries(_landing(spark, source_dir).filter(F.col("file_name").startswith(prefix)))
+    return landing_io.delivery_lateness(landing_io.parse_lines(firsts, prefix, schema), late_after_days)
+
+
 @_job
 def upsert_customers_from_landing(
     spark: SparkSession, source_dir: str, at=None, warehouse_dir=None, **kw

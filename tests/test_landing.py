@@ -144,3 +144,32 @@ def test_quarantine_summary_matches_plain_python(spark):
     want = sorted((f, t, reason, n, totals[(f, t)], n / totals[(f, t)]) for (f, t, reason), n in bad.items())
     got = sorted(tuple(r) for r in jobs.quarantine_summary(spark, SF).collect())
     assert got == want
+
+
+def test_late_delivered_sales_matches_plain_python(spark):
+    prefix, schema = LANDING_LAYOUTS["crm_sales_details"]
+    rows = _landing(spark, SF)
+    firsts = {}
+    for file_name, _, _, received_at in rows:
+        if file_name.startswith(prefix):
+            firsts[file_name] = min(firsts.get(file_name, received_at), received_at)
+    kept = [r for r in rows if r[0].startswith(prefix) and firsts[r[0]] == r[3]]
+    per = {}
+    for r in _brute(kept, prefix, schema)[0]:
+        v = r[6]
+        order = None
+        if v is not None and 10000101 <= v <= 99991231:
+            try:
+                order = dt.date(v // 10000, v // 100 % 100, v % 100)
+            except ValueError:
+                order = None
+        lag = None if order is None else (r[1].date() - order).days
+        per.setdefault((r[0], r[1]), []).append(lag)
+    want = {}
+    for key, lags in per.items():
+        dated = [x for x in lags if x is not None]
+        want[key] = (len(lags), len(dated), sum(x > 30 for x in dated), max(dated, default=None),
+                     round(sum(dated) / len(dated), 6) if dated else None)
+    got = {(r[0], r[1]): (r[2], r[3], r[4], r[5], None if r[6] is None else round(r[6], 6))
+           for r in jobs.late_delivered_sales(spark, SF).collect()}
+    assert got == want
