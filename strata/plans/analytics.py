@@ -201,7 +201,7 @@ def approx_top_products(fact: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-# Reference statements in DuckDB SQL over the raw source tables, used by the tests
+# Cross-check statements in DuckDB SQL over the raw source tables, used by the tests
 # to cross-check the reports above (see ``silver.SILVER_CTES`` for placeholders).
 def _over(body: str) -> str:
     from strata.plans.gold import GOLD_CTES

@@ -176,7 +176,7 @@ def sales_at_product_version(sales: DataFrame, products: DataFrame, broadcast_by
     )
 
 
-# Reference statements in DuckDB SQL over the raw source tables, used by the tests
+# Cross-check statements in DuckDB SQL over the raw source tables, used by the tests
 # to cross-check the audits above (see ``silver.SILVER_CTES`` for placeholders).
 def _over(body: str) -> str:
     from strata.plans.gold import GOLD_CTES

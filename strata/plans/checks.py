@@ -128,7 +128,7 @@ def maintenance_values(categories: DataFrame) -> DataFrame:
     return distinct_values(categories, ["maintenance"])
 
 
-# Reference statements in DuckDB SQL over the raw source tables, used by the tests
+# Cross-check statements in DuckDB SQL over the raw source tables, used by the tests
 # to cross-check the checks above (see ``silver.SILVER_CTES`` for placeholders).
 def _over(body: str) -> str:
     from strata.plans.gold import GOLD_CTES

@@ -175,7 +175,7 @@ def product_history(products: DataFrame, categories: DataFrame, broadcast_bytes:
     )
 
 
-# Reference statements in DuckDB SQL over the raw source tables, used by the tests
+# Cross-check statements in DuckDB SQL over the raw source tables, used by the tests
 # to cross-check the builders above (see ``silver.SILVER_CTES`` for placeholders).
 GOLD_CTES = """
 dim_customers AS (

@@ -150,7 +150,7 @@ def categories(bronze: DataFrame, at: _dt.datetime) -> DataFrame:
     return restamp_audit(bronze.select("id", "cat", "subcat", "maintenance"), at)
 
 
-# Reference statements in DuckDB SQL over the raw source tables, used by the tests
+# Cross-check statements in DuckDB SQL over the raw source tables, used by the tests
 # to cross-check the builders above. ``__AT__`` and ``__AS_OF__`` stand for the
 # load-time and run-date literals.
 SILVER_CTES = """

@@ -1,4 +1,4 @@
-"""Run reference DuckDB statements over a source folder and compare them with Spark results."""
+"""Run DuckDB cross-check statements over a source folder and compare them with Spark results."""
 
 import datetime as dt
 import glob

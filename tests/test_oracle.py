@@ -1,4 +1,4 @@
-"""Every job with a reference statement gives exactly the statement's rows at sf0.01."""
+"""Every job with a DuckDB cross-check statement gives exactly the statement's rows."""
 
 import pytest
 from conftest import AS_OF, AT, DATA_DIR, SF
@@ -63,7 +63,7 @@ ODD = f"{DATA_DIR}/odd"
 
 @pytest.mark.parametrize("source", [SF, ODD], ids=["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_statement(spark, name, source, warehouse_dir):
+def test_job_matches_duckdb_statement(spark, name, source, warehouse_dir):
     job = getattr(jobs, name)
     kwargs = {"at": AT, "as_of": AS_OF}
     if name.startswith(("silver_", "gold_")):
