@@ -99,3 +99,16 @@ class LayerStore:
         if found is None:
             raise KeyError(f"no committed table {layer}.{table}")
         return self.spark.read.parquet(found[0])
+
+
+def register_views(store: LayerStore, run_id: str | None = None) -> list[str]:
+    """Temporary views ``<layer>_<table>`` over the latest committed tables, for ``spark.sql``.
+
+    Returns the view names, for example ``gold_fact_sales`` or ``silver_crm_cust_info``.
+    """
+    names = []
+    for (layer, table), (path, _) in sorted(store.committed(run_id).items()):
+        name = f"{layer}_{table}"
+        store.spark.read.parquet(path).createOrReplaceTempView(name)
+        names.append(name)
+    return names

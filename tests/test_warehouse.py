@@ -167,3 +167,39 @@ def test_results_do_not_depend_on_partitioning(spark):
     ordered = [r[1:] for r in sorted(one, key=lambda r: r[0])]
     ordered_many = [r[1:] for r in sorted(many, key=lambda r: r[0])]
     assert ordered == ordered_many
+
+
+def test_csv_extracts_give_the_same_warehouse(spark, warehouse_dir, tmp_path):
+    from strata.plans.warehouse import RunSettings, derive_silver, read_sources
+
+    csv_dir = tmp_path / "csv"
+    for table in SOURCES:
+        (
+            spark.read.parquet(f"{SMALL}/{table}.parquet")
+            .write.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(str(csv_dir / f"{table}.csv"))
+        )
+    settings = RunSettings(at=AT, as_of=AS_OF)
+    from_csv = derive_silver(read_sources(spark, str(csv_dir), "csv"), settings)
+    from_parquet = derive_silver(read_sources(spark, SMALL), settings)
+    for table in SOURCES:
+        a, b = from_csv[table], from_parquet[table]
+        assert a.schema == b.schema
+        # CSV cannot tell an empty string from NULL; compare with empty strings read as NULL.
+        blank_to_null = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
+                         for c, t in b.dtypes]
+        assert a.select(*blank_to_null).exceptAll(b.select(*blank_to_null)).count() == 0, table
+        assert b.select(*blank_to_null).exceptAll(a.select(*blank_to_null)).count() == 0, table
+
+
+def test_committed_tables_can_be_queried_with_sql(spark, warehouse_dir):
+    from strata.sources.store import LayerStore, register_views
+
+    jobs.refresh_warehouse(spark, SMALL, at=AT, as_of=AS_OF, warehouse_dir=warehouse_dir)
+    names = register_views(LayerStore(spark, warehouse_dir))
+    assert {"gold_fact_sales", "gold_dim_products", "silver_crm_sales_details", "reports_quality_silver"} <= set(names)
+    total = spark.sql("SELECT sum(sales_amount) FROM gold_fact_sales").first()[0]
+    expected = jobs.gold_fact_sales(spark, SMALL, at=AT, as_of=AS_OF, warehouse_dir=warehouse_dir).agg(F.sum("sales_amount")).first()[0]
+    assert total == expected
