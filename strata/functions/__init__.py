@@ -1,0 +1 @@
+"""Column expressions that cleanse raw values."""

@@ -36,6 +36,8 @@ class RunSettings:
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE
     broadcast_bytes: int | None = None
     on_failure: str = "continue"
+    # Columns to partition the stored fact by, for example ["order_date"] at large scale.
+    fact_partition_by: list[str] | None = None
 
     @staticmethod
     def now(**kw) -> "RunSettings":
@@ -157,11 +159,11 @@ class Warehouse:
         self.gold_report: DataFrame | None = None
 
     # -- one table at a time -------------------------------------------------
-    def _publish(self, layer: str, table: str, build) -> DataFrame:
+    def _publish(self, layer: str, table: str, build, partition_by: list[str] | None = None) -> DataFrame:
         found = self._done.get((layer, table))
         if found is not None:
             return self.spark.read.parquet(found[0])
-        written, rows, path = self.store.publish(build(), layer, table, self.run_id)
+        written, rows, path = self.store.publish(build(), layer, table, self.run_id, partition_by)
         with self._lock:
             self._done[(layer, table)] = (path, rows)
         return written
@@ -234,7 +236,10 @@ class Warehouse:
         )
         dc, dp = dims["dim_customers"], dims["dim_products"]
         fact = self._publish(
-            "gold", "fact_sales", lambda: gold.fact_sales(s["crm_sales_details"], dp, dc, settings.broadcast_bytes)
+            "gold",
+            "fact_sales",
+            lambda: gold.fact_sales(s["crm_sales_details"], dp, dc, settings.broadcast_bytes),
+            settings.fact_partition_by,
         )
         return {"dim_customers": dc, "dim_products": dp, "fact_sales": fact}
 

@@ -59,21 +59,28 @@ class LayerStore:
     def ledger_path(self) -> str:
         return f"{self.root}/_ledger"
 
-    def publish(self, df: DataFrame, layer: str, table: str, run_id: str) -> tuple[DataFrame, int, str]:
+    def publish(
+        self, df: DataFrame, layer: str, table: str, run_id: str, partition_by: list[str] | None = None
+    ) -> tuple[DataFrame, int, str]:
         """Write ``df`` as a new version of ``layer.table`` and record it.
 
+        ``partition_by`` writes one folder per value of those columns, so readers
+        filtering on them (a date range of the fact, say) skip the other folders.
         Returns the table read back, its row count and its folder.
         """
         attempt = uuid.uuid4().hex[:12]
         path = f"{self.root}/{layer}/{table}/{run_id}-{attempt}"
         # The row count is observed while the write runs, not by a second scan.
         observed = Observation(f"rows_{attempt}")
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         rows = int(observed.get["rows"])
         entry = [(run_id, layer, table, path, rows, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
         # One folder per entry: concurrent publishes never share an output folder.
         self.spark.createDataFrame(entry, LEDGER_SCHEMA).coalesce(1).write.parquet(f"{self.ledger_path}/{attempt}")
-        return self.spark.read.schema(df.schema).parquet(path), rows, path
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns), rows, path
 
     def _ledger(self) -> DataFrame | None:
         try:

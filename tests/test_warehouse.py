@@ -203,3 +203,28 @@ def test_committed_tables_can_be_queried_with_sql(spark, warehouse_dir):
     total = spark.sql("SELECT sum(sales_amount) FROM gold_fact_sales").first()[0]
     expected = jobs.gold_fact_sales(spark, SMALL, at=AT, as_of=AS_OF, warehouse_dir=warehouse_dir).agg(F.sum("sales_amount")).first()[0]
     assert total == expected
+
+
+def test_partitioned_publish_prunes_folders(spark, warehouse_dir):
+    from strata.sources.store import LayerStore
+
+    df = spark.createDataFrame(
+        [(1, "2024-01"), (2, "2024-01"), (3, "2024-02"), (4, None)], "id int, month string"
+    )
+    written, rows, path = LayerStore(spark, warehouse_dir).publish(df, "gold", "t", "run", partition_by=["month"])
+    assert rows == 4 and written.columns == ["id", "month"]
+    assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        written.filter(F.col("month") == "2024-02").explain()
+    assert "PartitionFilters: [isnotnull(month" in buf.getvalue()
+
+
+def test_partitioned_jdbc_scan_needs_bounds(spark):
+    from strata.sources.jdbc import read_jdbc
+
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:postgresql://db.invalid/warehouse", "gold.fact_sales", partition_column="order_id")
