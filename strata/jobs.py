@@ -322,6 +322,14 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str, at=None,
     return analytics.approx_order_value_quantiles(analytics.order_totals(g["fact_sales"]))
 
 
+@_job
+def margin_by_category_month(spark: SparkSession, source_dir: str, at=None, as_of=None, **kw) -> DataFrame:
+    """Revenue, cost and margin per order month and category id, costed as of the order date."""
+    settings = _settings(at=at, as_of=as_of, **kw)
+    s = _silver(spark, source_dir, settings)
+    return audits.margin_by_category_month(s["crm_sales_details"], s["crm_prd_info"], settings.broadcast_bytes)
+
+
 @_job
 def product_history_dim(spark: SparkSession, source_dir: str, at=None, as_of=None, **kw) -> DataFrame:
     """Every product version with its validity range and category."""

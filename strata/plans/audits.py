@@ -176,6 +176,40 @@ def sales_at_product_version(sales: DataFrame, products: DataFrame, broadcast_by
     )
 
 
+def margin_by_category_month(sales: DataFrame, products: DataFrame, broadcast_bytes: int | None = None) -> DataFrame:
+    """Revenue, cost and margin per order month and category id, costed as of the order date.
+
+    Each line takes the cost of the product version valid on its order date; the
+    rebuilt validity ranges do not overlap, so one version matches unless a version
+    row is repeated. cost = quantity x that version's cost. Lines with no valid
+    version keep their revenue, with NULL cost and category id. Sums combine
+    map-side per month and category id.
+    """
+    versions = products.select(
+        F.col("prd_key").alias("v_key"),
+        F.col("prd_start_dt").alias("v_start"),
+        F.col("prd_end_dt").alias("v_end"),
+        F.col("prd_cost").alias("v_cost"),
+        F.col("cat_id").alias("v_cat"),
+    )
+    versions = broadcast_if_small(versions, broadcast_bytes).alias("__v")
+    s = sales.select("sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity").alias("__s")
+    order_dt = F.col("__s.sls_order_dt")
+    cond = (
+        (F.col("__s.sls_prd_key") == F.col("__v.v_key"))
+        & (F.col("__v.v_start") <= order_dt)
+        & (F.col("__v.v_end").isNull() | (order_dt <= F.col("__v.v_end")))
+    )
+    lines = s.join(versions, on=cond, how="left")
+    cost = F.col("sls_quantity").cast("bigint") * F.col("v_cost").cast("bigint")
+    out = lines.groupBy(F.trunc("sls_order_dt", "month").alias("month"), F.col("v_cat").alias("category_id")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("sls_sales").alias("revenue"),
+        F.sum(cost).alias("cost"),
+    )
+    return out.withColumn("margin", F.col("revenue") - F.col("cost"))
+
+
 # Cross-check statements in DuckDB SQL over the raw source tables, used by the tests
 # to cross-check the audits above (see ``silver.SILVER_CTES`` for placeholders).
 def _over(body: str) -> str:
@@ -245,3 +279,13 @@ FROM silver_sales s LEFT JOIN silver_products p
   ON p.prd_key = s.sls_prd_key AND p.prd_start_dt <= s.sls_order_dt
  AND (p.prd_end_dt IS NULL OR s.sls_order_dt <= p.prd_end_dt)"""
 )
+MARGIN_BY_CATEGORY_MONTH_SQL = _over(
+    """SELECT CAST(date_trunc('month', s.sls_order_dt) AS DATE) AS month, p.cat_id AS category_id,
+  count(*)::BIGINT AS lines, sum(s.sls_sales)::BIGINT AS revenue,
+  sum(CAST(s.sls_quantity AS BIGINT) * CAST(p.prd_cost AS BIGINT))::BIGINT AS cost,
+  (sum(s.sls_sales) - sum(CAST(s.sls_quantity AS BIGINT) * CAST(p.prd_cost AS BIGINT)))::BIGINT AS margin
+FROM silver_sales s LEFT JOIN silver_products p
+  ON p.prd_key = s.sls_prd_key AND p.prd_start_dt <= s.sls_order_dt
+ AND (p.prd_end_dt IS NULL OR s.sls_order_dt <= p.prd_end_dt)
+GROUP BY 1, 2"""
+)

@@ -53,6 +53,7 @@ CASES = {
     "fact_orphan_keys": audits.FACT_ORPHAN_KEYS_SQL,
     "sales_amount_repair_audit": audits.SALES_AMOUNT_REPAIR_AUDIT_SQL,
     "sales_at_product_version": audits.SALES_AT_PRODUCT_VERSION_SQL,
+    "margin_by_category_month": audits.MARGIN_BY_CATEGORY_MONTH_SQL,
 }
 
 ORDERED = {"profile_country", "check_sales_amounts", "sample_sales_violations"}
