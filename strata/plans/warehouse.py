@@ -169,14 +169,22 @@ class Warehouse:
         return written
 
     def _publish_many(self, layer: str, builds: dict) -> dict[str, DataFrame]:
-        """Publish independent tables of one layer as concurrent Spark jobs.
+        """Write independent tables of one layer as concurrent Spark jobs, then record them together.
 
-        The tables do not read each other, so their jobs can share the cluster
-        instead of leaving it idle while a small table's job finishes.
+        The tables do not read each other, so their jobs share the cluster instead
+        of leaving it idle while a small table's job finishes. One ledger append
+        makes the whole layer visible; tables written before a crash but not yet
+        recorded are simply written again by a resumed run.
         """
-        with ThreadPoolExecutor(max_workers=max(1, len(builds))) as pool:
-            futures = {t: pool.submit(self._publish, layer, t, b) for t, b in builds.items()}
-            return {t: f.result() for t, f in futures.items()}
+        todo = {t: b for t, b in builds.items() if (layer, t) not in self._done}
+        with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+            futures = {t: pool.submit(lambda b=b, t=t: self.store.write(b(), layer, t, self.run_id)) for t, b in todo.items()}
+            written = {t: f.result() for t, f in futures.items()}
+        self.store.record([(self.run_id, layer, t, path, rows) for t, (_, rows, path) in written.items()])
+        with self._lock:
+            for t, (_, rows, path) in written.items():
+                self._done[(layer, t)] = (path, rows)
+        return {t: written[t][0] if t in written else self.spark.read.parquet(self._done[(layer, t)][0]) for t in builds}
 
     def _stored(self, layer: str) -> dict[str, DataFrame]:
         names = GOLD_TABLES if layer == "gold" else tuple(SOURCES)

@@ -59,14 +59,15 @@ class LayerStore:
     def ledger_path(self) -> str:
         return f"{self.root}/_ledger"
 
-    def publish(
+    def write(
         self, df: DataFrame, layer: str, table: str, run_id: str, partition_by: list[str] | None = None
     ) -> tuple[DataFrame, int, str]:
-        """Write ``df`` as a new version of ``layer.table`` and record it.
+        """Write ``df`` as a new, not yet visible version of ``layer.table``.
 
         ``partition_by`` writes one folder per value of those columns, so readers
         filtering on them (a date range of the fact, say) skip the other folders.
-        Returns the table read back, its row count and its folder.
+        Returns the table read back, its row count and its folder; ``record``
+        makes it visible.
         """
         attempt = uuid.uuid4().hex[:12]
         path = f"{self.root}/{layer}/{table}/{run_id}-{attempt}"
@@ -77,11 +78,29 @@ class LayerStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = int(observed.get["rows"])
-        entry = [(run_id, layer, table, path, rows, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
-        # One folder per entry: concurrent publishes never share an output folder.
-        self.spark.createDataFrame(entry, LEDGER_SCHEMA).coalesce(1).write.parquet(f"{self.ledger_path}/{attempt}")
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns), rows, path
 
+    def record(self, entries: list[tuple[str, str, str, str, int]]) -> None:
+        """Make written versions visible: one ledger append of ``(run_id, layer, table, path, rows)``.
+
+        Each append goes to a folder of its own, so concurrent appends never share
+        an output folder.
+        """
+        if not entries:
+            return
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        rows = [(*e, now) for e in entries]
+        folder = f"{self.ledger_path}/{uuid.uuid4().hex[:12]}"
+        self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.parquet(folder)
+
+    def publish(
+        self, df: DataFrame, layer: str, table: str, run_id: str, partition_by: list[str] | None = None
+    ) -> tuple[DataFrame, int, str]:
+        """Write ``df`` as a new version of ``layer.table`` and record it (see ``write``)."""
+        written, rows, path = self.write(df, layer, table, run_id, partition_by)
+        self.record([(run_id, layer, table, path, rows)])
+        return written, rows, path
+
     def _ledger(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true").parquet(self.ledger_path)
