@@ -35,10 +35,11 @@ BRONZE_COLUMNS = ["file_name", "line_no", "received_at", *_SCHEMA.fieldNames()]
 class SalesLandingStream:
     """Bronze sales rows and daily revenue maintained from a stream of delivered lines."""
 
-    def __init__(self, spark: SparkSession, root: str, at: _dt.datetime | None = None):
+    def __init__(self, spark: SparkSession, root: str, at: _dt.datetime | None = None, compact_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.at = at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        self.compact_every = compact_every
 
     @property
     def bronze_path(self) -> str:
@@ -52,6 +53,10 @@ class SalesLandingStream:
     def daily_path(self) -> str:
         return f"{self.root}/daily_revenue_parts"
 
+    @property
+    def snapshot_path(self) -> str:
+        return f"{self.root}/daily_revenue_snapshots"
+
     def _accepted_before(self, batch_id: int) -> DataFrame:
         try:
             files = self.spark.read.parquet(self.files_path)
@@ -76,6 +81,36 @@ class SalesLandingStream:
             rows.unpersist()
         finally:
             lines.unpersist()
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def _latest_snapshot(self) -> tuple[int, DataFrame | None]:
+        try:
+            snapshots = self.spark.read.parquet(self.snapshot_path)
+        except AnalysisException:
+            return -1, None
+        upto = snapshots.agg(F.max("upto")).first()[0]
+        if upto is None:
+            return -1, None
+        return int(upto), snapshots.filter(F.col("upto") == upto).drop("upto")
+
+    def compact(self, upto_batch: int) -> None:
+        """Fold the daily partials of batches up to ``upto_batch`` into one snapshot.
+
+        Reads then need only the latest snapshot and the partials after it. The
+        snapshot folder is named by ``upto_batch`` and written in overwrite mode, so
+        a replayed batch rewrites the same snapshot; old partials are kept.
+        """
+        done, base = self._latest_snapshot()
+        if done >= upto_batch:
+            return
+        parts = self.spark.read.parquet(self.daily_path)
+        parts = parts.filter((F.col("batch_id") > done) & (F.col("batch_id") <= upto_batch)).drop("batch_id")
+        combined = parts if base is None else base.unionByName(parts)
+        folded = combined.groupBy("order_date").agg(
+            F.sum("revenue").alias("revenue"), F.sum("lines").cast("bigint").alias("lines")
+        )
+        folded.coalesce(1).write.mode("overwrite").parquet(f"{self.snapshot_path}/upto={upto_batch}")
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
         """Start the ingestion query over ``stream`` with its progress in ``checkpoint``."""
@@ -93,10 +128,14 @@ class SalesLandingStream:
     def daily_revenue(self) -> DataFrame:
         """Revenue and line count per order date over everything ingested so far.
 
-        Combines the per-batch partials; NULL dates form one group, and revenue is
-        NULL when every amount of the day is NULL.
+        Combines the latest snapshot with the per-batch partials after it; NULL
+        dates form one group, and revenue is NULL when every amount of the day is
+        NULL.
         """
-        parts = self.spark.read.parquet(self.daily_path)
+        done, base = self._latest_snapshot()
+        parts = self.spark.read.parquet(self.daily_path).filter(F.col("batch_id") > done).drop("batch_id")
+        if base is not None:
+            parts = base.unionByName(parts)
         return parts.groupBy("order_date").agg(
             F.sum("revenue").alias("revenue"), F.sum("lines").cast("bigint").alias("lines")
         )
