@@ -299,6 +299,7 @@ def _gold_report(fn, *tables: str):
 
 
 revenue_by_category = _gold_report(analytics.revenue_by_category, "fact_sales", "dim_products")
+customer_cohort_retention = _gold_report(analytics.customer_cohort_retention, "fact_sales")
 revenue_by_category_country = _gold_report(
     analytics.revenue_by_category_country, "fact_sales", "dim_products", "dim_customers"
 )

@@ -201,6 +201,35 @@ def approx_top_products(fact: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+def customer_cohort_retention(fact: DataFrame) -> DataFrame:
+    """Customers by the month of their first order, and how many order again each later month.
+
+    The fact is first reduced to one row per (customer, month) with an order, so
+    a customer holds at most one row per month whatever their line count; the
+    first month per customer is then a window over those few rows. Output per
+    cohort month and months since it: ordering customers, the cohort's size and
+    their share.
+    """
+    from pyspark.sql import Window
+
+    active = (
+        fact.filter(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_key", F.trunc("order_date", "month").alias("month"))
+        .distinct()
+    )
+    first = F.min("month").over(Window.partitionBy("customer_key"))
+    with_cohort = active.withColumn("cohort_month", first)
+    offset = (F.months_between("month", "cohort_month")).cast("int")
+    counts = with_cohort.groupBy("cohort_month", offset.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+    sizes = counts.filter(F.col("months_since") == 0).select(
+        F.col("cohort_month").alias("__cohort"), F.col("customers").alias("cohort_size")
+    )
+    joined = lookup_join(counts, sizes, {"cohort_month": "__cohort"})
+    return joined.withColumn("share", F.col("customers") / F.col("cohort_size"))
+
+
 # Cross-check statements in DuckDB SQL over the raw source tables, used by the tests
 # to cross-check the reports above (see ``silver.SILVER_CTES`` for placeholders).
 def _over(body: str) -> str:
@@ -265,3 +294,19 @@ SHIPPING_LEAD_TIME_BY_LINE_SQL = _over(
 FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
 WHERE f.order_date IS NOT NULL AND f.shipping_date IS NOT NULL GROUP BY p.product_line"""
 )
+CUSTOMER_COHORT_RETENTION_SQL = _over(
+    """, active AS (
+  SELECT DISTINCT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL
+), cohorts AS (
+  SELECT customer_key, month, min(month) OVER (PARTITION BY customer_key) AS cohort_month FROM active
+), counts AS (
+  SELECT cohort_month,
+    CAST((year(month) - year(cohort_month)) * 12 + month(month) - month(cohort_month) AS INTEGER) AS months_since,
+    count(*)::BIGINT AS customers
+  FROM cohorts GROUP BY 1, 2
+)
+SELECT c.cohort_month, c.months_since, c.customers, s.customers AS cohort_size,
+  c.customers / s.customers AS share
+FROM counts c LEFT JOIN counts s ON s.cohort_month = c.cohort_month AND s.months_since = 0"""
+)

@@ -47,6 +47,7 @@ CASES = {
     "daily_revenue": analytics.DAILY_REVENUE_SQL,
     "order_totals": analytics.ORDER_TOTALS_SQL,
     "shipping_lead_time_by_line": analytics.SHIPPING_LEAD_TIME_BY_LINE_SQL,
+    "customer_cohort_retention": analytics.CUSTOMER_COHORT_RETENTION_SQL,
     "duplicate_sales_lines": audits.DUPLICATE_SALES_LINES_SQL,
     "erp_duplicate_keys": audits.ERP_DUPLICATE_KEYS_SQL,
     "erp_unmatched_customers": audits.ERP_UNMATCHED_CUSTOMERS_SQL,
