@@ -8,11 +8,13 @@ of the sales lines does not skew a task. Dimensions are joined through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup_join
 from strata.operators.topk import top_k, top_k_per_group
+from strata.plans.gold import GOLD_CTES
+from strata.plans.silver import SILVER_CTES
 
 
 def _with_product(fact: DataFrame, dim_products: DataFrame, *cols: str) -> DataFrame:
@@ -210,8 +212,6 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
     cohort month and months since it: ordering customers, the cohort's size and
     their share.
     """
-    from pyspark.sql import Window
-
     active = (
         fact.filter(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
         .select("customer_key", F.trunc("order_date", "month").alias("month"))
@@ -233,9 +233,6 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
 # Cross-check statements in DuckDB SQL over the raw source tables, used by the tests
 # to cross-check the reports above (see ``silver.SILVER_CTES`` for placeholders).
 def _over(body: str) -> str:
-    from strata.plans.gold import GOLD_CTES
-    from strata.plans.silver import SILVER_CTES
-
     return "WITH " + SILVER_CTES + "," + GOLD_CTES + body
 
 
