@@ -18,7 +18,8 @@ READ_ONLY = [
     "approx_distinct_customers_by_country", "approx_order_value_quantiles", "approx_top_products",
     "sales_at_product_version", "product_history_dim", "duplicate_sales_lines", "erp_duplicate_keys",
     "erp_unmatched_customers", "fact_orphan_keys", "sales_amount_repair_audit", "column_null_profile",
-    "parse_landing_sales", "parse_landing_customers",
+    "parse_landing_sales", "parse_landing_customers", "customer_history_dim", "margin_by_category_month",
+    "customer_cohort_retention", "quarantine_summary", "late_delivered_sales",
 ]
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
