@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import chat, pieces, secrets, sharding, vectors
+from strata.llm import chat, language, overlap, pieces, secrets, sharding, vectors
 
 MODEL = "piece_bpe_32k.model"
 
@@ -46,6 +46,26 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(kind) for kind in strong], F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters of them."""
+    documents = _table(spark, source_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    model = language.fit_languages(documents.where(~held_out))
+    found = documents.select("doc_id", held_out.alias("held_out"), language.identify_language(F.col("text"), model).alias("l"))
+    return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score", F.size("l.spans").alias("n_spans"))
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document stands word for word in a benchmark item, and in which items."""
+    passages = overlap.benchmark_passages(F.col("text"), _table(spark, source_dir, "benchmark"))
+    found = _table(spark, source_dir, "documents").select("doc_id", passages.alias("m"))
+    hit = F.aggregate("m.passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
+    return found.select(
+        "doc_id", "m.n_words", hit.alias("n_hit"), F.size("m.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("m.items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+    )
+
+
 def document_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of every document's SentencePiece ids, and a digest of the text they decode to."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL)
