@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import chat, jaccard, language, overlap, pieces, secrets, sharding, vectors
+from strata.llm import chat, jaccard, language, overlap, pieces, repeats, secrets, sharding, vectors
 
 MODEL = "piece_bpe_32k.model"
 
@@ -71,6 +71,11 @@ def document_families(spark: SparkSession, source_dir: str) -> DataFrame:
     return jaccard.near_duplicates(_table(spark, source_dir, "documents"), "doc_id", "text").withColumnRenamed("id", "doc_id")
 
 
+def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that start earlier in the corpus."""
+    return repeats.remove_repeats(_table(spark, source_dir, "documents"), "doc_id", "text").withColumnRenamed("id", "doc_id")
+
+
 def document_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of every document's SentencePiece ids, and a digest of the text they decode to."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL)
