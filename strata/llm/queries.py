@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import chat, jaccard, language, overlap, pieces, repeats, secrets, sharding, vectors
+from strata.llm import chat, jaccard, katz, language, overlap, pieces, repeats, secrets, sharding, vectors
 
 MODEL = "piece_bpe_32k.model"
 
@@ -86,6 +86,15 @@ def document_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | N
     )
 
 
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is, by a word-pair model with backoff and by single words, learned from nine tenths of them."""
+    documents = _table(spark, source_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(10)) == 0
+    scored, model = katz.score_texts(documents, "doc_id", "text", ~held_out)
+    scored = scored.withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), F.col("unigram_score").alias("base_score"), "score")
+
+
 def training_chats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every logged conversation in its longest form, rendered for training."""
     return chat.format_conversations(_table(spark, source_dir, "conversations"))
