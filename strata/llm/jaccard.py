@@ -232,7 +232,7 @@ def near_duplicates(rows: DataFrame, id_col: str, text_col: str, words: int = WO
     first = summary.join(equal, ["size", "one", "two"]).select("id", "first")
 
     total = summary.agg(F.sum("size")).first()[0] or 0
-    buckets = total // KEYS_PER_BUCKET + int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(total // KEYS_PER_BUCKET, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     entries = texts.mapInArrow(_entries(words, buckets), f"mark string, {postings.COLUMNS}")
     shared = entries.groupBy("bucket").applyInArrow(_shared(buckets), postings.COLUMNS)
     sets = shared.groupBy("bucket").applyInArrow(_gather(percent), "id long, size long, keys array<long>")
