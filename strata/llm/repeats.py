@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import postings
 from strata.llm.words import mix, powers, running_hash, slices, span_keys, text_bytes
+from strata.sources.store import scratch_root
 
 LENGTH, SPREAD, GRAM = 100, 64, 16
 DEPTH = LENGTH - SPREAD + 1
@@ -136,7 +137,7 @@ class SuffixIndex:
 
     def __init__(self, spark: SparkSession, buckets: int):
         self.spark, self.buckets = spark, buckets
-        self.files = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")) * 4)
+        self.files = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
         self.levels: list[tuple[int, str]] = []
 
     def _store(self, rows: DataFrame) -> str:
@@ -320,19 +321,20 @@ def cut(text: Column, covers: Column) -> Column:
     return apply(text, covers)
 
 
-def repeated_stretches(rows: DataFrame, id_col: str, text_col: str, batches: int = BATCHES) -> DataFrame:
-    """``doc``, ``text`` and ``covers`` of documents that may hold strings which start earlier elsewhere.
+def cut_repeats(rows: DataFrame, id_col: str, text_col: str, batches: int = BATCHES) -> DataFrame:
+    """``doc``, ``kept`` and ``spans`` of documents with strings that start earlier elsewhere.
 
     A string is ``LENGTH`` bytes of UTF-8 within one text. Earlier means in a document with a smaller
-    id, or before in the same one; overlapping strings count. ``covers`` has the repeats' extent, for
-    :func:`cut`, and is NULL if there are none. Documents not returned hold no repeats. NULL texts
-    are empty. Ids are longs, each for one row; rows without an id are left out.
+    id, or before in the same one; overlapping strings count, and strings are judged on the texts as
+    given. ``kept`` has the bytes that no such string covers and ``spans`` the removed runs, as byte
+    ranges. Documents not returned stay whole. NULL texts are empty. Ids are longs, each for one row;
+    rows without an id are left out.
     """
     spark = rows.sparkSession
     texts = rows.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    least = int(spark.conf.get("spark.sql.shuffle.partitions")) * 2
-    index = SuffixIndex(spark, size * 2 // (SPREAD * batches * SUFFIXES_PER_BUCKET) + least)
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    index = SuffixIndex(spark, max(least, size * 2 // (SPREAD * batches * SUFFIXES_PER_BUCKET)))
     part = F.pmod(F.xxhash64("id"), F.lit(batches))
     found = [index.add(texts.where(part == i)) for i in range(batches)]
     index.drop()
@@ -341,22 +343,28 @@ def repeated_stretches(rows: DataFrame, id_col: str, text_col: str, batches: int
         repeats = repeats.union(more)
     groups = size // 200_000_000 + least
     wanted = per_document(repeats, "keys", groups)
-    affected = texts.join(wanted, F.col("id") == F.col("doc")).select("doc", "text", "found").checkpoint()
+    # Bucketed by document: the texts are shuffled once, and not again to be cut.
+    name = f"repeating_{uuid.uuid4().hex}"
+    texts.join(wanted, F.col("id") == F.col("doc")).select("doc", "text", "found").write.option("compression", "zstd").bucketBy(least, "doc").saveAsTable(name)
+    affected = spark.table(name)
     around = affected.mapInArrow(_surroundings(size // 10_000_000 + least), SURROUNDINGS)
     later = around.groupBy("bucket").applyInArrow(_later, "docs array<long>, covers array<long>")
     covers = per_document(later, "covers", groups).select(F.col("doc").alias("of"), F.col("found").alias("covers"))
-    return affected.join(covers, F.col("doc") == F.col("of"), "left").select("doc", "text", "covers")
+    path = f"{scratch_root(spark, 'repeats')}/cut"
+    affected.join(covers, F.col("doc") == F.col("of")).select("doc", cut(F.col("text"), F.col("covers")).alias("c")).select("doc", "c.*").write.option("compression", "zstd").parquet(path)
+    spark.sql(f"DROP TABLE {name}")
+    return spark.read.parquet(path)
 
 
 def remove_repeats(rows: DataFrame, id_col: str, text_col: str, batches: int = BATCHES) -> DataFrame:
     """``id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of every document once its repeats are cut.
 
-    See :func:`repeated_stretches` for what repeats; that function with :func:`cut` gives the texts themselves.
+    See :func:`cut_repeats`, which gives the texts themselves, for what repeats.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     whole = rows.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole_sha256"))
-    found = repeated_stretches(rows, id_col, text_col, batches).where("covers IS NOT NULL").select("doc", cut(F.col("text"), F.col("covers")).alias("c"))
-    short = found.select("doc", F.octet_length("c.kept").alias("n_kept"), F.size("c.spans").cast("long").alias("spans"), F.sha2("c.kept", 256).alias("sha256"))
+    found = cut_repeats(rows, id_col, text_col, batches)
+    short = found.select("doc", F.octet_length("kept").alias("n_kept"), F.size("spans").cast("long").alias("spans"), F.sha2("kept", 256).alias("sha256"))
     return whole.join(short, F.col("id") == F.col("doc"), "left").select(
         "id", "n_bytes", F.coalesce(F.col("n_bytes") - F.col("n_kept"), F.lit(0).cast("long")).alias("n_removed"),
         F.coalesce("spans", F.lit(0).cast("long")).alias("n_spans"), F.coalesce("sha256", "whole_sha256").alias("kept_sha256"),
