@@ -25,6 +25,7 @@ UNKNOWN = "und"
 SAMPLE = 3_000
 SWITCH_PENALTY = 12.0
 BUCKETS = 1 << 16
+BYTES_AT_ONCE = 250_000
 IDENTIFIED = "struct<lang:string,score:double,spans:array<struct<lang:string,start:int,end:int>>>"
 _ARROW = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))])
 
@@ -84,7 +85,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
             for _, own in slices(texts):
                 data, offsets = text_bytes(own)
                 seen += np.bincount(_trigrams(data)[LETTERS[data]], minlength=BUCKETS)
-                scripts += np.bincount(_scripts(data, find_words(data, offsets, LETTERS).start), minlength=len(SCRIPTS))
+                scripts += np.bincount(_scripts(data, find_words(data, offsets, LETTERS, keyed=False).start), minlength=len(SCRIPTS))
         return pa.table({"lang": table["lang"][:1], "seen": pa.array([seen]), "scripts": pa.array([scripts])})
 
     counts = {r["lang"]: r for r in rows.where(chosen).groupBy("lang").applyInArrow(count, "lang string, seen array<long>, scripts array<long>").collect()}
@@ -141,7 +142,7 @@ def identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
     if not model.languages:
         return pa.array([none] * len(texts), _ARROW)
     data, offsets = text_bytes(texts)
-    words = find_words(data, offsets, LETTERS)
+    words = find_words(data, offsets, LETTERS, keyed=False)
     first, out = words.first, []
     if len(words.start):
         buckets = _trigrams(data)
@@ -183,6 +184,6 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf(IDENTIFIED)
     def find(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], _ARROW), *(identify(own, model) for _, own in slices(texts, 1_000_000))])
+        return pa.concat_arrays([pa.array([], _ARROW), *(identify(own, model) for _, own in slices(texts, BYTES_AT_ONCE))])
 
     return find(text)

@@ -66,9 +66,14 @@ def span_keys(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all ``texts`` in a row, and each text's offset in them; NULL is empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
-    data = np.frombuffer(texts.buffers()[2], np.uint8) if offsets[-1] > offsets[0] else np.empty(0, np.uint8)
+    if not len(texts):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
+    if texts.null_count:
+        texts = texts.fill_null("")
+    _, ends, values = texts.buffers()
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    offsets = np.frombuffer(ends, width)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(values, np.uint8) if offsets[-1] > offsets[0] else np.empty(0, np.uint8)
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
@@ -97,12 +102,13 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> Words:
-    """Longest runs of bytes that ``kind`` allows, within each text; A-Z count as a-z in keys."""
+def find_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray, keyed: bool = True) -> Words:
+    """Longest runs of bytes that ``kind`` allows, within each text; A-Z count as a-z in keys, which can be left out."""
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = kind[data]
     border = np.zeros(len(data) + 1, bool)
     border[offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | border))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | border))
-    return Words(start, end, np.searchsorted(start, offsets), span_keys(running_hash(data, folded=True), start, end))
+    keys = span_keys(running_hash(data, folded=True), start, end) if keyed else np.empty(0, np.uint64)
+    return Words(start, end, np.searchsorted(start, offsets), keys)
