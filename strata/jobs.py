@@ -27,7 +27,7 @@ from strata.plans.warehouse import (
     read_sources,
 )
 from strata.operators.joins import remembered_sizes
-from strata.operators.ranges import DEFAULT_ROWS_PER_RANGE
+from strata.operators.ranges import DEFAULT_ROWS_PER_RANGE, assign_surrogate_key
 from strata.operators.topk import top_k
 from strata.sources import landing as landing_io
 from strata.sources.store import LayerStore, scratch_root
@@ -417,9 +417,12 @@ def parse_landing_customers(spark: SparkSession, source_dir: str, **kw) -> DataF
 
 @_job
 def quarantine_landing_lines(spark: SparkSession, source_dir: str, warehouse_dir=None, **kw) -> DataFrame:
-    """Delivered lines that do not fit their layout, with the reason; stored as their own table."""
-    bad = landing_io.quarantine(_landing(spark, source_dir), dict(LANDING_LAYOUTS.values()))
-    return _store(spark, warehouse_dir).publish(bad, "bronze", "quarantined_lines", "single")[0]
+    """Delivered lines that do not fit their layout, with the reason; stored beside tables of the lines that do."""
+    store, landing = _store(spark, warehouse_dir), _landing(spark, source_dir)
+    for table, (prefix, schema) in LANDING_LAYOUTS.items():
+        store.publish(landing_io.good_lines(landing, prefix, schema), "bronze", f"delivered_{table}", "single")
+    bad = landing_io.quarantine(landing, dict(LANDING_LAYOUTS.values()))
+    return store.publish(bad, "bronze", "quarantined_lines", "single")[0]
 
 
 @_job
@@ -436,26 +439,92 @@ def late_delivered_sales(spark: SparkSession, source_dir: str, late_after_days:
     return landing_io.delivery_lateness(landing_io.parse_lines(firsts, prefix, schema), late_after_days)
 
 
+def _loader(spark: SparkSession, source_dir: str, store: LayerStore, settings: RunSettings, table: str) -> incremental.DeliveryLoader:
+    """A loader over ``store``, whose bronze and silver ``table`` are first built from the extract if they don't exist."""
+    if ("silver", table) not in store.committed():
+        raw = read_sources(spark, source_dir, settings.fmt)
+        bronze = derive_bronze(raw, settings, source_dir)[table]
+        store.publish(bronze, "bronze", table, "initial")
+        store.publish(derive_silver(raw, settings)[table], "silver", table, "initial")
+    return incremental.DeliveryLoader(store, settings)
+
+
 @_job
 def upsert_customers_from_landing(
     spark: SparkSession, source_dir: str, at=None, warehouse_dir=None, **kw
 ) -> DataFrame:
-    """Silver customers with every first-delivered customer file merged in."""
-    settings = _settings(at=at, **kw)
-    store = _store(spark, warehouse_dir)
-    raw = read_sources(spark, source_dir, settings.fmt)["crm_cust_info"]
-    merger = incremental.CustomerMerge(store, settings.at)
-    merger.initialize(raw)
-    return merger.merge(_landing(spark, source_dir))
+    """Stored silver customers with every first-delivered customer file merged in, each once."""
+    store, settings = _store(spark, warehouse_dir), _settings(at=at, **kw)
+    _loader(spark, source_dir, store, settings, "crm_cust_info").merge_customers(_landing(spark, source_dir))
+    return store.table("silver", "crm_cust_info")
 
 
 @_job
 def append_sales_from_landing(spark: SparkSession, source_dir: str, at=None, warehouse_dir=None, **kw) -> DataFrame:
-    """Silver sales with every first-delivered sales file appended once."""
-    settings = _settings(at=at, **kw)
+    """Stored silver sales with every first-delivered sales file appended, each once."""
+    store, settings = _store(spark, warehouse_dir), _settings(at=at, **kw)
+    _loader(spark, source_dir, store, settings, "crm_sales_details").append_sales(_landing(spark, source_dir))
+    return store.table("silver", "crm_sales_details")
+
+
+@_job
+def customer_changes_from_landing(spark: SparkSession, source_dir: str, at=None, warehouse_dir=None, **kw) -> DataFrame:
+    """What delivered customer files change in silver customers: one row per customer and attribute."""
+    store, settings = _store(spark, warehouse_dir), _settings(at=at, **kw)
+    loader = _loader(spark, source_dir, store, settings, "crm_cust_info")
+    before = store.table("silver", "crm_cust_info")
+    loader.merge_customers(_landing(spark, source_dir))
+    return incremental.customer_changes(before, store.table("silver", "crm_cust_info"))
+
+
+@_job
+def load_deliveries_into_warehouse(spark: SparkSession, source_dir: str, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
+    """Bring delivered customer and sales files into the warehouse and its star schema; returns the stored fact.
+
+    A warehouse that doesn't exist yet is first built from the extracts. Files already
+    loaded are skipped, and tables are rebuilt only if silver has changed since.
+    """
+    store, settings = _store(spark, warehouse_dir), _settings(at=at, as_of=as_of, **kw)
+    warehouse = Warehouse(spark, source_dir, store, settings)
+    if ("gold", "fact_sales") not in store.committed():
+        warehouse.refresh()
+    loader, landing = incremental.DeliveryLoader(store, settings), _landing(spark, source_dir)
+    loader.merge_customers(landing)
+    loader.append_sales(landing)
+    return warehouse.follow_silver()
+
+
+# -- reports over several tables --------------------------------------------------
+
+
+@_job
+def fact_sales_at_version(spark: SparkSession, source_dir: str, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
+    """The sales fact keyed to a stored product dimension with one key per version."""
+    store, settings = _store(spark, warehouse_dir), _settings(at=at, as_of=as_of, **kw)
+    s = _silver(spark, source_dir, settings)
+    versions = assign_surrogate_key(s["crm_prd_info"], gold_builders.VERSION_ORDER, "product_version_key", settings.rows_per_range)
+    versions, _, _ = store.publish(versions, "gold", "dim_product_versions", "single")
+    customers, _, _ = store.publish(derive_gold(s, settings)["dim_customers"], "gold", "dim_customers", "single")
+    fact = gold_builders.fact_sales_at_version(s["crm_sales_details"], versions, customers, settings.broadcast_bytes)
+    return store.publish(fact, "gold", "fact_sales_at_version", "single")[0]
+
+
+@_job
+def reconcile_sales_layers(spark: SparkSession, source_dir: str, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
+    """Sales lines and revenue of bronze, silver and gold per order month, over the tables of one refresh."""
     store = _store(spark, warehouse_dir)
-    raw = read_sources(spark, source_dir, settings.fmt)["crm_sales_details"]
-    appender = incremental.SalesAppend(store, settings.at)
-    appender.initialize(raw)
-    return appender.append(_landing(spark, source_dir))
+    Warehouse(spark, source_dir, store, _settings(at=at, as_of=as_of, **kw)).refresh()
+    return analytics.reconcile_sales_layers(store.table("bronze", "crm_sales_details"), store.table("silver", "crm_sales_details"), store.table("gold", "fact_sales"))
+
+
+@_job
+def products_bought_together(spark: SparkSession, source_dir: str, at=None, **kw) -> DataFrame:
+    """Every two products that share an order, with how often, and whether more often than chance."""
+    return analytics.products_bought_together(_silver(spark, source_dir, _settings(at=at, **kw))["crm_sales_details"])
+
 
+@_job
+def customer_rfm_scores(spark: SparkSession, source_dir: str, at=None, **kw) -> DataFrame:
+    """Buying customers scored from 1 to 5 on recency, frequency and revenue."""
+    s = _silver(spark, source_dir, _settings(at=at, **kw))
+    return analytics.customer_rfm_scores(s["crm_sales_details"], s["crm_cust_info"])

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.joins import broadcast_if_small
 from strata.operators.ordering import rank_fields
 
 
@@ -29,22 +28,10 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order) -> DataFrame:
     )
 
 
-def repeated_rows(df: DataFrame, count_name: str = "copies", prefilter: bool = True) -> DataFrame:
+def repeated_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Each distinct row that occurs more than once, with its number of copies.
 
-    Grouping treats NULL as equal to NULL and compares strings exactly. With
-    ``prefilter``, rows are first counted by a 64-bit hash of all columns, which
-    shuffles 16 bytes per row instead of the whole row; only rows whose hash
-    occurs twice or more are then grouped on their actual values, so a hash
-    collision cannot change the result. Counts combine map-side, so a row copied
-    a huge number of times does not skew a task.
+    Grouping treats NULL as equal to NULL and compares strings exactly. Counts
+    combine map-side, so a row copied a huge number of times does not skew a task.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    if prefilter:
-        hashed = df.withColumn("__h", F.xxhash64(*cols))
-        repeated = hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1).select("__h")
-        repeated = broadcast_if_small(repeated).alias("__r")
-        candidates = hashed.alias("__all").join(repeated, on=F.col("__all.__h") == F.col("__r.__h"), how="left_semi")
-        df = candidates.select(*[F.col(f"__all.`{c}`") for c in df.columns])
-        cols = [F.col(f"`{c}`") for c in df.columns]
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_name)).filter(F.col(count_name) > 1)
+    return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(count_name)).filter(F.col(count_name) > 1)

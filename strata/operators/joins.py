@@ -161,7 +161,7 @@ def missing_references(
     for i, (fact_col, dim, dim_col) in enumerate(references):
         marker = f"__found{i}"
         keys = dim.select(F.col(dim_col).alias(f"__key{i}")).where(F.col(f"__key{i}").isNotNull()).distinct()
-        keys = broadcast_if_small(keys.withColumn(marker, F.lit(True)), limit).alias(f"__keys{i}")
+        keys = broadcast_if_small(keys.withColumn(marker, F.lit(True)), limit, bound_by=dim).alias(f"__keys{i}")
         out = out.join(keys, on=F.col(f"__fact.`{fact_col}`") == F.col(f"__keys{i}.__key{i}"), how="left")
         flags.append(F.col(f"__keys{i}.{marker}").isNull())
     missing = flags[0]
@@ -173,5 +173,5 @@ def missing_references(
 def unmatched_keys(base: DataFrame, key: str, dim: DataFrame, dim_key: str, limit: int | None = None) -> DataFrame:
     """Rows of ``base`` whose ``key`` equals no ``dim_key`` (a left anti join); NULL keys included."""
     keys = dim.select(F.col(dim_key).alias("__dk")).where(F.col("__dk").isNotNull()).distinct()
-    keys = broadcast_if_small(keys, limit).alias("__dim")
+    keys = broadcast_if_small(keys, limit, bound_by=dim).alias("__dim")
     return base.alias("__base").join(keys, on=F.col(f"__base.`{key}`") == F.col("__dim.__dk"), how="left_anti")

@@ -1,11 +1,10 @@
-"""Order-dependent operators that stay distributed: dense numbering and validity ranges.
+"""Order-dependent operators that stay distributed: dense numbering, ranks and validity ranges.
 
 A global ``row_number()`` or a ``lead`` over one huge key moves every row of the
-window into a single task. These operators instead cut the total order into
-ranges at sampled cut points, work inside each range in parallel, and stitch
-the ranges together with small per-range results. Cut points are collected once
-and embedded as literals, so a recomputed stage (for example after an executor
-is lost) assigns every row to the same range again.
+window into a single task. These operators let Spark partition the rows by range
+of their sort order, store them with the number of their range, work inside each
+range in parallel, and stitch the ranges together with one small row per range. The
+stored ranges don't change when an executor is lost and tasks run again.
 """
 
 from __future__ import annotations
@@ -13,65 +12,35 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import broadcast_if_small
 from strata.operators.ordering import sort_columns
 
-#: Upper bound on the rows one range holds (and so one task sorts), unless
-#: many rows share one complete sort key.
+#: Rows that one range holds, and so one task sorts, on average. Rows that share one
+#: complete sort key stay together.
 DEFAULT_ROWS_PER_RANGE = 1_000_000
-_SAMPLES_PER_RANGE = 32
-_SEED = 20240917
 
 
-def range_cut_points(df: DataFrame, cols: Sequence[str], rows_per_range: int) -> list[tuple]:
-    """Sampled cut points that split ``df`` ordered by ``cols`` (ascending, NULLs first).
+def split_in_ranges(df: DataFrame, cols: Sequence[str], rows_per_range: int) -> tuple[DataFrame, int]:
+    """``df`` stored with ``__range``, its range in the order of ``cols`` (ascending, NULLs first), and the number of ranges.
 
-    Returns an empty list when the whole input fits in one range. The sample holds
-    about 32 rows per range, so what reaches the driver grows with the number of
-    ranges, not with the data.
+    ``df`` is computed once. Only its row count reaches the driver.
     """
-    total = df.count()
-    ranges = math.ceil(total / rows_per_range) if total else 0
+    stored = df.checkpoint()
+    ranges = math.ceil(stored.count() / rows_per_range)
     if ranges <= 1:
-        return []
-    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / total)
-    sample = (
-        df.select(*cols)
-        .sample(withReplacement=False, fraction=fraction, seed=_SEED)
-        .orderBy(*sort_columns(cols))
-        .collect()
-    )
-    if not sample:
-        return []
-    cuts: list[tuple] = []
-    for i in range(1, ranges):
-        row = tuple(sample[min(len(sample) - 1, (i * len(sample)) // ranges)])
-        if not cuts or cuts[-1] != row:
-            cuts.append(row)
-    return cuts
-
-
-def range_index(df: DataFrame, cols: Sequence[str], cuts: Sequence[tuple]) -> Column:
-    """Index of the range holding each row: the number of cut points not above it.
+        return stored.withColumn("__range", F.lit(0)), 1
+    parts = stored.repartitionByRange(ranges, *sort_columns(cols))
+    return parts.withColumn("__range", F.spark_partition_id()).checkpoint(), ranges
 
-    A balanced tree of struct comparisons, so each row costs log2(ranges) compares.
-    Struct comparison orders fields ascending with NULL first, matching the sort.
-    """
-    if not cuts:
-        return F.lit(0)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    row = F.struct(*[F.col(c) for c in cols])
-    literals = [F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(cols, cut)]) for cut in cuts]
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(row < literals[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
 
-    return search(0, len(cuts))
+def _rows_before(ranged: DataFrame, size) -> DataFrame:
+    """For each range, the total ``size`` of the ranges before it: as many rows as there are ranges."""
+    sizes = ranged.groupBy("__range").agg(size.alias("__size"))
+    before = F.sum("__size").over(Window.orderBy("__range")) - F.col("__size")
+    return F.broadcast(sizes.select("__range", before.alias("__before")))
 
 
 def assign_surrogate_key(
@@ -86,21 +55,26 @@ def assign_surrogate_key(
     number of rows in earlier ranges. Rows equal in every ``order`` column may get
     their keys in either order.
     """
-    order = list(order)
-    cuts = range_cut_points(df, order, rows_per_range)
-    ranged = df.withColumn("__range", range_index(df, order, cuts))
-    if cuts:
-        counts = dict(ranged.groupBy("__range").count().collect())
-        offsets, running = [], 0
-        for i in range(len(cuts) + 1):
-            offsets.append(running)
-            running += counts.get(i, 0)
-        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("__range") + 1)
-    else:
-        offset = F.lit(0).cast("bigint")
-    w = Window.partitionBy("__range").orderBy(*sort_columns(order))
-    key = (offset + F.row_number().over(w).cast("bigint")).alias(name)
-    return ranged.select(key, *[F.col(c) for c in df.columns])
+    ranged, ranges = split_in_ranges(df, order, rows_per_range)
+    number = F.row_number().over(Window.partitionBy("__range").orderBy(*sort_columns(order))).cast("bigint")
+    if ranges > 1:
+        ranged = ranged.join(_rows_before(ranged, F.count(F.lit(1))), "__range")
+        number = number + F.col("__before")
+    return ranged.select(number.alias(name), *[F.col(f"`{c}`") for c in df.columns])
+
+
+def count_lower(df: DataFrame, value: str, name: str, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+    """Append the number of rows of ``df`` with a strictly lower ``value``; NULL is the lowest.
+
+    Works on the distinct values with their counts, so equal values are one row however many there are.
+    """
+    ranged, ranges = split_in_ranges(df.groupBy(value).agg(F.count(F.lit(1)).alias("__n")), [value], rows_per_range)
+    lower = F.sum("__n").over(Window.partitionBy("__range").orderBy(*sort_columns([value]))) - F.col("__n")
+    if ranges > 1:
+        ranged = ranged.join(_rows_before(ranged, F.sum("__n")), "__range")
+        lower = lower + F.col("__before")
+    values = broadcast_if_small(ranged.select(F.col(value).alias("__value"), lower.alias(name)))
+    return df.join(values, F.col(value).eqNullSafe(F.col("__value")), "left").drop("__value")
 
 
 def close_validity(
@@ -110,40 +84,37 @@ def close_validity(
     tiebreak: Sequence[str],
     end: str,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    last: str | None = None,
 ) -> DataFrame:
     """Set ``end`` to the day before the next version's ``start`` within each key.
 
     Versions are ordered by ``start`` then ``tiebreak``, ascending with NULLs first.
     The last version of a key, and a version whose successor has a NULL start,
-    get a NULL end. A key holding more rows than one range is split over several
+    get a NULL end; ``last`` may name a column to append that is true for the last
+    version alone. A key holding more rows than one range is split over several
     ranges; the last version of a key inside a range takes its successor from the
     first version of the same key in the next range.
     """
-    keys, tiebreak = list(keys), list(tiebreak)
-    within = [start, *tiebreak]
-    cols = [*keys, *within]
-    cuts = range_cut_points(df, cols, rows_per_range)
-    if not cuts:
-        w = Window.partitionBy(*keys).orderBy(*sort_columns(within))
-        return df.withColumn(end, F.date_sub(F.lead(start).over(w), 1))
-
-    ranged = df.withColumn("__range", range_index(df, cols, cuts))
+    keys, within = list(keys), [start, *tiebreak]
+    ranged, ranges = split_in_ranges(df, [*keys, *within], rows_per_range)
     w = Window.partitionBy("__range", *keys).orderBy(*sort_columns(within))
-    local = ranged.withColumn("__next", F.lead(start).over(w)).withColumn(
-        "__last", F.lead(F.lit(1)).over(w).isNull()
-    )
-    firsts = ranged.groupBy("__range", *keys).agg(F.min(F.struct(*[F.col(c) for c in within])).alias("__first"))
-    firsts = firsts.select(
-        (F.col("__range") - 1).alias("__prev_range"),
-        *[F.col(k).alias(f"__k_{k}") for k in keys],
-        F.col(f"__first.{start}").alias("__carry"),
-    )
-    cond = [F.col("__local.__range") == F.col("__firsts.__prev_range")] + [
-        F.col(f"__local.`{k}`").eqNullSafe(F.col(f"__firsts.`__k_{k}`")) for k in keys
-    ]
-    joined = local.alias("__local").join(firsts.alias("__firsts"), on=cond, how="left")
-    nxt = F.when(F.col("__last"), F.col("__carry")).otherwise(F.col("__next"))
-    return joined.select(
-        *[F.date_sub(nxt, 1).alias(end) if c == end else F.col(f"__local.`{c}`") for c in df.columns],
-        *([] if end in df.columns else [F.date_sub(nxt, 1).alias(end)]),
+    following, final = F.lead(start).over(w), F.lead(F.lit(1)).over(w).isNull()
+    local = ranged.withColumns({"__next": following, "__last": final})
+    if ranges > 1:
+        firsts = ranged.groupBy("__range", *keys).agg(F.min(F.struct(*[F.col(c) for c in within])).alias("__first"))
+        firsts = firsts.select(
+            (F.col("__range") - 1).alias("__prev_range"), *[F.col(k).alias(f"__k_{k}") for k in keys], "__first"
+        )
+        same = [F.col("__range") == F.col("__prev_range")] + [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys]
+        local = local.join(firsts, same, "left").withColumns(
+            {
+                "__next": F.when(F.col("__last"), F.col(f"__first.{start}")).otherwise(F.col("__next")),
+                "__last": F.col("__last") & F.col("__first").isNull(),
+            }
+        )
+    closed = F.date_sub("__next", 1).alias(end)
+    return local.select(
+        *[closed if c == end else F.col(f"`{c}`") for c in df.columns],
+        *([] if end in df.columns else [closed]),
+        *([F.col("__last").alias(last)] if last else []),
     )

@@ -8,10 +8,14 @@ of the sales lines does not skew a task. Dimensions are joined through
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.cleanse import parse_int_date
 from strata.operators.joins import lookup_join
+from strata.operators.ranges import count_lower
 from strata.operators.topk import top_k, top_k_per_group
 from strata.plans.gold import GOLD_CTES
 from strata.plans.silver import SILVER_CTES
@@ -223,11 +227,63 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
     counts = with_cohort.groupBy("cohort_month", offset.alias("months_since")).agg(
         F.count(F.lit(1)).alias("customers")
     )
-    sizes = counts.filter(F.col("months_since") == 0).select(
-        F.col("cohort_month").alias("__cohort"), F.col("customers").alias("cohort_size")
+    in_first_month = F.max(F.when(F.col("months_since") == 0, F.col("customers")))
+    sized = counts.withColumn("cohort_size", in_first_month.over(Window.partitionBy("cohort_month")))
+    return sized.withColumn("share", F.col("customers") / F.col("cohort_size"))
+
+
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """For every two products that share an order: the orders with both and with each, and the lift.
+
+    A product counts once per order. ``lift`` above 1 means more often together than chance
+    would have it, over all orders, those without a product included.
+    """
+    orders = sales.select("sls_ord_num").distinct().count()
+    baskets = sales.select(F.col("sls_ord_num").alias("order"), F.col("sls_prd_key").alias("product")).where("product IS NOT NULL").distinct().checkpoint()
+    one, two = (baskets.select("order", F.col("product").alias(p)) for p in ("product_a", "product_b"))
+    pairs = one.join(two, "order").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    alone = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    for side in ("a", "b"):
+        counts = alone.select(F.col("product").alias("__product"), F.col("orders").alias(f"orders_{side}"))
+        pairs = lookup_join(pairs, counts, {f"product_{side}": "__product"})
+    return pairs.withColumn("lift", F.col("orders_together") * float(orders) / (F.col("orders_a").cast("double") * F.col("orders_b")))
+
+
+def customer_rfm_scores(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Buying customers scored from 1 to 5 by latest order, number of orders and revenue.
+
+    A score is one more than the fifths of all buying customers that rank strictly
+    lower; a NULL value ranks lowest. Sales are summed up by customer before the join.
+    """
+    bought = sales.groupBy(F.col("sls_cust_id").alias("__id")).agg(
+        F.max("sls_order_dt").alias("last_order_date"), F.count_distinct("sls_ord_num").alias("orders"), F.sum("sls_sales").alias("revenue")
+    )
+    rated = customers.select("cst_id").join(bought, F.col("cst_id") == F.col("__id")).drop("__id").checkpoint()
+    total = rated.count()
+    for value, score in (("last_order_date", "recency_score"), ("orders", "frequency_score"), ("revenue", "revenue_score")):
+        rated = count_lower(rated, value, "__lower").withColumn(score, F.expr(f"int(1 + 5 * __lower div {max(total, 1)}L)")).drop("__lower")
+    return rated
+
+
+def reconcile_sales_layers(bronze: DataFrame, silver: DataFrame, fact: DataFrame) -> DataFrame:
+    """Lines and revenue of the sales tables per order month, one row for every month of any layer.
+
+    Each layer is summed up by month before the layers meet.
+    """
+    layers = {
+        "bronze": (bronze, parse_int_date("sls_order_dt"), "sls_sales"),
+        "silver": (silver, F.col("sls_order_dt"), "sls_sales"),
+        "fact": (fact, F.col("order_date"), "sales_amount"),
+    }
+    parts = [
+        df.groupBy(F.trunc(date, "month").alias("order_month")).agg(F.count(F.lit(1)).alias(f"{name}_lines"), F.sum(amount).alias(f"{name}_amount"))
+        for name, (df, date, amount) in layers.items()
+    ]
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return merged.groupBy("order_month").agg(
+        *[F.coalesce(F.sum(f"{name}_lines"), F.lit(0)).cast("bigint").alias(f"{name}_lines") for name in layers],
+        *[F.sum(f"{name}_amount").alias(f"{name}_amount") for name in layers],
     )
-    joined = lookup_join(counts, sizes, {"cohort_month": "__cohort"})
-    return joined.withColumn("share", F.col("customers") / F.col("cohort_size"))
 
 
 # Cross-check statements in DuckDB SQL over the raw source tables, used by the tests

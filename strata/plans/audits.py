@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from strata.functions import cleanse as C
 from strata.operators.dedup import repeated_rows
-from strata.operators.joins import broadcast_if_small, unmatched_keys
-from strata.plans.gold import GOLD_CTES
+from strata.operators.joins import unmatched_keys
+from strata.plans.gold import GOLD_CTES, with_valid_version
 from strata.plans.silver import SILVER_CTES
 
 
@@ -116,6 +116,8 @@ def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     per column over those few rows. One job covers every table.
     """
     parts = []
+    spark = next(iter(tables.values())).sparkSession
+    names = spark.createDataFrame([(t, c) for t, df in tables.items() for c in df.columns], "table_name string, column_name string")
     for name, df in tables.items():
         strings = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
         cells = df.select(
@@ -138,44 +140,23 @@ def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         cells = cells.unionByName(p)
     per_value = cells.groupBy("table_name", "column_name", "is_string", "value").agg(F.count(F.lit(1)).alias("n"))
     blank = F.col("is_string") & F.col("value").isNotNull() & (F.trim(F.col("value")) == "")
-    return per_value.groupBy("table_name", "column_name").agg(
+    found = per_value.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blanks"),
         F.count("value").alias("distinct_values"),
     )
+    # An empty table has columns too.
+    return names.join(found, ["table_name", "column_name"], "left").fillna(0)
 
 
-def sales_at_product_version(sales: DataFrame, products: DataFrame, broadcast_bytes: int | None = None) -> DataFrame:
-    """Each sales line joined to the product version valid on its order date.
+_RANGE = ("prd_key AS v_key", "prd_start_dt AS v_start", "prd_end_dt AS v_end")
 
-    An equi-join on the product number with the closed validity range as a join
-    condition. Versions are few per product, so the product side is broadcast
-    when its measured size allows; otherwise a shuffle join with adaptive skew
-    splitting handles a product that holds a large share of the lines.
-    """
-    versions = broadcast_if_small(
-        products.select(
-            F.col("prd_key").alias("v_key"),
-            F.col("prd_start_dt").alias("v_start"),
-            F.col("prd_end_dt").alias("v_end"),
-            "prd_id",
-            "prd_nm",
-            "prd_cost",
-            "cat_id",
-        ),
-        broadcast_bytes,
-    ).alias("__v")
-    s = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales").alias("__s")
-    order_dt = F.col("__s.sls_order_dt")
-    cond = (
-        (F.col("__s.sls_prd_key") == F.col("__v.v_key"))
-        & (F.col("__v.v_start") <= order_dt)
-        & (F.col("__v.v_end").isNull() | (order_dt <= F.col("__v.v_end")))
-    )
-    return s.join(versions, on=cond, how="left").select(
-        "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales", "prd_id", "prd_nm", "prd_cost", "cat_id"
-    )
+
+def sales_at_product_version(sales: DataFrame, products: DataFrame, broadcast_bytes: int | None = None) -> DataFrame:
+    """Each sales line joined to the product version valid on its order date."""
+    lines = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales")
+    return with_valid_version(lines, products.selectExpr(*_RANGE, "prd_id", "prd_nm", "prd_cost", "cat_id"), broadcast_bytes)
 
 
 def margin_by_category_month(sales: DataFrame, products: DataFrame, broadcast_bytes: int | None = None) -> DataFrame:
@@ -187,22 +168,8 @@ def margin_by_category_month(sales: DataFrame, products: DataFrame, broadcast_by
     version keep their revenue, with NULL cost and category id. Sums combine
     map-side per month and category id.
     """
-    versions = products.select(
-        F.col("prd_key").alias("v_key"),
-        F.col("prd_start_dt").alias("v_start"),
-        F.col("prd_end_dt").alias("v_end"),
-        F.col("prd_cost").alias("v_cost"),
-        F.col("cat_id").alias("v_cat"),
-    )
-    versions = broadcast_if_small(versions, broadcast_bytes).alias("__v")
-    s = sales.select("sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity").alias("__s")
-    order_dt = F.col("__s.sls_order_dt")
-    cond = (
-        (F.col("__s.sls_prd_key") == F.col("__v.v_key"))
-        & (F.col("__v.v_start") <= order_dt)
-        & (F.col("__v.v_end").isNull() | (order_dt <= F.col("__v.v_end")))
-    )
-    lines = s.join(versions, on=cond, how="left")
+    versions = products.selectExpr(*_RANGE, "prd_cost AS v_cost", "cat_id AS v_cat")
+    lines = with_valid_version(sales.select("sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity"), versions, broadcast_bytes)
     cost = F.col("sls_quantity").cast("bigint") * F.col("v_cost").cast("bigint")
     out = lines.groupBy(F.trunc("sls_order_dt", "month").alias("month"), F.col("v_cat").alias("category_id")).agg(
         F.count(F.lit(1)).alias("lines"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import is_padded
@@ -20,6 +20,33 @@ from strata.plans.silver import SILVER_CTES
 OLDEST_BIRTHDATE = _dt.date(1924, 1, 1)
 
 
+# Rules on single rows: true for a row that breaks the rule.
+
+
+def padded_key() -> Column:
+    return is_padded("cst_key")
+
+
+def padded_name() -> Column:
+    return is_padded("prd_nm")
+
+
+def bad_cost() -> Column:
+    return F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)
+
+
+def ends_before_start() -> Column:
+    return F.col("prd_end_dt") < F.col("prd_start_dt")
+
+
+def ordered_late() -> Column:
+    return F.coalesce(F.col("sls_order_dt") > F.col("sls_ship_dt"), F.lit(False)) | F.coalesce(F.col("sls_order_dt") > F.col("sls_due_dt"), F.lit(False))
+
+
+def padded_category() -> Column:
+    return F.coalesce(is_padded("cat"), F.lit(False)) | F.coalesce(is_padded("subcat"), F.lit(False)) | F.coalesce(is_padded("maintenance"), F.lit(False))
+
+
 def customer_id(customers: DataFrame) -> DataFrame:
     """Silver customer ids that are NULL or repeated, with their row counts."""
     return duplicate_keys(customers, ["cst_id"], flag_nulls=True)
@@ -27,7 +54,7 @@ def customer_id(customers: DataFrame) -> DataFrame:
 
 def customer_key_spaces(customers: DataFrame) -> DataFrame:
     """Customer numbers with leading or trailing spaces, one row per silver row."""
-    return customers.filter(is_padded("cst_key")).select("cst_key")
+    return customers.filter(padded_key()).select("cst_key")
 
 
 def product_id(products: DataFrame) -> DataFrame:
@@ -37,23 +64,22 @@ def product_id(products: DataFrame) -> DataFrame:
 
 def product_name_spaces(products: DataFrame) -> DataFrame:
     """Product names with leading or trailing spaces, one row per silver row."""
-    return products.filter(is_padded("prd_nm")).select("prd_nm")
+    return products.filter(padded_name()).select("prd_nm")
 
 
 def product_cost(products: DataFrame) -> DataFrame:
     """Product costs that are NULL or negative; zero passes."""
-    return products.filter(F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)).select("prd_cost")
+    return products.filter(bad_cost()).select("prd_cost")
 
 
 def product_dates(products: DataFrame) -> DataFrame:
     """Product versions whose end date is before their start date."""
-    return products.filter(F.col("prd_end_dt") < F.col("prd_start_dt"))
+    return products.filter(ends_before_start())
 
 
 def sales_dates(sales: DataFrame) -> DataFrame:
     """Sales lines ordered after they were shipped or due; NULL dates do not count."""
-    late = (F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt"))
-    return sales.filter(F.coalesce(late, F.lit(False)))
+    return sales.filter(ordered_late())
 
 
 def sales_amount_rule():
@@ -83,8 +109,7 @@ def birthdates(demographics: DataFrame, as_of: _dt.date) -> DataFrame:
 
 def category_spaces(categories: DataFrame) -> DataFrame:
     """Category rows whose category, subcategory or maintenance text is padded."""
-    padded = is_padded("cat") | is_padded("subcat") | is_padded("maintenance")
-    return categories.filter(F.coalesce(padded, F.lit(False)))
+    return categories.filter(padded_category())
 
 
 def dim_customer_key(dim: DataFrame) -> DataFrame:

@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import decode_codes, prefer_source, trim_spaces
-from strata.operators.joins import lookup_join
+from strata.operators.joins import broadcast_if_small, lookup_join
 from strata.operators.ranges import DEFAULT_ROWS_PER_RANGE, assign_surrogate_key, close_validity
 from strata.operators.rows import conform_columns, current_versions, require_keys
 from strata.plans.silver import CRM_GENDER, MARITAL_STATUS, SILVER_CTES
 
 UNKNOWN = "n/a"
+FACT_MEASURES = {
+    "order_date": "sls_order_dt",
+    "shipping_date": "sls_ship_dt",
+    "due_date": "sls_due_dt",
+    "sales_amount": "sls_sales",
+    "quantity": "sls_quantity",
+    "price": "sls_price",
+}
 
 
 def dim_customers(
@@ -113,23 +121,49 @@ def fact_sales(
             "order_number": "sls_ord_num",
             "product_key": "product_key",
             "customer_key": "customer_key",
-            "order_date": "sls_order_dt",
-            "shipping_date": "sls_ship_dt",
-            "due_date": "sls_due_dt",
-            "sales_amount": "sls_sales",
-            "quantity": "sls_quantity",
-            "price": "sls_price",
-        },
+        }
+        | FACT_MEASURES,
     )
 
 
+def with_valid_version(sales: DataFrame, versions: DataFrame, broadcast_bytes: int | None = None) -> DataFrame:
+    """Every sales line with the other columns of the product version valid on its order date, NULL if none is.
+
+    ``versions`` has ``v_key``, ``v_start`` and ``v_end``. An equi-join on the product number
+    with the closed validity range as a join condition. Versions are few per product, so they
+    are broadcast when their measured size allows; otherwise a shuffle join with adaptive
+    skew splitting handles a product that holds a large share of the lines.
+    """
+    order_dt = F.col("sls_order_dt")
+    valid = (F.col("sls_prd_key") == F.col("v_key")) & (F.col("v_start") <= order_dt) & (F.col("v_end").isNull() | (order_dt <= F.col("v_end")))
+    return sales.join(broadcast_if_small(versions, broadcast_bytes), valid, "left").drop("v_key", "v_start", "v_end")
+
+
+VERSION_ORDER = ["prd_start_dt", "prd_key", "prd_id", "prd_end_dt"]
+
+
+def fact_sales_at_version(sales: DataFrame, dim_versions: DataFrame, dim_customers: DataFrame, broadcast_bytes: int | None = None) -> DataFrame:
+    """Every cleansed sales line keyed to the product version valid on its order date.
+
+    ``dim_versions`` has a row and a ``product_version_key`` for every silver product version. Validity
+    ranges don't overlap, so a line has one version at most; without one its key is NULL. The
+    customer key and the measures are those of ``fact_sales``.
+    """
+    versions = dim_versions.selectExpr("prd_key AS v_key", "prd_start_dt AS v_start", "prd_end_dt AS v_end", "product_version_key")
+    keyed = with_valid_version(sales, versions, broadcast_bytes)
+    cust = dim_customers.select(F.col("customer_id").alias("c_id"), "customer_key")
+    keyed = lookup_join(keyed, cust, {"sls_cust_id": "c_id"}, limit=broadcast_bytes, bound_by=dim_customers)
+    names = {"order_number": "sls_ord_num", "product_version_key": "product_version_key", "customer_key": "customer_key"}
+    return conform_columns(keyed, names | FACT_MEASURES)
+
+
 def customer_history(raw_customers: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
     """Every distinct CRM record of each customer with the range in which it was valid.
 
     Records without a customer id are dropped and exact repeats kept once. Per
     customer, records are ordered by creation date (NULL first) and then by their
     raw values; a record is valid from its creation date to the day before the
-    next record's; a record with no end is current. Names are trimmed and codes
+    next record's; the last record is the current one. Names are trimmed and codes
     decoded as in silver. The ranges are rebuilt by the same range-split operator
     as product versions, so a customer with very many records is not one task.
     """
@@ -139,7 +173,7 @@ def customer_history(raw_customers: DataFrame, rows_per_range: int = DEFAULT_ROW
     ).distinct().withColumn("valid_to", F.lit(None).cast("date"))
     ranged = close_validity(
         records, keys=["cst_id"], start="cst_create_date", tiebreak=raw_cols, end="valid_to",
-        rows_per_range=rows_per_range,
+        rows_per_range=rows_per_range, last="is_last",
     )
     return ranged.select(
         F.col("cst_id").alias("customer_id"),
@@ -150,7 +184,7 @@ def customer_history(raw_customers: DataFrame, rows_per_range: int = DEFAULT_ROW
         decode_codes("cst_gndr", CRM_GENDER, UNKNOWN).alias("gender"),
         F.col("cst_create_date").alias("valid_from"),
         "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        F.col("is_last").alias("is_current"),
     )
 
 

@@ -20,7 +20,7 @@ from strata.operators.ranges import DEFAULT_ROWS_PER_RANGE
 from strata.plans import gold, reports, silver
 from strata.plans.schemas import SOURCES
 from strata.sources.files import add_lineage, read_source
-from strata.sources.store import LayerStore, run_key
+from strata.sources.store import LayerStore, Version, run_key
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
@@ -41,7 +41,7 @@ class RunSettings:
 
     @staticmethod
     def now(**kw) -> "RunSettings":
-        at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        at = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
         return RunSettings(at=kw.pop("at", None) or at, as_of=kw.pop("as_of", None) or at.date(), **kw)
 
 
@@ -153,19 +153,17 @@ class Warehouse:
         self.settings = settings
         labels = [settings.labels.get(t) or source_path(source_dir, t, settings.fmt) for t in SOURCES]
         self.run_id = run_key(settings.at, settings.as_of, *labels)
-        self._done: dict[tuple[str, str], tuple[str, int]] = {}
+        self._done: dict[tuple[str, str], Version] = {}
         self._lock = threading.Lock()
-        self.silver_report: DataFrame | None = None
-        self.gold_report: DataFrame | None = None
 
     # -- one table at a time -------------------------------------------------
     def _publish(self, layer: str, table: str, build, partition_by: list[str] | None = None) -> DataFrame:
         found = self._done.get((layer, table))
         if found is not None:
-            return self.spark.read.parquet(found[0])
+            return self.store.read(found)
         written, rows, path = self.store.publish(build(), layer, table, self.run_id, partition_by)
         with self._lock:
-            self._done[(layer, table)] = (path, rows)
+            self._done[(layer, table)] = Version((path,), rows, _dt.datetime.now())
         return written
 
     def _publish_many(self, layer: str, builds: dict) -> dict[str, DataFrame]:
@@ -183,12 +181,12 @@ class Warehouse:
         self.store.record([(self.run_id, layer, t, path, rows) for t, (_, rows, path) in written.items()])
         with self._lock:
             for t, (_, rows, path) in written.items():
-                self._done[(layer, t)] = (path, rows)
-        return {t: written[t][0] if t in written else self.spark.read.parquet(self._done[(layer, t)][0]) for t in builds}
+                self._done[(layer, t)] = Version((path,), rows, _dt.datetime.now())
+        return {t: written[t][0] if t in written else self.store.read(self._done[(layer, t)]) for t in builds}
 
     def _stored(self, layer: str) -> dict[str, DataFrame]:
         names = GOLD_TABLES if layer == "gold" else tuple(SOURCES)
-        return {t: self.spark.read.parquet(self._done[(layer, t)][0]) for t in names}
+        return {t: self.store.read(self._done[(layer, t)]) for t in names}
 
     # -- layers --------------------------------------------------------------
     def load_bronze(self) -> dict[str, DataFrame]:
@@ -207,21 +205,25 @@ class Warehouse:
 
     def check_silver(self) -> DataFrame:
         """The silver quality report, stored with its sample violations."""
-        if ("reports", "quality_silver") in self._done:
-            return self.spark.read.parquet(self._done[("reports", "quality_silver")][0])
         s = self._stored("silver")
-        report, samples = reports.run_checks(
-            self.spark,
-            reports.silver_checks(
+        return self._report(
+            "quality_silver",
+            lambda: reports.silver_checks(
                 s["crm_cust_info"], s["crm_prd_info"], s["crm_sales_details"], s["erp_cust_az12"],
                 s["erp_px_cat_g1v2"], self.settings.as_of,
             ),
-            self.settings.on_failure,
         )
-        self.silver_report = self._publish("reports", "quality_silver", lambda: report)
-        if samples is not None:
-            self._publish("reports", "quality_silver_samples", lambda: samples)
-        return self.silver_report
+
+    def _report(self, name: str, checks) -> DataFrame:
+        """Store a report and its samples together; only then may a failed check stop the run."""
+        if ("reports", name) in self._done:
+            report = self.store.read(self._done[("reports", name)])
+        else:
+            found, samples = reports.run_checks(self.spark, checks())
+            report = self._publish_many("reports", {name: lambda: found, f"{name}_samples": lambda: samples})[name]
+        if self.settings.on_failure == "raise":
+            reports.raise_if_failed(report)
+        return report
 
     def build_gold(self, silver_tables: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
         """Store both dimensions, then the fact keyed to the stored dimensions.
@@ -253,18 +255,8 @@ class Warehouse:
 
     def check_gold(self) -> DataFrame:
         """The gold quality report, stored with its sample violations."""
-        if ("reports", "quality_gold") in self._done:
-            return self.spark.read.parquet(self._done[("reports", "quality_gold")][0])
         g = self._stored("gold")
-        report, samples = reports.run_checks(
-            self.spark,
-            reports.gold_checks(g["dim_customers"], g["dim_products"], g["fact_sales"]),
-            self.settings.on_failure,
-        )
-        self.gold_report = self._publish("reports", "quality_gold", lambda: report)
-        if samples is not None:
-            self._publish("reports", "quality_gold_samples", lambda: samples)
-        return self.gold_report
+        return self._report("quality_gold", lambda: reports.gold_checks(g["dim_customers"], g["dim_products"], g["fact_sales"]))
 
     # -- whole runs ----------------------------------------------------------
     def refresh(self, resume: bool = False) -> DataFrame:
@@ -281,11 +273,24 @@ class Warehouse:
         self.check_gold()
         return self.counts(["bronze", "silver", "gold"])
 
+    def follow_silver(self) -> DataFrame:
+        """Rebuild the gold tables and both reports that are older than any stored silver table; returns the fact.
+
+        Nothing is rebuilt if silver hasn't changed since. A run that stopped on the way is finished.
+        """
+        found = self.store.committed()
+        changed = max(v.committed_at for (layer, _), v in found.items() if layer == "silver")
+        self._done = {k: v for k, v in found.items() if k[0] in ("bronze", "silver") or v.committed_at > changed}
+        self.check_silver()
+        fact = self.build_gold()["fact_sales"]
+        self.check_gold()
+        return fact
+
     def counts(self, layers) -> DataFrame:
         rows = []
         for layer in layers:
             names = GOLD_TABLES if layer == "gold" else tuple(SOURCES)
             for t in names:
                 if (layer, t) in self._done:
-                    rows.append((layer, t, int(self._done[(layer, t)][1])))
+                    rows.append((layer, t, self._done[(layer, t)].row_count))
         return self.spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")

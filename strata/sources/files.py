@@ -46,6 +46,8 @@ def read_source(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     """Read one extract in ``fmt`` ('csv', 'parquet', 'orc' or 'json') with ``schema``."""
     if fmt == "csv":
         return read_csv(spark, path, schema, **options)
+    if fmt == "json":  # fields have names and no order
+        return spark.read.schema(schema).options(**options).json(path)
     return bind_positional(spark.read.options(**options).format(fmt).load(path), schema)
 
 

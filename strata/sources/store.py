@@ -4,7 +4,8 @@ Every write goes to a folder of its own, ``<root>/<layer>/<table>/<run>-<attempt
 and becomes visible only when a ledger row naming that folder is appended after
 the write job has committed. A job that dies half-way therefore leaves a folder
 no reader ever sees, and a restarted run can ask the ledger which of its tables
-are already complete. Old folders are never deleted by this module.
+are already complete. A ledger row may also add a folder to the table instead of
+replacing it. Old folders are never deleted by this module.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,10 +28,20 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("appended", T.BooleanType()),
     ]
 )
 
 
+@dataclass(frozen=True)
+class Version:
+    """What a stored table consists of: its folders, their rows and when the last was recorded."""
+
+    paths: tuple[str, ...]
+    row_count: int
+    committed_at: _dt.datetime
+
+
 def run_key(*parts) -> str:
     """A short stable id for a run with these parameters."""
     text = "|".join("" if p is None else (p.isoformat() if hasattr(p, "isoformat") else str(p)) for p in parts)
@@ -80,16 +92,17 @@ class LayerStore:
         rows = int(observed.get["rows"])
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns), rows, path
 
-    def record(self, entries: list[tuple[str, str, str, str, int]]) -> None:
-        """Make written versions visible: one ledger append of ``(run_id, layer, table, path, rows)``.
+    def record(self, entries: list[tuple], appended: list[tuple] = ()) -> None:
+        """Make written folders visible, all at once, by one ledger append.
 
-        Each append goes to a folder of its own, so concurrent appends never share
-        an output folder.
+        Entries are ``(run_id, layer, table, path, rows)``. Those of ``entries`` replace
+        the table, those of ``appended`` add to it. Each ledger append goes to a folder of
+        its own, so concurrent ones never share an output folder.
         """
-        if not entries:
+        if not entries and not appended:
             return
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        rows = [(*e, now) for e in entries]
+        now = _dt.datetime.now(_dt.timezone.utc)
+        rows = [(*e, now, False) for e in entries] + [(*e, now, True) for e in appended]
         folder = f"{self.ledger_path}/{uuid.uuid4().hex[:12]}"
         self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.parquet(folder)
 
@@ -107,24 +120,35 @@ class LayerStore:
         except AnalysisException:
             return None
 
-    def committed(self, run_id: str | None = None) -> dict[tuple[str, str], tuple[str, int]]:
-        """Latest committed ``(path, row_count)`` per ``(layer, table)``, for one run or any."""
+    def committed(self, run_id: str | None = None) -> dict[tuple[str, str], Version]:
+        """The current version of each ``(layer, table)``, as recorded by one run or any."""
         ledger = self._ledger()
         if ledger is None:
             return {}
         if run_id is not None:
             ledger = ledger.filter(F.col("run_id") == run_id)
-        latest = ledger.groupBy("layer", "table_name").agg(
-            F.max(F.struct("committed_at", "path", "row_count")).alias("v")
+        order = F.struct("committed_at", "path")
+        own = Window.partitionBy("layer", "table_name")
+        replaced = F.max(F.when(~F.coalesce("appended", F.lit(False)), order)).over(own)
+        # Appended folders count from the last replacement on, or all if there was none.
+        current = ledger.withColumn("replaced", replaced).where(F.col("replaced").isNull() | (order >= F.col("replaced")))
+        latest = current.groupBy("layer", "table_name").agg(
+            F.sort_array(F.collect_list(order)).alias("parts"), F.sum("row_count").alias("row_count")
         )
-        return {(r["layer"], r["table_name"]): (r["v"]["path"], int(r["v"]["row_count"])) for r in latest.collect()}
+        return {
+            (r["layer"], r["table_name"]): Version(tuple(p["path"] for p in r["parts"]), int(r["row_count"]), r["parts"][-1]["committed_at"])
+            for r in latest.collect()
+        }
+
+    def read(self, version: Version) -> DataFrame:
+        return self.spark.read.parquet(*version.paths)
 
     def table(self, layer: str, table: str, run_id: str | None = None) -> DataFrame:
         """The latest committed version of ``layer.table``."""
         found = self.committed(run_id).get((layer, table))
         if found is None:
             raise KeyError(f"no committed table {layer}.{table}")
-        return self.spark.read.parquet(found[0])
+        return self.read(found)
 
 
 def register_views(store: LayerStore, run_id: str | None = None) -> list[str]:
@@ -133,8 +157,8 @@ def register_views(store: LayerStore, run_id: str | None = None) -> list[str]:
     Returns the view names, for example ``gold_fact_sales`` or ``silver_crm_cust_info``.
     """
     names = []
-    for (layer, table), (path, _) in sorted(store.committed(run_id).items()):
+    for (layer, table), version in sorted(store.committed(run_id).items()):
         name = f"{layer}_{table}"
-        store.spark.read.parquet(path).createOrReplaceTempView(name)
+        store.read(version).createOrReplaceTempView(name)
         names.append(name)
     return names

@@ -38,7 +38,7 @@ class SalesLandingStream:
     def __init__(self, spark: SparkSession, root: str, at: _dt.datetime | None = None, compact_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.at = at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        self.at = at or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
         self.compact_every = compact_every
 
     @property
@@ -57,18 +57,24 @@ class SalesLandingStream:
     def snapshot_path(self) -> str:
         return f"{self.root}/daily_revenue_snapshots"
 
+    @property
+    def files_snapshot_path(self) -> str:
+        return f"{self.root}/accepted_files_snapshots"
+
     def _accepted_before(self, batch_id: int) -> DataFrame:
-        try:
-            files = self.spark.read.parquet(self.files_path)
-        except AnalysisException:
+        """Names accepted by earlier batches: the last snapshot before and the batches after it."""
+        done = (batch_id - 1) // self.compact_every * self.compact_every if self.compact_every and batch_id else 0
+        folders = [f"{self.files_snapshot_path}/upto={done}"] if done else []
+        folders += [f"{self.files_path}/batch_id={i}" for i in range(done + 1 if done else 0, batch_id)]
+        if not folders:
             return self.spark.createDataFrame([], "file_name string")
-        return files.filter(F.col("batch_id") < batch_id).select("file_name")
+        return self.spark.read.schema("file_name string, received_at timestamp").parquet(*folders).select("file_name")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Accept, parse and aggregate one micro-batch; safe to replay with the same id."""
         lines = batch.filter(F.col("file_name").startswith(_PREFIX)).persist()
         try:
-            accepted = first_deliveries(lines).join(self._accepted_before(batch_id), on="file_name", how="left_anti")
+            accepted = first_deliveries(lines).join(self._accepted_before(batch_id), on="file_name", how="left_anti").persist()
             rows = parse_lines(accepted, _PREFIX, _SCHEMA).select(*BRONZE_COLUMNS).persist()
             rows.write.mode("overwrite").parquet(f"{self.bronze_path}/batch_id={batch_id}")
             cleansed = silver.sales(rows, self.at)
@@ -76,9 +82,14 @@ class SalesLandingStream:
                 F.sum("sls_sales").alias("revenue"), F.count(F.lit(1)).alias("lines")
             )
             daily.coalesce(1).write.mode("overwrite").parquet(f"{self.daily_path}/batch_id={batch_id}")
-            files = rows.select("file_name", "received_at").distinct()
+            # From the lines as delivered: a file with a header alone is accepted too.
+            files = accepted.select("file_name", "received_at").distinct()
             files.coalesce(1).write.mode("overwrite").parquet(f"{self.files_path}/batch_id={batch_id}")
+            if self.compact_every and batch_id and batch_id % self.compact_every == 0:
+                seen = self._accepted_before(batch_id).union(files.select("file_name"))
+                seen.coalesce(1).write.mode("overwrite").parquet(f"{self.files_snapshot_path}/upto={batch_id}")
             rows.unpersist()
+            accepted.unpersist()
         finally:
             lines.unpersist()
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:

@@ -1,4 +1,3 @@
-import datetime as dt
 import os
 import sys
 import tempfile
@@ -10,14 +9,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-# Folder holding sf0.001, sf0.01 and sf0.1; no default on purpose.
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-SF = os.path.join(DATA_DIR, "sf0.01")
-SMALL = os.path.join(DATA_DIR, "sf0.001")
-
-AT = dt.datetime(2026, 1, 15, 8, 30, 0)
-AS_OF = dt.date(2026, 1, 1)
-
 
 @pytest.fixture(scope="session")
 def spark():

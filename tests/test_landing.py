@@ -5,11 +5,15 @@ import datetime as dt
 import re
 
 import pytest
-from conftest import AT, DATA_DIR, SF
+from samples import AS_OF, AT, DATA_DIR, SF, SMALL
 
 import strata.jobs as jobs
 from strata.plans import silver
-from strata.plans.schemas import LANDING_LAYOUTS
+from strata.plans.incremental import DeliveryLoader, customer_changes
+from strata.plans.schemas import LANDING_LAYOUTS, SOURCES
+from strata.plans.warehouse import RunSettings, checkpointed, derive_gold
+from strata.sources import landing as landing_io
+from strata.sources.store import LayerStore
 
 INT_RE = re.compile(r"^-?[0-9]+$")
 DATE_RE = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$")
@@ -109,10 +113,7 @@ def test_append_sales_loads_each_file_once(spark, warehouse_dir):
     assert sorted(map(tuple, first.collect()), key=_key) == sorted(map(tuple, want.collect()), key=_key)
 
     # A second run over the same deliveries adds nothing.
-    from strata.plans.incremental import SalesAppend
-    from strata.sources.store import LayerStore
-
-    again = SalesAppend(LayerStore(spark, warehouse_dir), AT).append(spark.read.parquet(f"{SF}/landing_lines.parquet"))
+    again = jobs.append_sales_from_landing(spark, SF, at=AT, warehouse_dir=warehouse_dir)
     assert again.count() == first.count()
 
 
@@ -124,10 +125,7 @@ def test_upsert_customers_equals_full_rebuild(spark, warehouse_dir):
     want = silver.customers(raw.unionByName(delivered), AT)
     assert sorted(map(tuple, merged.collect()), key=_key) == sorted(map(tuple, want.collect()), key=_key)
 
-    from strata.plans.incremental import CustomerMerge
-    from strata.sources.store import LayerStore
-
-    again = CustomerMerge(LayerStore(spark, warehouse_dir), AT).merge(spark.read.parquet(f"{SF}/landing_lines.parquet"))
+    again = jobs.upsert_customers_from_landing(spark, SF, at=AT, warehouse_dir=warehouse_dir)
     assert sorted(map(tuple, again.collect()), key=_key) == sorted(map(tuple, want.collect()), key=_key)
 
 
@@ -173,3 +171,91 @@ def test_late_delivered_sales_matches_plain_python(spark):
     got = {(r[0], r[1]): (r[2], r[3], r[4], r[5], None if r[6] is None else round(r[6], 6))
            for r in jobs.late_delivered_sales(spark, SF).collect()}
     assert got == want
+
+
+LINES = "file_name string, line_no bigint, line string, received_at timestamp"
+DAY = dt.datetime(2025, 7, 1)
+
+
+def _lines(name, *lines, at=DAY):
+    """Made-up deliveries: a header line and the given ones."""
+    return [(name, i, line, at) for i, line in enumerate(["header", *lines], 1)]
+
+
+def test_awkward_quotes_and_line_ends(spark):
+    prefix, schema = LANDING_LAYOUTS["crm_sales_details"]
+    rows = _lines(
+        prefix + "a.csv",
+        '"SO\\",P1,1,20250101,20250102,20250103,10,1,10',  # a backslash before the closing quote
+        'S"O,P",1,20250101,20250102,20250103,10,1,10',  # quotes inside a field that isn't wrapped
+        '"SO2,P1,1,20250101,20250102,20250103,10,1,10',  # a quote that never closes
+        "SO3,P1,1,20250101,20250102,20250103,10,1,10\r\r",  # only the final line end goes
+        "SO4,P1,1,20250101,20250102,20250103,10,1\r",
+        '"S,O5","P""1",1,20250101,20250102,20250103,10,1,10',
+    )
+    landing = spark.createDataFrame(rows, LINES)
+    parsed = {r.line_no: tuple(r)[3:] for r in landing_io.parse_lines(landing, prefix, schema).collect()}
+    dates = (20250101, 20250102, 20250103)
+    assert parsed[2] == ("SO\\", "P1", 1, *dates, 10, 1, 10)
+    assert parsed[3] == ('S"O', 'P"', 1, *dates, 10, 1, 10)
+    assert parsed[5] == ("SO3", "P1", 1, *dates, 10, 1, None)
+    assert parsed[7] == ("S,O5", 'P"1', 1, *dates, 10, 1, 10)
+    bad = {r.line_no: r.reason for r in landing_io.quarantine(landing, {prefix: schema}).collect()}
+    assert bad == {4: "field_count", 5: "bad_value", 6: "field_count"}
+    assert sorted(r.line_no for r in landing_io.good_lines(landing, prefix, schema).collect()) == [2, 3, 7]
+
+
+def _sale(order, day="20250101"):
+    return f"{order},P1,1,{day},{day},{day},10,1,10"
+
+
+def _sales_loader(spark, folder, at=AT):
+    store = LayerStore(spark, folder)
+    if not store.committed():
+        raw = spark.createDataFrame([("SO0", "P1", 1, 20250101, 20250101, 20250101, 10, 1, 10)], LANDING_LAYOUTS["crm_sales_details"][1])
+        store.publish(silver.sales(raw, AT), "silver", "crm_sales_details", "initial")
+    return store, DeliveryLoader(store, RunSettings(at=at, as_of=AT.date()))
+
+
+def test_a_load_that_dies_before_recording_is_repeated_once(spark, warehouse_dir, monkeypatch):
+    prefix = LANDING_LAYOUTS["crm_sales_details"][0]
+    first, second = _lines(prefix + "1.csv", _sale("SO1")), _lines(prefix + "2.csv", _sale("SO2"))
+    store, loader = _sales_loader(spark, warehouse_dir)
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "record", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            loader.append_sales(spark.createDataFrame(first, LINES))
+    later = AT + dt.timedelta(days=1)
+    store, loader = _sales_loader(spark, warehouse_dir, later)
+    again = _lines(prefix + "1.csv", _sale("SO9"), at=DAY + dt.timedelta(hours=1))
+    assert loader.append_sales(spark.createDataFrame(first + second + again, LINES))
+    assert not loader.append_sales(spark.createDataFrame(first + second + again, LINES))
+    rows = {r.sls_ord_num: r.dwh_create_date for r in store.table("silver", "crm_sales_details").collect()}
+    assert rows == {"SO0": AT, "SO1": later, "SO2": later}
+
+
+def test_warehouse_follows_its_deliveries(spark, warehouse_dir):
+    fact = jobs.load_deliveries_into_warehouse(spark, SMALL, at=AT, as_of=AS_OF, warehouse_dir=warehouse_dir)
+    store = LayerStore(spark, warehouse_dir)
+    settings = RunSettings(at=AT, as_of=AS_OF)
+    tables = {t: store.table("silver", t) for t in SOURCES}
+    want = derive_gold(tables, settings, materialize=checkpointed)
+    for name in ("dim_customers", "dim_products", "fact_sales"):
+        assert sorted(map(tuple, store.table("gold", name).collect()), key=_key) == sorted(map(tuple, want[name].collect()), key=_key)
+    alone = jobs.append_sales_from_landing(spark, SMALL, at=AT)
+    assert sorted(map(tuple, tables["crm_sales_details"].collect()), key=_key) == sorted(map(tuple, alone.collect()), key=_key)
+    assert fact.count() > spark.read.parquet(f"{SMALL}/crm_sales_details.parquet").count()
+    before = store.committed()
+    jobs.load_deliveries_into_warehouse(spark, SMALL, at=AT, as_of=AS_OF, warehouse_dir=warehouse_dir)
+    assert store.committed() == before
+
+
+def test_customer_changes_by_hand(spark):
+    schema = "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, cst_marital_status string, cst_gndr string, cst_create_date date"
+    day = dt.date(2025, 1, 1)
+    before = spark.createDataFrame([(1, "K1", "Ann", None, "Single", "n/a", day), (2, "K2", "Bo", "Li", "n/a", "n/a", day)], schema)
+    after = spark.createDataFrame([(1, "K1", "Ann ", "Ode", "Single", "n/a", day), (2, "K2", "Bo", "Li", "n/a", "n/a", day), (3, "K3", None, "Ray", "n/a", "n/a", None)], schema)
+    assert {tuple(r) for r in customer_changes(before, after).collect()} == {
+        (1, "cst_firstname", "update", "Ann", "Ann "), (1, "cst_lastname", "update", None, "Ode"), (3, "cst_key", "insert", None, "K3"),
+        (3, "cst_lastname", "insert", None, "Ray"), (3, "cst_marital_status", "insert", None, "n/a"), (3, "cst_gndr", "insert", None, "n/a"),
+    }

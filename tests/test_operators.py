@@ -11,7 +11,7 @@ from strata.operators.dedup import keep_latest, repeated_rows
 from strata.operators.joins import broadcast_if_small, lookup_join, measured_size, missing_references
 from strata.operators.ordering import asc, desc
 from strata.operators.quality import count_violations, duplicate_keys
-from strata.operators.ranges import assign_surrogate_key, close_validity, range_cut_points
+from strata.operators.ranges import assign_surrogate_key, close_validity, count_lower, split_in_ranges
 from strata.operators.topk import top_k, top_k_per_group
 
 D0 = dt.date(2020, 1, 1)
@@ -49,7 +49,7 @@ def test_surrogate_key_is_dense_and_ordered_across_ranges(spark):
     rows = [(r[0], r[1], r[2]) for r in _rows(n=300)]
     df = spark.createDataFrame(rows, "k int, d date, name string")
     keyed = assign_surrogate_key(df, ["k", "d", "name"], "sk", rows_per_range=17).collect()
-    assert range_cut_points(df, ["k", "d", "name"], 17)
+    assert split_in_ranges(df, ["k", "d", "name"], 17)[1] == 18
     keys = sorted(r["sk"] for r in keyed)
     assert keys == list(range(1, len(rows) + 1))
     by_key = [tuple(r)[1:] for r in sorted(keyed, key=lambda r: r["sk"])]
@@ -140,14 +140,13 @@ def test_duplicate_keys_and_rules(spark):
     assert counts == {"big": 4, "null": 1}
 
 
-@pytest.mark.parametrize("prefilter", [True, False])
-def test_repeated_rows_treats_nulls_as_equal(spark, prefilter):
+def test_repeated_rows_treats_nulls_as_equal(spark):
     df = spark.createDataFrame(
         [("1", None), ("1", None), ("1", "a"), ("2", "a"), ("2", "a"), ("2", "a "), (None, "b"), ("b", None)],
         "x string, s string",
     )
     # (NULL, "b") and ("b", NULL) may share a hash; they are still different rows.
-    out = [tuple(r) for r in repeated_rows(df, prefilter=prefilter).collect()]
+    out = [tuple(r) for r in repeated_rows(df).collect()]
     assert sorted(r for r in out if r[1] is None) == [("1", None, 2)]
     assert sorted(r for r in out if r[1] is not None) == [("2", "a", 2)]
 

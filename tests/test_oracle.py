@@ -1,7 +1,7 @@
 """Every job with a DuckDB cross-check statement gives exactly the statement's rows."""
 
 import pytest
-from conftest import AS_OF, AT, DATA_DIR, SF
+from samples import AS_OF, AT, DATA_DIR, SF
 from duck import assert_same
 
 import strata.jobs as jobs

@@ -4,7 +4,7 @@ import contextlib
 import io
 
 import pytest
-from conftest import AS_OF, AT, SMALL
+from samples import AS_OF, AT, SMALL
 
 import strata.jobs as jobs
 
@@ -56,3 +56,10 @@ def test_filters_reach_the_scan(spark):
 def test_top_k_limits_before_the_shuffle(spark):
     text = plan(jobs.top_customers_by_country(spark, SMALL, at=AT, as_of=AS_OF))
     assert text.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize("name", ["duplicate_sales_lines", "customer_cohort_retention"])
+def test_sales_are_scanned_once(spark, name):
+    text = plan(getattr(jobs, name)(spark, SMALL, at=AT, as_of=AS_OF))
+    assert sum("crm_sales_details" in block for block in text.split("Scan parquet")[1:]) <= 2  # once in the outline's details
+    assert text.split("\n\n")[0].count("crm_sales_details") <= 1

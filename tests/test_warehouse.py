@@ -4,7 +4,7 @@ import math
 
 import pandas as pd
 import pytest
-from conftest import AS_OF, AT, SF, SMALL
+from samples import AS_OF, AT, DATA_DIR, SF, SMALL
 from pyspark.sql import functions as F
 
 import strata.jobs as jobs
@@ -61,7 +61,7 @@ def test_checks_fire_on_injected_duplicates_and_can_raise(spark):
     assert [tuple(r) for r in report.collect()] == [("gold", "dim_customers", "check_dim_customer_key", 1, False)]
     assert samples.count() == 1
     with pytest.raises(reports.QualityCheckFailed):
-        reports.run_checks(spark, failing, on_failure="raise")
+        reports.raise_if_failed(report)
 
 
 def test_refresh_twice_gives_the_same_tables(spark, warehouse_dir):
@@ -141,14 +141,15 @@ def test_column_null_profile_matches_pandas(spark):
 
 
 def test_failed_check_can_stop_the_refresh_before_gold(spark, warehouse_dir):
-    from conftest import DATA_DIR
-
     from strata.sources.store import LayerStore
 
     with pytest.raises(reports.QualityCheckFailed):
         jobs.refresh_warehouse(spark, f"{DATA_DIR}/odd", at=AT, as_of=AS_OF, warehouse_dir=warehouse_dir, on_failure="raise")
-    layers = {layer for layer, _ in LayerStore(spark, warehouse_dir).committed()}
-    assert layers == {"bronze", "silver"}
+    store = LayerStore(spark, warehouse_dir)
+    assert {layer for layer, _ in store.committed()} == {"bronze", "silver", "reports"}
+    report = store.table("reports", "quality_silver")
+    assert report.count() == 10 and report.where("NOT passed").count() > 0
+    assert store.table("reports", "quality_silver_samples").count() > 0
 
 
 def test_results_do_not_depend_on_partitioning(spark):
