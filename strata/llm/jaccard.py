@@ -193,25 +193,31 @@ def _compare(percent: int) -> Callable[[pa.Table], pa.Table]:
     return compare
 
 
-def _tile_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """``sets`` with ``cell``, once for every pair of tiles that it has to be compared in.
+def _tile_pairs(sizes: DataFrame, percent: int) -> DataFrame:
+    """``id``, ``component``, ``tile`` and ``cell`` of every pair of tiles that a set has to be compared in.
 
-    Groups of up to ``TILE`` sets are one tile each, and many of them share a cell.
+    ``sizes`` has ``id``, ``size`` and ``component``. Groups of up to ``TILE`` sets are one tile each, and
+    many of them share a cell. Larger ones are cut by bands of size, and a band by the hash of the id.
     """
-    spark = sets.sparkSession
-    by_size = Window.partitionBy("component").orderBy("size", "id")
-    tiled = sets.withColumn("tile", F.floor((F.row_number().over(by_size) - 1) / TILE))
-    tiles = tiled.groupBy("component", "tile").agg(F.min("size").alias("low"), F.max("size").alias("high"), F.count("*").alias("n"))
+    band = F.floor(F.log(F.col("size").cast("double")) * 10)
+    banded = sizes.withColumn("band", band)
+    bands = banded.groupBy("component", "band").agg(F.count("*").alias("n"))
+    whole = F.sum("n").over(Window.partitionBy("component"))
+    bands = bands.select(F.col("component").alias("of"), F.col("band").alias("in"), F.when(whole > TILE, F.ceil(F.col("n") / TILE)).alias("parts"))
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    tile = F.when(F.col("parts").isNull(), 0).otherwise(F.col("band") * (1 << 40) + part + 1)
+    tiled = banded.join(bands, (F.col("component") == F.col("of")) & (F.col("band") == F.col("in"))).select("id", "size", "component", tile.alias("tile"))
+
+    tiles = tiled.where("tile > 0").groupBy("component", "tile").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     one, two = tiles.alias("one"), tiles.alias("two")
     near = (F.col("one.component") == F.col("two.component")) & (F.col("one.tile") <= F.col("two.tile")) & (F.col("one.high") * 100 >= F.col("two.low") * percent)
     pairs = one.join(two, near).select(F.col("one.component").alias("of"), F.col("one.tile").alias("i"), F.col("two.tile").alias("j"))
-    pairs = pairs.withColumn("at", F.explode(F.array_distinct(F.array("i", "j"))))
-    packs = max(int(spark.conf.get("spark.sql.shuffle.partitions")), sets.count() // TILE) * 2
-    small = Window.partitionBy("of")
-    alone = F.max("j").over(small) == 0
-    cell = F.when(alone, F.pmod(F.xxhash64("of"), F.lit(packs))).otherwise(F.xxhash64("of", "i", "j"))
-    pairs = pairs.select("of", "at", cell.alias("cell"))
-    return tiled.join(pairs, (F.col("component") == F.col("of")) & (F.col("tile") == F.col("at"))).drop("of", "at")
+    pairs = pairs.select("of", F.explode(F.array_distinct(F.array("i", "j"))).alias("at"), F.xxhash64("of", "i", "j").alias("cell"))
+    large = tiled.where("tile > 0").join(pairs, (F.col("component") == F.col("of")) & (F.col("tile") == F.col("at"))).select("id", "component", "tile", "cell")
+
+    packs = max(int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")), sizes.count() // TILE) * 2
+    small = tiled.where("tile = 0").select("id", "component", "tile", F.pmod(F.xxhash64("component"), F.lit(packs)).alias("cell"))
+    return small.union(large)
 
 
 def near_duplicates(rows: DataFrame, id_col: str, text_col: str, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -243,8 +249,10 @@ def near_duplicates(rows: DataFrame, id_col: str, text_col: str, words: int = WO
     opening = sets.select("id", F.explode(F.slice("keys", F.lit(1), prefix)).alias("key"))
     leader = opening.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     groups = connected_components(opening.join(leader, "key").select(F.col("id").alias("a"), "b"))
-    grouped = sets.join(groups, F.col("id") == F.col("node")).drop("node")
-    found = _tile_pairs(grouped, percent).groupBy("cell").applyInArrow(_compare(percent), "a long, b long")
+    grouped = sets.select("id", "size").join(groups, F.col("id") == F.col("node")).drop("node").checkpoint()
+    # The sets themselves move once to their documents' cells and once to the tasks that compare them.
+    compared = sets.join(_tile_pairs(grouped, percent), "id").groupBy("cell")
+    found = compared.applyInArrow(_compare(percent), "a long, b long")
 
     copies = first.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     linked = connected_components(found.union(copies))
