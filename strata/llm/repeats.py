@@ -46,10 +46,13 @@ def _sliding(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
     return out
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """Places of the anchors of all strings of ``LENGTH`` bytes within the texts."""
+def anchors(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the anchors of all strings of ``LENGTH`` bytes within the texts.
+
+    The strings of an anchor start from ``left`` to ``near`` bytes before it, the other results.
+    """
     if len(data) < LENGTH:
-        return np.empty(0, int)
+        return (np.empty(0, int),) * 3
     at = np.arange(len(data) - GRAM + 1)
     least = (span_keys(sums, at, at + GRAM) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     lowest = _sliding(least, np.minimum)
@@ -57,7 +60,9 @@ def anchors(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray) -> np.ndarr
     lowest[room < LENGTH] = 0
     # A byte is an anchor if it is the least of any of the strings that begin up to SPREAD - 1 before.
     highest = _sliding(lowest[::-1], np.maximum)[::-1]
-    return np.flatnonzero(highest == least)
+    found = np.flatnonzero(highest == least)
+    own = np.concatenate([np.zeros(BEFORE, np.uint32), lowest])[found[:, None] + np.arange(SPREAD)] == least[found][:, None]
+    return found, BEFORE - own.argmax(axis=1), own[:, ::-1].argmax(axis=1)
 
 
 def _suffixes(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -70,7 +75,7 @@ def _suffixes(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 ids = batch["id"].to_numpy()[start : start + len(texts)]
                 data, offsets = text_bytes(texts)
                 sums = running_hash(data)
-                at = anchors(data, offsets, sums)
+                at, _, _ = anchors(data, offsets, sums)
                 doc, key = np.searchsorted(offsets, at, "right") - 1, span_keys(sums, at, at + DEPTH)
                 distinct, place, times = np.unique(key, return_inverse=True, return_counts=True)
                 again, told = times[place] > 1, distinct[times > 1]
@@ -204,9 +209,9 @@ def per_document(rows: DataFrame, values: str, groups: int) -> DataFrame:
     return rows.mapInArrow(_by_document(groups, values), postings.COLUMNS).groupBy("bucket").applyInArrow(_collect, "doc long, found array<long>")
 
 
-def _covers(at: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The stretch of bytes that all strings around each anchor cover, start and end in one number."""
-    return (at - left << 32) | (at - np.maximum(LENGTH - right, 0) + LENGTH)
+def _covers(at: np.ndarray, left: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """The stretch of bytes that all strings of each anchor cover, start and end in one number."""
+    return (at - left << 32) | (at - near + LENGTH)
 
 
 SURROUNDINGS = "bucket long, docs array<long>, places array<long>, rooms array<long>, bytes binary, covers array<long>"
@@ -222,27 +227,28 @@ def _surroundings(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
                 ids = batch["doc"].to_numpy()[start : start + len(texts)]
                 data, offsets = text_bytes(texts)
                 sums = running_hash(data)
-                at = anchors(data, offsets, sums)
+                at, left, near = anchors(data, offsets, sums)
                 key = span_keys(sums, at, at + DEPTH)
                 wanted = np.unique(batch["found"][start : start + len(texts)].flatten().to_numpy(zero_copy_only=False).view(np.uint64))
                 kept = np.isin(key, wanted)
-                at, key = at[kept], key[kept]
+                at, left, near, key = at[kept], left[kept], near[kept], key[kept]
                 if not len(at):
                     continue
                 own = np.searchsorted(offsets, at, "right") - 1
                 place = at - offsets[own]
-                left, right = np.minimum(place, BEFORE), np.minimum(offsets[own + 1] - at, LENGTH)
                 order = np.lexsort((place, ids[own]))
-                whole = span_keys(sums, at - left, at + right) ^ mix((left << 8 | right).astype(np.uint64))
+                whole = span_keys(sums, at - left, at - near + LENGTH) ^ mix((left << 8 | near).astype(np.uint64))
                 first = np.zeros(len(at), bool)
                 first[order[np.unique(whole[order], return_index=True)[1]]] = True
                 padded = np.concatenate([np.zeros(BEFORE, np.uint8), data, np.zeros(LENGTH, np.uint8)])
                 bucket = np.where(first, key % np.uint64(buckets), mix(ids[own].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
                 for b in np.unique(bucket):
                     new, old = np.flatnonzero(first & (bucket == b)), np.flatnonzero(~first & (bucket == b))
+                    column = np.arange(-BEFORE, LENGTH)
+                    needed = (column >= -left[new][:, None]) & (column < LENGTH - near[new][:, None])
                     yield pa.RecordBatch.from_pylist([{
-                        "bucket": int(b), "docs": np.concatenate([ids[own[new]], ids[own[old]]]), "places": place[new], "rooms": left[new] << 8 | right[new],
-                        "bytes": padded[at[new][:, None] + np.arange(WIDTH)].tobytes(), "covers": _covers(place[old], left[old], right[old]),
+                        "bucket": int(b), "docs": np.concatenate([ids[own[new]], ids[own[old]]]), "places": place[new], "rooms": left[new] << 8 | near[new],
+                        "bytes": (padded[at[new][:, None] + BEFORE + column] * needed).tobytes(), "covers": _covers(place[old], left[old], near[old]),
                     }], schema=_SURROUNDINGS)
 
     return around
@@ -261,7 +267,7 @@ def _later(table: pa.Table) -> pa.Table:
     places, rooms = postings.flat(table, "places"), postings.flat(table, "rooms")
     data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8).reshape(-1, WIDTH)
     order = np.lexsort((places, docs))
-    docs, places, left, right, data = docs[order], places[order], rooms[order] >> 8, rooms[order] & 255, data[order]
+    docs, places, left, near, data = docs[order], places[order], rooms[order] >> 8, rooms[order] & 255, data[order]
 
     keys = np.empty((SPREAD, len(data)), np.uint64)
     for start in range(0, len(data), 10_000):
@@ -276,7 +282,7 @@ def _later(table: pa.Table) -> pa.Table:
     for back in range(SPREAD + 1):
         repeated = np.zeros(len(data), bool)
         if back < SPREAD:
-            fits = np.flatnonzero((left >= back) & (right >= LENGTH - back))
+            fits = np.flatnonzero((left >= back) & (near <= back))
             by_key = fits[np.argsort(keys[back, fits], kind="stable")]
             repeated[by_key[1:]] = keys[back, by_key[1:]] == keys[back, by_key[:-1]]
         ends = np.flatnonzero(live & ~repeated)
