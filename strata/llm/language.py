@@ -186,4 +186,5 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
     def find(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array([], _ARROW), *(identify(own, model) for _, own in slices(texts, BYTES_AT_ONCE))])
 
-    return find(text)
+    # Else a filter on the result would be pushed down and identify every text a second time.
+    return find.asNondeterministic()(text)

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "▁"
-TABLE_SIZE = 200_000
+TABLE_SIZE = 100_000
 TEXTS_AT_ONCE = 500
 ENCODED = "struct<ids:array<int>,decoded:string>"
 
@@ -48,7 +47,7 @@ class WordTable:
 
     def clear(self) -> None:
         self.index: dict[str, int] = {}
-        self.ids: list[np.ndarray] = []
+        self.ids: list[bytes] = []
         self.decoded: list[str] = []
 
     def add(self, words: list[str]) -> None:
@@ -58,7 +57,7 @@ class WordTable:
             if not word:  # a marker that nothing follows
                 ids, text = [self.model.piece_to_id(MARK)], ""
             self.index[word] = len(self.ids)
-            self.ids.append(np.array(ids, dtype=np.int32))
+            self.ids.append(np.array(ids, dtype=np.int32).tobytes())
             self.decoded.append(text)
 
     def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[str]]:
@@ -70,16 +69,11 @@ class WordTable:
         ids, decoded, find = [], [], self.index.__getitem__
         for own in words:
             at = list(map(find, own))
-            ids.append(np.concatenate([self.ids[i] for i in at]) if at else np.empty(0, np.int32))
+            ids.append(np.frombuffer(b"".join([self.ids[i] for i in at]), np.int32))
             decoded.append(" ".join([self.decoded[i] for i in at]))
         return ids, decoded
 
 
-@lru_cache(maxsize=1)
-def _table(model_file: str) -> WordTable:
-    return WordTable(model_file)
-
-
 def encode_pieces(text: Column, model_file: str) -> Column:
     """``struct<ids, decoded>``: ``text`` as SentencePiece ids, and those ids as text again.
 
@@ -90,7 +84,7 @@ def encode_pieces(text: Column, model_file: str) -> Column:
 
     @F.arrow_udf(ENCODED)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = _table(model_file)
+        table = WordTable(model_file)
         for batch in batches:
             parts = []
             for start in range(0, len(batch), TEXTS_AT_ONCE):
