@@ -267,7 +267,7 @@ SELECT cst_id AS customer_id, cst_key AS customer_number,
   CASE upper(trim(cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END AS gender,
   cst_create_date AS valid_from,
   lead(cst_create_date) OVER w - 1 AS valid_to,
-  lead(cst_create_date) OVER w IS NULL AS is_current
+  lead(1) OVER w IS NULL AS is_current
 FROM records
 WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date ASC NULLS FIRST, cst_key ASC NULLS FIRST,
   cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST, cst_marital_status ASC NULLS FIRST,
