@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.postings import flat
+from strata.llm.postings import flat, narrow, widen
 from strata.llm.words import SPACED, find_words, mix, slices, text_bytes
+from strata.sources.store import scratch_root
 
 CHUNK_BYTES = 6_000_000
 ENTRIES_PER_BUCKET = 1_000_000
@@ -104,6 +106,7 @@ class Chunk:
         self.history = np.append(self.start, self.tokens[:-1])
         self.history[np.cumsum(self.sizes)[:-1]] = self.start
 
+    @cached_property
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Histories and words of the distinct pairs, and each token's pair."""
         codes, at = np.unique(self.history.astype(np.int64) * len(self.words) + self.tokens, return_inverse=True)
@@ -128,31 +131,39 @@ def _ask_words(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 own = Chunk(pa.Table.from_batches([batch[i : i + 1]]))
                 seen = np.bincount(own.tokens[own.train], minlength=len(own.words))
                 for bucket, at in zip(*_split(_home(own.words, buckets))):
-                    yield pa.RecordBatch.from_pylist([{"bucket": int(bucket), "chunk": own.id, "words": own.words[at].view(np.int64), "seen": seen[at].astype(np.int32)}], schema=_WORDS)
+                    small, large = narrow(seen[at], np.uint8)
+                    yield pa.RecordBatch.from_pylist([{"bucket": int(bucket), "chunk": own.id, "words": own.words[at].view(np.int64), "seen": small, "often": large}], schema=_WORDS)
 
     return ask
 
 
-_WORDS = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("words", _longs), ("seen", _ints)])
-COUNTED = "chunk long, bucket long, counts array<long>"
+_WORDS = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("words", _longs), ("seen", pa.binary()), ("often", _longs)])
+WORDS = "bucket long, chunk long, words array<long>, seen binary, often array<long>"
+COUNTED = "chunk long, bucket long, counts binary, large array<long>, with_count array<long>"
 
 
 def _count_words(table: pa.Table) -> pa.Table:
     """Corpus-wide counts, back to the chunks; and in a row without a chunk, how many words have each count."""
     words, at = np.unique(flat(table, "words"), return_inverse=True)
-    counts = np.bincount(at, weights=flat(table, "seen"), minlength=len(words)).astype(np.int64)
+    seen = widen(table["seen"].to_pylist(), flat(table, "often"), np.uint8)
+    counts = np.bincount(at, weights=seen, minlength=len(words)).astype(np.int64)
     sizes = np.concatenate([c.value_lengths().to_numpy(zero_copy_only=False) for c in table["words"].chunks])
     with_count = np.append(np.bincount(np.minimum(counts, LARGEST + 2), minlength=LARGEST + 3), counts.sum())
-    answers = [*np.split(counts[at], np.cumsum(sizes)[:-1]), with_count]
-    return pa.table({"chunk": pa.array([*table["chunk"].to_pylist(), None], pa.int64()), "bucket": pa.array([*table["bucket"].to_pylist(), -1], pa.int64()), "counts": pa.array(answers, _longs)})
+    answers = [narrow(own, np.uint16) for own in np.split(counts[at], np.cumsum(sizes)[:-1])]
+    return pa.table({
+        "chunk": pa.array([*table["chunk"].to_pylist(), None], pa.int64()), "bucket": pa.array([*table["bucket"].to_pylist(), -1], pa.int64()),
+        "counts": pa.array([*(a for a, _ in answers), None], pa.binary()), "large": pa.array([*(b for _, b in answers), None], _longs),
+        "with_count": pa.array([None] * len(answers) + [with_count], _longs),
+    })
 
 
 def _word_counts(counted: pa.Table, own: Chunk, buckets: int) -> np.ndarray:
     """The answers of all buckets in the order of the chunk's dictionary."""
-    answers = dict(zip(counted["bucket"].to_pylist(), counted["counts"]))
+    answers = {row["bucket"].as_py(): row for row in _rows(counted)}
     out = np.zeros(len(own.words), np.int64)
     for bucket, at in zip(*_split(_home(own.words, buckets))):
-        out[at] = answers[int(bucket)].values.to_numpy()
+        row = answers[int(bucket)]
+        out[at] = widen([row["counts"].as_py()], row["large"].values.to_numpy(), np.uint16)
     return out
 
 
@@ -162,7 +173,7 @@ def _pair_buckets(own: Chunk, counts: np.ndarray, buckets: int, hot: int) -> tup
     A history goes to as many buckets as its count calls for, its pairs dealt by their word. The chunk
     asks all of them, also those where it has no pair itself, to learn the history's sums.
     """
-    history, word, _ = own.pairs()
+    history, word, _ = own.pairs
     parts = counts[: len(own.words)] // hot + 1
     parts[own.start] = counts[own.end] // hot + 1
     part = (mix(own.words[word]) >> np.uint64(8)) % parts[history].astype(np.uint64)
@@ -181,25 +192,27 @@ def _ask_pairs(buckets: int, word_buckets: int, hot: int) -> Callable[[pa.Table,
         own = Chunk(chunk)
         counts = _word_counts(counted, own, word_buckets)
         history, word, bucket = _pair_buckets(own, counts, buckets, hot)
-        _, _, at = own.pairs()
+        _, _, at = own.pairs
         seen = np.zeros(len(history), np.int64)
         seen[: at.max(initial=-1) + 1] = np.bincount(at[own.train], minlength=at.max(initial=-1) + 1)
         rows = []
         for b, at in zip(*_split(bucket)):
             runs = np.flatnonzero(np.append(True, history[at][1:] != history[at][:-1]))
             real = word[at] >= 0
+            known, known_large = narrow(np.where(real, counts[word[at]] + 1, 0), np.uint16)
+            small, often = narrow(seen[at], np.uint8)
             rows.append({
                 "bucket": int(b), "chunk": own.id, "histories": own.words[history[at][runs]].view(np.int64), "runs": np.diff(np.append(runs, len(at))).astype(np.int32),
-                "words": np.where(real, own.words[word[at]].view(np.int64), 0).astype(np.int32), "known": np.where(real, counts[word[at]], -1), "seen": seen[at].astype(np.int32),
+                "words": np.where(real, own.words[word[at]].view(np.int64), 0).astype(np.int32), "known": known, "known_large": known_large, "seen": small, "often": often,
             })
         return pa.Table.from_pylist(rows, schema=_PAIRS)
 
     return ask
 
 
-_PAIRS = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("histories", _longs), ("runs", _ints), ("words", _ints), ("known", _longs), ("seen", _ints)])
-PAIRS = "bucket long, chunk long, histories array<long>, runs array<int>, words array<int>, known array<long>, seen array<int>"
-FOUND = "chunk long, bucket long, counts array<int>, factors array<double>, freed array<double>, covered array<double>"
+_PAIRS = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("histories", _longs), ("runs", _ints), ("words", _ints), ("known", pa.binary()), ("known_large", _longs), ("seen", pa.binary()), ("often", _longs)])
+PAIRS = "bucket long, chunk long, histories array<long>, runs array<int>, words array<int>, known binary, known_large array<long>, seen binary, often array<long>"
+FOUND = "chunk long, bucket long, counts binary, large array<long>, factors array<double>, freed array<double>, covered array<double>"
 
 
 def _count_pairs(model: WordModel) -> Callable[[pa.Table], pa.Table]:
@@ -209,10 +222,11 @@ def _count_pairs(model: WordModel) -> Callable[[pa.Table], pa.Table]:
     def count(table: pa.Table) -> pa.Table:
         histories, runs = flat(table, "histories").view(np.uint64), flat(table, "runs")
         history = np.repeat(np.arange(len(runs)), runs)
-        word, known = flat(table, "words"), flat(table, "known")
+        word, known = flat(table, "words"), widen(table["known"].to_pylist(), flat(table, "known_large"), np.uint16) - 1
+        seen = widen(table["seen"].to_pylist(), flat(table, "often"), np.uint8)
         key = mix(histories)[history] + mix((word.astype(np.uint32).astype(np.uint64) << np.uint64(32)) ^ known.view(np.uint64))
         _, first, at = np.unique(key, return_index=True, return_inverse=True)
-        counts = np.bincount(at, weights=flat(table, "seen"), minlength=len(first)).astype(np.int64)
+        counts = np.bincount(at, weights=seen, minlength=len(first)).astype(np.int64)
         factors = discounts(np.bincount(np.minimum(counts, LARGEST + 2), minlength=LARGEST + 3))
         distinct, of = np.unique(histories, return_inverse=True)
         owner, real = of[history[first]], counts > 0
@@ -222,8 +236,9 @@ def _count_pairs(model: WordModel) -> Callable[[pa.Table], pa.Table]:
         pairs = np.cumsum(np.concatenate([c.value_lengths().to_numpy(zero_copy_only=False) for c in table["words"].chunks]))[:-1]
         owners = np.cumsum(np.concatenate([c.value_lengths().to_numpy(zero_copy_only=False) for c in table["runs"].chunks]))[:-1]
         doubles = pa.list_(pa.float64())
+        answers = [narrow(own, np.uint8) for own in np.split(counts[at], pairs)]
         return pa.table({
-            "chunk": table["chunk"], "bucket": table["bucket"], "counts": pa.array(np.split(counts[at].astype(np.int32), pairs), _ints),
+            "chunk": table["chunk"], "bucket": table["bucket"], "counts": pa.array([a for a, _ in answers], pa.binary()), "large": pa.array([b for _, b in answers], _longs),
             "factors": pa.array([factors] * len(table), doubles), "freed": pa.array(np.split(freed, owners), doubles), "covered": pa.array(np.split(covered, owners), doubles),
         })
 
@@ -258,7 +273,7 @@ def _score(model: WordModel, buckets: int, word_buckets: int, hot: int, added: f
         freed, covered = np.zeros(len(own.words)), np.zeros(len(own.words))
         for b, at in zip(*_split(bucket)):
             row = found[int(b)]
-            times[at] = row["counts"].values.to_numpy()
+            times[at] = widen([row["counts"].as_py()], row["large"].values.to_numpy(), np.uint8)
             by_count = row["factors"].values.to_numpy()
             factors[at] = np.where(times[at] > LARGEST, 1.0, by_count[np.minimum(times[at], LARGEST)])
             runs = history[at][np.append(True, history[at][1:] != history[at][:-1])]
@@ -271,7 +286,7 @@ def _score(model: WordModel, buckets: int, word_buckets: int, hot: int, added: f
         pairs = np.flatnonzero(word >= 0)
         h, w = history[pairs], word[pairs]
         logs = np.log10(pair_probabilities(times[pairs], factors[pairs], total[h], freed[h], covered[h], single[w]))
-        _, _, pair = own.pairs()
+        _, _, pair = own.pairs
         starts = np.cumsum(own.sizes) - own.sizes
         plain = np.log10((counts + added) / (model.n_tokens + added * (model.n_words + 1)))
         per_doc = lambda values: np.add.reduceat(values, starts)
@@ -296,24 +311,26 @@ def score_texts(rows: DataFrame, id_col: str, text_col: str, training: Column, a
     texts = rows.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("train"))
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"chunks_{uuid.uuid4().hex}"
-    texts.mapInArrow(_chunks, CHUNKS).write.bucketBy(least * 2, "chunk").saveAsTable(name)
+    texts.mapInArrow(_chunks, CHUNKS).write.option("compression", "zstd").bucketBy(least * 2, "chunk").saveAsTable(name)
     chunks = spark.table(name)
     n_words, n_tokens = chunks.agg(F.sum(F.size("words")), F.sum(F.size("tokens"))).first()
     word_buckets, buckets = (n_words or 0) // ENTRIES_PER_BUCKET + least, (n_tokens or 0) // ENTRIES_PER_BUCKET + least
     hot = max(hot, (n_tokens or 0) // 5_000)
 
-    asked = chunks.mapInArrow(_ask_words(word_buckets), "bucket long, chunk long, words array<long>, seen array<int>")
-    counted = asked.groupBy("bucket").applyInArrow(_count_words, COUNTED).checkpoint()
-    sums = counted.where("chunk IS NULL").select(F.posexplode("counts")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
+    path = f"{scratch_root(spark, 'words')}/counts"
+    asked = chunks.mapInArrow(_ask_words(word_buckets), WORDS)
+    asked.groupBy("bucket").applyInArrow(_count_words, COUNTED).write.option("compression", "zstd").parquet(path)
+    counted = spark.read.parquet(path)
+    sums = counted.where("chunk IS NULL").select(F.posexplode("with_count")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
     with_count = np.zeros(LARGEST + 4, np.int64)
     for r in sums:
         with_count[r["pos"]] = r["n"]
     model = WordModel(int(with_count[-1]), int(with_count[1:-1].sum()), with_count[:-1])
 
-    counted = counted.where("chunk IS NOT NULL")
+    counted = counted.where("chunk IS NOT NULL").drop("with_count")
     asked = chunks.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(_ask_pairs(buckets, word_buckets, hot), PAIRS)
     found = asked.groupBy("bucket").applyInArrow(_count_pairs(model), FOUND)
-    answers = found.withColumn("counts", F.col("counts").cast("array<long>")).unionByName(counted, allowMissingColumns=True)
+    answers = found.unionByName(counted, allowMissingColumns=True)
     scored = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_score(model, buckets, word_buckets, hot, added), SCORED).checkpoint()
     spark.sql(f"DROP TABLE {name}")
     return scored, model

@@ -30,6 +30,22 @@ def pack(bucket: np.ndarray, doc: np.ndarray, key: np.ndarray, ids: np.ndarray,
     return [pa.array(bucket[rows], pa.int64()), _lists(ids[own], at, pa.int64()), _lists(sizes[own], at, pa.int32()), _lists(counts, at, pa.int32()), _lists(key.view(np.int64), rows, pa.int64())]
 
 
+def narrow(values: np.ndarray, kind: type) -> tuple[bytes, np.ndarray]:
+    """Counts as numbers of a small unsigned type, and apart from them those that don't fit, in order.
+
+    Most counts are small, and a shuffle's compression hardly shrinks small numbers in wide types.
+    """
+    top = np.iinfo(kind).max
+    return np.minimum(values, top).astype(kind).tobytes(), values[values >= top].astype(np.int64)
+
+
+def widen(parts: list[bytes], large: np.ndarray, kind: type) -> np.ndarray:
+    """The counts of one or several calls of :func:`narrow` in a row."""
+    out = np.frombuffer(b"".join(parts), kind).astype(np.int64)
+    out[out == np.iinfo(kind).max] = large
+    return out
+
+
 def flat(table: pa.Table, name: str) -> np.ndarray:
     """All values of a list column in a row."""
     return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table[name].chunks] or [np.empty(0, np.int64)])
