@@ -32,7 +32,7 @@ from strata.llm.words import SPACED, find_words, mix, slices, text_bytes
 
 WORDS = 5
 PERCENT = 75
-KEYS_PER_BUCKET = 1_500_000
+KEYS_PER_BUCKET = 2_000_000
 TILE = 1_000
 _FACTORS = mix(np.arange(11, 11 + 64, dtype=np.uint64)) | np.uint64(1)
 

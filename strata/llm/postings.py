@@ -9,7 +9,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-COLUMNS = "bucket long, docs array<long>, sizes array<int>, counts array<int>, keys array<long>"
+MOST = 127
+COLUMNS = "bucket long, docs array<long>, sizes array<int>, counts array<tinyint>, keys array<long>"
 
 
 def _lists(values: np.ndarray, starts: np.ndarray, kind: pa.DataType) -> pa.Array:
@@ -25,9 +26,13 @@ def pack(bucket: np.ndarray, doc: np.ndarray, key: np.ndarray, ids: np.ndarray,
     rows = np.flatnonzero(fresh)
     fresh[1:] |= doc[1:] != doc[:-1]
     runs = np.flatnonzero(fresh)
+    # A document with more keys than a small number can count is listed again.
+    counts = np.diff(np.append(runs, len(doc)))
+    times = -(-counts // MOST)
+    runs = np.repeat(runs, times) + MOST * (np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times))
     counts, at = np.diff(np.append(runs, len(doc))), np.searchsorted(runs, rows)
     own = doc[runs]
-    return [pa.array(bucket[rows], pa.int64()), _lists(ids[own], at, pa.int64()), _lists(sizes[own], at, pa.int32()), _lists(counts, at, pa.int32()), _lists(key.view(np.int64), rows, pa.int64())]
+    return [pa.array(bucket[rows], pa.int64()), _lists(ids[own], at, pa.int64()), _lists(sizes[own], at, pa.int32()), _lists(counts, at, pa.int8()), _lists(key.view(np.int64), rows, pa.int64())]
 
 
 def narrow(values: np.ndarray, kind: type) -> tuple[bytes, np.ndarray]:
