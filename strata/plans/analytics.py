@@ -363,3 +363,24 @@ SELECT c.cohort_month, c.months_since, c.customers, s.customers AS cohort_size,
   c.customers / s.customers AS share
 FROM counts c LEFT JOIN counts s ON s.cohort_month = c.cohort_month AND s.months_since = 0"""
 )
+PRODUCTS_BOUGHT_TOGETHER_SQL = _over(
+    """, baskets AS (SELECT DISTINCT sls_ord_num AS o, sls_prd_key AS p FROM silver_sales WHERE sls_prd_key IS NOT NULL),
+alone AS (SELECT p, count(*)::BIGINT AS n FROM baskets GROUP BY p),
+pairs AS (SELECT a.p AS product_a, b.p AS product_b, count(*)::BIGINT AS orders_together
+  FROM baskets a JOIN baskets b ON a.o = b.o AND a.p < b.p GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, x.n AS orders_a, y.n AS orders_b,
+  orders_together::DOUBLE * (SELECT count(DISTINCT sls_ord_num) FROM silver_sales) / (x.n::DOUBLE * y.n) AS lift
+FROM pairs JOIN alone x ON x.p = product_a JOIN alone y ON y.p = product_b"""
+)
+CUSTOMER_RFM_SCORES_SQL = _over(
+    """, rated AS (
+  SELECT c.cst_id, max(s.sls_order_dt) AS last_order_date, count(DISTINCT s.sls_ord_num)::BIGINT AS orders,
+    sum(s.sls_sales)::BIGINT AS revenue
+  FROM silver_customers c JOIN silver_sales s ON s.sls_cust_id = c.cst_id GROUP BY c.cst_id
+)
+SELECT *,
+  (1 + 5 * (rank() OVER (ORDER BY last_order_date NULLS FIRST) - 1) // count(*) OVER ())::INTEGER AS recency_score,
+  (1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER ())::INTEGER AS frequency_score,
+  (1 + 5 * (rank() OVER (ORDER BY revenue NULLS FIRST) - 1) // count(*) OVER ())::INTEGER AS revenue_score
+FROM rated"""
+)

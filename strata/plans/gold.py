@@ -273,3 +273,16 @@ WINDOW w AS (PARTITION BY cst_id ORDER BY cst_create_date ASC NULLS FIRST, cst_k
   cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST, cst_marital_status ASC NULLS FIRST,
   cst_gndr ASC NULLS FIRST)
 """
+FACT_SALES_AT_VERSION_SQL = (
+    "WITH " + SILVER_CTES + "," + GOLD_CTES + """, versions AS (
+  SELECT *, row_number() OVER (ORDER BY prd_start_dt NULLS FIRST, prd_key NULLS FIRST, prd_id NULLS FIRST,
+    prd_end_dt NULLS FIRST)::BIGINT AS product_version_key FROM silver_products
+)
+SELECT s.sls_ord_num AS order_number, v.product_version_key, c.customer_key, s.sls_order_dt AS order_date,
+  s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date, s.sls_sales AS sales_amount, s.sls_quantity AS quantity,
+  s.sls_price AS price
+FROM silver_sales s
+LEFT JOIN versions v ON v.prd_key = s.sls_prd_key AND v.prd_start_dt <= s.sls_order_dt
+  AND (v.prd_end_dt IS NULL OR s.sls_order_dt <= v.prd_end_dt)
+LEFT JOIN dim_customers c ON c.customer_id = s.sls_cust_id"""
+)

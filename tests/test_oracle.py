@@ -48,6 +48,9 @@ CASES = {
     "order_totals": analytics.ORDER_TOTALS_SQL,
     "shipping_lead_time_by_line": analytics.SHIPPING_LEAD_TIME_BY_LINE_SQL,
     "customer_cohort_retention": analytics.CUSTOMER_COHORT_RETENTION_SQL,
+    "products_bought_together": analytics.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "customer_rfm_scores": analytics.CUSTOMER_RFM_SCORES_SQL,
+    "fact_sales_at_version": gold.FACT_SALES_AT_VERSION_SQL,
     "duplicate_sales_lines": audits.DUPLICATE_SALES_LINES_SQL,
     "erp_duplicate_keys": audits.ERP_DUPLICATE_KEYS_SQL,
     "erp_unmatched_customers": audits.ERP_UNMATCHED_CUSTOMERS_SQL,
