@@ -3,15 +3,13 @@
 import datetime as dt
 import random
 
-import pytest
-
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import keep_latest, repeated_rows
 from strata.operators.joins import broadcast_if_small, lookup_join, measured_size, missing_references
 from strata.operators.ordering import asc, desc
 from strata.operators.quality import count_violations, duplicate_keys
-from strata.operators.ranges import assign_surrogate_key, close_validity, count_lower, split_in_ranges
+from strata.operators.ranges import assign_surrogate_key, close_validity, split_in_ranges
 from strata.operators.topk import top_k, top_k_per_group
 
 D0 = dt.date(2020, 1, 1)
