@@ -29,7 +29,7 @@ from strata.llm.postings import flat, narrow, widen
 from strata.llm.words import SPACED, find_words, mix, slices, text_bytes
 from strata.sources.store import scratch_root
 
-CHUNK_BYTES = 6_000_000
+CHUNK_BYTES = 11_000_000
 ENTRIES_PER_BUCKET = 1_000_000
 HOT = 500_000
 LARGEST = 5
@@ -212,7 +212,7 @@ def _ask_pairs(buckets: int, word_buckets: int, hot: int) -> Callable[[pa.Table,
 
 _PAIRS = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("histories", _longs), ("runs", _ints), ("words", _ints), ("known", pa.binary()), ("known_large", _longs), ("seen", pa.binary()), ("often", _longs)])
 PAIRS = "bucket long, chunk long, histories array<long>, runs array<int>, words array<int>, known binary, known_large array<long>, seen binary, often array<long>"
-FOUND = "chunk long, bucket long, counts binary, large array<long>, factors array<double>, freed array<double>, covered array<double>"
+FOUND = "chunk long, bucket long, counts binary, large array<long>, factors array<double>, freed array<float>, covered array<double>"
 
 
 def _count_pairs(model: WordModel) -> Callable[[pa.Table], pa.Table]:
@@ -239,7 +239,7 @@ def _count_pairs(model: WordModel) -> Callable[[pa.Table], pa.Table]:
         answers = [narrow(own, np.uint8) for own in np.split(counts[at], pairs)]
         return pa.table({
             "chunk": table["chunk"], "bucket": table["bucket"], "counts": pa.array([a for a, _ in answers], pa.binary()), "large": pa.array([b for _, b in answers], _longs),
-            "factors": pa.array([factors] * len(table), doubles), "freed": pa.array(np.split(freed, owners), doubles), "covered": pa.array(np.split(covered, owners), doubles),
+            "factors": pa.array([factors] * len(table), doubles), "freed": pa.array(np.split(freed.astype(np.float32), owners), pa.list_(pa.float32())), "covered": pa.array(np.split(covered, owners), doubles),
         })
 
     return count
