@@ -34,6 +34,14 @@ def test_weak_parts_count_only_together():
     assert [s[0] for s in find_spans(f"{KEY} then {VALUE}")] == ["access", "token"]
 
 
+def test_assignments_without_spaces_are_linked(spark):
+    texts = [f"AWS_ACCESS_KEY_ID={KEY}\nAWS_SECRET_ACCESS_KEY={VALUE}/x+", f"DB_USER=marlow\nDB_PASS={VALUE}=="]
+    assert [[s[0] for s in find_spans(t)] for t in texts] == [["identifier", "access", "token"], ["identifier", "token"]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in rows.orderBy("doc_id").select(redact_secrets(F.col("text")).alias("text")).collect()]
+    assert clean == ["AWS_[REDACTED]\nAWS_SECRET_ACCESS_KEY=[REDACTED]", "DB_[REDACTED]\nDB_PASS=[REDACTED]"]
+
+
 def test_columns_handle_odd_rows(spark):
     long = "word " * 50_000 + f"secret={VALUE}"
     rows = spark.createDataFrame([(1, None), (2, ""), (3, long), (3, long), (4, f"a {HEX} b {KEY}")], "doc_id long, text string").withColumn("kind", F.lit(1))
