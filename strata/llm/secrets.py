@@ -5,7 +5,8 @@ an access key id, and a long hexadecimal string. Other parts are weak: an accoun
 a random-looking token or a service address means nothing by itself. Weak parts are
 reported only where they complete each other: within one scope (a block of text between
 blank lines), an identifier and a secret whose spans lie at most ``reach`` characters
-apart form a credential, and an address in reach of both joins it.
+apart form a credential, and an address in reach of both joins it. An address can hold
+such parts itself: a user, a password, or a token in its path or query.
 
 The parts of a document lie in one text, so the interval join runs over the sorted
 spans of that text, next to the scan, and nothing is shuffled.
@@ -31,7 +32,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _IDENTIFIER = re.compile(r"""(?<![A-Za-z0-9])(?:access_?key_?id|client_?id|account|user(?:_?name)?|login)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,})""", re.I | re.A)
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
-_ENDPOINT = re.compile(r"\b(?:https?|ftps?|ssh|postgres(?:ql)?|mysql|redis|amqp|mongodb)://[^\s\"'<>]+|\b(?:host|endpoint|server)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9.-]+(?::[0-9]+)?", re.I | re.A)
+_ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,20}://[^\s\"'<>/?#]*([^\s\"'<>]*)|\b(?:host|endpoint|server)[\"']?\x20*[:=]\x20*[\"']?(?![a-z0-9+]+://)[A-Za-z0-9.-]+(?::[0-9]+)?", re.I | re.A)
+# User and password of an address. A password may hold slashes, but a port with a path is none.
+_LOGIN = re.compile(r"://([^\s\"'<>:/?#@\[]*)(?::(?!\d{0,5}(?:[/?#\s]|$))([^\s\"'<>/?#]+|(?![${])(?:(?!://)[^\s\"'<>@])+))?@")
+# Parts of a path end at a slash, values in a query don't.
+_PART = re.compile(r"(?<==)[A-Za-z0-9+/_%-]{20,}={0,2}|(?<![A-Za-z0-9+_%-])[A-Za-z0-9+_%-]{20,}")
+_MIXED = re.compile(r"(?=[^A-Z]*[A-Z])(?=[^a-z]*[a-z])(?=[^0-9]*[0-9])")
+_TITLE = re.compile(r"(?:(?:[A-Z]?[a-z]+|[A-Z]*)[0-9]*(?:[+/_-]|%[0-9A-Fa-f]{2}|$))+")
 _BLANK_LINE = re.compile(r"\n[ \t\r]*\n")
 
 Span = tuple[str, int, int]
@@ -47,17 +54,43 @@ def strong_spans(text: str) -> list[Span]:
     return found
 
 
+def _random(part: str) -> bool:
+    """Whether a part of an address looks like a token, not like a title made of words and numbers."""
+    return _MIXED.match(part) is not None and _TITLE.fullmatch(part) is None
+
+
+def _logins(text: str) -> tuple[list[Span], list[Span]]:
+    """Users and passwords in addresses. Where one of them stands alone, the other is an empty span."""
+    users, passwords = [], []
+    for m in _LOGIN.finditer(text) if "://" in text else ():
+        if m[2] is not None:
+            users.append((IDENTIFIER, *m.span(1)))
+            passwords.append((TOKEN, *m.span(2)))
+        elif len(m[1]) >= 20 and _random(m[1]):
+            users.append((IDENTIFIER, m.start(1), m.start(1)))
+            passwords.append((TOKEN, *m.span(1)))
+        elif m[1]:
+            users.append((IDENTIFIER, *m.span(1)))
+    return users, passwords
+
+
 def linked_spans(text: str, strong: list[Span], reach: int = REACH) -> list[Span]:
     """Weak parts of ``text`` that complete a credential within their scope."""
     if ":" not in text and "=" not in text and not strong:
         return []
-    weak = [(IDENTIFIER, *m.span()) for m in _IDENTIFIER.finditer(text)]
+    users, passwords = _logins(text)
+    logins = _merged(users + passwords)
+    weak = users + [(IDENTIFIER, *m.span()) for m in _IDENTIFIER.finditer(text) if not _near(logins, *m.span(), 0)]
     names = weak + [s for s in strong if s[0] == ACCESS]
     if not names:
         return []
-    endpoints = [(ENDPOINT, *m.span()) for m in _ENDPOINT.finditer(text)]
+    addresses = list(_ENDPOINT.finditer(text))
+    endpoints = [(ENDPOINT, *m.span()) for m in addresses]
     taken = _merged(strong + weak + endpoints)
     tokens = [(TOKEN, *m.span()) for m in _TOKEN.finditer(text) if not _near(taken, *m.span(), 0)]
+    taken = _merged(strong + weak + passwords)
+    parts = [m for a in addresses if a[1] for m in _PART.finditer(text, *a.span(1)) if _random(m[0])]
+    tokens += passwords + [(TOKEN, *m.span()) for m in parts if not _near(taken, *m.span(), 0)]
     values = tokens + [s for s in strong if s[0] != ACCESS]
     breaks = [m.start() for m in _BLANK_LINE.finditer(text)]
 
@@ -71,6 +104,7 @@ def linked_spans(text: str, strong: list[Span], reach: int = REACH) -> list[Span
         return [s for s in spans if all(_near(other.get(bisect_left(breaks, s[1]), []), s[1], s[2], reach) for other in others)]
 
     by_name, by_value = partners(names), partners(values)
+    weak = [s for s in weak if s[1] < s[2]]
     return joined(weak, by_value) + joined(tokens, by_name) + joined(endpoints, by_name, by_value)
 
 
@@ -117,7 +151,7 @@ def find_secrets(text: Column, reach: int = REACH) -> Column:
 def redact_secrets(text: Column, reach: int = REACH, mask: str = "[REDACTED]") -> Column:
     """``text`` with every run of overlapping secret spans replaced by ``mask``; NULL stays NULL.
 
-    Addresses stay: without the secret beside them they give nothing away.
+    Of addresses only users, passwords and tokens are masked: without them the rest gives nothing away.
     """
 
     @F.arrow_udf("string")

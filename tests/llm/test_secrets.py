@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from strata.llm.secrets import find_secrets, find_spans, redact_secrets, strong_spans
+from strata.llm.secrets import find_secrets, find_spans, redact_secrets, redacted, strong_spans
 
 # All credentials here are made up for the tests.
 KEY = "AKIA" + "Q7" * 8
@@ -42,6 +42,21 @@ def test_assignments_without_spaces_are_linked(spark):
     assert clean == ["AWS_[REDACTED]\nAWS_SECRET_ACCESS_KEY=[REDACTED]", "DB_[REDACTED]\nDB_PASS=[REDACTED]"]
 
 
+def test_secrets_inside_addresses_are_masked():
+    masked = {
+        f"postgres://admin:{VALUE}@db/x": "postgres://[REDACTED]:[REDACTED]@db/x",
+        f"URL=mongodb+srv://user:a/{VALUE}@db/x": "URL=mongodb+srv://[REDACTED]:[REDACTED]@db/x",
+        "redis://:p@ss!word@cache:6379": "redis://:[REDACTED]@cache:6379",
+        f"clone https://{VALUE}@host/x": "clone https://[REDACTED]@host/x",
+        f"account: marlow\nhttps://host/v1?sig={VALUE}%2Fx/y%3D&v=1": "[REDACTED]\nhttps://host/v1?sig=[REDACTED]&v=1",
+        f"account: marlow\nendpoint: https://host/hooks/{VALUE}/x": "[REDACTED]\nendpoint: https://host/hooks/[REDACTED]/x",
+    }
+    assert {t: redacted(t) for t in masked} == masked
+    assert [s[0] for s in find_spans(f"postgres://admin:{VALUE}@db/x")] == ["endpoint", "identifier", "token"]
+    clean = [f"https://host/v1?sig={VALUE}", "http://localhost:8080/@me", "ssh://git@host/x", "account: marlow, https://host/wiki/The_Long_Title_Of_Part-2%20Again"]
+    assert [find_spans(t) for t in clean] == [[]] * 4
+
+
 def test_columns_handle_odd_rows(spark):
     long = "word " * 50_000 + f"secret={VALUE}"
     rows = spark.createDataFrame([(1, None), (2, ""), (3, long), (3, long), (4, f"a {HEX} b {KEY}")], "doc_id long, text string").withColumn("kind", F.lit(1))
