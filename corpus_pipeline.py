@@ -39,9 +39,12 @@ def keep_one_of_each_family(spark: SparkSession, docs: DataFrame, source_dir: st
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark word for word."""
+    """Drop documents that hold a passage of the benchmark word for word.
+
+    A benchmark item too short for a passage, such as a single word, only counts where it makes up most of the document.
+    """
     benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
-    return docs.where(F.size(overlap.benchmark_passages(F.col("text"), benchmark)["passages"]) == 0)
+    return docs.where(F.size(overlap.benchmark_passages(F.col("text"), benchmark, short_share=0.5)["passages"]) == 0)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

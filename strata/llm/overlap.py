@@ -62,8 +62,21 @@ def _sortable(table: np.ndarray) -> np.ndarray:
     return table.view(f"S{table.shape[1] * 4}")[:, 0] if len(table) else np.empty(0, f"S{table.shape[1] * 4}")
 
 
-def find_passages(texts: pa.Array, suffixes: TestSuffixes) -> list[dict]:
-    """For each text its number of words, common passages as word ranges, and the items they come from."""
+def _covered(at: np.ndarray, length: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """For each place, how many words all places of its pair (a text and an item) cover together."""
+    order = np.lexsort((at, pair))
+    own, begins = pair[order], at[order]
+    words = length[order].copy()
+    words[:-1] = np.where(own[1:] == own[:-1], np.minimum(words[:-1], np.diff(begins)), words[:-1])
+    _, of = np.unique(pair, return_inverse=True)
+    return np.bincount(of[order], weights=words)[of]
+
+
+def find_passages(texts: pa.Array, suffixes: TestSuffixes, short_share: float = 0.0) -> list[dict]:
+    """For each text its number of words, common passages as word ranges, and the items they come from.
+
+    Items shorter than the window only count in texts of which they cover more than ``short_share``.
+    """
     found = find_words(*text_bytes(texts), PLAIN)
     n, window = len(found.key), suffixes.window
     known = np.searchsorted(suffixes.words, found.key)
@@ -86,6 +99,13 @@ def find_passages(texts: pa.Array, suffixes: TestSuffixes) -> list[dict]:
     at = places[np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits) + low[which]]
     text = np.searchsorted(found.first, at, "right") - 1
 
+    if short_share and len(at):
+        short = np.flatnonzero(suffixes.length[which] < window)
+        covered = _covered(at[short], suffixes.length[which[short]], text[short] * len(suffixes.names) + suffixes.item[which[short]])
+        kept = np.ones(len(at), bool)
+        kept[short] = covered > short_share * np.diff(found.first)[text[short]]
+        which, at, text = which[kept], at[kept], text[kept]
+
     change = np.zeros(n + 1, np.int64)
     np.add.at(change, at, 1)
     np.add.at(change, at + suffixes.length[which], -1)
@@ -120,13 +140,13 @@ def _joined(one: dict | None, two: dict) -> dict:
     return {"n_words": two["n_words"], "passages": passages, "items": sorted({*one["items"], *two["items"]})}
 
 
-def benchmark_passages(text: Column, benchmark: DataFrame, item_id: str = "item_id", item_text: str = "text", window: int = WINDOW) -> Column:
+def benchmark_passages(text: Column, benchmark: DataFrame, item_id: str = "item_id", item_text: str = "text", window: int = WINDOW, short_share: float = 0.0) -> Column:
     """``struct<n_words, passages, items>``: what ``text`` has in common with the benchmark.
 
     Words are runs of ASCII letters (A-Z as a-z), digits and characters beyond ASCII. A
     passage is a range of words, each covered by ``window`` consecutive words of an item
-    that stand in the text; an item with fewer words counts as a whole. Items without words
-    match nothing, and so do NULL and empty texts. ``items`` holds the ids as strings, sorted,
+    that stand in the text; an item with fewer words counts as a whole, but only where it covers
+    more than ``short_share`` of the text's words. Items without words match nothing, and so do NULL and empty texts. ``items`` holds the ids as strings, sorted,
     each once; an item without an id is the empty string.
 
     The benchmark is read when this function is called, in blocks of about ``BLOCK_BYTES``
@@ -145,7 +165,7 @@ def benchmark_passages(text: Column, benchmark: DataFrame, item_id: str = "item_
             parts = [pa.array([], _ARROW)]
             for start, own in slices(texts):
                 earlier = found[start : start + len(own)].to_pylist()
-                parts.append(pa.array([_joined(a, b) for a, b in zip(earlier, find_passages(own, sent.value))], _ARROW))
+                parts.append(pa.array([_joined(a, b) for a, b in zip(earlier, find_passages(own, sent.value, short_share))], _ARROW))
             return pa.concat_arrays(parts)
 
         return match(text, before)

@@ -26,6 +26,14 @@ def test_stages_keep_columns_and_clean_documents(spark):
     assert final.count() == docs.count() > 100 and final.where("n_tokens != size(ids)").count() == 0
 
 
+def test_short_benchmark_items_drop_only_their_own_copies(spark, tmp_path):
+    long = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([("a", "Yes"), ("b", "New York"), ("c", long), ("d", "no")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["yes", "Yes, yes: yes!", "New York it is", "in New York", "yes or no", "yes, they moved to New York", f"well yes, {long}", "yes no " * 20, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()) == [2, 4, 5, 7, 8]
+
+
 def test_run_and_empty_tables(spark):
     assert corpus_pipeline.run(spark, FOLDER).count() > 100
     docs = spark.read.parquet(f"{FOLDER}/documents.parquet").limit(0)
