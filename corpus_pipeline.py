@@ -17,17 +17,17 @@ from strata.llm import jaccard, language, overlap, pieces, secrets
 from strata.llm.queries import MODEL
 from strata.sources.store import scratch_root
 
-MAIN_SHARE = 0.5
+KNOWN_SHARE = 0.5
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without letters and those with no language for at least half of their letters.
+    """Drop documents without letters and those where fewer than half of the letters are in known languages.
 
     The languages are learned from the documents' own labels; missing labels are filled in.
     """
     model = language.fit_languages(docs)
     found = docs.select(F.struct(*docs.columns).alias("doc"), language.identify_language(F.col("text"), model).alias("found"))
-    kept = found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= MAIN_SHARE))
+    kept = found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.known") >= KNOWN_SHARE))
     return kept.select(*[F.coalesce("doc.lang", "found.lang").alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 

@@ -12,7 +12,9 @@ others are walked word by word.
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,8 @@ SAMPLE = 3_000
 SWITCH_PENALTY = 12.0
 BUCKETS = 1 << 16
 BYTES_AT_ONCE = 250_000
-IDENTIFIED = "struct<lang:string,score:double,spans:array<struct<lang:string,start:int,end:int>>>"
-_ARROW = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))])
+IDENTIFIED = "struct<lang:string,score:double,known:double,spans:array<struct<lang:string,start:int,end:int>>>"
+_ARROW = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("known", pa.float64()), ("spans", pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))])
 
 LETTERS = np.zeros(256, bool)
 LETTERS[[*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1), *range(0x80, 0x100)]] = True
@@ -43,6 +45,35 @@ _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
+@lru_cache(maxsize=1)
+def _alphabet() -> np.ndarray:
+    """Which code points are letters or marks of letters. Marks that only style symbols are not."""
+    out = np.zeros(0x200000, bool)
+    out[:0x33500] = [unicodedata.category(chr(i))[0] in "LM" for i in range(0x33500)]
+    out[0x20D0:0x2100] &= [chr(i).isalpha() for i in range(0x20D0, 0x2100)]
+    out[0xFE00:0xFE10] = False
+    return out
+
+
+def _without_symbols(data: np.ndarray) -> np.ndarray:
+    """UTF-8 ``data`` with blanks for all bytes of characters beyond ASCII that are no letters."""
+    lead = np.flatnonzero(data >= 0xC0)
+    if not len(lead):
+        return data
+    first = data[lead]
+    more = 1 + (first >= 0xE0).astype(np.int8) + (first >= 0xF0)
+    code = first.astype(np.int32) & (0x3F >> more)
+    for i in (1, 2, 3):
+        longer = np.flatnonzero(more >= i)
+        code[longer] = (code[longer] << 6) | (data.take(lead[longer] + i, mode="clip") & 0x3F)
+    symbol = ~_alphabet()[code]
+    lead, more, out = lead[symbol], more[symbol], data.copy()
+    out[lead] = 0x20
+    for i in (1, 2, 3):
+        out[np.minimum(lead[more >= i] + i, len(out) - 1)] = 0x20
+    return out
+
+
 def _trigrams(data: np.ndarray) -> np.ndarray:
     """A bucket for every byte with its neighbours; what isn't a letter counts as a border."""
     around = np.zeros(len(data) + 2, np.uint32)
@@ -84,6 +115,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
         for texts in table["text"].chunks:
             for _, own in slices(texts):
                 data, offsets = text_bytes(own)
+                data = _without_symbols(data)
                 seen += np.bincount(_trigrams(data)[LETTERS[data]], minlength=BUCKETS)
                 scripts += np.bincount(_scripts(data, find_words(data, offsets, LETTERS, keyed=False).start), minlength=len(SCRIPTS))
         return pa.table({"lang": table["lang"][:1], "seen": pa.array([seen]), "scripts": pa.array([scripts])})
@@ -138,10 +170,12 @@ def word_languages(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.
 
 def identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
     """Language, score and spans of each text."""
-    none = {"lang": UNKNOWN, "score": 0.0, "spans": []}
+    none = {"lang": UNKNOWN, "score": 0.0, "known": 0.0, "spans": []}
     if not model.languages:
         return pa.array([none] * len(texts), _ARROW)
     data, offsets = text_bytes(texts)
+    place = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    data = _without_symbols(data)
     words = find_words(data, offsets, LETTERS, keyed=False)
     first, out = words.first, []
     if len(words.start):
@@ -154,8 +188,7 @@ def identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
         scores = np.where(allowed, scores, (np.where(allowed, scores, np.inf).min(axis=1) - 2 * model.penalty)[:, None])
         scores[~known] = 0
         found = word_languages(scores, first, model.penalty)
-        size = words.end - words.start
-        place = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        size = place[words.end] - place[words.start]
         ascii_letters = np.concatenate([[0], np.cumsum(LETTERS[data] & (data < 0x80))])
     for own in range(len(texts)):
         low, high = offsets[own], offsets[own + 1]
@@ -169,17 +202,17 @@ def identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
         starts = np.concatenate([[low], words.start[words_of][switch]])
         edges = place[np.append(starts, high)] - place[low]
         spans = [{"lang": model.languages[i], "start": int(a), "end": int(b)} for i, a, b in zip(langs[np.append(0, switch)], edges, edges[1:])]
-        out.append({"lang": model.languages[int(share.argmax())], "score": min(1.0, float(share.max())), "spans": spans})
+        out.append({"lang": model.languages[int(share.argmax())], "score": min(1.0, float(share.max())), "known": min(1.0, float(share.sum())), "spans": spans})
     return pa.array(out, _ARROW)
 
 
 def identify_language(text: Column, model: LanguageModel) -> Column:
-    """``struct<lang, score, spans>`` of the whole ``text``.
+    """``struct<lang, score, known, spans>`` of the whole ``text``.
 
     ``spans`` covers the text, in code points, with the language of each part; ``lang`` has
     the most letters and ``score`` is its share of them, from 0 to 1. Letters of a script
-    that no known language uses count for none. ``lang`` is ``und``, with score 0 and
-    no spans, for texts that are NULL or have no letters, or if no language is known.
+    that no known language uses count for none; ``known`` is the share of all others. Symbols
+    are no letters. ``lang`` is ``und``, with score 0 and no spans, for texts that are NULL or have no letters, or if no language is known.
     """
 
     @F.arrow_udf(IDENTIFIED)

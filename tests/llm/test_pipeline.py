@@ -26,6 +26,19 @@ def test_stages_keep_columns_and_clean_documents(spark):
     assert final.count() == docs.count() > 100 and final.where("n_tokens != size(ids)").count() == 0
 
 
+def test_mixed_languages_and_symbols_stay(spark):
+    known = {
+        "en": "the house that we saw with this other thing was there when they thought about it ",
+        "ru": "дом который мы видели был там когда они думали об этом и потом мы пошли домой ",
+        "el": "το σπίτι που είδαμε ήταν εκεί όταν το σκέφτηκαν και μετά πήγαμε στο σπίτι μας ",
+    }
+    others = [known["en"] + known["ru"] + known["el"], known["en"] + "─" * 300 + "👍🏽❤️" * 50, "the house 漢字漢字漢字漢字漢字漢字漢字漢字", "the👍 house👍 that👍 we👍 saw👍"]
+    rows = [(i, text, lang) for i, (lang, text) in enumerate(known.items())] + [(10 + i, text, None) for i, text in enumerate(others)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, FOLDER).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1, 2, 10, 11, 13]
+
+
 def test_short_benchmark_items_drop_only_their_own_copies(spark, tmp_path):
     long = "one two three four five six seven eight nine ten eleven"
     spark.createDataFrame([("a", "Yes"), ("b", "New York"), ("c", long), ("d", "no")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
