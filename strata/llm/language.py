@@ -98,17 +98,19 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE, penalty: float = SWITCH_PENALTY) -> LanguageModel:
-    """A model of the languages in ``lang``, fitted on about ``sample`` texts of each.
+    """A model of the languages in ``lang``, fitted on about ``sample`` distinct texts of each.
 
-    Rows are chosen by a hash of their text. Rows with a NULL text or language are left out.
+    Texts are chosen by their hash, and each counts once however many copies it has. Rows with a NULL text or language are left out.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL").withColumn("hash", F.xxhash64("text"))
+    found = rows.groupBy("lang", "hash").count().groupBy("lang").agg(F.sum("count").alias("rows"), F.count("*").alias("texts")).collect()
+    sizes = {r["lang"]: r["rows"] for r in found}
     if not sizes:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros((0, len(SCRIPTS)), bool), penalty)
     languages = sorted(sizes, key=lambda x: (-sizes[x], x))
     steps = 1_000_000
-    chosen = F.pmod(F.xxhash64("text"), F.lit(steps)) < F.element_at(F.create_map(*[F.lit(x) for own in languages for x in (own, int(steps * sample / sizes[own]) + 1)]), F.col("lang"))
+    chosen = F.pmod("hash", F.lit(steps)) < F.element_at(F.create_map(*[F.lit(x) for r in found for x in (r["lang"], int(steps * sample / r["texts"]) + 1)]), F.col("lang"))
+    texts = rows.where(chosen).groupBy("lang", "hash").agg(F.first("text").alias("text")).drop("hash")
 
     def count(table: pa.Table) -> pa.Table:
         seen, scripts = np.zeros(BUCKETS, np.int64), np.zeros(len(SCRIPTS), np.int64)
@@ -120,7 +122,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
                 scripts += np.bincount(_scripts(data, find_words(data, offsets, LETTERS, keyed=False).start), minlength=len(SCRIPTS))
         return pa.table({"lang": table["lang"][:1], "seen": pa.array([seen]), "scripts": pa.array([scripts])})
 
-    counts = {r["lang"]: r for r in rows.where(chosen).groupBy("lang").applyInArrow(count, "lang string, seen array<long>, scripts array<long>").collect()}
+    counts = {r["lang"]: r for r in texts.groupBy("lang").applyInArrow(count, "lang string, seen array<long>, scripts array<long>").collect()}
     languages = [x for x in languages if x in counts]
     seen = np.array([counts[x]["seen"] for x in languages], float) + 0.5
     scripts = np.array([counts[x]["scripts"] for x in languages], float)

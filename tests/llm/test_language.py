@@ -48,6 +48,14 @@ def test_mixed_and_odd_texts(spark, model):
     assert rows.select(language.identify_language(F.col("text"), nothing).alias("l")).where("l.lang != 'und'").count() == 0
 
 
+def test_copies_of_a_text_count_once(spark):
+    few = spark.range(2000).selectExpr(f"'{RU}' AS text", "'ru' AS lang").unionByName(spark.range(2000).selectExpr(f"'{DE}' AS text", "'de' AS lang"))
+    model = language.fit_languages(few.unionByName(spark.createDataFrame([(EN, "en")], "text string, lang string")), sample=1)
+    once = language.fit_languages(few.distinct().unionByName(spark.createDataFrame([(EN, "en")], "text string, lang string")))
+    assert model.languages == ["de", "ru", "en"]
+    assert (model.weights[:, [0, 2, 1]] == once.weights).all()
+
+
 def test_held_out_accuracy(spark):
     folder = os.path.join(DATA_DIR, "sf0.01")
     labels = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
