@@ -212,34 +212,44 @@ def _ask_pairs(buckets: int, word_buckets: int, hot: int) -> Callable[[pa.Table,
 
 _PAIRS = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("histories", _longs), ("runs", _ints), ("words", _ints), ("known", pa.binary()), ("known_large", _longs), ("seen", pa.binary()), ("often", _longs)])
 PAIRS = "bucket long, chunk long, histories array<long>, runs array<int>, words array<int>, known binary, known_large array<long>, seen binary, often array<long>"
-FOUND = "chunk long, bucket long, counts binary, large array<long>, factors array<double>, freed array<float>, covered array<double>"
+FOUND = "chunk long, bucket long, counts binary, large array<long>, rare binary, rare_large array<long>, covered array<double>"
+
+
+def _pair_sums(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Counts of the distinct pairs in a partition, the first place of each, each place's pair, and the places' histories and words."""
+    histories, runs = flat(table, "histories").view(np.uint64), flat(table, "runs")
+    history = np.repeat(np.arange(len(runs)), runs)
+    word, known = flat(table, "words"), widen(table["known"].to_pylist(), flat(table, "known_large"), np.uint16) - 1
+    seen = widen(table["seen"].to_pylist(), flat(table, "often"), np.uint8)
+    key = mix(histories)[history] + mix((word.astype(np.uint32).astype(np.uint64) << np.uint64(32)) ^ known.view(np.uint64))
+    _, first, at = np.unique(key, return_index=True, return_inverse=True)
+    return np.bincount(at, weights=seen, minlength=len(first)).astype(np.int64), first, at, histories, history, known
+
+
+def _pairs_with_count(table: pa.Table) -> pa.Table:
+    """How many pairs of a partition have each count."""
+    return pa.table({"with_count": pa.array([np.bincount(np.minimum(_pair_sums(table)[0], LARGEST + 2), minlength=LARGEST + 3)], _longs)})
 
 
 def _count_pairs(model: WordModel) -> Callable[[pa.Table], pa.Table]:
-    """Counts of pairs, back to the chunks, with this partition's discounts. For each history also what
-    its discounts free, in occurrences, and the probability that its known successors have as words."""
+    """Counts of pairs, back to the chunks. For each history also how many successors it has with each
+    count up to ``LARGEST``, and the probability that its known successors have as words."""
 
     def count(table: pa.Table) -> pa.Table:
-        histories, runs = flat(table, "histories").view(np.uint64), flat(table, "runs")
-        history = np.repeat(np.arange(len(runs)), runs)
-        word, known = flat(table, "words"), widen(table["known"].to_pylist(), flat(table, "known_large"), np.uint16) - 1
-        seen = widen(table["seen"].to_pylist(), flat(table, "often"), np.uint8)
-        key = mix(histories)[history] + mix((word.astype(np.uint32).astype(np.uint64) << np.uint64(32)) ^ known.view(np.uint64))
-        _, first, at = np.unique(key, return_index=True, return_inverse=True)
-        counts = np.bincount(at, weights=seen, minlength=len(first)).astype(np.int64)
-        factors = discounts(np.bincount(np.minimum(counts, LARGEST + 2), minlength=LARGEST + 3))
+        counts, first, at, histories, history, known = _pair_sums(table)
         distinct, of = np.unique(histories, return_inverse=True)
         owner, real = of[history[first]], counts > 0
-        freed = np.where(counts <= LARGEST, counts * (1 - factors[np.minimum(counts, LARGEST)]), 0)
-        freed = np.bincount(owner, weights=freed, minlength=len(distinct))[of]
+        few = real & (counts <= LARGEST)
+        rare = np.bincount(owner[few] * LARGEST + counts[few] - 1, minlength=len(distinct) * LARGEST).reshape(-1, LARGEST)[of]
         covered = np.bincount(owner[real], weights=model.probability(known[first][real]), minlength=len(distinct))[of]
         pairs = np.cumsum(np.concatenate([c.value_lengths().to_numpy(zero_copy_only=False) for c in table["words"].chunks]))[:-1]
         owners = np.cumsum(np.concatenate([c.value_lengths().to_numpy(zero_copy_only=False) for c in table["runs"].chunks]))[:-1]
         doubles = pa.list_(pa.float64())
         answers = [narrow(own, np.uint8) for own in np.split(counts[at], pairs)]
+        successors = [narrow(own.ravel(), np.uint8) for own in np.split(rare, owners)]
         return pa.table({
             "chunk": table["chunk"], "bucket": table["bucket"], "counts": pa.array([a for a, _ in answers], pa.binary()), "large": pa.array([b for _, b in answers], _longs),
-            "factors": pa.array([factors] * len(table), doubles), "freed": pa.array(np.split(freed.astype(np.float32), owners), pa.list_(pa.float32())), "covered": pa.array(np.split(covered, owners), doubles),
+            "rare": pa.array([a for a, _ in successors], pa.binary()), "rare_large": pa.array([b for _, b in successors], _longs), "covered": pa.array(np.split(covered, owners), doubles),
         })
 
     return count
@@ -265,21 +275,23 @@ def _score(model: WordModel, buckets: int, word_buckets: int, hot: int, added: f
         if not len(chunk):
             return pa.table({n: pa.array([], t) for n, t in (("id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("unigram_score", pa.float64()), ("score", pa.float64()))})
         own = Chunk(chunk)
-        words = answers.filter(pc.is_null(answers["factors"]))
+        pair_factors = discounts(answers.filter(pc.is_valid(answers["with_count"]))["with_count"][0].values.to_numpy())
+        answers = answers.filter(pc.is_null(answers["with_count"]))
+        words = answers.filter(pc.is_null(answers["covered"]))
         counts = _word_counts(words, own, word_buckets)
         history, word, bucket = _pair_buckets(own, counts, buckets, hot)
-        found = {row["bucket"].as_py(): row for row in _rows(answers.filter(pc.is_valid(answers["factors"])))}
-        times, factors = np.zeros(len(history), np.int64), np.ones(len(history))
-        freed, covered = np.zeros(len(own.words)), np.zeros(len(own.words))
+        found = {row["bucket"].as_py(): row for row in _rows(answers.filter(pc.is_valid(answers["covered"])))}
+        times = np.zeros(len(history), np.int64)
+        rare, covered = np.zeros((len(own.words), LARGEST), np.int64), np.zeros(len(own.words))
         for b, at in zip(*_split(bucket)):
             row = found[int(b)]
             times[at] = widen([row["counts"].as_py()], row["large"].values.to_numpy(), np.uint8)
-            by_count = row["factors"].values.to_numpy()
-            factors[at] = np.where(times[at] > LARGEST, 1.0, by_count[np.minimum(times[at], LARGEST)])
             runs = history[at][np.append(True, history[at][1:] != history[at][:-1])]
             once, first = np.unique(runs, return_index=True)
-            freed[once] += row["freed"].values.to_numpy()[first]
+            rare[once] += widen([row["rare"].as_py()], row["rare_large"].values.to_numpy(), np.uint8).reshape(-1, LARGEST)[first]
             covered[once] += row["covered"].values.to_numpy()[first]
+        factors = np.where(times > LARGEST, 1.0, pair_factors[np.minimum(times, LARGEST)])
+        freed = rare @ ((1 - pair_factors[1:]) * np.arange(1, LARGEST + 1))
         single = model.probability(counts)
         total = counts.copy()
         total[own.start] = counts[own.end]
@@ -330,7 +342,11 @@ def score_texts(rows: DataFrame, id_col: str, text_col: str, training: Column, a
     counted = counted.where("chunk IS NOT NULL").drop("with_count")
     asked = chunks.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(_ask_pairs(buckets, word_buckets, hot), PAIRS)
     found = asked.groupBy("bucket").applyInArrow(_count_pairs(model), FOUND)
-    answers = found.unionByName(counted, allowMissingColumns=True)
+    # Discounts need the pairs of the whole corpus: a second look at the same shuffle, whose sums go to every chunk.
+    parts = asked.groupBy("bucket").applyInArrow(_pairs_with_count, "with_count array<long>")
+    whole = parts.agg(F.array(*[F.sum(F.col("with_count")[i]) for i in range(LARGEST + 3)]).alias("with_count"))
+    sums = chunks.select("chunk").crossJoin(F.broadcast(whole))
+    answers = found.unionByName(counted, allowMissingColumns=True).unionByName(sums, allowMissingColumns=True)
     scored = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_score(model, buckets, word_buckets, hot, added), SCORED).checkpoint()
     spark.sql(f"DROP TABLE {name}")
     return scored, model

@@ -73,6 +73,19 @@ def test_equals_plain_model(spark, monkeypatch, hot, chunk):
         assert found[i].score == pytest.approx(sum(math.log10(plain.pair(h, w)) for h, w in zip(["<s>", *own], own)))
 
 
+def test_discounts_are_those_of_the_whole_corpus(spark):
+    draw = random.Random(7)
+    vocabulary, weights = [f"w{i}" for i in range(3000)], [1 / (i + 1) for i in range(3000)]
+    texts = [" ".join(draw.choices(vocabulary, weights, k=500)) for _ in range(120)]
+    plain = Plain(texts)
+    once = sum(c == 1 for c in plain.pairs.values())
+    assert katz.FEWEST < once < 8 * katz.FEWEST and plain.double[1] != 0.5
+    scored, _ = katz.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text", F.lit(True))
+    found = {r.id: r.score for r in scored.collect()}
+    own = tokens(texts[0])
+    assert found[0] == pytest.approx(sum(math.log10(plain.pair(h, w)) for h, w in zip(["<s>", *own], own)))
+
+
 def test_probabilities_sum_to_one():
     plain = Plain([t for t in corpus() if t])
     for history in ["<s>", "w0", "w7", "w390", "never seen"]:
