@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import chat, jaccard, katz, language, overlap, pieces, repeats, secrets, sharding, vectors
+from strata.llm import alignment, chat, jaccard, katz, language, overlap, pieces, repeats, secrets, sharding, vectors, warc
+from strata.sources.store import scratch_root
 
 MODEL = "piece_bpe_32k.model"
+BYTE_MODEL = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -98,3 +100,20 @@ def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
 def training_chats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every logged conversation in its longest form, rendered for training."""
     return chat.format_conversations(_table(spark, source_dir, "conversations"))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page as its record in a WARC archive: archives are written, then read back and checked."""
+    folder = scratch_root(spark, "archives")
+    warc.write_pages(_table(spark, source_dir, "pages"), "page_id", "url", "html", folder)
+    found = warc.read_records(spark, folder).where("type IS NOT NULL")
+    page = lambda name: F.regexp_extract(name, r"(-?\d+)$", 1).try_cast("long")
+    return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
+
+
+def document_alignments(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every document's byte-level tokens and SentencePiece tokens line up, and how usual their links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    aligned, _ = alignment.align_tokens(_table(spark, source_dir, "documents"), "doc_id", "text", os.path.join(folder, BYTE_MODEL), os.path.join(folder, MODEL), keep=digest)
+    return aligned.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
