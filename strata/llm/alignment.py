@@ -16,6 +16,7 @@ import os
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from strata.llm.words import slices
 from strata.sources.store import scratch_root
 
 BATCH_BYTES = 32_000_000
-BATCH_STRETCHES = 300_000
-_AT_ONCE = 20_000
+BATCH_STRETCHES = 250_000
+_AT_ONCE = 5_000
+_SLICE = 1_000_000
 _CUT = re.compile(r"(?<=\S) ")
 _MARK = "▁"
 _STORED = "batch string, id {}, n_a long, n_b long, n_groups long, n_links long, groups string, at array<int>, times array<int>, a array<int>, b array<int>, docs array<int>, first array<int>, link array<int>, repeats array<long>"
@@ -57,11 +59,14 @@ class TwoTokenizers:
         pieces = [(self.second.id_to_piece(i), self.second.is_byte(i)) for i in range(self.second.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if is_byte else p.replace(_MARK, " ").encode() for p, is_byte in pieces]
         self.mark = self.second.piece_to_id(_MARK)
+        self.written = Separated(max(len(self.a_bytes), len(self.b_bytes)), ",|;")
 
-    def encode(self, stretches: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of each stretch with a space before it."""
-        a = [e.ids for e in self.first.encode_batch_fast([f" {s}" for s in stretches], add_special_tokens=False)]
-        return a, [ids if s else [self.mark] for s, ids in zip(stretches, self.second.encode(stretches, num_threads=1))]
+    def encode(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all stretches in a row, each with a space before it."""
+        # The first tokenizer sees borders between stretches by itself; one long text is cheaper than many short ones.
+        whole = self.first.encode_batch_fast([f" {' '.join(stretches)}"], add_special_tokens=False)[0].ids
+        pieces = [ids if s else [self.mark] for s, ids in zip(stretches, self.second.encode(stretches, num_threads=1))]
+        return np.array(whole, np.int64), np.fromiter(chain.from_iterable(pieces), np.int64)
 
 
 def coalesce(start: np.ndarray, end: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,32 +96,39 @@ def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def align(a: list[list[int]], b: list[list[int]], a_size: np.ndarray, b_size: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Groups and links of stretches whose tokens are ``a`` and ``b``; ``a_size`` has each id's bytes.
+class Separated:
+    """Numbers below ``n`` as text with one of several separators behind them."""
+
+    def __init__(self, n: int, separators: str):
+        self.text = [f"{i}{c}" for i in range(n) for c in separators]
+        self.length = np.array([len(t) for t in self.text])
+        self.kinds = len(separators)
+
+    def join(self, numbers: np.ndarray, separators: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The texts of the numbers up to each of ``ends``, without their last separator."""
+        code = numbers * self.kinds + separators
+        whole = "".join(map(self.text.__getitem__, code.tolist()))
+        stop = np.cumsum(self.length[code])[ends - 1].tolist()
+        return [whole[i : j - 1] for i, j in zip([0, *stop], stop)]
+
+
+def align(a: np.ndarray, b: np.ndarray, a_end: np.ndarray, b_end: np.ndarray, stretch_end: np.ndarray, written: Separated) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Groups and links of the stretches that end at ``stretch_end``; ``a`` and ``b`` are the ids of their tokens, which end at ``a_end`` and ``b_end``.
 
     Per stretch, its groups as text and their number; per link of two ids in a stretch, the
     stretch, both ids as one number, and how many times they are linked there.
     """
-    texts = len(a)
-    own = np.concatenate([np.repeat(np.arange(texts), [len(x) for x in side]) for side in (a, b)])
-    ids = np.array([i for side in (a, b) for x in side for i in x], np.int64)
-    n_a = sum(map(len, a))
-    side = (np.arange(len(ids)) >= n_a).astype(np.int8)
-    size = np.concatenate([a_size[ids[:n_a]], b_size[ids[n_a:]]])
-    end = np.concatenate([np.cumsum(size[:n_a]), np.cumsum(size[n_a:])])
-    order, group = coalesce(end - size, end, side)
-    ids, side, own = ids[order], side[order], own[order]
-
-    last = np.ones(len(ids), np.int8) * 3  # what follows a token: , | ; or the end of its stretch
-    last[:-1][own[1:] == own[:-1]] = 2
-    last[:-1][group[1:] == group[:-1]] = np.where(side[1:] == side[:-1], 0, 1)[group[1:] == group[:-1]]
-    words = [f"{i}{',|;;'[k]}" for i, k in zip(ids.tolist(), last.tolist())]
-    stop = np.append(np.flatnonzero(last == 3) + 1, 0)
-    groups, at = [], 0
-    for i in stop[:-1].tolist():
-        groups.append("".join(words[at:i])[:-1])
-        at = i
-    n_groups = np.bincount(own[_runs(group)], minlength=texts)
+    ids, end = np.concatenate([a, b]), np.concatenate([a_end, b_end])
+    start = np.concatenate([x for ends in (a_end, b_end) for x in (np.zeros(min(1, len(ends)), np.int64), ends[:-1])])
+    order, group = coalesce(start, end, np.repeat(np.array([0, 1], np.int8), [len(a), len(b)]))
+    side = (order >= len(a)).astype(np.int8)
+    ids, own = ids[order], np.searchsorted(stretch_end, start[order], "right")
+
+    behind = np.full(len(ids), 2)  # what follows a token in the text: , | ;
+    same = group[1:] == group[:-1]
+    behind[:-1][same] = (side[1:] != side[:-1])[same]
+    groups = written.join(ids, behind, np.searchsorted(own, np.arange(len(stretch_end)), "right"))
+    n_groups = np.bincount(own[_runs(group)], minlength=len(stretch_end))
 
     # Equal ids of a side within a group count once, with their number, so a long group stays small.
     again = np.lexsort((ids, side, group))
@@ -137,7 +149,7 @@ class Batch:
     """Texts aligned so far, and the stretches and links that they are made of."""
 
     def __init__(self, tokenizers: TwoTokenizers):
-        self.tokenizers = tokenizers
+        self.tokenizers, self.written = tokenizers, tokenizers.written
         self.a_size, self.b_size = (np.array([len(x) for x in t]) for t in (tokenizers.a_bytes, tokenizers.b_bytes))
         self.index: dict[str, int] = {}
         self.groups: list[str] = []
@@ -150,26 +162,31 @@ class Batch:
         """Align stretches not met before."""
         for start in range(0, len(stretches), _AT_ONCE):
             some = stretches[start : start + _AT_ONCE]
-            a, b = self.tokenizers.encode(some)
-            usable = np.ones(len(some), bool)
-            a_bytes, b_bytes = self.tokenizers.a_bytes, self.tokenizers.b_bytes
-            for i, s in enumerate(some):
-                text = f" {s}".encode()
-                if b"".join([a_bytes[x] for x in a[i]]) != text or b"".join([b_bytes[x] for x in b[i]]) != text:
-                    usable[i], a[i], b[i] = False, [], []
-            kept = np.flatnonzero(usable)
-            groups, n_groups, own, pair, times = align([a[i] for i in kept], [b[i] for i in kept], self.a_size, self.b_size)
-            figures = np.zeros((len(some), 5), np.int64)
-            figures[:, 0] = usable
-            figures[:, 1], figures[:, 2] = [len(x) for x in a], [len(x) for x in b]
-            figures[kept, 3] = n_groups
-            figures[kept, 4] = np.bincount(own, times, len(kept))
-            text = dict(zip(kept.tolist(), groups, strict=True))
-            base = len(self.groups)
-            self.groups += [text.get(i, "") for i in range(len(some))]
-            self.index.update(zip(some, range(base, base + len(some))))
-            self.figures.append(figures)
-            self.links.append((kept[own] + base, pair, times))
+            if not self._learn(some):
+                # A text that a tokenizer rewrites is somewhere among them.
+                for s in some:
+                    if not self._learn([s]):
+                        self._keep([s], [""], np.zeros((1, 5), np.int64))
+
+    def _learn(self, some: list[str]) -> bool:
+        a, b = self.tokenizers.encode(some)
+        whole = f" {' '.join(some)}".encode()
+        stop = np.cumsum([len(s.encode()) + 1 for s in some])
+        ends = [np.cumsum(size[ids]) for size, ids in ((self.a_size, a), (self.b_size, b))]
+        for ids, end, token in ((a, ends[0], self.tokenizers.a_bytes), (b, ends[1], self.tokenizers.b_bytes)):
+            if b"".join(map(token.__getitem__, ids.tolist())) != whole or not np.isin(stop, end).all():
+                return False
+        groups, n_groups, own, pair, times = align(a, b, *ends, stop, self.written)
+        tokens = [np.diff(np.searchsorted(end, stop, "right"), prepend=0) for end in ends]
+        links = np.bincount(own, times, len(some)).astype(np.int64)
+        self.links.append((own + len(self.groups), pair, times))
+        self._keep(some, groups, np.stack([np.ones(len(some), np.int64), *tokens, n_groups, links], 1))
+        return True
+
+    def _keep(self, some: list[str], groups: list[str], figures: np.ndarray) -> None:
+        self.index.update(zip(some, range(len(self.groups), len(self.groups) + len(some))))
+        self.groups += groups
+        self.figures.append(figures)
 
     def add(self, texts: list[str | None]) -> list[pa.Array]:
         """Per text: tokens a and b, groups, links, groups as text, and its stretches with their number."""
@@ -177,17 +194,17 @@ class Batch:
         for own in cut:
             if own:
                 own[0] = own[0][1:]
-        self.learn([s for s in dict.fromkeys(s for own in cut for s in own) if s not in self.index])
+        self.learn(list(set().union(*cut) - self.index.keys()))
         if len(self.figures) > 1:
             self.figures = [np.concatenate(self.figures)]
-        find = self.index.__getitem__
-        at = [list(map(find, own)) for own in cut]
-        size = np.array([len(x) for x in at])
-        flat = np.array([i for x in at for i in x], np.int64)
+        at = list(map(self.index.__getitem__, chain.from_iterable(cut)))
+        size = np.array([len(x) for x in cut])
+        stop = np.cumsum(size).tolist()
+        flat = np.array(at, np.int64)
         figures = self.figures[0] if self.figures else np.zeros((0, 5), np.int64)
         own = np.repeat(np.arange(len(texts)), size)
         usable = np.bincount(own, figures[flat, 0] == 0, len(texts)) == 0 if len(flat) else np.ones(len(texts), bool)
-        groups = [";".join([self.groups[i] for i in x]) if ok else "" for x, ok in zip(at, usable.tolist())]
+        groups = [";".join(map(self.groups.__getitem__, at[i:j])) if ok else "" for i, j, ok in zip([0, *stop], stop, usable.tolist())]
         keep = usable[own]
         own, flat = own[keep], flat[keep]
         totals = [np.bincount(own, figures[flat, k], len(texts)).astype(np.int64) for k in (1, 2, 3, 4)]
@@ -229,7 +246,7 @@ def _store(docs: DataFrame, kind: str, byte_file: str, piece_file: str, batch_by
         batch, own, id_type = Batch(tokenizers), uuid.uuid4().hex, None
         for found in batches:
             id_type = found["id"].type
-            for start, texts in slices(found["text"]):
+            for start, texts in slices(found["text"], _SLICE):
                 yield rows(own, found["id"][start : start + len(texts)], dict(zip(names, batch.add(texts.to_pylist()))))
                 batch.bytes += texts.nbytes
                 if batch.bytes >= batch_bytes or len(batch.groups) >= BATCH_STRETCHES:
