@@ -14,10 +14,12 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import analytics, audits, checks, incremental
+from strata.plans import analytics, audits, checks, incremental, insights
 from strata.plans import gold as gold_builders
 from strata.plans.schemas import LANDING_LAYOUTS
+from strata.plans.changes import CHANGES_LAYER
 from strata.plans.warehouse import (
+    FILES_LAYER,
     RunSettings,
     Warehouse,
     checkpointed,
@@ -30,7 +32,7 @@ from strata.operators.joins import remembered_sizes
 from strata.operators.ranges import DEFAULT_ROWS_PER_RANGE, assign_surrogate_key
 from strata.operators.topk import top_k
 from strata.sources import landing as landing_io
-from strata.sources.store import LayerStore, scratch_root
+from strata.sources.store import NOTHING, LayerStore, scratch_root
 
 
 def _job(fn):
@@ -102,7 +104,10 @@ def _silver_one(table: str):
     def job(spark: SparkSession, source_dir: str, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
         settings = _settings(at=at, as_of=as_of, **kw)
         frame = _silver(spark, source_dir, settings)[table]
-        written, _, _ = _store(spark, warehouse_dir).publish(frame, "silver", table, "single")
+        store = _store(spark, warehouse_dir)
+        written, rows, path = store.write(frame, "silver", table, "single")
+        forgotten = [("single", FILES_LAYER, table, NOTHING, 0)] if table in LANDING_LAYOUTS else []
+        store.record([("single", "silver", table, path, rows), *forgotten])
         return written
 
     job.__name__ = f"silver_{table}"
@@ -469,12 +474,26 @@ def append_sales_from_landing(spark: SparkSession, source_dir: str, at=None, war
 
 @_job
 def customer_changes_from_landing(spark: SparkSession, source_dir: str, at=None, warehouse_dir=None, **kw) -> DataFrame:
-    """What delivered customer files change in silver customers: one row per customer and attribute."""
+    """What the last load of customer files changed in silver customers: one row per customer and attribute.
+
+    Loads pending files first. The changes are stored with the load, so a job that stops before it has used them can ask again.
+    """
     store, settings = _store(spark, warehouse_dir), _settings(at=at, **kw)
     loader = _loader(spark, source_dir, store, settings, "crm_cust_info")
-    before = store.table("silver", "crm_cust_info")
     loader.merge_customers(_landing(spark, source_dir))
-    return incremental.customer_changes(before, store.table("silver", "crm_cust_info"))
+    before = store.table("silver", "crm_cust_info").limit(0)
+    found = store.committed().get((CHANGES_LAYER, "crm_cust_info"))
+    return store.read(found) if found else incremental.customer_changes(before, before)
+
+
+def _load_deliveries(spark: SparkSession, source_dir: str, store: LayerStore, settings: RunSettings) -> tuple[DataFrame, DataFrame]:
+    warehouse = Warehouse(spark, source_dir, store, settings)
+    if ("gold", "fact_sales") not in store.committed():
+        warehouse.refresh()
+    loader, landing = incremental.DeliveryLoader(store, settings), _landing(spark, source_dir)
+    loader.merge_customers(landing)
+    loader.append_sales(landing)
+    return warehouse.follow_silver()
 
 
 @_job
@@ -484,14 +503,30 @@ def load_deliveries_into_warehouse(spark: SparkSession, source_dir: str, at=None
     A warehouse that doesn't exist yet is first built from the extracts. Files already
     loaded are skipped, and tables are rebuilt only if silver has changed since.
     """
+    return _load_deliveries(spark, source_dir, _store(spark, warehouse_dir), _settings(at=at, as_of=as_of, **kw))[0]
+
+
+@_job
+def gold_changes_from_landing(spark: SparkSession, source_dir: str, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
+    """The fact rows that a load of delivered files adds or removes, for tools that keep a copy of the star schema.
+
+    The changes of the fact and of both dimensions are stored with the tables they lead to.
+    """
+    return _load_deliveries(spark, source_dir, _store(spark, warehouse_dir), _settings(at=at, as_of=as_of, **kw))[1]
+
+
+@_job
+def withdraw_delivery(spark: SparkSession, source_dir: str, files=None, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
+    """Take faulty delivered files out of the loaded warehouse, as if they had never arrived; returns the corrected fact.
+
+    ``files`` are their names, by default the sales file and the customer file that arrived last.
+    Without a warehouse, one is built and loaded first. A corrected file may come under the same name.
+    """
     store, settings = _store(spark, warehouse_dir), _settings(at=at, as_of=as_of, **kw)
-    warehouse = Warehouse(spark, source_dir, store, settings)
     if ("gold", "fact_sales") not in store.committed():
-        warehouse.refresh()
-    loader, landing = incremental.DeliveryLoader(store, settings), _landing(spark, source_dir)
-    loader.merge_customers(landing)
-    loader.append_sales(landing)
-    return warehouse.follow_silver()
+        _load_deliveries(spark, source_dir, store, settings)
+    incremental.DeliveryLoader(store, settings).withdraw(files if files is not None else incremental.latest_files(_landing(spark, source_dir)))
+    return Warehouse(spark, source_dir, store, settings).follow_silver()[0]
 
 
 # -- reports over several tables --------------------------------------------------
@@ -528,3 +563,50 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str, at=None, **kw) ->
     """Buying customers scored from 1 to 5 on recency, frequency and revenue."""
     s = _silver(spark, source_dir, _settings(at=at, **kw))
     return analytics.customer_rfm_scores(s["crm_sales_details"], s["crm_cust_info"])
+
+
+@_job
+def customer_history_fact(spark: SparkSession, source_dir: str, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
+    """The sales fact keyed to a stored history of customer records, to split revenue by what customers were like when they bought."""
+    store, settings = _store(spark, warehouse_dir), _settings(at=at, as_of=as_of, **kw)
+    raw = read_sources(spark, source_dir, settings.fmt)
+    s = derive_silver(raw, settings)
+    records, _, _ = store.publish(gold_builders.customer_records(raw["crm_cust_info"], settings.rows_per_range), "gold", "dim_customer_records", "single")
+    products, _, _ = store.publish(derive_gold(s, settings)["dim_products"], "gold", "dim_products", "single")
+    fact = gold_builders.customer_history_fact(s["crm_sales_details"], products, records, settings.broadcast_bytes)
+    return store.publish(fact, "gold", "customer_history_fact", "single")[0]
+
+
+@_job
+def revenue_cube(spark: SparkSession, source_dir: str, at=None, as_of=None, **kw) -> DataFrame:
+    """Revenue, lines, orders and customers by category, country and month, with every subtotal."""
+    g = _gold(spark, source_dir, _settings(at=at, as_of=as_of, **kw))
+    return insights.revenue_cube(g["fact_sales"], g["dim_products"], g["dim_customers"])
+
+
+@_job
+def approx_active_customers(spark: SparkSession, source_dir: str, at=None, as_of=None, warehouse_dir=None, **kw) -> DataFrame:
+    """Approximate number of customers who bought in the last 30 and 365 days, per day, from summaries stored for any range of dates."""
+    fact = _gold(spark, source_dir, _settings(at=at, as_of=as_of, **kw))["fact_sales"]
+    summaries, _, _ = _store(spark, warehouse_dir).publish(insights.customer_summaries(fact), "gold", "customer_summaries", "single")
+    return insights.active_customers_by_day(summaries)
+
+
+@_job
+def product_demand_forecast(spark: SparkSession, source_dir: str, at=None, as_of=None, **kw) -> DataFrame:
+    """Each product's forecast for the coming month, beside what earlier months sold and would have been forecast."""
+    settings = _settings(at=at, as_of=as_of, **kw)
+    return insights.product_demand_forecast(_silver(spark, source_dir, settings)["crm_sales_details"], settings.as_of)
+
+
+@_job
+def customer_buying_streaks(spark: SparkSession, source_dir: str, at=None, as_of=None, **kw) -> DataFrame:
+    """Each customer's longest run of months with orders, to find the loyal ones."""
+    return insights.customer_buying_streaks(_gold(spark, source_dir, _settings(at=at, as_of=as_of, **kw))["fact_sales"])
+
+
+@_job
+def erp_match_suggestions(spark: SparkSession, source_dir: str, at=None, as_of=None, **kw) -> DataFrame:
+    """For ERP customer ids that match no customer, the customers whose number differs only in spelling."""
+    s = _silver(spark, source_dir, _settings(at=at, as_of=as_of, **kw))
+    return audits.erp_match_suggestions(audits.erp_unmatched_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]), s["crm_cust_info"])

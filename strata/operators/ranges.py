@@ -101,7 +101,7 @@ def close_validity(
     following, final = F.lead(start).over(w), F.lead(F.lit(1)).over(w).isNull()
     local = ranged.withColumns({"__next": following, "__last": final})
     if ranges > 1:
-        firsts = ranged.groupBy("__range", *keys).agg(F.min(F.struct(*[F.col(c) for c in within])).alias("__first"))
+        firsts = ranged.groupBy("__range", *keys).agg(F.min(F.struct(start)).alias("__first"))
         firsts = firsts.select(
             (F.col("__range") - 1).alias("__prev_range"), *[F.col(k).alias(f"__k_{k}") for k in keys], "__first"
         )

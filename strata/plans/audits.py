@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import cleanse as C
 from strata.operators.dedup import repeated_rows
-from strata.operators.joins import unmatched_keys
+from strata.operators.joins import broadcast_if_small, unmatched_keys
 from strata.plans.gold import GOLD_CTES, with_valid_version
-from strata.plans.silver import SILVER_CTES
+from strata.plans.silver import CUSTOMER_PREFIX, SILVER_CTES
 
 
 def duplicate_sales_lines(sales: DataFrame) -> DataFrame:
@@ -60,6 +61,23 @@ def erp_unmatched_customers(customers: DataFrame, demographics: DataFrame, locat
     return parts[0].unionByName(parts[1])
 
 
+def compare_form(key: str) -> Column:
+    """A customer number without what only differs by spelling: case, separators and leading prefixes. NULL if nothing is left."""
+    plain = F.regexp_replace(F.translate(key, ascii_lowercase, ascii_uppercase), "[^A-Z0-9]", "")
+    return F.nullif(F.regexp_replace(plain, f"^(?:{CUSTOMER_PREFIX})+", ""), F.lit(""))
+
+
+def erp_match_suggestions(unmatched: DataFrame, customers: DataFrame) -> DataFrame:
+    """For unmatched ERP ids, the silver customers whose number has the same ``compare_form``.
+
+    Customer numbers are consecutive, so ids that differ in a letter or digit never match.
+    Few ids are unmatched, so they are broadcast to the customers if their measured size allows.
+    """
+    wrong = broadcast_if_small(unmatched.withColumn("form", compare_form("cid")).where("form IS NOT NULL"))
+    right = customers.select("cst_id", "cst_key", compare_form("cst_key").alias("__form"))
+    return right.join(wrong, F.col("form") == F.col("__form")).select("source", "cid", "rows", "cst_id", "cst_key")
+
+
 def fact_orphan_keys(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Sales natural keys that resolve to no dimension row, with their lines and revenue.
 
@@ -208,6 +226,14 @@ UNION ALL
 SELECT 'erp_loc_a101', cid, count(*)::BIGINT FROM silver_locations
 WHERE cid NOT IN (SELECT cst_key FROM silver_customers WHERE cst_key IS NOT NULL) GROUP BY cid"""
 )
+_FORM = "regexp_replace(regexp_replace(translate({0}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '[^A-Z0-9]', '', 'g'), '^(NAS)+', '')"
+ERP_MATCH_SUGGESTIONS_SQL = _over(
+    f"""SELECT u.*, c.cst_id, c.cst_key FROM (
+  SELECT 'erp_cust_az12' AS source, cid, count(*)::BIGINT AS rows FROM silver_demographics GROUP BY cid
+  UNION ALL SELECT 'erp_loc_a101', cid, count(*)::BIGINT FROM silver_locations GROUP BY cid) u
+JOIN silver_customers c ON {_FORM.format('u.cid')} = {_FORM.format('c.cst_key')} AND {_FORM.format('u.cid')} <> ''
+WHERE u.cid NOT IN (SELECT cst_key FROM silver_customers WHERE cst_key IS NOT NULL)"""
+)
 FACT_ORPHAN_KEYS_SQL = _over(
     """SELECT 'product' AS dimension, sls_prd_key AS natural_key, count(*)::BIGINT AS lines,
   sum(sls_sales)::BIGINT AS revenue

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import decode_codes, prefer_source, trim_spaces
 from strata.operators.joins import broadcast_if_small, lookup_join
+from strata.operators.ordering import desc
 from strata.operators.ranges import DEFAULT_ROWS_PER_RANGE, assign_surrogate_key, close_validity
 from strata.operators.rows import conform_columns, current_versions, require_keys
 from strata.plans.silver import CRM_GENDER, MARITAL_STATUS, SILVER_CTES
@@ -126,16 +127,16 @@ def fact_sales(
     )
 
 
-def with_valid_version(sales: DataFrame, versions: DataFrame, broadcast_bytes: int | None = None) -> DataFrame:
-    """Every sales line with the other columns of the product version valid on its order date, NULL if none is.
+def with_valid_version(sales: DataFrame, versions: DataFrame, broadcast_bytes: int | None = None, key: str = "sls_prd_key") -> DataFrame:
+    """Every sales line with the other columns of the version of ``key`` valid on its order date, NULL if none is.
 
-    ``versions`` has ``v_key``, ``v_start`` and ``v_end``. An equi-join on the product number
+    ``versions`` has ``v_key``, ``v_start`` and ``v_end``. An equi-join on the key
     with the closed validity range as a join condition. Versions are few per product, so they
     are broadcast when their measured size allows; otherwise a shuffle join with adaptive
     skew splitting handles a product that holds a large share of the lines.
     """
     order_dt = F.col("sls_order_dt")
-    valid = (F.col("sls_prd_key") == F.col("v_key")) & (F.col("v_start") <= order_dt) & (F.col("v_end").isNull() | (order_dt <= F.col("v_end")))
+    valid = (F.col(key) == F.col("v_key")) & (F.col("v_start") <= order_dt) & (F.col("v_end").isNull() | (order_dt <= F.col("v_end")))
     return sales.join(broadcast_if_small(versions, broadcast_bytes), valid, "left").drop("v_key", "v_start", "v_end")
 
 
@@ -188,6 +189,38 @@ def customer_history(raw_customers: DataFrame, rows_per_range: int = DEFAULT_ROW
     )
 
 
+def customer_records(raw_customers: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+    """Every distinct CRM record of each customer with a dense key and the range in which it was valid.
+
+    Records follow one another by creation date. Of those created on one day, the one that silver
+    customers keeps comes last. The last record of a customer stays open.
+    """
+    raw_cols = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
+    records = require_keys(raw_customers.select("cst_id", *raw_cols, "cst_create_date"), ["cst_id"]).distinct()
+    tiebreak = [desc(c) for c in raw_cols]
+    ranged = close_validity(records, ["cst_id"], "cst_create_date", tiebreak, "valid_to", rows_per_range)
+    keyed = assign_surrogate_key(ranged, ["cst_id", "cst_create_date", *tiebreak], "customer_record_key", rows_per_range)
+    return keyed.select(
+        "customer_record_key", F.col("cst_id").alias("customer_id"), F.col("cst_key").alias("customer_number"),
+        trim_spaces("cst_firstname").alias("first_name"), trim_spaces("cst_lastname").alias("last_name"),
+        decode_codes("cst_marital_status", MARITAL_STATUS, UNKNOWN).alias("marital_status"), decode_codes("cst_gndr", CRM_GENDER, UNKNOWN).alias("gender"),
+        F.col("cst_create_date").alias("valid_from"), "valid_to",
+    )
+
+
+def customer_history_fact(sales: DataFrame, dim_products: DataFrame, records: DataFrame, broadcast_bytes: int | None = None) -> DataFrame:
+    """Every cleansed sales line keyed to the customer record valid on its order date, NULL if there is none.
+
+    A line has one record at most. The product key and the measures are those of ``fact_sales``.
+    """
+    versions = records.selectExpr("customer_id AS v_key", "valid_from AS v_start", "valid_to AS v_end", "customer_record_key")
+    keyed = with_valid_version(sales, versions, broadcast_bytes, key="sls_cust_id")
+    prod = dim_products.select(F.col("product_number").alias("p_number"), "product_key")
+    keyed = lookup_join(keyed, prod, {"sls_prd_key": "p_number"}, limit=broadcast_bytes, bound_by=dim_products)
+    names = {"order_number": "sls_ord_num", "product_key": "product_key", "customer_record_key": "customer_record_key"}
+    return conform_columns(keyed, names | FACT_MEASURES)
+
+
 def product_history(products: DataFrame, categories: DataFrame, broadcast_bytes: int | None = None) -> DataFrame:
     """Every product version with its validity range and category, current or not."""
     cats = categories.select(
@@ -286,3 +319,19 @@ LEFT JOIN versions v ON v.prd_key = s.sls_prd_key AND v.prd_start_dt <= s.sls_or
   AND (v.prd_end_dt IS NULL OR s.sls_order_dt <= v.prd_end_dt)
 LEFT JOIN dim_customers c ON c.customer_id = s.sls_cust_id"""
 )
+CUSTOMER_HISTORY_FACT_SQL = (
+    "WITH " + SILVER_CTES + "," + GOLD_CTES + """, records AS (
+  SELECT *, row_number() OVER (ORDER BY cst_id, cst_create_date NULLS FIRST, cst_key DESC NULLS LAST, cst_firstname DESC NULLS LAST,
+      cst_lastname DESC NULLS LAST, cst_marital_status DESC NULLS LAST, cst_gndr DESC NULLS LAST)::BIGINT AS customer_record_key
+  FROM (SELECT DISTINCT * FROM crm_cust_info WHERE cst_id IS NOT NULL) once
+), history AS (
+  SELECT *, lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY customer_record_key) - 1 AS valid_to FROM records
+)
+SELECT s.sls_ord_num AS order_number, p.product_key, h.customer_record_key, s.sls_order_dt AS order_date,
+  s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date, s.sls_sales AS sales_amount, s.sls_quantity AS quantity,
+  s.sls_price AS price
+FROM silver_sales s
+LEFT JOIN history h ON h.cst_id = s.sls_cust_id AND h.cst_create_date <= s.sls_order_dt
+  AND (h.valid_to IS NULL OR s.sls_order_dt <= h.valid_to)
+LEFT JOIN dim_products p ON p.product_number = s.sls_prd_key"""
+)

@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.ranges import DEFAULT_ROWS_PER_RANGE
 from strata.plans import gold, reports, silver
-from strata.plans.schemas import SOURCES
+from strata.plans.changes import CHANGES_LAYER, changed_keys, lines_with, row_changes
+from strata.plans.schemas import LANDING_LAYOUTS, SOURCES
 from strata.sources.files import add_lineage, read_source
-from strata.sources.store import LayerStore, Version, run_key
+from strata.sources.store import NOTHING, LayerStore, Version, run_key
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+FILES_LAYER = "loaded_files"
 
 
 @dataclass
@@ -178,7 +180,10 @@ class Warehouse:
         with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
             futures = {t: pool.submit(lambda b=b, t=t: self.store.write(b(), layer, t, self.run_id)) for t, b in todo.items()}
             written = {t: f.result() for t, f in futures.items()}
-        self.store.record([(self.run_id, layer, t, path, rows) for t, (_, rows, path) in written.items()])
+        entries = [(self.run_id, layer, t, path, rows) for t, (_, rows, path) in written.items()]
+        # Silver built from the extracts alone holds no deliveries, so they count as not loaded.
+        entries += [(self.run_id, FILES_LAYER, t, NOTHING, 0) for t in written if layer == "silver" and t in LANDING_LAYOUTS]
+        self.store.record(entries)
         with self._lock:
             for t, (_, rows, path) in written.items():
                 self._done[(layer, t)] = Version((path,), rows, _dt.datetime.now())
@@ -273,18 +278,65 @@ class Warehouse:
         self.check_gold()
         return self.counts(["bronze", "silver", "gold"])
 
-    def follow_silver(self) -> DataFrame:
-        """Rebuild the gold tables and both reports that are older than any stored silver table; returns the fact.
+    def follow_silver(self) -> tuple[DataFrame, DataFrame]:
+        """Bring gold and both reports up to the stored silver tables; returns the fact and what has changed in it.
 
-        Nothing is rebuilt if silver hasn't changed since. A run that stopped on the way is finished.
+        The dimensions are built anew. Fact rows are added for new sales lines, and the fact is
+        written anew only if lines have gone or if keys of earlier lines have changed. The
+        three tables and their changes become visible together, so a run that stopped on the way is
+        finished with the same changes. Nothing is rebuilt if silver hasn't changed since.
         """
         found = self.store.committed()
         changed = max(v.committed_at for (layer, _), v in found.items() if layer == "silver")
         self._done = {k: v for k, v in found.items() if k[0] in ("bronze", "silver") or v.committed_at > changed}
         self.check_silver()
-        fact = self.build_gold()["fact_sales"]
+        if all(("gold", t) in self._done for t in GOLD_TABLES):
+            self.check_gold()
+            fact = self.store.read(found["gold", "fact_sales"])
+            return fact, row_changes(fact.limit(0), fact.limit(0))
+        changes = self._update_gold(found)
+        found = self.store.committed()
+        self._done |= {k: v for k, v in found.items() if k[0] == "gold"}
         self.check_gold()
-        return fact
+        return self.store.read(found["gold", "fact_sales"]), changes
+
+    def _update_gold(self, found: dict[tuple[str, str], Version]) -> DataFrame:
+        s, settings, table = self._stored("silver"), self.settings, "crm_sales_details"
+        old = {t: self.store.read(found["gold", t]) for t in GOLD_TABLES}
+        builds = {
+            "dim_customers": lambda: gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], settings.rows_per_range, settings.broadcast_bytes),
+            "dim_products": lambda: gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], settings.rows_per_range, settings.broadcast_bytes),
+        }
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            futures = {t: pool.submit(lambda t=t, b=b: self.store.write(b(), "gold", t, self.run_id)) for t, b in builds.items()}
+            dims = {t: f.result() for t, f in futures.items()}
+        new = {t: d[0] for t, d in dims.items()}
+        entries = [(self.run_id, "gold", t, path, rows) for t, (_, rows, path) in dims.items()]
+
+        # The folders of silver sales that the stored fact was built from, and those of now.
+        before = self.store.committed(until=found["gold", "fact_sales"].committed_at)["silver", table].paths
+        now = found["silver", table].paths
+        empty = s[table].limit(0)
+        lines = lambda paths: self.store.spark.read.schema(s[table].schema).parquet(*paths) if paths else empty
+        came, went, stayed = (lines([p for p in a if (p in b) == same]) for a, b, same in ((now, before, False), (before, now, False), (now, before, True)))
+        products = changed_keys(old["dim_products"], new["dim_products"], "product_number", "product_key").checkpoint()
+        customers = changed_keys(old["dim_customers"], new["dim_customers"], "customer_id", "customer_key").checkpoint()
+        moved = lines_with(stayed, products, customers).checkpoint()
+
+        def keyed(sales: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+            return gold.fact_sales(sales, dimensions["dim_products"], dimensions["dim_customers"], settings.broadcast_bytes)
+
+        parts = []
+        if moved.isEmpty() and set(before) <= set(now) and not settings.fact_partition_by:
+            _, rows, path = self.store.write(keyed(came, new), "gold", "fact_sales", self.run_id)
+            parts.append((self.run_id, "gold", "fact_sales", path, rows, path))
+        else:
+            _, rows, path = self.store.write(keyed(s[table], new), "gold", "fact_sales", self.run_id, settings.fact_partition_by)
+            entries.append((self.run_id, "gold", "fact_sales", path, rows))
+        changes = {t: row_changes(old[t], new[t]) for t in builds} | {"fact_sales": row_changes(keyed(went.unionByName(moved), old), keyed(came.unionByName(moved), new))}
+        stored = {t: self.store.write(c, CHANGES_LAYER, t, self.run_id) for t, c in changes.items()}
+        self.store.record([*entries, *[(self.run_id, CHANGES_LAYER, t, path, rows) for t, (_, rows, path) in stored.items()]], parts)
+        return stored["fact_sales"][0]
 
     def counts(self, layers) -> DataFrame:
         rows = []

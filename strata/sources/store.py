@@ -4,8 +4,9 @@ Every write goes to a folder of its own, ``<root>/<layer>/<table>/<run>-<attempt
 and becomes visible only when a ledger row naming that folder is appended after
 the write job has committed. A job that dies half-way therefore leaves a folder
 no reader ever sees, and a restarted run can ask the ledger which of its tables
-are already complete. A ledger row may also add a folder to the table instead of
-replacing it. Old folders are never deleted by this module.
+are already complete. A ledger row may also name a part: its folder then adds that
+part to the table, or replaces the part's former folder. Old folders are never deleted
+by this module.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -29,17 +30,20 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("row_count", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("appended", T.BooleanType()),
+        T.StructField("part", T.StringType()),
     ]
 )
+NOTHING = ""  # the path of a table or part without rows
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a stored table consists of: its folders, their rows and when the last was recorded."""
+    """What a stored table consists of: its folders, their rows, when the last was recorded, and the folders of its named parts."""
 
     paths: tuple[str, ...]
     row_count: int
     committed_at: _dt.datetime
+    parts: dict[str, str] = field(default_factory=dict)
 
 
 def run_key(*parts) -> str:
@@ -92,17 +96,18 @@ class LayerStore:
         rows = int(observed.get["rows"])
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns), rows, path
 
-    def record(self, entries: list[tuple], appended: list[tuple] = ()) -> None:
+    def record(self, entries: list[tuple], parts: list[tuple] = ()) -> None:
         """Make written folders visible, all at once, by one ledger append.
 
-        Entries are ``(run_id, layer, table, path, rows)``. Those of ``entries`` replace
-        the table, those of ``appended`` add to it. Each ledger append goes to a folder of
-        its own, so concurrent ones never share an output folder.
+        Those of ``entries``, ``(run_id, layer, table, path, rows)``, replace the table. Those of
+        ``parts`` have a part's name at the end; they add that part or replace it. A path may be
+        ``NOTHING``. Each ledger append goes to a folder of its own, so concurrent ones never
+        share an output folder.
         """
-        if not entries and not appended:
+        if not entries and not parts:
             return
         now = _dt.datetime.now(_dt.timezone.utc)
-        rows = [(*e, now, False) for e in entries] + [(*e, now, True) for e in appended]
+        rows = [(*e, now, False, None) for e in entries] + [(*e[:5], now, True, e[5]) for e in parts]
         folder = f"{self.ledger_path}/{uuid.uuid4().hex[:12]}"
         self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.parquet(folder)
 
@@ -120,23 +125,28 @@ class LayerStore:
         except AnalysisException:
             return None
 
-    def committed(self, run_id: str | None = None) -> dict[tuple[str, str], Version]:
-        """The current version of each ``(layer, table)``, as recorded by one run or any."""
+    def committed(self, run_id: str | None = None, until: _dt.datetime | None = None) -> dict[tuple[str, str], Version]:
+        """The current version of each ``(layer, table)``, as recorded by one run or any, or as it was ``until`` a time."""
         ledger = self._ledger()
         if ledger is None:
             return {}
         if run_id is not None:
             ledger = ledger.filter(F.col("run_id") == run_id)
-        order = F.struct("committed_at", "path")
-        own = Window.partitionBy("layer", "table_name")
-        replaced = F.max(F.when(~F.coalesce("appended", F.lit(False)), order)).over(own)
-        # Appended folders count from the last replacement on, or all if there was none.
-        current = ledger.withColumn("replaced", replaced).where(F.col("replaced").isNull() | (order >= F.col("replaced")))
+        if until is not None:
+            ledger = ledger.filter(F.col("committed_at") <= until)
+        # At equal times, what replaces a table comes before the parts that fill it anew.
+        order = F.struct("committed_at", F.coalesce("appended", F.lit(False)).alias("adds"), "path")
+        replaced = F.max(F.when(~order["adds"], order)).over(Window.partitionBy("layer", "table_name"))
+        newest = F.col("part").isNull() | (order == F.max(order).over(Window.partitionBy("layer", "table_name", "part")))
+        current = ledger.withColumns({"replaced": replaced, "newest": newest}).where(F.col("newest") & (F.col("replaced").isNull() | (order >= F.col("replaced"))))
         latest = current.groupBy("layer", "table_name").agg(
-            F.sort_array(F.collect_list(order)).alias("parts"), F.sum("row_count").alias("row_count")
+            F.sort_array(F.collect_list(F.struct("committed_at", "path", "part"))).alias("folders"), F.sum("row_count").alias("row_count")
         )
         return {
-            (r["layer"], r["table_name"]): Version(tuple(p["path"] for p in r["parts"]), int(r["row_count"]), r["parts"][-1]["committed_at"])
+            (r["layer"], r["table_name"]): Version(
+                tuple(f["path"] for f in r["folders"] if f["path"] != NOTHING), int(r["row_count"]), r["folders"][-1]["committed_at"],
+                {f["part"]: f["path"] for f in r["folders"] if f["part"] is not None},
+            )
             for r in latest.collect()
         }
 
@@ -158,6 +168,8 @@ def register_views(store: LayerStore, run_id: str | None = None) -> list[str]:
     """
     names = []
     for (layer, table), version in sorted(store.committed(run_id).items()):
+        if not version.paths:
+            continue
         name = f"{layer}_{table}"
         store.read(version).createOrReplaceTempView(name)
         names.append(name)

@@ -1,5 +1,5 @@
 """Continuous ingestion of delivered files."""
 
-from strata.streaming.landing import SalesLandingStream
+from strata.streaming.landing import BuyingSessionStream, SalesLandingStream
 
-__all__ = ["SalesLandingStream"]
+__all__ = ["BuyingSessionStream", "SalesLandingStream"]

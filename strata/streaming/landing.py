@@ -7,7 +7,7 @@ Each micro-batch is handled in ``foreachBatch``:
 1. keep the earliest delivery of each file name in the batch, and drop file
    names accepted by an earlier batch (a re-sent file adds nothing);
 2. parse the accepted lines into typed bronze sales rows;
-3. fold the batch's lines into per-day revenue partials.
+3. sum up the batch's lines per day, or per order for buying sessions.
 
 Every write of batch ``n`` goes to folders named ``batch_id=n`` in overwrite
 mode. When a restarted query replays a batch, Spark hands it the same input
@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,6 +35,9 @@ BRONZE_COLUMNS = ["file_name", "line_no", "received_at", *_SCHEMA.fieldNames()]
 class SalesLandingStream:
     """Bronze sales rows and daily revenue maintained from a stream of delivered lines."""
 
+    # What revenue and lines are summed up by, and the silver columns behind it.
+    summary_keys = {"order_date": "sls_order_dt"}
+
     def __init__(self, spark: SparkSession, root: str, at: _dt.datetime | None = None, compact_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -78,10 +81,8 @@ class SalesLandingStream:
             rows = parse_lines(accepted, _PREFIX, _SCHEMA).select(*BRONZE_COLUMNS).persist()
             rows.write.mode("overwrite").parquet(f"{self.bronze_path}/batch_id={batch_id}")
             cleansed = silver.sales(rows, self.at)
-            daily = cleansed.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
-                F.sum("sls_sales").alias("revenue"), F.count(F.lit(1)).alias("lines")
-            )
-            daily.coalesce(1).write.mode("overwrite").parquet(f"{self.daily_path}/batch_id={batch_id}")
+            sums = self._summed(cleansed.select(*[F.col(c).alias(k) for k, c in self.summary_keys.items()], F.col("sls_sales").alias("revenue"), F.lit(1).alias("lines")))
+            sums.write.mode("overwrite").parquet(f"{self.daily_path}/batch_id={batch_id}")
             # From the lines as delivered: a file with a header alone is accepted too.
             files = accepted.select("file_name", "received_at").distinct()
             files.coalesce(1).write.mode("overwrite").parquet(f"{self.files_path}/batch_id={batch_id}")
@@ -118,10 +119,7 @@ class SalesLandingStream:
         parts = self.spark.read.parquet(self.daily_path)
         parts = parts.filter((F.col("batch_id") > done) & (F.col("batch_id") <= upto_batch)).drop("batch_id")
         combined = parts if base is None else base.unionByName(parts)
-        folded = combined.groupBy("order_date").agg(
-            F.sum("revenue").alias("revenue"), F.sum("lines").cast("bigint").alias("lines")
-        )
-        folded.coalesce(1).write.mode("overwrite").parquet(f"{self.snapshot_path}/upto={upto_batch}")
+        self._summed(combined).write.mode("overwrite").parquet(f"{self.snapshot_path}/upto={upto_batch}")
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
         """Start the ingestion query over ``stream`` with its progress in ``checkpoint``."""
@@ -136,17 +134,49 @@ class SalesLandingStream:
         """Every accepted sales line, with its file name, line number and arrival time."""
         return self.spark.read.parquet(self.bronze_path).select(*BRONZE_COLUMNS)
 
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.summary_keys).agg(F.sum("revenue").alias("revenue"), F.sum("lines").cast("bigint").alias("lines"))
+
+    def sums(self) -> DataFrame:
+        """Revenue and lines per summary key over everything ingested so far: the latest snapshot and the parts after it."""
+        done, base = self._latest_snapshot()
+        parts = self.spark.read.parquet(self.daily_path).filter(F.col("batch_id") > done).drop("batch_id")
+        return self._summed(parts if base is None else base.unionByName(parts))
+
     def daily_revenue(self) -> DataFrame:
         """Revenue and line count per order date over everything ingested so far.
 
-        Combines the latest snapshot with the per-batch partials after it; NULL
-        dates form one group, and revenue is NULL when every amount of the day is
-        NULL.
+        NULL dates form one group, and revenue is NULL when every amount of the day is NULL.
         """
-        done, base = self._latest_snapshot()
-        parts = self.spark.read.parquet(self.daily_path).filter(F.col("batch_id") > done).drop("batch_id")
-        if base is not None:
-            parts = base.unionByName(parts)
-        return parts.groupBy("order_date").agg(
-            F.sum("revenue").alias("revenue"), F.sum("lines").cast("bigint").alias("lines")
+        return self.sums()
+
+
+class BuyingSessionStream(SalesLandingStream):
+    """Each customer's orders that follow one another closely, kept right as files land.
+
+    The stream keeps one row per customer, day and order. Sessions are cut from the days, of
+    which a customer has few however much they buy, so a late line of any age can extend a session
+    or join two.
+    """
+
+    summary_keys = {"sls_cust_id": "sls_cust_id", "order_date": "sls_order_dt", "order_number": "sls_ord_num"}
+
+    def sessions(self, gap_days: int = 30) -> DataFrame:
+        """One row per session: a longest run of order dates, each at most ``gap_days`` after the one before.
+
+        ``orders`` are distinct order numbers, ``lines`` all rows. Lines without a customer or a
+        valid date are left out; ``revenue`` is NULL when every amount is.
+        """
+        orders = self.sums().where("sls_cust_id IS NOT NULL AND order_date IS NOT NULL")
+        own = Window.partitionBy("sls_cust_id").orderBy("order_date")
+        days = orders.select("sls_cust_id", "order_date").distinct()
+        fresh = F.coalesce(F.datediff("order_date", F.lag("order_date").over(own)) > gap_days, F.lit(True))
+        starts = days.withColumn("start", F.when(fresh, F.col("order_date")))
+        starts = starts.select(F.col("sls_cust_id").alias("__customer"), F.col("order_date").alias("__day"), F.max("start").over(own).alias("first_date"))
+        cut = orders.join(starts, (F.col("sls_cust_id") == F.col("__customer")) & (F.col("order_date") == F.col("__day")))
+        by_order = cut.groupBy("sls_cust_id", "first_date", "order_number").agg(
+            F.max("order_date").alias("last_date"), F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")
+        )
+        return by_order.groupBy("sls_cust_id", "first_date").agg(
+            F.max("last_date").alias("last_date"), F.count("*").alias("orders"), F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")
         )

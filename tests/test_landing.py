@@ -9,9 +9,9 @@ from samples import AS_OF, AT, DATA_DIR, SF, SMALL
 
 import strata.jobs as jobs
 from strata.plans import silver
-from strata.plans.incremental import DeliveryLoader, customer_changes
+from strata.plans.incremental import DeliveryLoader, customer_changes, latest_files
 from strata.plans.schemas import LANDING_LAYOUTS, SOURCES
-from strata.plans.warehouse import RunSettings, checkpointed, derive_gold
+from strata.plans.warehouse import RunSettings, Warehouse, checkpointed, derive_gold
 from strata.sources import landing as landing_io
 from strata.sources.store import LayerStore
 
@@ -125,6 +125,9 @@ def test_upsert_customers_equals_full_rebuild(spark, warehouse_dir):
     want = silver.customers(raw.unionByName(delivered), AT)
     assert sorted(map(tuple, merged.collect()), key=_key) == sorted(map(tuple, want.collect()), key=_key)
 
+    changes = jobs.customer_changes_from_landing(spark, SF, at=AT, warehouse_dir=warehouse_dir)
+    expected = customer_changes(silver.customers(raw, AT), want)
+    assert changes.count() == expected.count() > 0 and changes.exceptAll(expected).isEmpty()
     again = jobs.upsert_customers_from_landing(spark, SF, at=AT, warehouse_dir=warehouse_dir)
     assert sorted(map(tuple, again.collect()), key=_key) == sorted(map(tuple, want.collect()), key=_key)
 
@@ -259,3 +262,80 @@ def test_customer_changes_by_hand(spark):
         (1, "cst_firstname", "update", "Ann", "Ann "), (1, "cst_lastname", "update", None, "Ode"), (3, "cst_key", "insert", None, "K3"),
         (3, "cst_lastname", "insert", None, "Ray"), (3, "cst_marital_status", "insert", None, "n/a"), (3, "cst_gndr", "insert", None, "n/a"),
     }
+
+
+def test_a_line_with_very_many_fields_is_quarantined(spark):
+    """A deliberately broken line, and a good one whose quoted field holds as many commas."""
+    prefix, schema = LANDING_LAYOUTS["crm_cust_info"]
+    commas = "," * 30_000
+    rows = _lines(prefix + "1.csv", "1,K1,Ann,Li,S,F,2025-01-01" + commas, f'2,K2,Bo,"x{commas}y",M,M,2025-01-02')
+    landing = spark.createDataFrame(rows, LINES)
+    parsed = {r.cst_id: (r.cst_key, r.cst_lastname, r.cst_create_date) for r in landing_io.parse_lines(landing, prefix, schema).collect()}
+    assert parsed == {1: ("K1", "Li", dt.date(2025, 1, 1)), 2: ("K2", f"x{commas}y", dt.date(2025, 1, 2))}
+    assert [(r.line_no, r.reason) for r in landing_io.quarantine(landing, {prefix: schema}).collect()] == [(2, "field_count")]
+
+
+def _stored(store):
+    """Every silver and gold table as sorted rows, without the load time."""
+    out = {}
+    for (layer, table) in store.committed():
+        if layer in ("silver", "gold"):
+            df = store.table(layer, table)
+            out[table] = sorted(map(tuple, df.drop("dwh_create_date").collect()), key=_key)
+    return out
+
+
+def _minus(rows, gone):
+    left = list(rows)
+    for r in gone:
+        left.remove(r)
+    return left
+
+
+def test_deliveries_survive_a_refresh_and_can_be_withdrawn(spark, warehouse_dir):
+    options = {"at": AT, "as_of": AS_OF, "warehouse_dir": warehouse_dir}
+    store = LayerStore(spark, warehouse_dir)
+    landing = spark.read.parquet(f"{SMALL}/landing_lines.parquet")
+    rest = landing.where(~landing.file_name.isin(latest_files(landing)))
+    jobs.refresh_warehouse(spark, SMALL, **options)
+    plain = _stored(store)
+    loader = DeliveryLoader(store, RunSettings(at=AT, as_of=AS_OF))
+    assert loader.merge_customers(rest) and loader.append_sales(rest)
+    Warehouse(spark, SMALL, store, loader.settings).follow_silver()
+    without = _stored(store)
+
+    # A refresh holds the extracts alone; the next load brings every delivery again.
+    jobs.refresh_warehouse(spark, SMALL, **options)
+    assert _stored(store) == plain
+    changes = [tuple(r) for r in jobs.gold_changes_from_landing(spark, SMALL, **options).collect()]
+    loaded = _stored(store)
+    merged = _minus(plain["fact_sales"] + [r[1:] for r in changes if r[0] == "added"], [r[1:] for r in changes if r[0] == "removed"])
+    assert sorted(merged, key=_key) == loaded["fact_sales"] != plain["fact_sales"]
+    assert jobs.gold_changes_from_landing(spark, SMALL, **options).count() == 0
+
+    jobs.withdraw_delivery(spark, SMALL, **options)
+    assert _stored(store) == without != loaded
+    before = store.committed()
+    jobs.withdraw_delivery(spark, SMALL, **options)
+    assert store.committed() == before
+    jobs.load_deliveries_into_warehouse(spark, SMALL, **options)
+    assert _stored(store) == loaded
+
+
+def test_a_load_writes_only_what_it_touches(spark, warehouse_dir):
+    """Invented customers and sales: later loads leave other buckets and earlier fact rows as they are."""
+    store, settings = LayerStore(spark, warehouse_dir), RunSettings(at=AT, as_of=AS_OF)
+    jobs.refresh_warehouse(spark, SMALL, at=AT, as_of=AS_OF, warehouse_dir=warehouse_dir)
+    loader, warehouse = DeliveryLoader(store, settings, customer_buckets=8), Warehouse(spark, SMALL, store, settings)
+    customers, sales = (LANDING_LAYOUTS[t][0] for t in ("crm_cust_info", "crm_sales_details"))
+    loader.merge_customers(spark.createDataFrame(_lines(customers + "a.csv", "900000001,KC1,Ann,Li,S,F,2025-01-01"), LINES))
+    warehouse.follow_silver()
+    before = store.committed()
+    loader.merge_customers(spark.createDataFrame(_lines(customers + "b.csv", "900000001,KC1,Ann,Ode,M,F,2025-02-01"), LINES))
+    loader.append_sales(spark.createDataFrame(_lines(sales + "b.csv", "SO1,none,900000001,20250301,20250302,20250303,10,1,10"), LINES))
+    _, changes = warehouse.follow_silver()
+    after = store.committed()
+    silver_key, fact_key = ("silver", "crm_cust_info"), ("gold", "fact_sales")
+    assert sum(before[silver_key].parts[p] != path for p, path in after[silver_key].parts.items()) == 1
+    assert set(before[fact_key].paths) < set(after[fact_key].paths) and after[fact_key].row_count == before[fact_key].row_count + 1
+    assert [(r.change, r.order_number, r.sales_amount) for r in changes.collect()] == [("added", "SO1", 10)]

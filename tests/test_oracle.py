@@ -5,7 +5,7 @@ from samples import AS_OF, AT, DATA_DIR, SF
 from duck import assert_same
 
 import strata.jobs as jobs
-from strata.plans import analytics, audits, checks, gold, silver
+from strata.plans import analytics, audits, checks, gold, insights, silver
 
 CASES = {
     "silver_customers": silver.SILVER_CUSTOMERS_SQL,
@@ -58,6 +58,10 @@ CASES = {
     "sales_amount_repair_audit": audits.SALES_AMOUNT_REPAIR_AUDIT_SQL,
     "sales_at_product_version": audits.SALES_AT_PRODUCT_VERSION_SQL,
     "margin_by_category_month": audits.MARGIN_BY_CATEGORY_MONTH_SQL,
+    "erp_match_suggestions": audits.ERP_MATCH_SUGGESTIONS_SQL,
+    "customer_history_fact": gold.CUSTOMER_HISTORY_FACT_SQL,
+    "revenue_cube": insights.REVENUE_CUBE_SQL,
+    "customer_buying_streaks": insights.CUSTOMER_BUYING_STREAKS_SQL,
 }
 
 ORDERED = {"profile_country", "check_sales_amounts", "sample_sales_violations"}
