@@ -33,7 +33,8 @@ CHUNK_BYTES = 11_000_000
 ENTRIES_PER_BUCKET = 1_000_000
 HOT = 500_000
 LARGEST = 5
-FEWEST = 10_000
+FLATTEST = -1.05  # the discounts need counts that fall off faster than 1 / r
+TWIN = 40  # bits of a count; those above tell words apart whose codes are equal
 START, END = np.array([0x5354415254, 0x454E44], np.uint64)
 CHUNKS = "chunk long, docs array<long>, train array<boolean>, sizes array<int>, tokens array<int>, words array<long>"
 
@@ -42,17 +43,17 @@ def discounts(with_count: np.ndarray) -> np.ndarray:
     """What is left of each occurrence of items seen 0 to ``LARGEST`` times, given how many items have each count.
 
     ``with_count[r]`` items were seen r times, up to ``LARGEST`` + 1. These are Katz's factors, which free as
-    much as Good and Turing give to the unseen. With fewer than ``FEWEST`` items seen once, or counts that don't
-    fall off steadily, half an occurrence is taken off instead.
+    much as Good and Turing give to the unseen. The counts are smoothed by the power law that fits them
+    best, weighted by their size, so one rule holds for any corpus; one more item, spread as Zipf's law
+    has it, stands in where there are hardly any.
     """
-    n, r = with_count.astype(float), np.arange(1, LARGEST + 1)
-    if n[1] >= FEWEST and (n[1 : LARGEST + 2] > 0).all():
-        beyond = (LARGEST + 1) * n[LARGEST + 1] / n[1]
-        if beyond < 1:
-            out = ((r + 1) * n[r + 1] / (r * n[r]) - beyond) / (1 - beyond)
-            if ((out > 0) & (out < 1)).all():
-                return np.append(1.0, out)
-    return np.append(1.0, 1 - 0.5 / r)
+    r = np.arange(1, LARGEST + 2)
+    n = with_count[r] + 1 / (r * (r + 1))
+    x, y = np.log(r), np.log(n)
+    x_mean, y_mean = np.average(x, weights=n), np.average(y, weights=n)
+    slope = min(np.sum(n * (x - x_mean) * (y - y_mean)) / np.sum(n * (x - x_mean) ** 2), FLATTEST)
+    left, beyond = (1 + 1 / r[:-1]) ** (slope + 1), (LARGEST + 1) ** (slope + 1)
+    return np.append(1.0, (left - beyond) / (1 - beyond))
 
 
 @dataclass
@@ -75,19 +76,23 @@ class WordModel:
         return np.where(counts > 0, counts * self.factors[np.where(counts > LARGEST, 0, counts)] / self.total, self.unknown)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as word numbers. A chunk is named by its first document."""
-    for batch in batches:
-        for start, texts in slices(batch["text"], CHUNK_BYTES):
-            found = [find_words(*text_bytes(own), SPACED) for _, own in slices(texts)]
-            sizes = np.concatenate([np.diff(f.first) for f in found])
-            keys = np.insert(np.concatenate([f.key for f in found]), np.cumsum(sizes), END)
-            words, tokens = np.unique(np.concatenate([[START, END], keys]), return_inverse=True)
-            own = slice(start, start + len(texts))
-            yield pa.RecordBatch.from_pylist([{
-                "chunk": batch["id"][start].as_py(), "docs": batch["id"][own].to_numpy(), "train": batch["train"][own].to_numpy(zero_copy_only=False),
-                "sizes": (sizes + 1).astype(np.int32), "tokens": tokens[2:].astype(np.int32), "words": words.view(np.int64),
-            }], schema=_CHUNKS)
+def _chunks(chunk_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Texts as word numbers, in chunks with names of their own."""
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in slices(batch["text"], chunk_bytes):
+                found = [find_words(*text_bytes(own), SPACED) for _, own in slices(texts)]
+                sizes = np.concatenate([np.diff(f.first) for f in found])
+                keys = np.insert(np.concatenate([f.key for f in found]), np.cumsum(sizes), END)
+                words, tokens = np.unique(np.concatenate([[START, END], keys]), return_inverse=True)
+                own = slice(start, start + len(texts))
+                yield pa.RecordBatch.from_pylist([{
+                    "chunk": uuid.uuid4().int >> 65, "docs": batch["id"][own].to_numpy(), "train": batch["train"][own].to_numpy(zero_copy_only=False),
+                    "sizes": (sizes + 1).astype(np.int32), "tokens": tokens[2:].astype(np.int32), "words": words.view(np.int64),
+                }], schema=_CHUNKS)
+
+    return chunks
 
 
 _longs, _ints = pa.list_(pa.int64()), pa.list_(pa.int32())
@@ -117,6 +122,21 @@ def _home(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(keys) % np.uint64(buckets)).astype(np.int64)
 
 
+def _code(words: np.ndarray) -> np.ndarray:
+    """The half of a word's key that stands for it among pairs."""
+    return words & np.uint64(0xFFFFFFFF)
+
+
+def _twins(words: np.ndarray) -> np.ndarray:
+    """A number for each of the distinct ``words``: how many before it have the same code."""
+    code = _code(words)
+    order = np.argsort(code, kind="stable")
+    run = np.flatnonzero(np.append(True, code[order][1:] != code[order][:-1]))
+    out = np.empty(len(words), np.int64)
+    out[order] = np.arange(len(words)) - np.repeat(run, np.diff(np.append(run, len(words))))
+    return out
+
+
 def _split(order_of: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The distinct buckets in ``order_of`` and the places of each one's entries."""
     order = np.argsort(order_of, kind="stable")
@@ -130,7 +150,7 @@ def _ask_words(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             for i in range(len(batch)):
                 own = Chunk(pa.Table.from_batches([batch[i : i + 1]]))
                 seen = np.bincount(own.tokens[own.train], minlength=len(own.words))
-                for bucket, at in zip(*_split(_home(own.words, buckets))):
+                for bucket, at in zip(*_split(_home(_code(own.words), buckets))):
                     small, large = narrow(seen[at], np.uint8)
                     yield pa.RecordBatch.from_pylist([{"bucket": int(bucket), "chunk": own.id, "words": own.words[at].view(np.int64), "seen": small, "often": large}], schema=_WORDS)
 
@@ -143,13 +163,17 @@ COUNTED = "chunk long, bucket long, counts binary, large array<long>, with_count
 
 
 def _count_words(table: pa.Table) -> pa.Table:
-    """Corpus-wide counts, back to the chunks; and in a row without a chunk, how many words have each count."""
+    """Corpus-wide counts, back to the chunks; and in a row without a chunk, how many words have each count.
+
+    Words with equal codes are in the same partition. Their counts say which of them each one is.
+    """
     words, at = np.unique(flat(table, "words"), return_inverse=True)
     seen = widen(table["seen"].to_pylist(), flat(table, "often"), np.uint8)
     counts = np.bincount(at, weights=seen, minlength=len(words)).astype(np.int64)
     sizes = np.concatenate([c.value_lengths().to_numpy(zero_copy_only=False) for c in table["words"].chunks])
     with_count = np.append(np.bincount(np.minimum(counts, LARGEST + 2), minlength=LARGEST + 3), counts.sum())
-    answers = [narrow(own, np.uint16) for own in np.split(counts[at], np.cumsum(sizes)[:-1])]
+    told = counts + (_twins(words.view(np.uint64)) << TWIN) if len(words) else counts
+    answers = [narrow(own, np.uint16) for own in np.split(told[at], np.cumsum(sizes)[:-1])]
     return pa.table({
         "chunk": pa.array([*table["chunk"].to_pylist(), None], pa.int64()), "bucket": pa.array([*table["bucket"].to_pylist(), -1], pa.int64()),
         "counts": pa.array([*(a for a, _ in answers), None], pa.binary()), "large": pa.array([*(b for _, b in answers), None], _longs),
@@ -157,14 +181,14 @@ def _count_words(table: pa.Table) -> pa.Table:
     })
 
 
-def _word_counts(counted: pa.Table, own: Chunk, buckets: int) -> np.ndarray:
-    """The answers of all buckets in the order of the chunk's dictionary."""
+def _word_counts(counted: pa.Table, own: Chunk, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Counts in the order of the chunk's dictionary, and the same with what tells words of equal code apart."""
     answers = {row["bucket"].as_py(): row for row in _rows(counted)}
     out = np.zeros(len(own.words), np.int64)
-    for bucket, at in zip(*_split(_home(own.words, buckets))):
+    for bucket, at in zip(*_split(_home(_code(own.words), buckets))):
         row = answers[int(bucket)]
         out[at] = widen([row["counts"].as_py()], row["large"].values.to_numpy(), np.uint16)
-    return out
+    return out & (1 << TWIN) - 1, out
 
 
 def _pair_buckets(own: Chunk, counts: np.ndarray, buckets: int, hot: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,7 +214,7 @@ def _ask_pairs(buckets: int, word_buckets: int, hot: int) -> Callable[[pa.Table,
         if not len(chunk):
             return _PAIRS.empty_table()
         own = Chunk(chunk)
-        counts = _word_counts(counted, own, word_buckets)
+        counts, told = _word_counts(counted, own, word_buckets)
         history, word, bucket = _pair_buckets(own, counts, buckets, hot)
         _, _, at = own.pairs
         seen = np.zeros(len(history), np.int64)
@@ -199,7 +223,7 @@ def _ask_pairs(buckets: int, word_buckets: int, hot: int) -> Callable[[pa.Table,
         for b, at in zip(*_split(bucket)):
             runs = np.flatnonzero(np.append(True, history[at][1:] != history[at][:-1]))
             real = word[at] >= 0
-            known, known_large = narrow(np.where(real, counts[word[at]] + 1, 0), np.uint16)
+            known, known_large = narrow(np.where(real, told[word[at]] + 1, 0), np.uint16)
             small, often = narrow(seen[at], np.uint8)
             rows.append({
                 "bucket": int(b), "chunk": own.id, "histories": own.words[history[at][runs]].view(np.int64), "runs": np.diff(np.append(runs, len(at))).astype(np.int32),
@@ -223,7 +247,7 @@ def _pair_sums(table: pa.Table) -> tuple[np.ndarray, ...]:
     seen = widen(table["seen"].to_pylist(), flat(table, "often"), np.uint8)
     key = mix(histories)[history] + mix((word.astype(np.uint32).astype(np.uint64) << np.uint64(32)) ^ known.view(np.uint64))
     _, first, at = np.unique(key, return_index=True, return_inverse=True)
-    return np.bincount(at, weights=seen, minlength=len(first)).astype(np.int64), first, at, histories, history, known
+    return np.bincount(at, weights=seen, minlength=len(first)).astype(np.int64), first, at, histories, history, np.where(known < 0, known, known & (1 << TWIN) - 1)
 
 
 def _pairs_with_count(table: pa.Table) -> pa.Table:
@@ -278,7 +302,7 @@ def _score(model: WordModel, buckets: int, word_buckets: int, hot: int, added: f
         pair_factors = discounts(answers.filter(pc.is_valid(answers["with_count"]))["with_count"][0].values.to_numpy())
         answers = answers.filter(pc.is_null(answers["with_count"]))
         words = answers.filter(pc.is_null(answers["covered"]))
-        counts = _word_counts(words, own, word_buckets)
+        counts, _ = _word_counts(words, own, word_buckets)
         history, word, bucket = _pair_buckets(own, counts, buckets, hot)
         found = {row["bucket"].as_py(): row for row in _rows(answers.filter(pc.is_valid(answers["covered"])))}
         times = np.zeros(len(history), np.int64)
@@ -311,19 +335,20 @@ def _rows(table: pa.Table) -> Iterator[dict[str, pa.Scalar]]:
     return ({name: table[name][i] for name in table.column_names} for i in range(len(table)))
 
 
-def score_texts(rows: DataFrame, id_col: str, text_col: str, training: Column, added: float = 0.1, hot: int = HOT) -> tuple[DataFrame, WordModel]:
+def score_texts(rows: DataFrame, id_col: str, text_col: str, training: Column, added: float = 0.1, hot: int = HOT, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, WordModel]:
     """``id``, ``n_tokens``, ``n_known``, ``unigram_score`` and ``score`` of every text, and the counts of single words.
 
     The model learns from rows where ``training`` holds. Tokens are words between ASCII white space, A-Z as a-z,
     and one end per text; NULL and empty texts have the end alone. Scores are log10 probabilities: ``score`` by
     the backoff model, ``unigram_score`` by single words with ``added`` put on every count. ``n_known`` tokens
-    occur in training. Ids are longs, each for one row; rows without an id are left out.
+    occur in training. Ids are longs; a row given twice counts twice and is scored twice, and rows without an id
+    are left out.
     """
     spark = rows.sparkSession
     texts = rows.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("train"))
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"chunks_{uuid.uuid4().hex}"
-    texts.mapInArrow(_chunks, CHUNKS).write.option("compression", "zstd").bucketBy(least * 2, "chunk").saveAsTable(name)
+    texts.mapInArrow(_chunks(chunk_bytes), CHUNKS).write.option("compression", "zstd").bucketBy(least * 2, "chunk").saveAsTable(name)
     chunks = spark.table(name)
     n_words, n_tokens = chunks.agg(F.sum(F.size("words")), F.sum(F.size("tokens"))).first()
     word_buckets, buckets = (n_words or 0) // ENTRIES_PER_BUCKET + least, (n_tokens or 0) // ENTRIES_PER_BUCKET + least

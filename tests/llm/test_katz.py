@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ def tokens(text):
 
 
 class Plain:
-    """The same model with dictionaries, for counts too few for other discounts than half an occurrence."""
+    """The same model with dictionaries."""
 
     def __init__(self, texts):
         own = [tokens(t) for t in texts]
@@ -29,7 +30,12 @@ class Plain:
             self.after.setdefault(h, {})[w] = c
 
     def factors(self, counts):
-        return katz.discounts(np.bincount([min(c, katz.LARGEST + 2) for c in counts.values()], minlength=katz.LARGEST + 3))
+        """Counts of counts on their best power law, then Good, Turing and Katz: what is left of r = 1 to 5 occurrences."""
+        n = [sum(c == r for c in counts.values()) + 1 / (r * (r + 1)) for r in range(1, 7)]
+        slope = min(-1.05, np.polynomial.polynomial.polyfit(np.log(range(1, 7)), np.log(n), 1, w=np.sqrt(n))[1])
+        smooth = [r**slope for r in range(1, 7)]
+        beyond = 6 * smooth[5] / smooth[0]
+        return [1, *[((r + 1) * smooth[r] / (r * smooth[r - 1]) - beyond) / (1 - beyond) for r in range(1, 6)]]
 
     def word(self, w):
         c = self.words[w]
@@ -56,11 +62,10 @@ def corpus():
 
 
 @pytest.mark.parametrize("hot,chunk", [(katz.HOT, 6_000_000), (100, 3_000)])
-def test_equals_plain_model(spark, monkeypatch, hot, chunk):
-    monkeypatch.setattr(katz, "CHUNK_BYTES", chunk)
+def test_equals_plain_model(spark, hot, chunk):
     rows = list(enumerate(corpus()))
     df = spark.createDataFrame([*rows, (None, "w0")], "doc_id long, text string").withColumn("chunk", F.lit("extra"))
-    scored, model = katz.score_texts(df, "doc_id", "text", F.col("doc_id") % 5 != 0, hot=hot)
+    scored, model = katz.score_texts(df, "doc_id", "text", F.col("doc_id") % 5 != 0, hot=hot, chunk_bytes=chunk)
     plain = Plain([t for i, t in rows if i % 5])
     assert (model.n_tokens, model.n_words) == (plain.total, len(plain.words))
     found = {r.id: r for r in scored.collect()}
@@ -78,8 +83,6 @@ def test_discounts_are_those_of_the_whole_corpus(spark):
     vocabulary, weights = [f"w{i}" for i in range(3000)], [1 / (i + 1) for i in range(3000)]
     texts = [" ".join(draw.choices(vocabulary, weights, k=500)) for _ in range(120)]
     plain = Plain(texts)
-    once = sum(c == 1 for c in plain.pairs.values())
-    assert katz.FEWEST < once < 8 * katz.FEWEST and plain.double[1] != 0.5
     scored, _ = katz.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text", F.lit(True))
     found = {r.id: r.score for r in scored.collect()}
     own = tokens(texts[0])
@@ -93,9 +96,27 @@ def test_probabilities_sum_to_one():
 
 
 def test_discounts_free_what_good_and_turing_give():
-    n = np.array([0, 1000, 400, 220, 140, 95, 70, 500]) * 20
     r = np.arange(1, katz.LARGEST + 1)
-    assert ((1 - katz.discounts(n)[1:]) * r * n[r]).sum() == pytest.approx(n[1])
+    n = np.append(0, 1e6 / np.arange(1, katz.LARGEST + 3) ** 1.9)
+    assert ((1 - katz.discounts(n)[1:]) * r * n[r]).sum() == pytest.approx(n[1], rel=1e-3)
+    for odd in ([0, 0, 0, 0, 0, 0, 0, 0], [0, 5, 900, 0, 7, 0, 0, 9], [0, 1, 1, 1, 1, 1, 1, 1]):
+        assert all(0 < d < 1 for d in katz.discounts(np.array(odd))[1:])
+
+
+def test_words_with_equal_codes_stay_apart(spark):
+    """These two words share half of their key and, here, their count."""
+    keys = katz.find_words(*katz.text_bytes(pa.array(["w84408 w143639"])), katz.SPACED).key
+    assert len(set(keys)) == 2 and len(set(katz._code(keys))) == 1
+    texts = ["a w84408"] * 3 + ["b w143639"] * 3 + ["a other"] * 3 + ["b another"] * 3
+    df = spark.createDataFrame(list(enumerate([*texts, "a w143639", "a another"])), "doc_id long, text string")
+    found = {r.id: r.score for r in katz.score_texts(df, "doc_id", "text", F.col("doc_id") < len(texts))[0].collect()}
+    assert found[len(texts)] == pytest.approx(found[len(texts) + 1])
+
+
+def test_repeated_rows_are_scored_each_time(spark):
+    df = spark.createDataFrame([(1, "a b a"), (2, "b")], "doc_id long, text string").repartition(1)
+    scored = katz.score_texts(df.union(df), "doc_id", "text", F.lit(True))[0].collect()
+    assert sorted(r.id for r in scored) == [1, 1, 2, 2] and len({r.score for r in scored}) == 2
 
 
 def test_no_rows(spark):
