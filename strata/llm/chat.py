@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TURNS_PER_PART = 1_000
 OPEN, CLOSE = "<|", "|>"
 
 
@@ -42,13 +41,13 @@ def render_turn(role: Column, text: Column) -> Column:
     return F.concat(F.lit(OPEN), plain(role), F.lit(CLOSE + "\n"), plain(text), F.lit(f"\n{OPEN}end{CLOSE}\n"))
 
 
-def format_conversations(rows: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text", turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def format_conversations(rows: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text", turns_per_part: int | None = None) -> DataFrame:
     """``conv_id``, ``part``, ``n_turns``, ``n_copies`` and ``chat`` of every maximal conversation.
 
     Turns go by ``turn``, NULL first; turns with the same number go in a fixed order of
     their content. Rows equal in all four columns count once. NULL roles and texts differ
     from empty ones when conversations are compared and are rendered as empty. A
-    conversation of more than ``turns_per_part`` turns has several rows, ``part`` 0, 1, ...,
+    conversation is one row, ``part`` 0. On request, one of more than ``turns_per_part`` turns has several,
     whose ``chat`` values joined are the whole. Rows without a conversation id are left out.
     """
     content = [F.col(role).isNull(), F.col(role), F.col(text).isNull(), F.col(text)]
@@ -58,7 +57,7 @@ def format_conversations(rows: DataFrame, conversation: str = "conv_id", turn: s
     )
     kept = maximal_conversations(turns.drop("said")).withColumnRenamed("conversation", "kept")
     ordered = _ordered(turns.join(kept, F.col("conversation") == F.col("kept")), "said", "n_turns", "n_copies")
-    part = F.floor((F.col("place") - 1) / turns_per_part).cast("int")
+    part = F.floor((F.col("place") - 1) / turns_per_part).cast("int") if turns_per_part else F.lit(0)
     said = F.array_sort(F.collect_list(F.struct("place", "said")))
     return (
         ordered.groupBy("conversation", part.alias("part"))

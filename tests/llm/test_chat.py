@@ -37,8 +37,8 @@ def test_odd_rows(spark):
     assert format_conversations(df.limit(0)).collect() == []
 
 
-def test_long_conversations_come_in_parts(spark):
-    rows = talk(1, *[str(i) for i in range(25)])
-    found = format_conversations(spark.createDataFrame(rows, SCHEMA), turns_per_part=10).orderBy("part").collect()
-    whole = format_conversations(spark.createDataFrame(rows, SCHEMA)).first().chat
-    assert [r.part for r in found] == [0, 1, 2] and "".join(r.chat for r in found) == whole
+def test_long_conversations_come_in_parts_on_request(spark):
+    rows = talk(1, *[str(i) for i in range(2500)])
+    found = format_conversations(spark.createDataFrame(rows, SCHEMA), turns_per_part=1000).orderBy("part").collect()
+    whole = format_conversations(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r.part for r in found] == [0, 1, 2] and "".join(r.chat for r in found) == whole[0].chat and len(whole) == 1
