@@ -106,8 +106,8 @@ def _array(table: pa.Table) -> pa.Table:
     parts = {m: postings.unpack(table.filter(pa.array(marks == m))) for m in ("alone", "told", "shared")}
     docs = np.concatenate([parts["alone"][2][parts["alone"][0]], np.full(len(parts["told"][0]), NOBODY)])
     docs, keys = _sorted(docs, np.concatenate([parts["alone"][1], parts["told"][1]]))
-    same = np.append(False, keys[1:] == keys[:-1])
-    again = same | np.append(same[1:], False)
+    same = np.append(False, keys[1:] == keys[:-1])[: len(keys)]
+    again = same | np.append(same[1:], False)[: len(keys)]
     bucket = table["bucket"][0].as_py()
     settled = again & (docs != NOBODY)
     known = _row(-1 - bucket, np.concatenate([docs[settled], parts["shared"][2][parts["shared"][0]]]), np.concatenate([keys[settled], parts["shared"][1]]))
@@ -327,17 +327,28 @@ def cut(text: Column, covers: Column) -> Column:
     return apply(text, covers)
 
 
+def _once(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id`` and ``text`` of the rows with an id, each id once. Texts move only if their id is repeated."""
+    texts = rows.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    repeated = texts.groupBy("id").count().where("count > 1").select(F.col("id").alias("again")).checkpoint()
+    if repeated.isEmpty():
+        return texts
+    again = F.col("id") == F.col("again")
+    return texts.join(repeated, again, "left_anti").union(texts.join(repeated, again, "left_semi").groupBy("id").agg(F.min("text").alias("text")))
+
+
 def cut_repeats(rows: DataFrame, id_col: str, text_col: str, batches: int = BATCHES) -> DataFrame:
     """``doc``, ``kept`` and ``spans`` of documents with strings that start earlier elsewhere.
 
     A string is ``LENGTH`` bytes of UTF-8 within one text. Earlier means in a document with a smaller
     id, or before in the same one; overlapping strings count, and strings are judged on the texts as
     given. ``kept`` has the bytes that no such string covers and ``spans`` the removed runs, as byte
-    ranges. Documents not returned stay whole. NULL texts are empty. Ids are longs, each for one row;
-    rows without an id are left out.
+    ranges. Documents not returned stay whole. NULL texts are empty. Ids are longs. A row given twice
+    counts once, and of different texts with one id the first in byte order counts. Rows without an
+    id are left out.
     """
     spark = rows.sparkSession
-    texts = rows.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = _once(rows, id_col, text_col)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     index = SuffixIndex(spark, max(least, size * 2 // (SPREAD * batches * SUFFIXES_PER_BUCKET)))
@@ -367,9 +378,9 @@ def remove_repeats(rows: DataFrame, id_col: str, text_col: str, batches: int = B
 
     See :func:`cut_repeats`, which gives the texts themselves, for what repeats.
     """
-    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    whole = rows.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole_sha256"))
-    found = cut_repeats(rows, id_col, text_col, batches)
+    text, texts = F.coalesce("text", F.lit("")).cast("binary"), _once(rows, id_col, text_col)
+    whole = texts.select("id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole_sha256"))
+    found = cut_repeats(texts, "id", "text", batches)
     short = found.select("doc", F.octet_length("kept").alias("n_kept"), F.size("spans").cast("long").alias("spans"), F.sha2("kept", 256).alias("sha256"))
     return whole.join(short, F.col("id") == F.col("doc"), "left").select(
         "id", "n_bytes", F.coalesce(F.col("n_bytes") - F.col("n_kept"), F.lit(0).cast("long")).alias("n_removed"),

@@ -50,3 +50,15 @@ def test_equals_brute_force(spark, batches):
 
 def test_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string"), "doc_id", "text").collect() == []
+
+
+def test_one_text_that_repeats_itself(spark):
+    rows = [(1, "abcdefghij" * 15)]
+    assert {tuple(r) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()} == brute(rows)
+
+
+def test_a_row_given_twice_counts_once(spark):
+    draw = random.Random(2)
+    rows = [(i, "".join(draw.choices("abcdef", k=400))) for i in range(6)]
+    df = spark.createDataFrame(rows + rows[:3], "doc_id long, text string").repartition(3)
+    assert sorted(tuple(r) for r in remove_repeats(df, "doc_id", "text").collect()) == sorted(brute(rows))
