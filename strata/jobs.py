@@ -19,20 +19,20 @@ from strata.plans import gold as gold_builders
 from strata.plans.schemas import LANDING_LAYOUTS
 from strata.plans.changes import CHANGES_LAYER
 from strata.plans.warehouse import (
-    FILES_LAYER,
     RunSettings,
     Warehouse,
     checkpointed,
     derive_bronze,
     derive_gold,
     derive_silver,
+    forgotten_files,
     read_sources,
 )
 from strata.operators.joins import remembered_sizes
 from strata.operators.ranges import DEFAULT_ROWS_PER_RANGE, assign_surrogate_key
 from strata.operators.topk import top_k
 from strata.sources import landing as landing_io
-from strata.sources.store import NOTHING, LayerStore, scratch_root
+from strata.sources.store import LayerStore, scratch_root
 
 
 def _job(fn):
@@ -106,8 +106,7 @@ def _silver_one(table: str):
         frame = _silver(spark, source_dir, settings)[table]
         store = _store(spark, warehouse_dir)
         written, rows, path = store.write(frame, "silver", table, "single")
-        forgotten = [("single", FILES_LAYER, table, NOTHING, 0)] if table in LANDING_LAYOUTS else []
-        store.record([("single", "silver", table, path, rows), *forgotten])
+        store.record([("single", "silver", table, path, rows), *forgotten_files(store, "single", [table])])
         return written
 
     job.__name__ = f"silver_{table}"

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.operators.ranges import DEFAULT_ROWS_PER_RANGE
 from strata.plans import gold, reports, silver
 from strata.plans.changes import CHANGES_LAYER, changed_keys, lines_with, row_changes
-from strata.plans.schemas import LANDING_LAYOUTS, SOURCES
+from strata.plans.schemas import SOURCES
 from strata.sources.files import add_lineage, read_source
 from strata.sources.store import NOTHING, LayerStore, Version, run_key
 
@@ -47,6 +47,15 @@ class RunSettings:
         return RunSettings(at=kw.pop("at", None) or at, as_of=kw.pop("as_of", None) or at.date(), **kw)
 
 
+def forgotten_files(store: LayerStore, run_id: str, tables) -> list[tuple]:
+    """Ledger entries that empty the lists of files loaded into ``tables``.
+
+    Silver built from the extracts alone holds no deliveries, so they must count as not loaded.
+    """
+    lists = store.committed()
+    return [(run_id, FILES_LAYER, t, NOTHING, 0) for t in tables if (FILES_LAYER, t) in lists]
+
+
 def source_path(source_dir: str, table: str, fmt: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.{fmt}"
 
@@ -181,8 +190,8 @@ class Warehouse:
             futures = {t: pool.submit(lambda b=b, t=t: self.store.write(b(), layer, t, self.run_id)) for t, b in todo.items()}
             written = {t: f.result() for t, f in futures.items()}
         entries = [(self.run_id, layer, t, path, rows) for t, (_, rows, path) in written.items()]
-        # Silver built from the extracts alone holds no deliveries, so they count as not loaded.
-        entries += [(self.run_id, FILES_LAYER, t, NOTHING, 0) for t in written if layer == "silver" and t in LANDING_LAYOUTS]
+        if layer == "silver":
+            entries += forgotten_files(self.store, self.run_id, written)
         self.store.record(entries)
         with self._lock:
             for t, (_, rows, path) in written.items():
