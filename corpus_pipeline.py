@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import jaccard, language, overlap, pieces, secrets
 from strata.llm.queries import MODEL
+from strata.operators.joins import broadcast_if_small
 from strata.sources.store import scratch_root
 
 KNOWN_SHARE = 0.5
@@ -31,11 +32,28 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, source_dir:
     return kept.select(*[F.coalesce("doc.lang", "found.lang").alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
+def _named_rows(docs: DataFrame) -> DataFrame:
+    """``id``, ``text`` and ``doc``, the whole row. Ids are the documents' own where they name one row.
+
+    Rows without an id, and those that share one, get an id made from it and the text, beyond all ordinary ids.
+    """
+    reused = docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("reused_id")).count().where("count > 1").select("reused_id").checkpoint()
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    rows = rows.join(broadcast_if_small(reused), F.col("doc.doc_id") == F.col("reused_id"), "left")
+    made = F.shiftrightunsigned(F.xxhash64("doc.doc_id", "doc.text"), 2) + F.lit(1 << 62)
+    own = F.when(F.col("reused_id").isNull(), F.col("doc.doc_id").cast("long"))
+    return rows.select(F.coalesce(own, made).alias("id"), F.col("doc.text").alias("text"), "doc")
+
+
 def keep_one_of_each_family(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate family, once. Rows without an id go."""
-    families = jaccard.near_duplicates(docs, "doc_id", "text")
+    """Keep one document of every near-duplicate family, that with the smallest id.
+
+    Documents without an id, or with one that other texts have too, are compared like all others.
+    """
+    rows = _named_rows(docs)
+    families = jaccard.near_duplicates(rows, "id", "text")
     first = families.where("id = component_id").select(F.col("id").alias("first_id"))
-    return docs.join(first, docs["doc_id"] == first["first_id"], "left_semi").dropDuplicates(["doc_id"])
+    return rows.join(first, F.col("id") == F.col("first_id"), "left_semi").dropDuplicates(["id"]).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -26,6 +26,16 @@ def test_stages_keep_columns_and_clean_documents(spark):
     assert final.count() == docs.count() > 100 and final.where("n_tokens != size(ids)").count() == 0
 
 
+def test_documents_without_an_id_of_their_own_are_deduplicated_too(spark):
+    say = lambda letter: " ".join(letter * n for n in range(1, 30))
+    rows = [(1, say("a")), (1, say("b")), (1, say("b")), (2, say("c")), (3, say("c") + " end"), (None, say("c")), (None, say("d")), (None, say("d") + " end"), (None, say("e")), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("id", F.lit("kept"))
+    kept = corpus_pipeline.keep_one_of_each_family(spark, docs, FOLDER)
+    assert kept.columns == docs.columns
+    found = [(r.doc_id, r.text and r.text.removesuffix(" end")) for r in kept.collect()]
+    assert sorted(found, key=str) == sorted([(1, say("a")), (1, say("b")), (2, say("c")), (None, say("d")), (None, say("e")), (4, None), (5, "")], key=str)
+
+
 def test_mixed_languages_and_symbols_stay(spark):
     known = {
         "en": "the house that we saw with this other thing was there when they thought about it ",
