@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import find_words, slices, text_bytes
+from strata.llm.words import Words, find_words, slices, text_bytes
 
 UNKNOWN = "und"
 SAMPLE = 3_000
 SWITCH_PENALTY = 12.0
 BUCKETS = 1 << 16
 BYTES_AT_ONCE = 250_000
+WORDS_AT_ONCE = 50_000
 IDENTIFIED = "struct<lang:string,score:double,known:double,spans:array<struct<lang:string,start:int,end:int>>>"
 _ARROW = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("known", pa.float64()), ("spans", pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))])
 
@@ -57,20 +58,25 @@ def _alphabet() -> np.ndarray:
 
 def _without_symbols(data: np.ndarray) -> np.ndarray:
     """UTF-8 ``data`` with blanks for all bytes of characters beyond ASCII that are no letters."""
-    lead = np.flatnonzero(data >= 0xC0)
-    if not len(lead):
-        return data
-    first = data[lead]
-    more = 1 + (first >= 0xE0).astype(np.int8) + (first >= 0xF0)
-    code = first.astype(np.int32) & (0x3F >> more)
-    for i in (1, 2, 3):
-        longer = np.flatnonzero(more >= i)
-        code[longer] = (code[longer] << 6) | (data.take(lead[longer] + i, mode="clip") & 0x3F)
-    symbol = ~_alphabet()[code]
-    lead, more, out = lead[symbol], more[symbol], data.copy()
-    out[lead] = 0x20
-    for i in (1, 2, 3):
-        out[np.minimum(lead[more >= i] + i, len(out) - 1)] = 0x20
+    out, start = data.copy(), 0
+    while start < len(data):
+        stop = min(start + BYTES_AT_ONCE, len(data))
+        while stop < len(data) and data[stop] & 0xC0 == 0x80:
+            stop += 1
+        own, part = data[start:stop], out[start:stop]
+        lead = np.flatnonzero(own >= 0xC0)
+        first = own[lead]
+        more = 1 + (first >= 0xE0).astype(np.int8) + (first >= 0xF0)
+        code = first.astype(np.int32) & (0x3F >> more)
+        for i in (1, 2, 3):
+            longer = np.flatnonzero(more >= i)
+            code[longer] = (code[longer] << 6) | (own.take(lead[longer] + i, mode="clip") & 0x3F)
+        symbol = ~_alphabet()[code]
+        lead, more = lead[symbol], more[symbol]
+        part[lead] = 0x20
+        for i in (1, 2, 3):
+            part[np.minimum(lead[more >= i] + i, len(part) - 1)] = 0x20
+        start = stop
     return out
 
 
@@ -131,17 +137,22 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
 
 def best_sequence(scores: np.ndarray, penalty: float) -> np.ndarray:
     """The languages, one per word, with the highest total score less ``penalty`` per switch."""
-    best, back = [0.0] * scores.shape[1], []
-    for own in scores.tolist():
-        top = max(best)
-        switched, leader = top - penalty, best.index(top)
-        back.append([i if b >= switched else leader for i, b in enumerate(best)])
-        best = [s + (b if b >= switched else switched) for s, b in zip(own, best)]
-    at, path = best.index(max(best)), []
-    for step in reversed(back):
-        path.append(at)
-        at = step[at]
-    return np.array(path[::-1], int)
+    best, back = [0.0] * scores.shape[1], np.empty(scores.shape, np.int32 if scores.shape[1] > 127 else np.int8)
+    for start in range(0, len(scores), WORDS_AT_ONCE):
+        steps = []
+        for own in scores[start : start + WORDS_AT_ONCE].tolist():
+            top = max(best)
+            switched, leader = top - penalty, best.index(top)
+            steps.append([i if b >= switched else leader for i, b in enumerate(best)])
+            best = [s + (b if b >= switched else switched) for s, b in zip(own, best)]
+        back[start : start + WORDS_AT_ONCE] = steps
+    at, path = best.index(max(best)), np.empty(len(scores), int)
+    for start in reversed(range(0, len(scores), WORDS_AT_ONCE)):
+        steps = back[start : start + WORDS_AT_ONCE].tolist()
+        for place in reversed(range(len(steps))):
+            path[start + place] = at
+            at = steps[place][at]
+    return path
 
 
 def word_languages(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
@@ -150,59 +161,81 @@ def word_languages(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.
     totals = np.zeros((len(first) - 1, scores.shape[1]))
     if not len(filled):
         return np.empty(0, int)
-    totals[filled] = np.add.reduceat(scores, first[filled])
-    main = totals.argmax(axis=1)
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    out = main[text]
+    blocks = [slice(i, min(i + WORDS_AT_ONCE, len(scores))) for i in range(0, len(scores), WORDS_AT_ONCE)]
+    for block in blocks:
+        text = np.searchsorted(first, np.arange(block.start, block.stop), "right") - 1
+        runs = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
+        totals[text[runs]] += np.add.reduceat(scores[block].astype(float), runs)
+    out = np.repeat(totals.argmax(axis=1).astype(np.int32), np.diff(first))
 
     # The most that any stretch of words gains over the main language, by running sums.
     # Each text starts far below the one before, which keeps their sums apart.
-    gain = scores.max(axis=1) - scores[np.arange(len(scores)), out]
-    drop = (np.abs(gain).sum() + 1) if len(gain) else 1.0
+    gain = np.empty(len(scores))
+    for block in blocks:
+        gain[block] = scores[block].max(axis=1) - np.take_along_axis(scores[block], out[block, None], axis=1)[:, 0]
+    drop = gain.sum() + 1
     gain[first[filled]] -= drop
     after = np.cumsum(gain)
-    before = after - gain
+    before = np.subtract(after, gain, out=gain)
     before[first[filled]] -= drop
-    best = np.maximum.reduceat(after - np.minimum.accumulate(before), first[filled])
+    np.minimum.accumulate(before, out=before)
+    best = np.maximum.reduceat(np.subtract(after, before, out=after), first[filled])
+    del gain, before, after
     for own in filled[best > penalty * (1 - 1e-9)]:
         words = slice(first[own], first[own + 1])
         out[words] = best_sequence(scores[words], penalty)
     return out
 
 
+def _word_scores(data: np.ndarray, words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The score of every word in every language, and whether a known language uses its script.
+
+    Letters are scored slice by slice, so a very long text takes little more than its words' scores.
+    """
+    scores, known = np.zeros((len(words.start), len(model.languages)), np.float32), np.zeros(len(words.start), bool)
+    for start in range(0, len(data), BYTES_AT_ONCE):
+        stop, before = min(start + BYTES_AT_ONCE, len(data)), min(start, 1)
+        here = slice(np.searchsorted(words.end, start, "right"), np.searchsorted(words.start, stop))
+        buckets = _trigrams(data[start - before : stop + 1])[before : before + stop - start]
+        sums = np.zeros((stop - start + 1, len(model.languages)))
+        np.cumsum(model.weights[buckets], axis=0, out=sums[1:])
+        scores[here] += sums[np.minimum(words.end[here], stop) - start] - sums[np.maximum(words.start[here], start) - start]
+    scripts = _scripts(data, words.start)
+    for start in range(0, len(scores), WORDS_AT_ONCE):
+        own = scores[start : start + WORDS_AT_ONCE]
+        allowed = model.scripts[:, scripts[start : start + WORDS_AT_ONCE]].T
+        least = np.where(allowed, own, np.inf).min(axis=1) - 2 * model.penalty
+        known[start : start + WORDS_AT_ONCE] = allowed.any(axis=1)
+        own[:] = np.where(allowed.any(axis=1)[:, None], np.where(allowed, own, least[:, None]), 0)
+    return scores, known
+
+
 def identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
     """Language, score and spans of each text."""
     none = {"lang": UNKNOWN, "score": 0.0, "known": 0.0, "spans": []}
     if not model.languages:
         return pa.array([none] * len(texts), _ARROW)
     data, offsets = text_bytes(texts)
-    place = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    place = np.zeros(len(data) + 1, np.int32)
+    np.cumsum((data & 0xC0) != 0x80, out=place[1:])
     data = _without_symbols(data)
     words = find_words(data, offsets, LETTERS, keyed=False)
     first, out = words.first, []
+    begins, size, edge = place[words.start], place[words.end] - place[words.start], place[offsets]
+    del place
     if len(words.start):
-        buckets = _trigrams(data)
-        allowed = model.scripts[:, _scripts(data, words.start)].T
-        sums = np.zeros((len(data) + 1, len(model.languages)))
-        np.cumsum(model.weights[buckets], axis=0, out=sums[1:])
-        scores = sums[words.end] - sums[words.start]
-        known = allowed.any(axis=1)
-        scores = np.where(allowed, scores, (np.where(allowed, scores, np.inf).min(axis=1) - 2 * model.penalty)[:, None])
-        scores[~known] = 0
+        scores, known = _word_scores(data, words, model)
         found = word_languages(scores, first, model.penalty)
-        size = place[words.end] - place[words.start]
-        ascii_letters = np.concatenate([[0], np.cumsum(LETTERS[data] & (data < 0x80))])
     for own in range(len(texts)):
         low, high = offsets[own], offsets[own + 1]
         words_of = slice(first[own], first[own + 1])
-        if first[own] == first[own + 1] or (ascii_letters[low] == ascii_letters[high] and not any(c.isalpha() for c in texts[own].as_py())):
+        if first[own] == first[own + 1] or (not (LETTERS[data[low:high]] & (data[low:high] < 0x80)).any() and not any(c.isalpha() for c in texts[own].as_py())):
             out.append(none)
             continue
         langs = found[words_of]
         share = np.bincount(langs, weights=size[words_of] * known[words_of], minlength=len(model.languages)) / size[words_of].sum()
         switch = np.flatnonzero(np.diff(langs)) + 1
-        starts = np.concatenate([[low], words.start[words_of][switch]])
-        edges = place[np.append(starts, high)] - place[low]
+        edges = np.concatenate([edge[own : own + 1], begins[words_of][switch], edge[own + 1 : own + 2]]) - edge[own]
         spans = [{"lang": model.languages[i], "start": int(a), "end": int(b)} for i, a, b in zip(langs[np.append(0, switch)], edges, edges[1:])]
         out.append({"lang": model.languages[int(share.argmax())], "score": min(1.0, float(share.max())), "known": min(1.0, float(share.sum())), "spans": spans})
     return pa.array(out, _ARROW)

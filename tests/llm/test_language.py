@@ -1,8 +1,10 @@
 import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,27 @@ def test_mixed_and_odd_texts(spark, model):
     assert rows.select(language.identify_language(F.col("text"), nothing).alias("l")).where("l.lang != 'und'").count() == 0
 
 
+def test_very_long_texts_need_bounded_memory(model):
+    """20 MB of text stay below 500 MB with ten languages, also where the whole text is one word."""
+    ten = language.LanguageModel([*model.languages, *"abcdefg"], np.hstack([model.weights, *[model.weights[:, :1] - 1] * 7]), np.vstack([model.scripts, *[model.scripts[:1]] * 7]), model.penalty)
+    size = 20_000_000
+    for text, lang in ((f"{EN} " * (size // len(EN)), "en"), (RU.replace(" ", "") * (size // len(RU.encode())), "ru")):
+        texts = pa.array([text])
+        tracemalloc.start()
+        found = language.identify(texts, ten)[0].as_py()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found["lang"] == lang and found["spans"][-1]["end"] == len(text) and peak < 500_000_000
+
+
+def test_slices_do_not_change_results(model, monkeypatch):
+    texts = pa.array([f"{EN} — {DE}. {RU}!", "漢字 " + RU, None, "é" * 50, f"{EN}👍{DE}"])
+    whole = language.identify(texts, model)
+    monkeypatch.setattr(language, "BYTES_AT_ONCE", 7)
+    monkeypatch.setattr(language, "WORDS_AT_ONCE", 3)
+    assert language.identify(texts, model) == whole
+
+
 def test_copies_of_a_text_count_once(spark):
     few = spark.range(2000).selectExpr(f"'{RU}' AS text", "'ru' AS lang").unionByName(spark.range(2000).selectExpr(f"'{DE}' AS text", "'de' AS lang"))
     model = language.fit_languages(few.unionByName(spark.createDataFrame([(EN, "en")], "text string, lang string")), sample=1)
