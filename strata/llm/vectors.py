@@ -7,6 +7,11 @@ distance this is the usual lower bound. Few wide segments give a cheap, loose bo
 and narrower ones a tighter bound. Candidates pass from coarse to fine, and only those
 that may still reach the k best so far are scored exactly.
 
+The bounds are tight where the means say much about a vector. Turning all vectors the same
+way keeps their inner products, so they are turned for the bounds: the directions in which
+the rows differ most become the means of the coarse segments, the next ones those of the
+finer segments. Vectors without such directions can't be told apart by any few numbers.
+
 Queries and candidates meet in blocks of bounded size; every pair of blocks is one task's
 work, whose k best per query are then merged.
 """
@@ -31,6 +36,26 @@ def scaled(vector: Column, factor: int) -> Column:
     return F.when(vector.isNotNull() & ~bad, F.transform(vector, lambda x: F.floor(x.cast("double") * factor)))
 
 
+def segment_turn(moments: np.ndarray) -> np.ndarray:
+    """An orthogonal matrix that takes the directions with the largest ``moments`` to segment means, coarse segments first."""
+    length = len(moments)
+    if not length:
+        return moments
+    parts = [p for count in SEGMENTS for p in np.array_split(np.arange(length), min(count, length))]
+    steps = np.zeros((length, len(parts) + length))
+    for i, part in enumerate(parts):
+        steps[part, i] = 1
+    steps[:, len(parts) :] = np.eye(length)
+    basis = np.zeros((length, 0))
+    for step in steps.T:
+        left = step - basis @ (basis.T @ step)
+        left -= basis @ (basis.T @ left)
+        size = np.linalg.norm(left)
+        if size > 1e-6 * np.linalg.norm(step) and basis.shape[1] < length:
+            basis = np.column_stack([basis, left / size])
+    return np.linalg.eigh(moments)[1][:, ::-1] @ basis.T
+
+
 class Segments:
     """Segment means and deviations of vectors, weighted so that a bound is one matrix product."""
 
@@ -58,10 +83,12 @@ def exact(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.clip(a.astype(object) @ b.astype(object).T, long.min, long.max).astype(np.int64)
 
 
-def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, ids and scores of each query's ``k`` highest scores among ``rows``, ties to smaller ids."""
-    levels = [(Segments(queries.astype(float), n), Segments(rows.astype(float), n)) for n in SEGMENTS]
-    found = []
+def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Query ids, ids and scores of each query's ``k`` highest scores among ``rows``, ties to smaller ids; and how many pairs no bound ruled out."""
+    wide = rows.astype(float)
+    turn = segment_turn(wide.T @ wide)
+    levels = [(Segments(queries @ turn, n), Segments(wide @ turn, n)) for n in SEGMENTS]
+    found, compared = [], 0
     for start in range(0, len(queries), AT_ONCE):
         own = slice(start, min(start + AT_ONCE, len(queries)))
         columns = np.arange(len(rows))
@@ -78,6 +105,7 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, r
             alive = (bound >= least) & other
             kept = alive.any(axis=0)
             columns, other = columns[kept], alive[:, kept]
+        compared += int(other.sum())
         scores = exact(queries[own], rows[columns])
         row, column = np.nonzero(other & (scores >= least))
         score, to = scores[row, column], ids[columns[column]]
@@ -86,7 +114,7 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, r
         rank = np.arange(len(row)) - np.searchsorted(row, row)
         top = rank < k
         found.append((query_ids[own][row[top]], to[top], score[top]))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 3
+    return *(np.concatenate(x) for x in zip(*found)), compared
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +140,7 @@ def top_inner_products(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame
     given = given.withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(ask_blocks - 1)))).selectExpr("id", "vector", "length", "CAST(with AS long) AS q", "block AS r")
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = best_of_block(*_matrix(left), *_matrix(right), k) if len(left) and len(right) else (np.empty(0, np.int64),) * 3
+        found = best_of_block(*_matrix(left), *_matrix(right), k)[:3] if len(left) and len(right) else (np.empty(0, np.int64),) * 3
         return pa.table(dict(zip(("query_id", "id", "score"), found)))
 
     keys = ("length", "q", "r")

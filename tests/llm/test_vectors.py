@@ -29,6 +29,25 @@ def test_equals_brute_force_with_ties(spark, monkeypatch, spread):
     assert found(df.where("id % 10 = 0"), df, 7) == brute(asked, rows, 7)
 
 
+def test_bounds_rule_out_most_pairs_of_vectors_with_few_main_directions():
+    draw = np.random.default_rng(3)
+    main = draw.normal(size=(12, 64)) * 30
+    rows = np.floor(draw.normal(size=(3000, 12)) @ main + draw.normal(size=(3000, 64))).astype(np.int64)
+    ids = np.arange(3000)
+    asked = ids % 20 == 0
+    query, to, score, compared = vectors.best_of_block(ids[asked], rows[asked], ids, rows, 20)
+    assert compared < 0.1 * asked.sum() * len(rows)
+    every = rows[asked] @ rows.T
+    every[np.arange(asked.sum()), ids[asked]] = np.iinfo(np.int64).min
+    assert (score.reshape(-1, 20) == np.sort(every, axis=1)[:, :-21:-1]).all()
+
+
+@pytest.mark.parametrize("length", [0, 1, 5, 24, 64])
+def test_turns_keep_inner_products(length):
+    turn = vectors.segment_turn(np.diag(np.arange(length) + 1.0))
+    assert np.allclose(turn @ turn.T, np.eye(length))
+
+
 def test_odd_rows_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     raw = [(0, [0.5, 1.0]), (1, [1.0, -0.01]), (2, None), (3, [nan, 1.0]), (4, [inf, 1.0]), (5, [None, 1.0]), (6, [1.0]), (7, []), (None, [1.0, 1.0]), (8, [0.5, 1.0])]
