@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import postings
+from strata.llm.scratch import scratch_table
 from strata.llm.words import mix, powers, running_hash, slices, span_keys, text_bytes
 from strata.sources.store import scratch_root
 
@@ -353,23 +354,24 @@ def cut_repeats(rows: DataFrame, id_col: str, text_col: str, batches: int = BATC
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     index = SuffixIndex(spark, max(least, size * 2 // (SPREAD * batches * SUFFIXES_PER_BUCKET)))
     part = F.pmod(F.xxhash64("id"), F.lit(batches))
-    found = [index.add(texts.where(part == i)) for i in range(batches)]
-    index.drop()
+    try:
+        found = [index.add(texts.where(part == i)) for i in range(batches)]
+    finally:
+        index.drop()
     repeats = found[0]
     for more in found[1:]:
         repeats = repeats.union(more)
     groups = size // 200_000_000 + least
     wanted = per_document(repeats, "keys", groups)
     # Bucketed by document: the texts are shuffled once, and not again to be cut.
-    name = f"repeating_{uuid.uuid4().hex}"
-    texts.join(wanted, F.col("id") == F.col("doc")).select("doc", "text", "found").write.option("compression", "zstd").bucketBy(least, "doc").saveAsTable(name)
-    affected = spark.table(name)
-    around = affected.mapInArrow(_surroundings(size // 10_000_000 + least), SURROUNDINGS)
-    later = around.groupBy("bucket").applyInArrow(_later, "docs array<long>, covers array<long>")
-    covers = per_document(later, "covers", groups).select(F.col("doc").alias("of"), F.col("found").alias("covers"))
-    path = f"{scratch_root(spark, 'repeats')}/cut"
-    affected.join(covers, F.col("doc") == F.col("of")).select("doc", cut(F.col("text"), F.col("covers")).alias("c")).select("doc", "c.*").write.option("compression", "zstd").parquet(path)
-    spark.sql(f"DROP TABLE {name}")
+    with scratch_table(spark, "repeating") as name:
+        texts.join(wanted, F.col("id") == F.col("doc")).select("doc", "text", "found").write.option("compression", "zstd").bucketBy(least, "doc").saveAsTable(name)
+        affected = spark.table(name)
+        around = affected.mapInArrow(_surroundings(size // 10_000_000 + least), SURROUNDINGS)
+        later = around.groupBy("bucket").applyInArrow(_later, "docs array<long>, covers array<long>")
+        covers = per_document(later, "covers", groups).select(F.col("doc").alias("of"), F.col("found").alias("covers"))
+        path = f"{scratch_root(spark, 'repeats')}/cut"
+        affected.join(covers, F.col("doc") == F.col("of")).select("doc", cut(F.col("text"), F.col("covers")).alias("c")).select("doc", "c.*").write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 

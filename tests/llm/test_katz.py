@@ -119,6 +119,16 @@ def test_repeated_rows_are_scored_each_time(spark):
     assert sorted(r.id for r in scored) == [1, 1, 2, 2] and len({r.score for r in scored}) == 2
 
 
+def test_a_failed_run_leaves_no_table(spark, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("made up for this test")
+
+    monkeypatch.setattr(katz, "WordModel", fail)
+    with pytest.raises(RuntimeError, match="made up"):
+        katz.score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), "doc_id", "text", F.lit(True))
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("chunks_")]
+
+
 def test_no_rows(spark):
     scored, model = katz.score_texts(spark.createDataFrame([], "doc_id long, text string"), "doc_id", "text", F.lit(True))
     assert scored.collect() == [] and model.n_tokens == 0
