@@ -5,9 +5,10 @@ shingles stand nowhere else can therefore have no partner, and what is left of t
 after taking off such shingles is all that an intersection can hold. So:
 
 1. Shingles meet by key, and each document keeps those that another document has too.
-2. Documents with enough left are compared only if they share one of their first few
-   shingles in hash order, since similar sets can't miss each other there. This cuts the
-   corpus into groups that don't depend on each other.
+2. Documents with enough left are compared only if they share one of their few rarest
+   shingles, since similar sets can't miss each other there. This cuts the corpus into groups
+   that don't depend on each other. Any order of the shingles would do; by rarity, passages
+   that many documents quote don't tie these together.
 3. The sets of a group are sorted by size and cut into tiles. Tiles with sizes too far
    apart don't meet. In a pair of tiles, hashed bitmaps bound the overlap of two sets from
    above: a bit that only one of them has is an element that the other lacks. Sets that
@@ -34,6 +35,7 @@ WORDS = 5
 PERCENT = 75
 KEYS_PER_BUCKET = 2_000_000
 TILE = 1_000
+CELLS = 1 << 24
 _FACTORS = mix(np.arange(11, 11 + 64, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -68,38 +70,43 @@ def set_summary(text: Column, words: int) -> Column:
 def _entries(words: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows of postings by shingle. A shingle that several texts of a batch have is settled
     there: one entry without a document tells the others, and the texts' own entries, marked
-    as shared, go anywhere. However common a shingle, its bucket gets one entry per batch."""
+    as shared, go anywhere. However common a shingle, its bucket gets one entry per batch.
+    The sizes of the texts' sets are entries too."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in slices(batch["text"]):
-                ids = batch["id"].to_numpy()[start : start + len(texts)]
-                sets = shingle_sets(texts, words)
-                sizes = np.array([len(s) for s in sets], np.int32)
-                key, doc = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+                ids, sets = batch["id"].to_numpy()[start : start + len(texts)], shingle_sets(texts, words)
+                order = np.argsort(ids, kind="stable")
+                ids, sets = ids[order], [sets[i] for i in order]
+                sizes = np.array([len(s) for s in sets])
+                key, owner = np.concatenate(sets), np.repeat(ids, sizes)
                 if not len(key):
                     continue
                 distinct, at, times = np.unique(key, return_inverse=True, return_counts=True)
                 shared = times[at] > 1
                 told = distinct[times > 1]
-                for mark, b, d, k in (
-                    ("alone", key[~shared] % buckets, doc[~shared], key[~shared]),
-                    ("shared", mix(doc[shared].astype(np.uint64) + distinct[0]) % buckets, doc[shared], key[shared]),
-                    ("told", told % buckets, np.zeros(len(told), int), told),
+                anywhere = lambda owners: mix(owners.astype(np.uint64) + distinct[0]) % buckets
+                for mark, b, o, k in (
+                    ("alone", key[~shared] % buckets, owner[~shared], key[~shared]),
+                    ("shared", anywhere(owner[shared]), owner[shared], key[shared]),
+                    ("told", told % buckets, np.zeros(len(told), np.int64), told),
+                    ("size", anywhere(ids), ids, sizes.astype(np.uint64)),
                 ):
-                    columns = postings.pack(b.astype(np.int64), d, k, ids, sizes)
-                    yield pa.RecordBatch.from_arrays([pa.array([mark] * len(columns[0]), pa.string()), *columns], ["mark", "bucket", "docs", "sizes", "counts", "keys"])
+                    columns = postings.pack_links(b.astype(np.int64), o, k)
+                    yield pa.RecordBatch.from_arrays([pa.array([mark] * len(columns[0]), pa.string()), *columns], ["mark", "bucket", "steps", "jumps", "keys"])
 
     return entries
 
 
 def _shared(groups: int) -> Callable[[pa.Table], pa.Table]:
-    """Of a bucket's entries, those whose shingle another document has, by group of documents."""
+    """Of a bucket's entries, those whose shingle another document has, and all sizes, by group of documents."""
 
     def keep(table: pa.Table) -> pa.Table:
         marks = table["mark"].to_numpy()
-        doc, key, ids, sizes = postings.unpack(table.filter(pa.array(marks == "alone")))
-        told = np.unique(postings.flat(table.filter(pa.array(marks == "told")), "keys").view(np.uint64))
+        of = lambda mark: postings.unpack_links(table.filter(pa.array(marks == mark)))
+        owner, key = of("alone")
+        told = np.unique(of("told")[1])
         order = np.argsort(key)
         same = np.zeros(len(key) + 1, bool)
         same[1:-1] = key[order][1:] == key[order][:-1]
@@ -107,9 +114,14 @@ def _shared(groups: int) -> Callable[[pa.Table], pa.Table]:
         kept[order] = same[1:] | same[:-1]
         if len(told):
             kept |= told[np.minimum(np.searchsorted(told, key), len(told) - 1)] == key
-        parts = [(doc[kept], key[kept], ids, sizes), postings.unpack(table.filter(pa.array(marks == "shared")))]
-        rows = [postings.pack((mix(i[d]) % np.uint64(groups)).astype(np.int64), d, k, i, s) for d, k, i, s in parts]
-        return pa.table([pa.concat_arrays(c) for c in zip(*rows)], ["bucket", "docs", "sizes", "counts", "keys"])
+        parts = []
+        for mark, o, k in (("key", owner[kept], key[kept]), ("key", *of("shared")), ("size", *of("size"))):
+            order = np.argsort(o, kind="stable")
+            # Neighbouring ids stay together, which keeps the steps between them small.
+            group = mix(o[order].view(np.uint64) >> np.uint64(6)) % np.uint64(groups)
+            columns = postings.pack_links(group.astype(np.int64), o[order], k[order])
+            parts.append(pa.table([pa.array([mark] * len(columns[0]), pa.string()), *columns], ["mark", "bucket", "steps", "jumps", "keys"]))
+        return pa.concat_tables(parts)
 
     return keep
 
@@ -123,22 +135,67 @@ def _gather(percent: int) -> Callable[[pa.Table], pa.Table]:
     """The shared shingles of each document that has enough of them."""
 
     def gather(table: pa.Table) -> pa.Table:
-        doc, key, ids, sizes = postings.unpack(table)
-        order = np.lexsort((key, ids[doc]))
-        doc, key = doc[order], key[order]
-        owner = ids[doc]
+        marks = table["mark"].to_numpy()
+        owner, key = postings.unpack_links(table.filter(pa.array(marks == "key")))
+        known, sizes = postings.unpack_links(table.filter(pa.array(marks == "size")))
+        order = np.lexsort((key, owner))
+        owner, key = owner[order], key[order]
         fresh = np.ones(len(key), bool)
         fresh[1:] = (owner[1:] != owner[:-1]) | (key[1:] != key[:-1])
-        doc, key, owner = doc[fresh], key[fresh], owner[fresh]
+        owner, key = owner[fresh], key[fresh]
         starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.empty(0, int)
-        ends, size = np.append(starts[1:], len(owner)), sizes[doc[starts]]
+        by_id = np.argsort(known)
+        size = sizes[by_id[np.searchsorted(known, owner[starts], sorter=by_id)]].astype(np.int64)
+        ends = np.append(starts[1:], len(owner))
         enough = ends - starts >= _least_overlap(size, percent)
         sets = [key[a:b].view(np.int64) for a, b in zip(starts[enough], ends[enough])]
-        return pa.table({"id": owner[starts[enough]], "size": size[enough].astype(np.int64), "keys": pa.array(sets, pa.list_(pa.int64()))})
+        return pa.table({"id": owner[starts[enough]], "size": size[enough], "keys": pa.array(sets, pa.list_(pa.int64()))})
 
     return gather
 
 
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cell of every shingle, two bytes each, by the stretch of 65,536 cells that it lies in."""
+    for batch in batches:
+        cells = np.sort(batch["keys"].flatten().to_numpy().view(np.uint64) % np.uint64(CELLS))
+        stretches, starts = np.unique(cells >> np.uint64(16), return_index=True)
+        found = [part.astype(np.uint16).tobytes() for part in np.split(cells, starts[1:])] if len(cells) else []
+        yield pa.RecordBatch.from_arrays([pa.array(stretches.astype(np.int64)), pa.array(found, pa.binary())], ["stretch", "cells"])
+
+
+def _levels(table: pa.Table) -> pa.Table:
+    """How many shingles each cell of a stretch has, on a scale of one byte that rises with the logarithm."""
+    counts = sum(np.bincount(np.frombuffer(c.as_py(), np.uint16), minlength=1 << 16) for c in table["cells"])
+    levels = np.minimum(8 * np.log2(1 + counts), 255).astype(np.uint8)
+    return pa.table({"stretch": table["stretch"][:1], "levels": pa.array([levels.tobytes()], pa.binary())})
+
+
+def _rarity(sets: DataFrame) -> np.ndarray:
+    """For each of ``CELLS`` cells, how common the shingles in it are: 16 MB, however large the corpus."""
+    stretches = sets.select("keys").mapInArrow(_cells, "stretch long, cells binary").groupBy("stretch").applyInArrow(_levels, "stretch long, levels binary")
+    levels = np.zeros((CELLS >> 16, 1 << 16), np.uint8)
+    for row in stretches.toLocalIterator():
+        levels[row.stretch] = np.frombuffer(row.levels, np.uint8)
+    return levels.ravel()
+
+
+def _openings(levels: np.ndarray, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The rarest shingles of each set, so many that all of the least overlap can't lie behind them."""
+
+    def openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys = batch["id"].to_numpy(), batch["keys"].flatten().to_numpy()
+            ends = np.cumsum(batch["keys"].value_lengths().to_numpy())
+            common = levels[keys.view(np.uint64) % np.uint64(CELLS)]
+            first = np.diff(ends, prepend=0) - _least_overlap(batch["size"].to_numpy(), percent) + 1
+            # Keys rise within a set, so equally common ones have the same order everywhere.
+            found = [keys[a:b][np.argsort(common[a:b], kind="stable")[:n]] for a, b, n in zip(np.append(0, ends), ends, first)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, first)), pa.array(np.concatenate(found))], ["id", "key"])
+
+    return openings
+
+
 def _bitmaps(sets: list[np.ndarray], width: int) -> np.ndarray:
     """A bit for every element, at a place its key gives; ``width`` is a multiple of 64."""
     out = np.zeros((len(sets), width), bool)
@@ -239,14 +296,12 @@ def near_duplicates(rows: DataFrame, id_col: str, text_col: str, words: int = WO
 
     total = summary.agg(F.sum("size")).first()[0] or 0
     buckets = max(total // KEYS_PER_BUCKET, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    entries = texts.mapInArrow(_entries(words, buckets), f"mark string, {postings.COLUMNS}")
-    shared = entries.groupBy("bucket").applyInArrow(_shared(buckets), postings.COLUMNS)
+    entries = texts.mapInArrow(_entries(words, buckets), f"mark string, {postings.LINKS}")
+    shared = entries.groupBy("bucket").applyInArrow(_shared(buckets), f"mark string, {postings.LINKS}")
     sets = shared.groupBy("bucket").applyInArrow(_gather(percent), "id long, size long, keys array<long>")
     sets = sets.join(first.where("id = first").select("id"), "id", "left_semi").checkpoint()
 
-    # The rarest way to miss each other: all of the least overlap lies behind the prefix.
-    prefix = F.size("keys") - F.expr(f"int((size * {percent} + 99) div 100)") + 1
-    opening = sets.select("id", F.explode(F.slice("keys", F.lit(1), prefix)).alias("key"))
+    opening = sets.mapInArrow(_openings(_rarity(sets), percent), "id long, key long")
     leader = opening.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     groups = connected_components(opening.join(leader, "key").select(F.col("id").alias("a"), "b"))
     grouped = sets.select("id", "size").join(groups, F.col("id") == F.col("node")).drop("node").checkpoint()

@@ -51,6 +51,36 @@ def widen(parts: list[bytes], large: np.ndarray, kind: type) -> np.ndarray:
     return out
 
 
+LINKS = "bucket long, steps binary, jumps array<long>, keys array<long>"
+
+
+def pack_links(bucket: np.ndarray, owner: np.ndarray, key: np.ndarray) -> list[pa.Array]:
+    """Rows of ``LINKS`` for entries ``key`` of the documents with the ids ``owner``.
+
+    An entry takes one byte beside its key if its document's id is close to the one before. So it
+    doesn't matter how few entries of a document a bucket gets, and with it how many buckets there are.
+    """
+    order = np.argsort(bucket, kind="stable")
+    bucket, owner, key = bucket[order], owner[order], key[order]
+    rows = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else np.empty(0, int)
+    step = np.diff(owner, prepend=0)
+    step[rows] = owner[rows]
+    far = (step < 0) | (step >= 255)
+    ends = np.append(rows, len(key)).astype(np.int32)
+    steps = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.where(far, 255, step).astype(np.uint8))])
+    jumps = _lists(step[far], np.append(0, np.cumsum(far))[rows], pa.int64())
+    return [pa.array(bucket[rows], pa.int64()), steps, jumps, _lists(key.view(np.int64), rows, pa.int64())]
+
+
+def unpack_links(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """``owner`` and ``key`` as :func:`pack_links` takes them."""
+    steps = table["steps"].to_pylist()
+    sums = np.cumsum(widen(steps, flat(table, "jumps"), np.uint8))
+    sizes = np.array([len(s) for s in steps], int)
+    before = np.append(0, sums)[np.cumsum(sizes) - sizes]
+    return sums - np.repeat(before, sizes), flat(table, "keys").view(np.uint64)
+
+
 def flat(table: pa.Table, name: str) -> np.ndarray:
     """All values of a list column in a row."""
     return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table[name].chunks] or [np.empty(0, np.int64)])

@@ -54,6 +54,21 @@ def test_equals_brute_force(spark, monkeypatch, seed, tile):
     assert len(found) == len(rows) and {tuple(r) for r in found} == brute(rows)
 
 
+def test_a_common_passage_does_not_tie_families_together(spark, monkeypatch):
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [f"{passage} {' '.join(f'w{family}x{i}' for i in range(60))} {copy}" for family in range(60) for copy in range(3)]
+    tile_pairs, groups = jaccard._tile_pairs, []
+
+    def kept(sizes, percent):
+        groups.extend(r["count"] for r in sizes.groupBy("component").count().collect())
+        return tile_pairs(sizes, percent)
+
+    monkeypatch.setattr(jaccard, "_tile_pairs", kept)
+    found = jaccard.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text").collect()
+    assert {(r.id, r.component_id) for r in found} == {(i, i - i % 3) for i in range(180)}
+    assert groups == [3] * 60
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.near_duplicates(df, "doc_id", "text").collect() == []
