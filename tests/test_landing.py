@@ -339,3 +339,9 @@ def test_a_load_writes_only_what_it_touches(spark, warehouse_dir):
     assert sum(before[silver_key].parts[p] != path for p, path in after[silver_key].parts.items()) == 1
     assert set(before[fact_key].paths) < set(after[fact_key].paths) and after[fact_key].row_count == before[fact_key].row_count + 1
     assert [(r.change, r.order_number, r.sales_amount) for r in changes.collect()] == [("added", "SO1", 10)]
+
+
+def test_only_the_final_carriage_return_is_dropped(spark):
+    lines = ["a,b\r", "a\r\r", "\r", "", "a\rb", "ä,€\r", "a\r\n", None]
+    got = spark.createDataFrame([(x,) for x in lines], "line string").select(landing_io.line_text("line")).collect()
+    assert [r[0] for r in got] == ["a,b", "a\r", "", "", "a\rb", "ä,€", "a\r\n", None]
