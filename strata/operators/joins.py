@@ -1,8 +1,9 @@
 """Lookup joins with a measured broadcast decision, and orphan detection.
 
 A dimension or lookup grows with the business, so it is broadcast only after
-its size has been measured against a limit. Otherwise the join stays a shuffle
-join, and adaptive execution splits skewed partitions of the large side.
+its size has been measured against a limit. Otherwise both sides are shuffled and each
+task hashes its share of the lookup. The large side is never sorted, so a task's memory
+follows the lookup, and adaptive execution splits skewed partitions of the large side.
 """
 
 from __future__ import annotations
@@ -107,16 +108,19 @@ def measured_bytes(df: DataFrame) -> int:
 
 
 def broadcast_if_small(df: DataFrame, limit: int | None = None, bound_by: DataFrame | None = None) -> DataFrame:
-    """``df`` marked for broadcast when its measured size is within ``limit`` bytes.
+    """``df`` marked for broadcast when its measured size is within ``limit`` bytes, else as the side to hash in a shuffle join.
 
     ``bound_by`` is a table that ``df`` is a projection or filter of; measuring it
-    gives an upper bound that many lookups into the same table can share.
+    gives an upper bound that many lookups into the same table can share. Only if that
+    is above the limit, ``df`` itself is measured.
     """
     cap = broadcast_limit(df, limit)
     if cap <= 0:
-        return df
+        return df.hint("shuffle_hash")
     size = measured_bytes(bound_by if bound_by is not None else df)
-    return F.broadcast(df) if size <= cap else df
+    if size > cap and bound_by is not None:
+        size = measured_bytes(df)
+    return F.broadcast(df) if size <= cap else df.hint("shuffle_hash")
 
 
 def lookup_join(

@@ -164,3 +164,19 @@ def test_top_k_per_group_and_overall(spark):
     expected = sorted(rows, key=lambda r: (r[2] is None, -(r[2] or 0), r[1]))[:4]
     assert overall == [(*r, i + 1) for i, r in enumerate(expected)]
     assert "WindowGroupLimit" in _plan(top_k_per_group(df, ["g"], order, 3))
+
+
+def test_a_large_lookup_is_hashed_and_nothing_is_sorted(spark):
+    sales = spark.range(100).selectExpr("id % 7 AS product", "id")
+    products = spark.range(5).selectExpr("id AS number", "id * 2 AS key")
+    joined = lookup_join(sales, products, {"product": "number"}, limit=1)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+    assert {(r.product, r.key) for r in joined.collect()} == {(n, n * 2 if n < 5 else None) for n in range(7)}
+
+
+def test_a_few_columns_of_a_wide_table_are_broadcast_if_they_fit(spark):
+    sales = spark.range(100).selectExpr("id % 7 AS product")
+    products = spark.range(5).selectExpr("id AS number", "id * 2 AS key", "repeat('x', 1000) AS text")
+    joined = lookup_join(sales, products.select("number", "key"), {"product": "number"}, limit=100, bound_by=products)
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
