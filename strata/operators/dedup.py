@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.joins import broadcast_if_small
 from strata.operators.ordering import rank_fields
 
 
@@ -33,5 +34,11 @@ def repeated_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
 
     Grouping treats NULL as equal to NULL and compares strings exactly. Counts
     combine map-side, so a row copied a huge number of times does not skew a task.
+    Most rows occur once; they are told by the hash of the row, and only rows whose
+    hash occurs again are grouped whole.
     """
-    return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias(count_name)).filter(F.col(count_name) > 1)
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    code = F.xxhash64(*columns)
+    again = df.groupBy(code.alias("__code")).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__code").checkpoint()
+    rows = df.join(broadcast_if_small(again), code == F.col("__code"), "left_semi")
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_name)).filter(F.col(count_name) > 1)

@@ -180,3 +180,10 @@ def test_a_few_columns_of_a_wide_table_are_broadcast_if_they_fit(spark):
     products = spark.range(5).selectExpr("id AS number", "id * 2 AS key", "repeat('x', 1000) AS text")
     joined = lookup_join(sales, products.select("number", "key"), {"product": "number"}, limit=100, bound_by=products)
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_rows_tells_rows_with_equal_hashes_apart(spark):
+    # A row's hash skips NULLs, so the first two rows have the same one.
+    rows = [("a", None), (None, "a"), ("b", "c"), ("b", "c"), (None, None), (None, None), (None, None)]
+    found = repeated_rows(spark.createDataFrame(rows, "x string, y string"))
+    assert {tuple(r) for r in found.collect()} == {("b", "c", 2), (None, None, 3)}
