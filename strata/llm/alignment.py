@@ -20,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ BATCH_STRETCHES = 250_000
 _AT_ONCE = 5_000
 _SLICE = 1_000_000
 _CUT = re.compile(r"(?<=\S) ")
+_OTHER_SPACE = r"^$|(^|[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]) "
 _MARK = "▁"
 _STORED = "batch string, id {}, n_a long, n_b long, n_groups long, n_links long, groups string, at array<int>, times array<int>, a array<int>, b array<int>, docs array<int>, first array<int>, link array<int>, repeats array<long>"
 
@@ -145,6 +147,21 @@ def align(a: np.ndarray, b: np.ndarray, a_end: np.ndarray, b_end: np.ndarray, st
     return groups, n_groups, own[i], ids[i] << 32 | ids[j], times[i] * times[j]
 
 
+def cut_stretches(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """How many stretches each text has, and those of all texts in a row. NULL and empty texts have none."""
+    texts = texts.fill_null("")
+    lists = pc.split_pattern(texts, " ")
+    # Only a space behind a word is a border. In most texts, that's every space.
+    other = np.flatnonzero(pc.match_substring_regex(texts, _OTHER_SPACE).to_numpy(zero_copy_only=False))
+    if len(other):
+        cut = [_CUT.split(f" {t}") if t else [] for t in texts.take(pa.array(other)).to_pylist()]
+        cut = [[own[0][1:], *own[1:]] if own else [] for own in cut]
+        at = np.arange(len(texts))
+        at[other] = len(texts) + np.arange(len(other))
+        lists = pa.concat_arrays([lists, pa.array(cut, lists.type)]).take(pa.array(at))
+    return lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().dictionary_encode()
+
+
 class Batch:
     """Texts aligned so far, and the stretches and links that they are made of."""
 
@@ -188,32 +205,29 @@ class Batch:
         self.groups += groups
         self.figures.append(figures)
 
-    def add(self, texts: list[str | None]) -> list[pa.Array]:
+    def add(self, texts: pa.Array) -> list[pa.Array]:
         """Per text: tokens a and b, groups, links, groups as text, and its stretches with their number."""
-        cut = [_CUT.split(f" {t}") if t else [] for t in texts]
-        for own in cut:
-            if own:
-                own[0] = own[0][1:]
-        self.learn(list(set().union(*cut) - self.index.keys()))
+        size, stretches = cut_stretches(texts)
+        met = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()  # many times faster than to_pylist
+        self.learn([s for s in met if s not in self.index])
         if len(self.figures) > 1:
             self.figures = [np.concatenate(self.figures)]
-        at = list(map(self.index.__getitem__, chain.from_iterable(cut)))
-        size = np.array([len(x) for x in cut])
-        stop = np.cumsum(size).tolist()
-        flat = np.array(at, np.int64)
+        known = np.fromiter(map(self.index.__getitem__, met), np.int64, len(met))
         figures = self.figures[0] if self.figures else np.zeros((0, 5), np.int64)
+        flat = known[stretches.indices.to_numpy()]
         own = np.repeat(np.arange(len(texts)), size)
-        usable = np.bincount(own, figures[flat, 0] == 0, len(texts)) == 0 if len(flat) else np.ones(len(texts), bool)
-        groups = [";".join(map(self.groups.__getitem__, at[i:j])) if ok else "" for i, j, ok in zip([0, *stop], stop, usable.tolist())]
+        usable = np.bincount(own[figures[flat, 0] == 0], minlength=len(texts)) == 0
+        written = pa.array([self.groups[i] for i in known.tolist()], pa.string()).take(stretches.indices)
+        written = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), written)
+        groups = pc.if_else(pa.array(usable), pc.binary_join(written, ";"), "")
         keep = usable[own]
-        own, flat = own[keep], flat[keep]
-        totals = [np.bincount(own, figures[flat, k], len(texts)).astype(np.int64) for k in (1, 2, 3, 4)]
-        key, times = np.unique(own << 32 | flat, return_counts=True)
+        key, times = np.unique(own[keep] << 32 | flat[keep], return_counts=True)
         own, flat = key >> 32, key & 0xFFFFFFFF
+        totals = [np.bincount(own, times * figures[flat, k], len(texts)).astype(np.int64) for k in (1, 2, 3, 4)]
         self.seen.append(key)
         offsets = np.searchsorted(own, np.arange(len(texts) + 1)).astype(np.int32)
         lists = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(x, pa.int32())) for x in (flat, times)]
-        return [*[pa.array(x) for x in totals], pa.array(groups, pa.string()), *lists]
+        return [*[pa.array(x) for x in totals], groups, *lists]
 
     def table(self) -> dict[str, np.ndarray]:
         """The batch's links with the number of texts that hold each, and every stretch's links."""
@@ -224,8 +238,8 @@ class Batch:
         for key in self.seen:
             stretch = key & 0xFFFFFFFF
             owner, place = _spread(first[stretch + 1] - first[stretch])
-            held = np.unique((key[owner] >> 32) * len(pairs) + link[first[stretch[owner]] + place])
-            docs += np.bincount(held % max(1, len(pairs)), minlength=len(pairs))
+            held = np.sort((key[owner] >> 32) * len(pairs) + link[first[stretch[owner]] + place])
+            docs += np.bincount(held[_runs(held)] % max(1, len(pairs)), minlength=len(pairs)) if len(held) else 0
         return {"a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "docs": docs, "first": first, "link": link, "repeats": times}
 
 
@@ -247,7 +261,7 @@ def _store(docs: DataFrame, kind: str, byte_file: str, piece_file: str, batch_by
         for found in batches:
             id_type = found["id"].type
             for start, texts in slices(found["text"], _SLICE):
-                yield rows(own, found["id"][start : start + len(texts)], dict(zip(names, batch.add(texts.to_pylist()))))
+                yield rows(own, found["id"][start : start + len(texts)], dict(zip(names, batch.add(texts))))
                 batch.bytes += texts.nbytes
                 if batch.bytes >= batch_bytes or len(batch.groups) >= BATCH_STRETCHES:
                     yield table(own, batch, id_type)

@@ -1,12 +1,14 @@
 import os
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from strata.llm.alignment import align_tokens, coalesce
+from strata.llm.alignment import align_tokens, coalesce, cut_stretches
 
 BYTE_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECE_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -78,3 +80,11 @@ def test_a_long_text_without_white_space_and_an_empty_table(spark):
     row = align_tokens(docs, "doc", "body", BYTE_FILE, PIECE_FILE)[0].first()
     assert row.id is None and row.n_links >= max(row.n_a, row.n_b) > row.n_groups > 0 and row.n_best <= row.n_links
     assert align_tokens(docs.limit(0), "doc", "body", BYTE_FILE, PIECE_FILE)[0].count() == 0
+
+
+def test_stretches_end_at_spaces_behind_words():
+    texts = [*ODD, "plain words only", "a  b　 c d", "x\x85 y  z"]
+    size, stretches = cut_stretches(pa.array(texts, pa.string()))
+    cut = [re.split(r"(?<=\S) ", f" {t}") if t else [] for t in texts]
+    assert size.tolist() == [len(own) for own in cut]
+    assert stretches.to_pylist() == [s[1:] if i == 0 else s for own in cut for i, s in enumerate(own)]
