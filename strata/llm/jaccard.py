@@ -1,12 +1,13 @@
 """Near-duplicate documents: all pairs whose shingle sets have a Jaccard index above a bound.
 
 Two sets with an index of 3/4 share at least 3/4 of either. A document most of whose
-shingles stand nowhere else can therefore have no partner, and what is left of the others
-after taking off such shingles is all that an intersection can hold. So:
+shingles stand nowhere else can therefore have no partner. So:
 
-1. Shingles meet by key, and each document keeps those that another document has too.
-2. Documents with enough left are compared only if they share one of their few rarest
-   shingles, since similar sets can't miss each other there. This cuts the corpus into groups
+1. Shingles meet by a part of their key, which tells how many of a document's another one
+   has too. Only these numbers go back. Keys that agree in part by chance let a document
+   pass that has no partner; they never hold one back.
+2. Documents with enough shared shingles are compared only if they have one of their few rarest
+   in common, since similar sets can't miss each other there. This cuts the corpus into groups
    that don't depend on each other. Any order of the shingles would do; by rarity, passages
    that many documents quote don't tie these together.
 3. The sets of a group are sorted by size and cut into tiles. Tiles with sizes too far
@@ -14,7 +15,7 @@ after taking off such shingles is all that an intersection can hold. So:
    above: a bit that only one of them has is an element that the other lacks. Sets that
    pass are intersected exactly.
 
-Equal sets count as one from the second step on. Within a pair of tiles, sets that are
+Equal sets count as one in all steps. Within a pair of tiles, sets that are
 already connected aren't compared again; the components stay exact.
 """
 
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from strata.llm import postings
 from strata.llm.components import connected_components
 from strata.llm.words import SPACED, find_words, mix, slices, text_bytes
+from strata.operators.joins import broadcast_if_small
 
 WORDS = 5
 PERCENT = 75
@@ -68,10 +70,10 @@ def set_summary(text: Column, words: int) -> Column:
 
 
 def _entries(words: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows of postings by shingle. A shingle that several texts of a batch have is settled
-    there: one entry without a document tells the others, and the texts' own entries, marked
-    as shared, go anywhere. However common a shingle, its bucket gets one entry per batch.
-    The sizes of the texts' sets are entries too."""
+    """Rows of postings by shingle, with half of its key. A shingle that several texts of a batch
+    have is settled there: one entry without a document tells the others, and the texts' own
+    entries, marked as shared, need no key and go anywhere. However common a shingle, its
+    bucket gets one entry per batch."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,30 +81,28 @@ def _entries(words: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], I
                 ids, sets = batch["id"].to_numpy()[start : start + len(texts)], shingle_sets(texts, words)
                 order = np.argsort(ids, kind="stable")
                 ids, sets = ids[order], [sets[i] for i in order]
-                sizes = np.array([len(s) for s in sets])
-                key, owner = np.concatenate(sets), np.repeat(ids, sizes)
+                key, owner = np.concatenate(sets), np.repeat(ids, [len(s) for s in sets])
                 if not len(key):
                     continue
                 distinct, at, times = np.unique(key, return_inverse=True, return_counts=True)
                 shared = times[at] > 1
                 told = distinct[times > 1]
-                anywhere = lambda owners: mix(owners.astype(np.uint64) + distinct[0]) % buckets
+                anywhere = mix(owner[shared].astype(np.uint64) + distinct[0]) % buckets
                 for mark, b, o, k in (
                     ("alone", key[~shared] % buckets, owner[~shared], key[~shared]),
-                    ("shared", anywhere(owner[shared]), owner[shared], key[shared]),
+                    ("shared", anywhere, owner[shared], np.zeros(len(anywhere), np.uint64)),
                     ("told", told % buckets, np.zeros(len(told), np.int64), told),
-                    ("size", anywhere(ids), ids, sizes.astype(np.uint64)),
                 ):
-                    columns = postings.pack_links(b.astype(np.int64), o, k)
+                    columns = postings.pack_links(b.astype(np.int64), o, (k >> np.uint64(32)).astype(np.uint32))
                     yield pa.RecordBatch.from_arrays([pa.array([mark] * len(columns[0]), pa.string()), *columns], ["mark", "bucket", "steps", "jumps", "keys"])
 
     return entries
 
 
 def _shared(groups: int) -> Callable[[pa.Table], pa.Table]:
-    """Of a bucket's entries, those whose shingle another document has, and all sizes, by group of documents."""
+    """How many of each document's entries in a bucket have a shingle that another document has, by group of documents."""
 
-    def keep(table: pa.Table) -> pa.Table:
+    def count(table: pa.Table) -> pa.Table:
         marks = table["mark"].to_numpy()
         of = lambda mark: postings.unpack_links(table.filter(pa.array(marks == mark)))
         owner, key = of("alone")
@@ -114,44 +114,35 @@ def _shared(groups: int) -> Callable[[pa.Table], pa.Table]:
         kept[order] = same[1:] | same[:-1]
         if len(told):
             kept |= told[np.minimum(np.searchsorted(told, key), len(told) - 1)] == key
-        parts = []
-        for mark, o, k in (("key", owner[kept], key[kept]), ("key", *of("shared")), ("size", *of("size"))):
-            order = np.argsort(o, kind="stable")
-            # Neighbouring ids stay together, which keeps the steps between them small.
-            group = mix(o[order].view(np.uint64) >> np.uint64(6)) % np.uint64(groups)
-            columns = postings.pack_links(group.astype(np.int64), o[order], k[order])
-            parts.append(pa.table([pa.array([mark] * len(columns[0]), pa.string()), *columns], ["mark", "bucket", "steps", "jumps", "keys"]))
-        return pa.concat_tables(parts)
+        ids, times = np.unique(np.concatenate([owner[kept], of("shared")[0]]), return_counts=True)
+        # Neighbouring ids stay together, which keeps the steps between them small.
+        group = mix(ids.view(np.uint64) >> np.uint64(6)) % np.uint64(groups)
+        return pa.table(postings.pack_links(group.astype(np.int64), ids, times.astype(np.uint32)), ["bucket", "steps", "jumps", "keys"])
 
-    return keep
+    return count
 
 
-def _least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
-    """The fewest elements that a set of ``size`` shares with a similar one."""
-    return -(-size * percent // 100)
+def _add_up(table: pa.Table) -> pa.Table:
+    """The numbers of shared shingles per document, over all buckets."""
+    owner, times = postings.unpack_links(table)
+    ids, at = np.unique(owner, return_inverse=True)
+    return pa.table({"id": ids, "shared": np.bincount(at, times, len(ids)).astype(np.int64)})
 
 
-def _gather(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """The shared shingles of each document that has enough of them."""
+def _sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in slices(batch["text"]):
+                found = shingle_sets(texts, words)
+                keys = pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([batch["id"][start : start + len(texts)], pa.array([len(s) for s in found], pa.int64()), keys], ["id", "size", "keys"])
 
-    def gather(table: pa.Table) -> pa.Table:
-        marks = table["mark"].to_numpy()
-        owner, key = postings.unpack_links(table.filter(pa.array(marks == "key")))
-        known, sizes = postings.unpack_links(table.filter(pa.array(marks == "size")))
-        order = np.lexsort((key, owner))
-        owner, key = owner[order], key[order]
-        fresh = np.ones(len(key), bool)
-        fresh[1:] = (owner[1:] != owner[:-1]) | (key[1:] != key[:-1])
-        owner, key = owner[fresh], key[fresh]
-        starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.empty(0, int)
-        by_id = np.argsort(known)
-        size = sizes[by_id[np.searchsorted(known, owner[starts], sorter=by_id)]].astype(np.int64)
-        ends = np.append(starts[1:], len(owner))
-        enough = ends - starts >= _least_overlap(size, percent)
-        sets = [key[a:b].view(np.int64) for a, b in zip(starts[enough], ends[enough])]
-        return pa.table({"id": owner[starts[enough]], "size": size[enough], "keys": pa.array(sets, pa.list_(pa.int64()))})
-
-    return gather
+    return sets
+
+
+def _least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """The fewest elements that a set of ``size`` shares with a similar one."""
+    return -(-size * percent // 100)
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,14 +283,18 @@ def near_duplicates(rows: DataFrame, id_col: str, text_col: str, words: int = WO
     texts = rows.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     summary = texts.select("id", set_summary(F.col("text"), words).alias("s")).select("id", "s.*").dropDuplicates(["id"]).checkpoint()
     equal = summary.where("size > 0").groupBy("size", "one", "two").agg(F.min("id").alias("first"))
-    first = summary.join(equal, ["size", "one", "two"]).select("id", "first")
+    copies = summary.join(equal, ["size", "one", "two"]).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).checkpoint()
+    texts = texts.join(broadcast_if_small(copies.select("a")), F.col("id") == F.col("a"), "left_anti")
 
     total = summary.agg(F.sum("size")).first()[0] or 0
     buckets = max(total // KEYS_PER_BUCKET, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    entries = texts.mapInArrow(_entries(words, buckets), f"mark string, {postings.LINKS}")
-    shared = entries.groupBy("bucket").applyInArrow(_shared(buckets), f"mark string, {postings.LINKS}")
-    sets = shared.groupBy("bucket").applyInArrow(_gather(percent), "id long, size long, keys array<long>")
-    sets = sets.join(first.where("id = first").select("id"), "id", "left_semi").checkpoint()
+    entries = texts.mapInArrow(_entries(words, buckets), f"mark string, {postings.SHORT_LINKS}")
+    shared = entries.groupBy("bucket").applyInArrow(_shared(buckets), postings.SHORT_LINKS)
+    shared = shared.groupBy("bucket").applyInArrow(_add_up, "id long, shared long")
+    enough = shared.join(summary, "id").where(F.col("shared") * 100 >= F.col("size") * percent).select(F.col("id").alias("found")).checkpoint()
+    # Most documents have no partner. The sets of the others are made again from their texts, which are smaller.
+    near = texts.join(broadcast_if_small(enough), F.col("id") == F.col("found"), "left_semi").dropDuplicates(["id"])
+    sets = near.mapInArrow(_sets(words), "id long, size long, keys array<long>").checkpoint()
 
     opening = sets.mapInArrow(_openings(_rarity(sets), percent), "id long, key long")
     leader = opening.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -309,7 +304,6 @@ def near_duplicates(rows: DataFrame, id_col: str, text_col: str, words: int = WO
     compared = sets.join(_tile_pairs(grouped, percent), "id").groupBy("cell")
     found = compared.applyInArrow(_compare(percent), "a long, b long")
 
-    copies = first.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     linked = connected_components(found.union(copies))
     joined = summary.join(linked, F.col("id") == F.col("node"), "left")
     return joined.select("id", F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

@@ -52,10 +52,11 @@ def widen(parts: list[bytes], large: np.ndarray, kind: type) -> np.ndarray:
 
 
 LINKS = "bucket long, steps binary, jumps array<long>, keys array<long>"
+SHORT_LINKS = "bucket long, steps binary, jumps array<long>, keys array<int>"
 
 
 def pack_links(bucket: np.ndarray, owner: np.ndarray, key: np.ndarray) -> list[pa.Array]:
-    """Rows of ``LINKS`` for entries ``key`` of the documents with the ids ``owner``.
+    """Rows of ``LINKS`` for entries ``key`` of the documents with the ids ``owner``, or of ``SHORT_LINKS`` if keys have 32 bits.
 
     An entry takes one byte beside its key if its document's id is close to the one before. So it
     doesn't matter how few entries of a document a bucket gets, and with it how many buckets there are.
@@ -69,7 +70,7 @@ def pack_links(bucket: np.ndarray, owner: np.ndarray, key: np.ndarray) -> list[p
     ends = np.append(rows, len(key)).astype(np.int32)
     steps = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.where(far, 255, step).astype(np.uint8))])
     jumps = _lists(step[far], np.append(0, np.cumsum(far))[rows], pa.int64())
-    return [pa.array(bucket[rows], pa.int64()), steps, jumps, _lists(key.view(np.int64), rows, pa.int64())]
+    return [pa.array(bucket[rows], pa.int64()), steps, jumps, _lists(key.view(f"i{key.itemsize}"), rows, pa.int32() if key.itemsize == 4 else pa.int64())]
 
 
 def unpack_links(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +79,8 @@ def unpack_links(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     sums = np.cumsum(widen(steps, flat(table, "jumps"), np.uint8))
     sizes = np.array([len(s) for s in steps], int)
     before = np.append(0, sums)[np.cumsum(sizes) - sizes]
-    return sums - np.repeat(before, sizes), flat(table, "keys").view(np.uint64)
+    keys = flat(table, "keys")
+    return sums - np.repeat(before, sizes), keys.view(f"u{keys.itemsize}")
 
 
 def flat(table: pa.Table, name: str) -> np.ndarray:

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,3 +90,10 @@ def test_bitmaps_never_hide_an_overlap():
         return {frozenset(i for i in range(80) if root[i] == r) for r in root}
 
     assert parts(links) == parts(all_pairs)
+
+
+def test_shingles_meet_by_few_bytes_each():
+    texts = [" ".join(f"w{i}x{j}" for j in range(2_000)) for i in range(20)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(20)), "text": texts})
+    entries = pa.Table.from_batches(jaccard._entries(5, 7)(iter([batch])))
+    assert entries.num_rows <= 21 and entries.nbytes < 6 * 20 * 1_996
