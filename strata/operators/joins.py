@@ -148,6 +148,14 @@ def lookup_join(
     )
 
 
+def _span(dim: DataFrame, key: str) -> tuple[int, int] | None:
+    """The lowest and highest ``key`` if it is a whole number and none in between is missing, as with dense surrogate keys."""
+    if not isinstance(dim.schema[key].dataType, T.IntegralType):
+        return None
+    low, high, n = dim.agg(F.min(key), F.max(key), F.count_distinct(key)).first()
+    return (low, high) if n and high - low + 1 == n else None
+
+
 def missing_references(
     fact: DataFrame,
     references: Sequence[tuple[str, DataFrame, str]],
@@ -157,12 +165,18 @@ def missing_references(
 
     Each reference is ``(fact_column, dimension, dimension_column)``. Each violating
     row appears once however many references it misses; repeated rows stay repeated.
-    The dimension keys are de-duplicated first, so a repeated dimension key cannot
-    multiply fact rows.
+    Keys without gaps are told by their lowest and highest, so the fact isn't shuffled
+    for them however large the dimension. Other dimension keys are de-duplicated before they are
+    joined, so a repeated one cannot multiply fact rows.
     """
     out = fact.alias("__fact")
     flags: list[Column] = []
     for i, (fact_col, dim, dim_col) in enumerate(references):
+        span = _span(dim, dim_col) if isinstance(fact.schema[fact_col].dataType, T.IntegralType) else None
+        if span:
+            key = F.col(f"__fact.`{fact_col}`")
+            flags.append(key.isNull() | ~key.between(*span))
+            continue
         marker = f"__found{i}"
         keys = dim.select(F.col(dim_col).alias(f"__key{i}")).where(F.col(f"__key{i}").isNotNull()).distinct()
         keys = broadcast_if_small(keys.withColumn(marker, F.lit(True)), limit, bound_by=dim).alias(f"__keys{i}")

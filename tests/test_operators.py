@@ -187,3 +187,14 @@ def test_repeated_rows_tells_rows_with_equal_hashes_apart(spark):
     rows = [("a", None), (None, "a"), ("b", "c"), ("b", "c"), (None, None), (None, None), (None, None)]
     found = repeated_rows(spark.createDataFrame(rows, "x string, y string"))
     assert {tuple(r) for r in found.collect()} == {("b", "c", 2), (None, None, 3)}
+
+
+def test_dense_keys_are_checked_without_moving_the_fact(spark):
+    fact = spark.createDataFrame([(1, 1), (2, 3), (None, 2), (4, 1), (0, 1), (3, None)], "a bigint, b bigint")
+    dense = spark.createDataFrame([(1,), (2,), (3,), (3,), (None,)], "k bigint")
+    gaps = spark.createDataFrame([(1,), (3,), (3,)], "k bigint")
+    found = missing_references(fact, [("a", dense, "k"), ("b", dense, "k")], limit=0)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, found.collect())) == sorted(map(str, fact.where("a IS NULL OR a IN (0, 4) OR b IS NULL").collect()))
+    found = missing_references(fact, [("a", dense, "k"), ("b", gaps, "k")], limit=0)
+    assert sorted(map(str, found.collect())) == sorted(map(str, fact.where("a IS NULL OR a IN (0, 4) OR b IS NULL OR b = 2").collect()))
