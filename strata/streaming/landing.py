@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.operators.joins import broadcast_if_small
 from strata.plans import silver
 from strata.plans.schemas import LANDING_LAYOUTS
-from strata.sources.landing import first_deliveries, parse_lines
+from strata.sources.landing import parse_lines
 
 _PREFIX, _SCHEMA = LANDING_LAYOUTS["crm_sales_details"]
 BRONZE_COLUMNS = ["file_name", "line_no", "received_at", *_SCHEMA.fieldNames()]
@@ -75,24 +76,26 @@ class SalesLandingStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Accept, parse and aggregate one micro-batch; safe to replay with the same id."""
-        lines = batch.filter(F.col("file_name").startswith(_PREFIX)).persist()
+        lines = batch.filter(F.col("file_name").startswith(_PREFIX))
+        # From the lines as delivered: a file with a header alone is accepted too.
+        files = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at")).where("received_at IS NOT NULL")
+        files = files.join(self._accepted_before(batch_id), on="file_name", how="left_anti").persist()
         try:
-            accepted = first_deliveries(lines).join(self._accepted_before(batch_id), on="file_name", how="left_anti").persist()
-            rows = parse_lines(accepted, _PREFIX, _SCHEMA).select(*BRONZE_COLUMNS).persist()
-            rows.write.mode("overwrite").parquet(f"{self.bronze_path}/batch_id={batch_id}")
-            cleansed = silver.sales(rows, self.at)
+            # Lines are read again rather than kept: one small row per file says which to take.
+            taken = broadcast_if_small(files.select(F.col("file_name").alias("__file"), F.col("received_at").alias("__first")))
+            accepted = lines.join(taken, (F.col("file_name") == F.col("__file")) & (F.col("received_at") == F.col("__first")), "left_semi")
+            rows = parse_lines(accepted, _PREFIX, _SCHEMA).select(*BRONZE_COLUMNS)
+            bronze = f"{self.bronze_path}/batch_id={batch_id}"
+            rows.write.mode("overwrite").parquet(bronze)
+            cleansed = silver.sales(self.spark.read.schema(rows.schema).parquet(bronze), self.at)
             sums = self._summed(cleansed.select(*[F.col(c).alias(k) for k, c in self.summary_keys.items()], F.col("sls_sales").alias("revenue"), F.lit(1).alias("lines")))
             sums.write.mode("overwrite").parquet(f"{self.daily_path}/batch_id={batch_id}")
-            # From the lines as delivered: a file with a header alone is accepted too.
-            files = accepted.select("file_name", "received_at").distinct()
             files.coalesce(1).write.mode("overwrite").parquet(f"{self.files_path}/batch_id={batch_id}")
             if self.compact_every and batch_id and batch_id % self.compact_every == 0:
                 seen = self._accepted_before(batch_id).union(files.select("file_name"))
                 seen.coalesce(1).write.mode("overwrite").parquet(f"{self.files_snapshot_path}/upto={batch_id}")
-            rows.unpersist()
-            accepted.unpersist()
         finally:
-            lines.unpersist()
+            files.unpersist()
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch_id)
 

@@ -4,7 +4,7 @@ import datetime as dt
 import itertools
 import random
 
-from strata.streaming import BuyingSessionStream
+from strata.streaming import BuyingSessionStream, SalesLandingStream
 
 LINES = "file_name string, line_no bigint, line string, received_at timestamp"
 
@@ -54,3 +54,13 @@ def test_the_order_of_files_doesnt_matter(spark, warehouse_dir):
     files = [[(f"SO{draw.randint(1, 60)}", draw.randint(1, 6), draw.choice(days), draw.randint(1, 99)) for _ in range(25)] for _ in range(4)]
     numbered = list(enumerate(files))
     assert _run(spark, f"{warehouse_dir}/a", numbered, compact_every=2) == _run(spark, f"{warehouse_dir}/b", numbered[::-1]) == _plain(files)
+
+
+def test_a_batch_keeps_one_row_per_file_and_no_lines(spark, tmp_path, monkeypatch):
+    lines = spark.createDataFrame([*_file(1, [("SO1", 7, 20250101, 5)]), *_file(2, [])], LINES)
+    kept, persist = [], type(lines).persist
+    monkeypatch.setattr(type(lines), "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    stream = SalesLandingStream(spark, str(tmp_path / "out"))
+    stream.process_batch(lines, 0)
+    assert kept == [["file_name", "received_at"]]
+    assert [(r.revenue, r.lines) for r in stream.daily_revenue().collect()] == [(5, 1)]
