@@ -268,6 +268,8 @@ def _store(docs: DataFrame, kind: str, byte_file: str, piece_file: str, batch_by
                     batch, own = Batch(tokenizers), uuid.uuid4().hex
         if batch.seen:
             yield table(own, batch, id_type)
+        del batch
+        pa.default_memory_pool().release_unused()  # the process stays for later tasks
 
     return docs.mapInArrow(run, _STORED.format(kind))
 
