@@ -1,6 +1,7 @@
 """Cleansing expressions on hand-made edge cases."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,17 @@ def test_parse_int_date_agrees_with_text_parsing(spark):
     assert df.filter(~a.eqNullSafe(b)).count() == 0
 
 
+def test_dates_leave_reports_short_enough_to_compile(spark, capsys, tmp_path):
+    # The JVM interprets methods of more than 8,000 bytes, which takes many times as long.
+    columns = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"]
+    spark.range(10).select(*[F.col("id").cast("string" if i < 2 else "int").alias(c) for i, c in enumerate(columns)]).write.parquet(f"{tmp_path}/lines")
+    lines = spark.read.parquet(f"{tmp_path}/lines")
+    shipped = silver.sales(lines, dt.datetime(2026, 1, 1)).where("sls_order_dt IS NOT NULL AND sls_ship_dt IS NOT NULL")
+    shipped.selectExpr("sls_prd_key", "datediff(sls_ship_dt, sls_order_dt)", "sls_due_dt IS NOT NULL AND sls_due_dt < sls_ship_dt").explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize: ?(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
+
+
 def test_vocabularies(spark):
     df = spark.createDataFrame(
         [(" f ", "Male", " DE"), ("Male", "m", "USA "), ("", "U", "de"), (None, None, " "), ("m", " female", None)],
