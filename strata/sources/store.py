@@ -33,6 +33,8 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("part", T.StringType()),
     ]
 )
+# Tables are written once and kept, so they take the codec that packs them best.
+CODEC = "zstd"
 NOTHING = ""  # the path of a table or part without rows
 
 
@@ -70,7 +72,7 @@ def stored(df: DataFrame) -> DataFrame:
     Like a checkpoint, but in compressed columns: wide rows take a fraction of the space.
     """
     path = scratch_root(df.sparkSession, "stored")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=CODEC)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*[F.col(f"`{c}`") for c in df.columns])
 
 
@@ -102,7 +104,7 @@ class LayerStore:
         writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer.parquet(path, compression=CODEC)
         rows = int(observed.get["rows"])
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns), rows, path
 

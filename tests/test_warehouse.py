@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import strata.jobs as jobs
 from strata.plans import checks, reports
 from strata.plans.schemas import SOURCES
+from strata.sources.store import LayerStore, stored
 
 
 def test_bronze_keeps_every_row_and_adds_lineage(spark, warehouse_dir):
@@ -206,6 +207,12 @@ def test_committed_tables_can_be_queried_with_sql(spark, warehouse_dir):
     assert total == expected
 
 
+def test_stored_tables_are_packed_with_zstd(spark, warehouse_dir):
+    table, _, _ = LayerStore(spark, warehouse_dir).publish(spark.range(5), "gold", "numbers", "run")
+    assert all(f.endswith(".zstd.parquet") for f in table.inputFiles())
+    assert all(f.endswith(".zstd.parquet") for f in stored(spark.range(5)).inputFiles())
+
+
 def test_partitioned_publish_prunes_folders(spark, warehouse_dir):
     from strata.sources.store import LayerStore
 
