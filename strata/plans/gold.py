@@ -213,10 +213,11 @@ def customer_history_fact(sales: DataFrame, dim_products: DataFrame, records: Da
 
     A line has one record at most. The product key and the measures are those of ``fact_sales``.
     """
-    versions = records.selectExpr("customer_id AS v_key", "valid_from AS v_start", "valid_to AS v_end", "customer_record_key")
-    keyed = with_valid_version(sales, versions, broadcast_bytes, key="sls_cust_id")
+    # Products come first: their short keys, not their numbers, then move with the lines to the customers.
     prod = dim_products.select(F.col("product_number").alias("p_number"), "product_key")
-    keyed = lookup_join(keyed, prod, {"sls_prd_key": "p_number"}, limit=broadcast_bytes, bound_by=dim_products)
+    keyed = lookup_join(sales, prod, {"sls_prd_key": "p_number"}, limit=broadcast_bytes, bound_by=dim_products)
+    versions = records.selectExpr("customer_id AS v_key", "valid_from AS v_start", "valid_to AS v_end", "customer_record_key")
+    keyed = with_valid_version(keyed, versions, broadcast_bytes, key="sls_cust_id")
     names = {"order_number": "sls_ord_num", "product_key": "product_key", "customer_record_key": "customer_record_key"}
     return conform_columns(keyed, names | FACT_MEASURES)
 

@@ -7,6 +7,7 @@ import pytest
 from samples import AS_OF, AT, SMALL
 
 import strata.jobs as jobs
+from strata.plans import gold
 
 READ_ONLY = [
     "check_customer_id", "check_customer_key_spaces", "check_product_id", "check_product_name_spaces",
@@ -63,3 +64,18 @@ def test_sales_are_scanned_once(spark, name):
     text = plan(getattr(jobs, name)(spark, SMALL, at=AT, as_of=AS_OF))
     assert sum("crm_sales_details" in block for block in text.split("Scan parquet")[1:]) <= 2  # once in the outline's details
     assert text.split("\n\n")[0].count("crm_sales_details") <= 1
+
+
+def test_lines_move_to_customer_records_without_their_product_number(spark, capsys):
+    sales = spark.range(3).selectExpr(
+        "string(id) AS sls_ord_num", "string(id) AS sls_prd_key", "id AS sls_cust_id", "date'2025-01-02' AS sls_order_dt", "date'2025-01-03' AS sls_ship_dt",
+        "date'2025-01-04' AS sls_due_dt", "id AS sls_sales", "id AS sls_quantity", "id AS sls_price",
+    )
+    products = spark.range(3).selectExpr("string(id) AS product_number", "id + 10 AS product_key")
+    records = spark.range(2).selectExpr("id AS customer_id", "date'2025-01-01' AS valid_from", "date(null) AS valid_to", "id + 20 AS customer_record_key")
+    fact = gold.customer_history_fact(sales, products, records, broadcast_bytes=0)
+    fact.explain()
+    plan = capsys.readouterr().out
+    # The last step is at the top of a plan.
+    assert plan.index("hashpartitioning(sls_cust_id") < plan.index("hashpartitioning(sls_prd_key")
+    assert sorted(map(tuple, fact.select("order_number", "product_key", "customer_record_key").collect())) == [("0", 10, 20), ("1", 11, 21), ("2", 12, None)]
